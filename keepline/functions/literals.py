@@ -1,0 +1,21 @@
+"""SQL text for constants.
+
+Expressions with thousands of terms are assembled as text and parsed once; building them from ``Column``
+objects would cost several calls into the JVM for every term.
+"""
+
+from collections.abc import Iterable
+
+
+def sql_double(value: float) -> str:
+    return f"{float(value)!r}D"
+
+
+def sql_string(text: str) -> str:
+    """Written in hexadecimal, which needs no escaping under any parser setting."""
+    return f"cast(x'{text.encode().hex()}' as string)"
+
+
+def sql_doubles(values: Iterable[float]) -> str:
+    """An array that is a single node in the plan, and a single constant once the optimiser has folded it."""
+    return f"cast(split('{','.join(repr(float(value)) for value in values)}', ',') as array<double>)"
