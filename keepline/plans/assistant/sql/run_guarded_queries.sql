@@ -1,0 +1,7 @@
+WITH circles AS {{circle_figures}}
+(SELECT 1 AS request_no, 'SUCCESS' AS status, circle, subscribers::DOUBLE AS measure
+ FROM circles ORDER BY subscribers DESC, circle LIMIT 5)
+UNION ALL
+(SELECT 2, 'SUCCESS', circle, mean_arpu FROM circles WHERE mean_arpu IS NOT NULL ORDER BY mean_arpu DESC, circle LIMIT 10)
+UNION ALL
+VALUES (3, 'SQL_BLOCKED', NULL, NULL), (4, 'SQL_BLOCKED', NULL, NULL), (5, 'PRIVACY_BLOCKED', NULL, NULL)
