@@ -22,17 +22,17 @@ _LEAF_VALUE = re.compile(r"^\s*Predict: (\S+)$", re.MULTILINE)
 
 
 def fit_with_early_stopping(
-    estimator: GBTClassifier, train: DataFrame, validation: DataFrame, patience: int
+    estimator: GBTClassifier, train: DataFrame, validation: DataFrame, patience: int, expected_trees: int
 ) -> GBTClassificationModel:
     """Stop once ``patience`` further trees have not raised the ROC-AUC, and keep the trees up to the best."""
     limit = estimator.getMaxIter()
-    budget = min(limit, 2 * patience)
+    budget = min(limit, expected_trees + patience)
     while True:
         model = estimator.fit(train, {estimator.maxIter: budget})
         best = best_tree_count(auc_after_each_tree(model, validation), patience)
         if best + patience <= budget or budget == limit:
             return first_trees(model, best)
-        budget = limit
+        budget = min(limit, 2 * budget)
 
 
 def best_tree_count(qualities: Sequence[float | None], patience: int) -> int:

@@ -5,12 +5,13 @@ from dataclasses import asdict, dataclass
 from enum import StrEnum
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.concurrency import run_together
 from keepline.errors import MissingInputError
-from keepline.functions.text import lookup, quote_name, tidy
+from keepline.functions.sql_text import sql_as_number, sql_as_text, sql_double, sql_filled_category, sql_filled_number
+from keepline.functions.text import lookup, tidy
 from keepline.models.targets import Features
 from keepline.operators.distribution import describe
 from keepline.operators.frames import broadcast_if_small, melt
@@ -83,22 +84,20 @@ class FeatureEncoding:
     def features(self) -> Features:
         return Features(tuple(self.scales), tuple(self.category_fills))
 
-    def standardised(self, name: str) -> Column:
+    def standardised(self, name: str) -> str:
+        """SQL for the filled and standardised numeric feature ``name``."""
         scale = self.scales[name]
-        filled = F.coalesce(F.col(quote_name(name)).cast("double"), F.lit(scale.fill))
-        return (filled - scale.mean) / scale.deviation
+        return f"({sql_filled_number(name, scale.fill)} - {sql_double(scale.mean)}) / {sql_double(scale.deviation)}"
 
-    def category(self, name: str) -> Column:
-        return F.coalesce(tidy(_as_text(name)), F.lit(self.category_fills[name]))
+    def category(self, name: str) -> str:
+        """SQL for the filled categorical feature ``name``."""
+        return sql_filled_category(name, self.category_fills[name])
 
     def encode_long(self, frame: DataFrame, key: str) -> DataFrame:
         """One row per ``key`` and ``feature``: a standardised number, or a category and whether it is known."""
-
-        def cell(category: Column, number: Column) -> Column:
-            return F.struct(category.cast("string").alias("category"), number.cast("double").alias("number"))
-
-        cells = {name: cell(F.lit(None), self.standardised(name)) for name in self.scales}
-        cells |= {name: cell(self.category(name), F.lit(None)) for name in self.category_fills}
+        cell = "named_struct('category', string({}), 'number', double({}))".format
+        cells = {name: cell("null", self.standardised(name)) for name in self.scales}
+        cells |= {name: cell(self.category(name), "null") for name in self.category_fills}
         known = broadcast_if_small(self.categories.select("feature", "category", F.lit(1.0).alias("known")))
         return (
             melt(frame, cells, "feature", "cell", keep=[key])
@@ -108,12 +107,8 @@ class FeatureEncoding:
         )
 
 
-def _as_text(name: str) -> Column:
-    return F.col(quote_name(name)).cast("string")
-
-
 def _fit_numbers(train: DataFrame, names: tuple[str, ...]) -> dict[str, NumberScale]:
-    cells = melt(train, {name: F.col(quote_name(name)).cast("double") for name in names}, "feature", "value")
+    cells = melt(train, {name: sql_as_number(name) for name in names}, "feature", "value")
     described = {row["feature"]: row for row in describe(cells, "value", ["feature"]).collect()}
     if not described:
         raise MissingInputError("There are no training subscribers")
@@ -123,7 +118,7 @@ def _fit_numbers(train: DataFrame, names: tuple[str, ...]) -> dict[str, NumberSc
 def _fit_categories(train: DataFrame, names: tuple[str, ...], fill: CategoryFill) -> tuple[dict[str, str], DataFrame]:
     totals = [F.sum("rows").alias("rows"), F.sum("positives").alias("positives")]
     observed = checkpoint(
-        melt(train, {name: _as_text(name) for name in names}, "feature", "spelling", keep=["label"])
+        melt(train, {name: sql_as_text(name) for name in names}, "feature", "spelling", keep=["label"])
         .groupBy("feature", "spelling")
         .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
         .groupBy("feature", tidy("spelling").alias("category"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from keepline.concurrency import run_together
 from keepline.errors import MissingInputError, ensure
-from keepline.functions.literals import sql_double, sql_doubles, sql_string
-from keepline.functions.text import quote_name, tidy
+from keepline.functions.sql_text import sql_double, sql_doubles, sql_filled_category, sql_filled_number, sql_string
+from keepline.functions.text import quote_name
 from keepline.models.encoding import MISSING_CATEGORY
 from keepline.models.shapley import shapley_by_leaf
 from keepline.operators.frames import collect_bounded
@@ -42,12 +42,11 @@ class Feature:
         label = row["feature"].replace("_", " ") if row["display_label"] is None else row["display_label"]
         return cls(row["feature"], row["kind"] == "numeric", row["fill_value"] or 0.0, label)
 
-    def filled(self) -> Column:
-        """The value that the model sees."""
-        value = F.col(quote_name(self.name))
+    def filled(self) -> str:
+        """SQL for the value that the model sees."""
         if self.is_numeric:
-            return F.coalesce(value.cast("double"), F.lit(self.fill_value))
-        return F.coalesce(tidy(value.cast("string")), F.lit(MISSING_CATEGORY))
+            return sql_filled_number(self.name, self.fill_value)
+        return sql_filled_category(self.name, MISSING_CATEGORY)
 
 
 @dataclass(frozen=True)
@@ -108,7 +107,8 @@ class SavedTrees:
         self.check_inputs(subscribers)
         kept = [quote_name(name) for name in subscribers.select(*keep).columns]
         inputs = {name: f"_input_{number}" for number, name in enumerate(self.features)}
-        filled = subscribers.select(*keep, *(self.features[name].filled().alias(inputs[name]) for name in inputs))
+        seen = subscribers.selectExpr("*", *(f"{self.features[name].filled()} as {inputs[name]}" for name in inputs))
+        filled = seen.select(*keep, seen.colRegex("`_input_.*`"))
 
         def holds(split: Row) -> str:
             if self.features[split["feature"]].is_numeric:

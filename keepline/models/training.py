@@ -31,9 +31,12 @@ from keepline.sources.workspace import checkpoint
 
 INTERCEPT = "(intercept)"
 
-# Training makes hundreds of passes: tiny tasks are all overhead, and huge ones do not stay cached.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 500_000
+# Training makes hundreds of passes over the vectors: tiny tasks are all overhead, huge ones do not stay cached.
+MIN_VALUES_PER_TASK = 1_500_000
+MAX_VALUES_PER_TASK = 30_000_000
+
+# On small data a leaf's minimum weight is lowered to this share of the total, or no tree could split.
+MAX_LEAF_WEIGHT_SHARE = 0.05
 
 _CLASSIFIERS = {kind.__name__: kind for kind in (LogisticRegressionModel, GBTClassificationModel)}
 
@@ -61,6 +64,16 @@ class Weighting(StrEnum):
         }[self]
 
 
+@dataclass(frozen=True)
+class WeightedSets:
+    """What a learner is given: ``label``, ``features`` and, in ``train``, a ``weight``."""
+
+    train: DataFrame
+    validation: DataFrame
+    train_rows: int
+    train_weight: float
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Minimises the summed, weighted log loss plus half the squared coefficients."""
@@ -68,21 +81,25 @@ class Logistic:
     max_iterations: int = 2000
     tolerance: float = 1e-7
 
-    def fit(self, train: DataFrame, validation: DataFrame, total_weight: float) -> LogisticRegressionModel:
+    def fit(self, sets: WeightedSets) -> LogisticRegressionModel:
         # MLlib penalises against the mean loss, hence the division.
         return LogisticRegression(
             family="binomial",
-            regParam=1 / total_weight,
+            regParam=1 / sets.train_weight,
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
             weightCol="weight",
-        ).fit(train)
+        ).fit(sets.train)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees for log loss. With ``patience``, ``trees`` is only the upper limit."""
+    """Gradient-boosted trees for log loss. With ``patience``, ``trees`` is only the upper limit.
+
+    MLlib does not shrink the values of small leaves. ``min_leaf_weight``, counted in rows of average weight,
+    keeps leaves from becoming small instead.
+    """
 
     trees: int
     depth: int
@@ -90,10 +107,10 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 1
-    min_leaf_weight_share: float = 0.0
+    min_leaf_weight: int = 0
     patience: int | None = None
 
-    def fit(self, train: DataFrame, validation: DataFrame, total_weight: float) -> GBTClassificationModel:
+    def fit(self, sets: WeightedSets) -> GBTClassificationModel:
         estimator = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -101,14 +118,16 @@ class Boosting:
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=self.min_leaf_weight_share,
+            minWeightFractionPerNode=min(self.min_leaf_weight / sets.train_rows, MAX_LEAF_WEIGHT_SHARE),
             checkpointInterval=5,
             weightCol="weight",
             seed=SEED,
         )
         if self.patience is None:
-            return estimator.fit(train)
-        return fit_with_early_stopping(estimator, train, validation, self.patience)
+            return estimator.fit(sets.train)
+        # More data and smaller steps both put off overfitting. The guess affects the time, not the result.
+        expected_trees = math.ceil(math.sqrt(sets.train_rows) / (25 * self.learning_rate))
+        return fit_with_early_stopping(estimator, sets.train, sets.validation, self.patience, expected_trees)
 
 
 type Learner = Logistic | Boosting
@@ -196,7 +215,7 @@ class TrainingData:
         vectorizer = Vectorizer(encoding, preparation.layout)
 
         # Placing rows by their id makes MLlib's seeded subsampling independent of the input's layout.
-        tasks = _training_tasks(spark, positives + negatives)
+        tasks = _training_tasks(spark, (positives + negatives) * len(vectorizer.slots))
         placed = train.repartition(tasks, "subscriber_id").sortWithinPartitions("subscriber_id")
         validation = vectorizer.vectorize(examples.where(in_dataset(VALIDATION)).repartition(tasks), ["label"])
         return cls(vectorizer, checkpoint(vectorizer.vectorize(placed, ["label"])), validation, positives, negatives)
@@ -208,9 +227,10 @@ class TrainingData:
         positive, negative = self.class_weights(recipe.weighting)
         weighted = self.train.withColumn("weight", F.when(F.col("label") == 1, positive).otherwise(negative))
         total_weight = positive * self.positives + negative * self.negatives
-        return TrainedModel(recipe.name, self.vectorizer, recipe.learner.fit(weighted, self.validation, total_weight))
+        sets = WeightedSets(weighted, self.validation, self.positives + self.negatives, total_weight)
+        return TrainedModel(recipe.name, self.vectorizer, recipe.learner.fit(sets))
 
 
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
+def _training_tasks(spark: SparkSession, values: int) -> int:
+    worthwhile = min(math.ceil(values / MIN_VALUES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(values / MAX_VALUES_PER_TASK))

@@ -1,13 +1,12 @@
 """Turning subscriber rows into MLlib feature vectors."""
 
 from enum import StrEnum
-from itertools import groupby
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.functions.literals import sql_doubles
+from keepline.functions.sql_text import sql_doubles, sql_string
 from keepline.models.encoding import FeatureEncoding
 from keepline.operators.frames import collect_bounded
 from keepline.sources.tables import require_columns
@@ -37,8 +36,9 @@ class Vectorizer:
         self.encoding = encoding
         self.layout = layout
         known = collect_bounded(encoding.categories, MAX_CATEGORIES, "category values among the features")
-        by_feature = {name: list(rows) for name, rows in groupby(sorted(known), lambda row: row["feature"])}
-        self._categories = {name: by_feature[name] for name in encoding.category_fills}
+        # Frequent values come first, which keeps the search for a row's value short.
+        known.sort(key=lambda row: (-row["rows"], row["category"]))
+        self._categories = {name: [row for row in known if row["feature"] == name] for name in encoding.category_fills}
 
     @property
     def slots(self) -> list[tuple[str, str]]:
@@ -54,26 +54,39 @@ class Vectorizer:
         encoding = self.encoding
         require_columns(frame, encoding.features.names, "subscribers")
         numbers = {f"_number_{n}": encoding.standardised(name) for n, name in enumerate(encoding.scales)}
-        texts = {f"_text_{n}": encoding.category(name) for n, name in enumerate(self._categories)}
-        indexes = [f"{text}_index" for text in texts]
-        encoded = [f"{text}_encoded" for text in texts]
-
-        filled = frame.select(*keep, *(value.alias(name) for name, value in (numbers | texts).items()))
-        labels = [[row["category"] for row in rows] for rows in self._categories.values()]
-        indexer = StringIndexerModel.from_arrays_of_labels(labels, list(texts), indexes, handleInvalid="keep")
-        indexed = indexer.transform(filled)
-        if self.layout is CategoryLayout.RATES:
-            laid_out = indexed.withColumns(dict(zip(encoded, map(self._rate, self._categories, indexes))))
-        else:
-            # Unseen values have the last index, which is the one that the encoder drops.
-            encoder = OneHotEncoder(inputCols=indexes, outputCols=encoded, dropLast=True)
-            laid_out = encoder.fit(indexed).transform(indexed)
-        vectors = VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features").transform(laid_out)
+        slots = {f"_category_{n}": name for n, name in enumerate(self._categories)}
+        encode = self._rate if self.layout is CategoryLayout.RATES else self._index
+        columns = numbers | {slot: encode(name) for slot, name in slots.items()}
+        encoded = frame.selectExpr(*keep, *(f"{value} as {name}" for name, value in columns.items()))
+        inputs = list(columns)
+
+        if self.layout is CategoryLayout.INDICATORS:
+            # Told the number of values, the encoder needs no pass over the data. It drops the last: unseen.
+            sized = {
+                slot: F.col(slot).alias(slot, metadata=_nominal(len(self._categories[name]) + 1))
+                for slot, name in slots.items()
+            }
+            encoded = encoded.select(*keep, *numbers, *sized.values())
+            encoder = OneHotEncoder(inputCols=list(slots), outputCols=[f"{slot}_indicators" for slot in slots])
+            encoded, inputs = encoder.fit(encoded).transform(encoded), [*numbers, *encoder.getOutputCols()]
+
+        vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
         return vectors.select(*keep, "features").withMetadata("features", {})
 
-    def _rate(self, feature: str, index: str) -> Column:
+    def _index(self, feature: str) -> str:
+        """SQL for the position of the row's category, from 0; unseen values come after all known ones."""
+        known = [sql_string(row["category"]) for row in self._categories[feature]]
+        found = f"array_position(array({', '.join(known)}), {self.encoding.category(feature)})"
+        return f"int(pmod({found} - 1, {len(known) + 1}))"
+
+    def _rate(self, feature: str) -> str:
+        """SQL for the smoothed share of positives of the row's category."""
         rows = self._categories[feature]
         overall = sum(row["positives"] for row in rows) / sum(row["rows"] for row in rows)
         prior = RATE_SMOOTHING_ROWS
         rates = [(row["positives"] + prior * overall) / (row["rows"] + prior) for row in rows]
-        return F.expr(f"{sql_doubles([*rates, overall])}[int({index})]")
+        return f"{sql_doubles([*rates, overall])}[{self._index(feature)}]"
+
+
+def _nominal(values: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}

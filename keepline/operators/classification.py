@@ -105,9 +105,8 @@ def operating_points(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
     ``BEST_F1`` maximises F1. ``RECALL_TARGET`` maximises precision among the thresholds that reach the
     recall target, and has no row if none does.
     """
-    tp, fn = F.col("tp"), F.col("fn")
-    enough_recall = (tp > 0) & (100 * tp >= RECALL_TARGET_PERCENT * (tp + fn))
-    merits = {BEST_F1: F.col("f1_score"), RECALL_TARGET: F.when(enough_recall, F.col("precision"))}
+    enough_recall = f"tp > 0 and 100 * tp >= {RECALL_TARGET_PERCENT} * (tp + fn)"
+    merits = {BEST_F1: "f1_score", RECALL_TARGET: f"if({enough_recall}, precision, null)"}
     best_first = Window.partitionBy(*by, "strategy").orderBy(F.desc("merit"), "threshold")
     return (
         melt(sweep, merits, "strategy", "merit", keep=sweep.columns)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from keepline.functions.parsing import parse_date
-from keepline.functions.text import WHITE_SPACE, quote_name, tidy, trimmed
+from keepline.functions.sql_text import sql_tidy, sql_trimmed
+from keepline.functions.text import WHITE_SPACE, quote_name, tidy
 from keepline.operators.frames import columns_of
 
 # A text column becomes a date column only if this percentage of its values can be read.
@@ -29,7 +30,7 @@ def trim_column_names(frame: DataFrame) -> DataFrame:
 def tidy_text(frame: DataFrame, *columns: str) -> DataFrame:
     """Trim the text ``columns``, all of them by default, and turn blank text into null."""
     names = columns or columns_of(frame, StringType)
-    return frame.withColumns({name: tidy(quote_name(name)) for name in names})
+    return frame.withColumns({name: F.expr(sql_tidy(quote_name(name))) for name in names})
 
 
 def text_date_columns(frame: DataFrame) -> list[str]:
@@ -47,12 +48,12 @@ def clean_table(frame: DataFrame) -> Cleaning:
     One aggregate counts the changes and decides the conversions; the cleaning itself is a projection.
     """
     frame = trim_column_names(frame)
-    texts = [F.col(quote_name(name)) for name in columns_of(frame, StringType)]
+    texts = [quote_name(name) for name in columns_of(frame, StringType)]
     dates = {name: parse_date(F.col(quote_name(name))) for name in text_date_columns(frame)}
 
     counters = {
-        "trim_values": sum((F.count_if(trimmed(text) != text) for text in texts), F.lit(0)),
-        "blank_to_null": sum((F.count_if(trimmed(text) == "") for text in texts), F.lit(0)),
+        "trim_values": F.expr(" + ".join(f"count_if({sql_trimmed(text)} != {text})" for text in texts) or "0"),
+        "blank_to_null": F.expr(" + ".join(f"count_if({sql_trimmed(text)} = '')" for text in texts) or "0"),
     }
     for name, parsed in dates.items():
         valid, filled = F.count(parsed), F.count(tidy(quote_name(name)))

@@ -4,12 +4,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from keepline.errors import ensure
+from keepline.functions.text import quote_name
 from keepline.sources.workspace import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -35,12 +36,13 @@ def columns_of(frame: DataFrame, *types: type[DataType]) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, types)]
 
 
-def melt(
-    frame: DataFrame, values: Mapping[str, Column], name: str, value: str, keep: Sequence[Column | str] = ()
-) -> DataFrame:
-    """One row per input row and entry of ``values``: the entry's key in ``name``, its result in ``value``."""
-    entries = [F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in values.items()]
-    return frame.select(*keep, F.inline(F.array(*entries)))
+def melt(frame: DataFrame, values: Mapping[str, str], name: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and entry of ``values``: its key in ``name``, the result of its SQL in ``value``."""
+    # Packed into a struct, the kept columns cannot clash with the keys.
+    kept = [f"struct({', '.join(keep)}) as _kept"] if keep else []
+    wide = frame.selectExpr(*kept, *(f"{sql} as {quote_name(key)}" for key, sql in values.items()))
+    long = wide.unpivot(["_kept"] if keep else [], None, name, value)
+    return long.select("_kept.*", name, value) if keep else long
 
 
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 from keepline.functions.ratios import clamp, rounded_percent
+from keepline.functions.sql_text import sql_as_text
 from keepline.functions.text import quote_name
 from keepline.operators.frames import literal_frame, melt, union_labelled
 
@@ -161,7 +162,7 @@ def table_profile(frame: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count`` and ``share_pct`` per ``column_name`` and ``category_value`` (as text), null included."""
-    values = {name: F.col(quote_name(name)).cast("string") for name in columns}
+    values = {name: sql_as_text(name) for name in columns}
     all_rows = frame.select(F.count("*")).scalar()
     return (
         melt(frame, values, "column_name", "category_value")

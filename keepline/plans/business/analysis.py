@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.concurrency import run_for_each, run_together
@@ -91,8 +91,8 @@ def _headlines(overall: DataFrame, reports: Mapping[str, DataFrame]) -> dict:
     strongest = reports["churn_correlations"].orderBy("strength_rank").limit(HEADLINES_PER_RANKING)
     return {
         "overall": overall.first().asDict(),
-        "worst_circles": [row.asDict() for row in worst.select("circle", "subscribers", "churn_rate_30d_pct").collect()],
-        "strongest_correlations": [row.asDict() for row in strongest.select("feature", "correlation").collect()],
+        "worst_circles": list(map(Row.asDict, worst.select("circle", "subscribers", "churn_rate_30d_pct").collect())),
+        "strongest_correlations": list(map(Row.asDict, strongest.select("feature", "correlation").collect())),
     }
 
 

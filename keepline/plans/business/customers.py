@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from keepline.functions.ratios import rounded_percent
-from keepline.functions.text import quote_name, tidy
+from keepline.functions.sql_text import sql_as_number
+from keepline.functions.text import tidy
 from keepline.operators.frames import columns_of, melt
 from keepline.operators.ordering import number_few_rows, number_rows
 from keepline.operators.rates import CHURN_FLAG, Dimension, churn_by
@@ -95,8 +96,8 @@ def churn_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank the numeric features by their Pearson correlation with churn, each over its non-null rows."""
     subscribers = labelled_subscribers(spark, source_dir)
     features = [name for name in columns_of(subscribers, NumericType) if name not in UNRANKED_FEATURES]
-    values = {name: F.col(quote_name(name)).cast("double") for name in features}
-    cells = melt(subscribers, values, "feature", "value", keep=[F.col(CHURN_FLAG).cast("double").alias("churned")])
+    values = {name: sql_as_number(name) for name in features}
+    cells = melt(subscribers, values, "feature", "value", keep=[f"double({CHURN_FLAG}) as churned"])
 
     # Spark's corr() raises under ANSI rules where one side is constant.
     correlation = F.try_divide(F.covar_pop("value", "churned"), F.stddev_pop("value") * F.stddev_pop("churned"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from keepline.concurrency import run_together
-from keepline.functions.text import quote_name
+from keepline.functions.sql_text import sql_as_number
 from keepline.models.targets import LEAKAGE_COLUMNS
 from keepline.operators.distribution import STATISTICS, describe
 from keepline.operators.frames import columns_of, literal_frame, melt, union_labelled
@@ -73,7 +73,7 @@ def top_category_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Describe every numeric subscriber column: count, mean, deviation, extremes and exact quartiles."""
     subscribers = read_table(spark, source_dir, "subscribers")
-    numbers = {name: F.col(quote_name(name)).cast("double") for name in columns_of(subscribers, NumericType)}
+    numbers = {name: sql_as_number(name) for name in columns_of(subscribers, NumericType)}
     # One null per column, so that the columns of an empty table are listed as well.
     placeholders = literal_frame(spark, [(name, None) for name in numbers], "column_name string, value double")
     cells = melt(subscribers, numbers, "column_name", "value").unionByName(placeholders)

@@ -104,7 +104,7 @@ def flag_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     flags = SUBSCRIBERS.columns_of("boolean")
     lines = read_table(spark, source_dir, EXPORT, requires=flags)
     spellings = (
-        melt(lines, {name: F.col(name) for name in flags}, "column_name", "raw_value")
+        melt(lines, {name: name for name in flags}, "column_name", "raw_value")
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("line_count"))
     )

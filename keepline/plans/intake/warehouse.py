@@ -70,6 +70,13 @@ def _write_load_files(typed: DataFrame, folder: str) -> None:
     write_csv(typed.withColumns(digits), folder)
 
 
+def _read_load_files(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"No load files for {spec.name} at {folder}")
+    rows = read_csv(spark, folder, spec.ddl.replace(" boolean", " tinyint"))
+    return rows.selectExpr(*(f"cast({field.name} as {field.dataType.simpleString()})" for field in spec.schema))
+
+
 def _count_written(typed: DataFrame, folder: str) -> tuple[int, int, int]:
     """Rows, empty fields and set flags in the files written for ``typed``."""
     columns = [quote_name(name) for name in typed.columns]
@@ -113,11 +120,9 @@ def load_warehouse_tables(
 
 def _load_table(spec: TableSpec, folder: str, outputs: Outputs) -> tuple[int, int, int, int]:
     """Load one table; returns the numbers of rows read, rejected, dropped as duplicates and loaded."""
-    if not files.exists(outputs.spark, folder):
-        raise MissingInputError(f"No load files for {spec.name} at {folder}")
     gaps = ", ".join(f"if({name} is null, '{name}', null)" for name in spec.required)
     reason = F.expr(f"'missing ' || nullif(concat_ws(', ', {gaps}), '')")
-    rows = stage_table(read_csv(outputs.spark, folder, spec.schema).withColumn("reject_reason", reason))
+    rows = stage_table(_read_load_files(outputs.spark, spec, folder).withColumn("reject_reason", reason))
     complete = F.col("reject_reason").isNull()
 
     # Taking the least row of a key, not any row, makes every load of the same files give the same table.

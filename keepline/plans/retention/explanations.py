@@ -86,12 +86,9 @@ def _reasons(model: SavedTrees, subscribers: DataFrame, riskiest: Sequence[Row])
     )
     chosen = subscribers.where(F.col("subscriber_id").isin([case["subscriber_id"] for case in riskiest]))
 
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    value = "named_struct('numeric_value', double({}), 'category_value', string({}))".format
     seen_by_model = {
-        name: F.struct(
-            (feature.filled() if feature.is_numeric else no_number).alias("numeric_value"),
-            (no_text if feature.is_numeric else feature.filled()).alias("category_value"),
-        )
+        name: value(feature.filled(), "null") if feature.is_numeric else value("null", feature.filled())
         for name, feature in model.features.items()
         if name != REDUNDANT_FEATURE
     }
@@ -121,7 +118,8 @@ def narrate_risk_explanations(spark: SparkSession, source_dir: str) -> DataFrame
 
     cases = (list(rows) for _, rows in groupby(reasons, lambda row: row["explanation_id"]))
     stories = [(number, *_narrate(model, case)) for number, case in enumerate(cases, start=1)]
-    return literal_frame(spark, stories, "case_no int, risk_pct double, raising string, lowering string, explanation string")
+    ddl = "case_no int, risk_pct double, raising string, lowering string, explanation string"
+    return literal_frame(spark, stories, ddl)
 
 
 def _mentions(texts: Iterable[str], identifiers: Iterable[str]) -> bool:

@@ -75,7 +75,7 @@ def assess_offer_feasibility(spark: SparkSession, source_dir: str, output_dir: s
     def assess() -> DataFrame:
         row = checkpoint(subscribers.agg(*(value.alias(name) for name, value in (figures | verdicts).items())))
         outputs.json("feasibility", row.select(*verdicts).first().asDict() | found)
-        outputs.reports({"summary": melt(row, {name: F.col(name).cast("string") for name in figures}, "metric", "value")})
+        outputs.reports({"summary": melt(row, {name: f"string({name})" for name in figures}, "metric", "value")})
         return row
 
     assessment, _, _ = run_together(

@@ -10,7 +10,7 @@ from tests.support import Source, sql_settings
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--slow", action="store_true", help="also train the models at their full size")
+    parser.addoption("--slow", action="store_true", help="also run on the larger tables and train full-size models")
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR to compare with SQL on")
 
 

@@ -4,7 +4,9 @@ import json
 import math
 import shutil
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import replace
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline import crosscheck
+from keepline.models.training import Recipe
 from keepline.sources.schemas import BUSINESS_TABLE_NAMES
 
 TABLES = (
@@ -131,3 +134,14 @@ def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     """ROC-AUC by its definition, from all pairs of a positive and a negative."""
     positive, scores = np.asarray(labels) == 1, np.asarray(scores, dtype=float)
     return float((np.sign(scores[positive][:, None] - scores[~positive][None, :]).mean() + 1) / 2)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def shortened(recipe: Recipe, **changes: object) -> Recipe:
+    """A recipe with few trees, for tests of the work around training and not of the model's quality."""
+    return replace(recipe, learner=replace(recipe.learner, **changes))

@@ -4,13 +4,28 @@ import pytest
 
 from keepline import crosscheck
 from keepline.cli import all_jobs
-from tests.support import assert_same_table, stated_result
+from tests.awkward import roughen
+from tests.support import Source, assert_same_table, sql_settings, stated_result
 
 JOBS = all_jobs()
 STATED_JOBS = [name for name in JOBS if name in crosscheck.statement_names()]
 
 
+@pytest.fixture(scope="module")
+def awkward(tiny, tmp_path_factory) -> str:
+    source = Source(tiny, tmp_path_factory.mktemp("awkward") / "source")
+    roughen(source)
+    return source.folder
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_agrees_with_sql_on_awkward_tables(spark, awkward, many_partitions, name):
+    with sql_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        assert_same_table(JOBS[name](spark, awkward), stated_result(name, awkward))
+
+
+@pytest.mark.slow
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_sql(spark, data_dir, request, name):
+def test_job_agrees_with_sql_on_sample_tables(spark, data_dir, request, name):
     folder = str(data_dir / request.config.getoption("--tables"))
     assert_same_table(JOBS[name](spark, folder), stated_result(name, folder))
