@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keepline.functions.sql_text import quote_name, sql_double
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -25,18 +27,16 @@ class Bands:
 
     def number(self) -> Column:
         """The band's position, from 1."""
-        value = F.col(self.column)
-        outside = value.isNull() if self.minimum is None else value.isNull() | (value < self.minimum)
-        return F.when(outside, len(self.labels) + 1).otherwise(band_number(value, self.edges))
-
-    def label(self) -> Column:
-        labels = F.array(*(F.lit(label) for label in (*self.labels, self.rest_label)))
-        return F.element_at(labels, self.number())
+        value = quote_name(self.column)
+        inside = f"{value} is not null" if self.minimum is None else f"{value} >= {self.minimum}"
+        return F.expr(f"if({inside}, {self._edges_reached()} + 1, {len(self.labels) + 1})")
 
+    def unbounded_number(self) -> Column:
+        """Like ``number``, but the first band has no minimum and null stays null."""
+        return F.expr(f"{self._edges_reached()} + 1")
 
-def band_number(value: Column, edges: tuple[float, ...]) -> Column:
-    """One more than the number of ``edges`` that ``value`` reaches; null for null."""
-    return sum(((value >= edge).cast("int") for edge in edges), F.lit(1))
+    def _edges_reached(self) -> str:
+        return " + ".join(f"int({quote_name(self.column)} >= {sql_double(edge)})" for edge in self.edges)
 
 
 def count_bands(column: str, none: str, one: str, several: str) -> Bands:

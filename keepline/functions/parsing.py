@@ -1,11 +1,11 @@
-"""Reading flags, numbers and dates out of text. Unreadable text becomes null and never raises."""
+"""Reading flags, numbers and dates out of tidy text. Unreadable text becomes null and never raises."""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from keepline.functions.text import SPACE, spells, tidy
-
 TRUE_WORDS = ("true", "yes", "y", "1")
 FALSE_WORDS = ("false", "no", "n", "0")
 LENIENT_TRUE_WORDS = ("true", "yes", "1")
@@ -19,19 +19,22 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])"
 
 
-def _entire(text: Column, pattern: str) -> Column:
-    """The first group of ``pattern`` where it spans the trimmed text, else null."""
-    return F.nullif(F.regexp_extract(text, rf"\A{SPACE}*+{pattern}{SPACE}*+\z", 1), F.lit(""))
+def _is(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
+def _is_one_of(text: Column, words: tuple[str, ...]) -> Column:
+    return _is(text, f"(?i){'|'.join(words)}")
 
 
 def parse_flag(text: Column) -> Column:
-    """The strict policy: only the known words are read."""
-    return F.when(spells(text, *FALSE_WORDS), False).when(spells(text, *TRUE_WORDS), True)
+    """The strict policy: only the known words are read, in any case."""
+    return F.when(_is_one_of(text, FALSE_WORDS), False).when(_is_one_of(text, TRUE_WORDS), True)
 
 
 def parse_flag_leniently(text: Column) -> Column:
     """The lenient policy: whatever is not clearly true is false."""
-    return F.coalesce(spells(text, *LENIENT_TRUE_WORDS), F.lit(False))
+    return F.coalesce(_is_one_of(text, LENIENT_TRUE_WORDS), F.lit(False))
 
 
 def parse_flag_or_number(text: Column) -> Column:
@@ -42,32 +45,32 @@ def parse_flag_or_number(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A finite ASCII decimal with optional sign, point and exponent."""
-    number = _entire(text, f"({_NUMBER})").try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    number = F.when(_is(text, _NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_integer(text: Column, integer_type: DataType | str = "int") -> Column:
     """A number without a fraction (``12``, ``12.0``, ``1.2E+1``) that fits ``integer_type``."""
-    plain = _entire(text, "([+-]?[0-9]++)").try_cast(integer_type)
-    number = parse_double(text)
-    return F.coalesce(plain, F.when(number == F.rint(number), number.try_cast(integer_type)))
+    number = text.try_cast("double")
+    is_whole = _is(text, _NUMBER) & (number == F.rint(number))
+    return F.when(_is(text, "[+-]?[0-9]++"), text.try_cast(integer_type)).when(is_whole, number.try_cast(integer_type))
 
 
 def parse_date(text: Column) -> Column:
     """A real calendar date written yyyy-MM-dd, optionally followed by a space and HH:mm:ss."""
-    return _entire(text, f"({_DATE}){_TIME}?").try_cast("date")
+    return F.when(_is(text, f"{_DATE}{_TIME}?"), text.try_cast("date"))
 
 
 def parse_timestamp(text: Column) -> Column:
     """Like ``parse_date``, keeping the time of day."""
-    return _entire(text, f"({_DATE}{_TIME}?)").try_cast("timestamp_ntz")
+    return F.when(_is(text, f"{_DATE}{_TIME}?"), text.try_cast("timestamp_ntz"))
 
 
 def parse_as(text: Column, target: DataType) -> Column:
     """Read ``text`` as a value of the type ``target``."""
     match target.simpleString():
         case "string":
-            return tidy(text)
+            return text
         case "boolean":
             return parse_flag(text)
         case "int" | "bigint":
@@ -84,4 +87,4 @@ def parse_as(text: Column, target: DataType) -> Column:
 
 def is_unreadable(text: Column, parsed: Column) -> Column:
     """Whether ``text`` says something although ``parsed``, its reading, is null."""
-    return parsed.isNull() & tidy(text).isNotNull()
+    return F.isnotnull(text) & F.isnull(parsed)

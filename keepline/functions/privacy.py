@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keepline.functions.text import any_of, matches, whole_word
+from keepline.functions.text import any_of, any_word, matches
 
 PASSED = "passed"
 
@@ -26,7 +26,7 @@ PHRASES_WITH_S = (
     "disciplinary record",
     "performance review",
     "employee evaluation",
-    "(?:employee|emp|subscriber|staff|worker) (?:id|identifier)",
+    *(f"{holder} (?:id|identifier)" for holder in ("employee", "emp", "subscriber", "staff", "worker")),
 )
 PHRASES_WITH_ES = ("bonus", "home address", "residential address", "personal address")
 PHRASES_AS_WRITTEN = (
@@ -96,7 +96,8 @@ QUESTION_REFUSALS = {
 
 def question_verdict(question: Column) -> Column:
     """``empty``, ``sensitive`` or ``passed``."""
-    phrases = whole_word(any_of(*PHRASES_WITH_S) + "s?", any_of(*PHRASES_WITH_ES) + "(?:es)?", *PHRASES_AS_WRITTEN)
+    plurals = [f"{phrase}s?" for phrase in PHRASES_WITH_S] + [f"{phrase}(?:es)?" for phrase in PHRASES_WITH_ES]
+    phrases = any_word(*plurals, *PHRASES_AS_WRITTEN)
     return (
         F.when(question.isNull() | (question == ""), "empty")
         .when(matches(question, phrases), "sensitive")

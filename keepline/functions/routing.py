@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keepline.functions.privacy import PASSED
-from keepline.functions.text import IGNORE_CASE, SPACE, any_of, first_capture, matches, whole_word
+from keepline.functions.text import IGNORE_CASE, SPACE, WORD_END, WORD_START, any_of, first_capture, keyword, matches
 from keepline.settings import ROW_LIMIT
 
 BLOCKED, EXPLANATION, EXPLANATION_REFUSED, DATA = "blocked", "explanation", "explanation_refused", "data"
@@ -47,8 +47,9 @@ def answer_kind(question: Column) -> Column:
 
 def requested_rows(question: Column) -> Column:
     """N of "top N", else of "N highest" or "N lowest", else the default; at most the row limit."""
-    top = first_capture(question, IGNORE_CASE + whole_word(f"top{SPACE}++([0-9]++)"))
-    extreme = first_capture(question, IGNORE_CASE + whole_word(f"([0-9]++){SPACE}++(?:highest|lowest)"))
+    top = first_capture(question, f"{IGNORE_CASE}{keyword('top')}{SPACE}++([0-9]++){WORD_END}")
+    number = f"(?=[0-9]){WORD_START}([0-9]++)"
+    extreme = first_capture(question, f"{IGNORE_CASE}{number}{SPACE}++(?:highest|lowest){WORD_END}")
     # A double can take any number of digits.
     asked = F.coalesce(top.cast("double"), extreme.cast("double"), F.lit(DEFAULT_TOP_N))
     return F.least(asked, F.lit(ROW_LIMIT)).cast("int")

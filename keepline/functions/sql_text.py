@@ -6,7 +6,15 @@ objects would cost several calls into the JVM for every term.
 
 from collections.abc import Iterable
 
-from keepline.functions.text import WHITE_SPACE, quote_name
+# The characters that have the Unicode property White_Space.
+WHITE_SPACE = "".join(
+    map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
+
+
+def quote_name(name: str) -> str:
+    """A column name in backticks, safe to use whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def sql_double(value: float) -> str:
@@ -23,12 +31,18 @@ def sql_doubles(values: Iterable[float]) -> str:
     return f"cast(split('{','.join(repr(float(value)) for value in values)}', ',') as array<double>)"
 
 
+def _has_plain_ends(text: str) -> str:
+    """Text that begins and ends in printable ASCII needs no trimming, which costs ten times this test."""
+    return f"{text} between '!' and '~' and substr(binary({text}), -1) between x'21' and x'7e'"
+
+
 def sql_trimmed(text: str) -> str:
-    return f"btrim({text}, {sql_string(WHITE_SPACE)})"
+    return f"if({_has_plain_ends(text)}, {text}, btrim({text}, {sql_string(WHITE_SPACE)}))"
 
 
 def sql_tidy(text: str) -> str:
-    return f"nullif({sql_trimmed(text)}, '')"
+    """Trimmed text; null where nothing is left."""
+    return f"if({_has_plain_ends(text)}, {text}, nullif(btrim({text}, {sql_string(WHITE_SPACE)}), ''))"
 
 
 def sql_as_number(column: str) -> str:

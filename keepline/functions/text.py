@@ -5,12 +5,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that have the Unicode property White_Space.
-_WHITE_SPACE_CODES = (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
-)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+from keepline.functions.sql_text import WHITE_SPACE, quote_name, sql_tidy
+
 SPACE = r"\p{IsWhite_Space}"
+IGNORE_CASE = "(?iu)"
 
 # Java looks behind by whole code points only in a pattern that itself holds a character beyond the basic
 # plane, so the class names one such letter although \p{L} covers it.
@@ -18,30 +16,35 @@ _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
 WORD_START = f"(?<!{_WORD_CHARACTER})"
 WORD_END = f"(?!{_WORD_CHARACTER})"
 
-IGNORE_CASE = "(?iu)"
-
 
 def any_of(*patterns: str) -> str:
-    return f"(?:{'|'.join(patterns)})"
+    """A pattern for any of ``patterns``, each of which begins with a plain letter or digit.
+
+    Testing the first character once spares most positions of a text from trying every alternative.
+    """
+    return f"(?=[{''.join(sorted({pattern[0] for pattern in patterns}))}])(?:{'|'.join(patterns)})"
+
 
+def keyword(word: str) -> str:
+    """A pattern for ``word`` where no letter, digit or underscore precedes it.
 
-def whole_word(*patterns: str) -> str:
-    """A pattern for any of ``patterns`` with no letter, digit or underscore directly around it."""
-    return WORD_START + any_of(*patterns) + WORD_END
+    Looking behind is slow, so it is put off until the word has matched.
+    """
+    return f"{word}(?<!{_WORD_CHARACTER}{word})"
 
 
-def quote_name(name: str) -> str:
-    """A column name in backticks, safe to use whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+def any_word(*patterns: str) -> str:
+    """A pattern for ``any_of`` the ``patterns`` as a whole word, together with the character before it."""
+    return rf"(?:\W|\A){WORD_START}{any_of(*patterns)}{WORD_END}"
 
 
-def trimmed(text: Column | str) -> Column:
+def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def tidy(text: Column | str) -> Column:
-    """Trimmed text; null where nothing is left."""
-    return F.nullif(trimmed(text), F.lit(""))
+def tidy(column: str) -> Column:
+    """The text in ``column`` without surrounding white space; null where nothing is left."""
+    return F.expr(sql_tidy(quote_name(column)))
 
 
 def matches(text: Column, pattern: str) -> Column:

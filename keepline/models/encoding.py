@@ -95,16 +95,11 @@ class FeatureEncoding:
 
     def encode_long(self, frame: DataFrame, key: str) -> DataFrame:
         """One row per ``key`` and ``feature``: a standardised number, or a category and whether it is known."""
-        cell = "named_struct('category', string({}), 'number', double({}))".format
-        cells = {name: cell("null", self.standardised(name)) for name in self.scales}
-        cells |= {name: cell(self.category(name), "null") for name in self.category_fills}
-        known = broadcast_if_small(self.categories.select("feature", "category", F.lit(1.0).alias("known")))
-        return (
-            melt(frame, cells, "feature", "cell", keep=[key])
-            .select(key, "feature", "cell.*")
-            .join(known, ["feature", "category"], "left")
-            .select(key, "feature", "category", F.coalesce("number", "known", F.lit(0.0)).alias("encoded_value"))
-        )
+        numbers = melt(frame, {name: self.standardised(name) for name in self.scales}, "feature", "number", [key])
+        texts = melt(frame, {name: self.category(name) for name in self.category_fills}, "feature", "category", [key])
+        known = broadcast_if_small(self.categories.select("feature", "category", F.lit(1.0).alias("number")))
+        cells = texts.join(known, ["feature", "category"], "left").unionByName(numbers, allowMissingColumns=True)
+        return cells.select(key, "feature", "category", F.zeroifnull("number").alias("encoded_value"))
 
 
 def _fit_numbers(train: DataFrame, names: tuple[str, ...]) -> dict[str, NumberScale]:

@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from keepline.concurrency import run_together
 from keepline.errors import MissingInputError, ensure
-from keepline.functions.sql_text import sql_double, sql_doubles, sql_filled_category, sql_filled_number, sql_string
-from keepline.functions.text import quote_name
+from keepline.functions.sql_text import (
+    quote_name,
+    sql_double,
+    sql_doubles,
+    sql_filled_category,
+    sql_filled_number,
+    sql_string,
+)
 from keepline.models.encoding import MISSING_CATEGORY
 from keepline.models.shapley import shapley_by_leaf
 from keepline.operators.frames import collect_bounded

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from keepline.functions.parsing import parse_date
-from keepline.functions.sql_text import sql_tidy, sql_trimmed
-from keepline.functions.text import WHITE_SPACE, quote_name, tidy
+from keepline.functions.sql_text import WHITE_SPACE, quote_name, sql_tidy, sql_trimmed
+from keepline.functions.text import tidy
 from keepline.operators.frames import columns_of
 
 # A text column becomes a date column only if this percentage of its values can be read.
@@ -49,17 +49,17 @@ def clean_table(frame: DataFrame) -> Cleaning:
     """
     frame = trim_column_names(frame)
     texts = [quote_name(name) for name in columns_of(frame, StringType)]
-    dates = {name: parse_date(F.col(quote_name(name))) for name in text_date_columns(frame)}
+    dates = text_date_columns(frame)
 
     counters = {
         "trim_values": F.expr(" + ".join(f"count_if({sql_trimmed(text)} != {text})" for text in texts) or "0"),
         "blank_to_null": F.expr(" + ".join(f"count_if({sql_trimmed(text)} = '')" for text in texts) or "0"),
     }
-    for name, parsed in dates.items():
-        valid, filled = F.count(parsed), F.count(tidy(quote_name(name)))
+    for name in dates:
+        valid, filled = F.count(parse_date(tidy(name))), F.count(tidy(name))
         counters[f"parse_{name}"] = F.when(is_convertible(valid, filled), valid)
     counts = frame.agg(*counters.values()).first()
 
     changes = {action: count for action, count in zip(counters, counts) if count is not None}
-    conversions = {name: parsed for name, parsed in dates.items() if f"parse_{name}" in changes}
+    conversions = {name: parse_date(F.col(quote_name(name))) for name in dates if f"parse_{name}" in changes}
     return Cleaning(tidy_text(frame).withColumns(conversions), changes)

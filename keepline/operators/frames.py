@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from keepline.errors import ensure
-from keepline.functions.text import quote_name
+from keepline.functions.sql_text import quote_name
 from keepline.sources.workspace import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -37,7 +37,10 @@ def columns_of(frame: DataFrame, *types: type[DataType]) -> list[str]:
 
 
 def melt(frame: DataFrame, values: Mapping[str, str], name: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and entry of ``values``: its key in ``name``, the result of its SQL in ``value``."""
+    """One row per input row and entry of ``values``: its key in ``name``, the result of its SQL in ``value``.
+
+    The results have to be of one simple type; unpivoting loses nulls inside structs.
+    """
     # Packed into a struct, the kept columns cannot clash with the keys.
     kept = [f"struct({', '.join(keep)}) as _kept"] if keep else []
     wide = frame.selectExpr(*kept, *(f"{sql} as {quote_name(key)}" for key, sql in values.items()))

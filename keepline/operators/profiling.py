@@ -2,21 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DoubleType,
-    FloatType,
-    IntegralType,
-    StructField,
-    TimestampType,
-)
+from pyspark.sql.types import BooleanType, DateType, DoubleType, FloatType, IntegralType, StructField, TimestampType
 
 from keepline.functions.ratios import clamp, rounded_percent
-from keepline.functions.sql_text import sql_as_text
-from keepline.functions.text import quote_name
+from keepline.functions.sql_text import quote_name, sql_as_text
 from keepline.operators.frames import literal_frame, melt, union_labelled
 
 # 2^14 registers per sketch give a standard error of about 0.8%.
@@ -117,12 +108,13 @@ def estimate_cardinality(frame: DataFrame) -> DataFrame:
 
     Only one fixed-size sketch per column and task is shuffled.
     """
+    names = [quote_name(name) for name in frame.columns]
+    hashes = frame.selectExpr(*(f"nvl2({name}, xxhash64({name}), null) as {name}" for name in names))
     measures = [
-        f"named_struct('filled', count({name}), 'estimate', hll_sketch_estimate("
-        f"hll_sketch_agg(nvl2({name}, xxhash64({name}), null), {SKETCH_PRECISION})))"
-        for name in map(quote_name, frame.columns)
+        f"struct(count({name}) as filled, hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_PRECISION})) as estimate)"
+        for name in names
     ]
-    totals = frame.selectExpr(f"array({', '.join(measures)}) as measures")
+    totals = hashes.selectExpr(f"array({', '.join(measures)}) as measures")
     per_column = F.explode(F.map_from_arrays(F.lit(frame.columns), "measures")).alias("column_name", "measure")
     filled = F.col("measure.filled")
     return totals.select(per_column).select(
@@ -132,20 +124,30 @@ def estimate_cardinality(frame: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprint(frame: DataFrame) -> list[Column]:
+    """128 bits that stand for the whole row, so that finding copies does not shuffle the table itself.
+
+    The hash skips nulls, so which cells are null is hashed too.
+    """
+    cells = ", ".join(f"{name} is null, {name}" for name in map(quote_name, frame.columns))
+    return [F.expr(f"xxhash64({half}, {cells}) as _fingerprint_{half}") for half in (1, 2)]
+
+
 def table_profile(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts rows, repeated rows, keys and missing cells, all exactly.
+    """One row that counts rows, repeated rows, keys and missing cells.
 
-    Copies are merged before the shuffle, so even a row that makes up much of the table is cheap.
+    Rows are copies if they share key and fingerprint. They are merged before the shuffle, so even a row that
+    makes up much of the table is cheap.
     """
     columns = [quote_name(name) for name in frame.columns]
     copies = F.col("_copies")
     keyed = F.expr(" and ".join(f"{quote_name(name)} is not null" for name in key))
     nulls = F.expr(" + ".join(f"int({name} is null)" for name in columns))
     per_key = (
-        frame.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
+        frame.groupBy(*key, *row_fingerprint(frame))
+        .agg(F.count("*").alias("_copies"), F.sum(nulls).alias("_nulls"))
         .groupBy(*key)
-        .agg(F.sum(copies).alias("_rows"), F.count("*").alias("_variants"), F.sum(copies * nulls).alias("_nulls"))
+        .agg(F.sum(copies).alias("_rows"), F.count("*").alias("_variants"), F.sum("_nulls").alias("_nulls"))
     )
     rows, missing = F.sum("_rows"), F.sum("_nulls")
     return per_key.agg(

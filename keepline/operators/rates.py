@@ -1,4 +1,4 @@
-"""Churn rates along many dimensions from one scan and one small shuffle."""
+"""Churn rates along many dimensions from one scan."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.bands import Bands
 from keepline.functions.ratios import rounded_percent
+from keepline.functions.sql_text import sql_string
 from keepline.operators.frames import literal_frame
 
 CHURN_FLAG = "churn_flag_30d"
@@ -16,24 +17,30 @@ CHURN_FLAG = "churn_flag_30d"
 
 @dataclass(frozen=True)
 class Dimension:
-    """One way to divide subscribers. The ``listed`` segments appear even if nobody is in them."""
+    """One way to divide subscribers: by a band ``number`` from 1, named by ``labels``, or by a text ``value``.
+
+    The first ``listed`` bands appear even if nobody is in them.
+    """
 
     analysis: str
-    segment: Column
-    band_order: Column
-    listed: tuple[str, ...] = ()
+    number: Column | None = None
+    labels: tuple[str | None, ...] = ()
+    listed: int = 0
+    value: Column | None = None
 
     @classmethod
     def banded(cls, analysis: str, bands: Bands, list_empty: bool = False) -> Self:
-        return cls(analysis, bands.label(), bands.number(), bands.labels if list_empty else ())
+        return cls(analysis, bands.number(), (*bands.labels, bands.rest_label), len(bands.labels) if list_empty else 0)
 
     @classmethod
     def by_value(cls, analysis: str, value: Column) -> Self:
-        return cls(analysis, value.cast("string"), F.lit(0))
+        return cls(analysis, value=value.cast("string"))
 
-    @classmethod
-    def numbered(cls, analysis: str, number: Column) -> Self:
-        return cls(analysis, F.lit(None).cast("string"), number)
+    def membership(self, key: str) -> str:
+        """SQL for the analysis, band and segment that the column ``key``, its number or value, stands for."""
+        labels = ", ".join("null" if label is None else sql_string(label) for label in self.labels)
+        order, segment = ("0", key) if self.number is None else (key, f"string(get(array({labels}), {key} - 1))")
+        return f"named_struct('analysis', {sql_string(self.analysis)}, 'band_order', {order}, 'segment', {segment})"
 
 
 def churn_measures(weight: Column | None = None) -> list[Column]:
@@ -52,24 +59,22 @@ def churn_measures(weight: Column | None = None) -> list[Column]:
 
 
 def churn_by(frame: DataFrame, dimensions: Sequence[Dimension], weight: str | None = None) -> DataFrame:
-    """One row per ``analysis``, ``band_order`` and ``segment``, with the ``churn_measures``."""
-    memberships = [
-        F.struct(
-            F.lit(dimension.analysis).alias("analysis"),
-            dimension.band_order.alias("band_order"),
-            dimension.segment.alias("segment"),
-        )
-        for dimension in dimensions
-    ]
-    weights = F.col(weight) if weight else F.lit(1)
-    members = frame.select(F.inline(F.array(*memberships)), CHURN_FLAG, weights.alias("weight"))
+    """One row per ``analysis``, ``band_order`` and ``segment``, with the ``churn_measures``.
+
+    Rows are counted once, by their combination of segments. Only those counts are spread over the dimensions.
+    """
+    keyed = {f"_key_{position}": dimension for position, dimension in enumerate(dimensions)}
+    keys = [(each.value if each.number is None else each.number).alias(key) for key, each in keyed.items()]
+    combinations = frame.groupBy(CHURN_FLAG, *keys).agg(F.sum(weight or F.lit(1)).alias("weight"))
+    memberships = ", ".join(dimension.membership(key) for key, dimension in keyed.items())
+    members = combinations.selectExpr(f"inline(array({memberships}))", CHURN_FLAG, "weight")
 
     placeholders = [
         (dimension.analysis, number, label, False, 0)
         for dimension in dimensions
-        for number, label in enumerate(dimension.listed, start=1)
+        for number, label in enumerate(dimension.labels[: dimension.listed], start=1)
     ]
     if placeholders:
-        ddl = f"analysis string, band_order int, segment string, {CHURN_FLAG} boolean, weight int"
+        ddl = f"analysis string, band_order int, segment string, {CHURN_FLAG} boolean, weight long"
         members = members.unionByName(literal_frame(frame.sparkSession, placeholders, ddl))
     return members.groupBy("analysis", "band_order", "segment").agg(*churn_measures(F.col("weight")))

@@ -11,12 +11,14 @@ from keepline.functions.privacy import PASSED, SENSITIVE_NAME_PARTS, SENSITIVE_W
 from keepline.functions.text import (
     IGNORE_CASE,
     SPACE,
+    WORD_END,
     WORD_START,
     any_of,
+    any_word,
     first_capture,
+    keyword,
     matches,
     trimmed,
-    whole_word,
 )
 from keepline.settings import ROW_LIMIT
 from keepline.sources.schemas import BUSINESS_TABLE_NAMES
@@ -43,21 +45,21 @@ STATEMENT_REFUSALS = {
 }
 
 _FENCE = "```"
-_ASCII_WORD_CHARACTER = "[A-Za-z0-9_]"
-_IDENTIFIER = f"[A-Za-z_]{_ASCII_WORD_CHARACTER}*+"
-_SENSITIVE_NAME = any_of(*SENSITIVE_NAME_PARTS, *SENSITIVE_WHOLE_NAMES)
-_APPROVED_TABLE = f"{any_of(*BUSINESS_TABLE_NAMES)}(?!{_ASCII_WORD_CHARACTER})"
+_IDENTIFIER = r"[a-z_]\w*+"
 
 # What a statement must not match once its literals are emptied, in the order in which it is tried.
+# In these patterns \w and \W know ASCII only.
 _OFFENCES = {
-    "undetermined": r"\A(?-i:(?![A-Za-z]))",
+    "undetermined": r"\A(?-u:(?![a-z]))",
     "not_select": r"\A(?-u:(?!(?:select|with)(?![a-z])))",
-    "prohibited_keyword": whole_word(*PROHIBITED_KEYWORDS),
-    "system_schema": rf"{WORD_START}{any_of(*SYSTEM_SCHEMAS)}{SPACE}*+\.",
-    "select_star": rf"{WORD_START}select{SPACE}++(?:distinct{SPACE}++)?\*",
-    "alias_star": rf"{WORD_START}{_IDENTIFIER}{SPACE}*+\.{SPACE}*+\*",
-    "sensitive_column": f"(?<!{_ASCII_WORD_CHARACTER}){_SENSITIVE_NAME}(?!{_ASCII_WORD_CHARACTER})",
-    "unapproved_table": f"{WORD_START}(?:from|join){SPACE}++`?+(?!{_APPROVED_TABLE}){_IDENTIFIER}",
+    "prohibited_keyword": any_word(*PROHIBITED_KEYWORDS),
+    "system_schema": rf"{any_word(*SYSTEM_SCHEMAS)}{SPACE}*+\.",
+    "select_star": rf"{keyword('select')}{SPACE}++(?:distinct{SPACE}++)?\*",
+    "alias_star": rf"(?:\W|\A)(?={_IDENTIFIER}{SPACE}*+\.{SPACE}*+\*){WORD_START}",
+    "sensitive_column": rf"\W{any_of(*SENSITIVE_NAME_PARTS, *SENSITIVE_WHOLE_NAMES)}(?!\w)",
+    "unapproved_table": (
+        rf"{any_of(keyword('from'), keyword('join'))}{SPACE}++`?+(?!{any_of(*BUSINESS_TABLE_NAMES)}(?!\w)){_IDENTIFIER}"
+    ),
 }
 
 
@@ -67,7 +69,7 @@ def extracted_statement(reply: Column) -> Column:
     fenced = first_capture(reply, f"(?s){_FENCE}(.*?){_FENCE}")
     body = trimmed(F.coalesce(tagged, fenced, reply))
     unlabelled = F.regexp_replace(body, rf"{IGNORE_CASE}\A(?:sql query|sql|query){SPACE}*+:", "")
-    from_select = F.regexp_replace(unlabelled, rf"(?s){IGNORE_CASE}\A.*?(?={whole_word('select')})", "")
+    from_select = F.regexp_replace(unlabelled, rf"(?s){IGNORE_CASE}\A.*?(?={keyword('select')}{WORD_END})", "")
     return trimmed(F.replace(from_select, F.lit(_FENCE)))
 
 
@@ -101,7 +103,7 @@ def with_row_limit(frame: DataFrame, statement: Column, max_rows: int = ROW_LIMI
     """
     if max_rows <= 0:
         raise ValueError("max_rows must be positive")
-    final_limit = rf"{IGNORE_CASE}{WORD_START}limit{SPACE}++([0-9]++)\z"
+    final_limit = rf"{IGNORE_CASE}{keyword('limit')}{SPACE}++([0-9]++)\z"
     body, asked, action = F.col("_body"), F.col("_asked"), F.col("action")
     limited = (
         F.when(action == "kept", body)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from keepline.concurrency import run_for_each
 from keepline.errors import ensure
-from keepline.functions.text import quote_name, tidy
+from keepline.functions.text import tidy
 from keepline.operators.cleaning import clean_table, trim_column_names
 from keepline.operators.frames import literal_frame
+from keepline.operators.profiling import row_fingerprint
 from keepline.plans.intake.subscriber_rules import churns_after_30_days
 from keepline.settings import SNAPSHOT_DATE
 from keepline.sources.outputs import Outputs
@@ -29,7 +30,7 @@ def clean_source_tables(spark: SparkSession, source_dir: str, output_dir: str |
         written = outputs.table(name, cleaning.table)
         log = {**cleaning.changes, "duplicate_rows": _repeated_rows(written)}
         if name == SUBSCRIBERS.name:
-            preserved = _fingerprint(trim_column_names(tables[name])) == _fingerprint(written)
+            preserved = _identity(trim_column_names(tables[name])) == _identity(written)
             ensure(preserved, "Cleaning changed the rows, columns or ids of the subscribers")
             log["churn_date_mismatch"] = outputs.table("churn_date_mismatches", _mismatches(written)).count()
         return [(name, action, affected) for action, affected in log.items()]
@@ -40,11 +41,11 @@ def clean_source_tables(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def _repeated_rows(frame: DataFrame) -> int:
-    copies = frame.groupBy(*map(quote_name, frame.columns)).agg(F.count("*").alias("_copies"))
+    copies = frame.groupBy(*row_fingerprint(frame)).agg(F.count("*").alias("_copies"))
     return copies.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0
 
 
-def _fingerprint(subscribers: DataFrame) -> tuple:
+def _identity(subscribers: DataFrame) -> tuple:
     """Column names, row count and a checksum of the ids that does not depend on their order."""
     checksum = F.sum(F.xxhash64(tidy("subscriber_id")).cast("decimal(38,0)"))
     return subscribers.columns, *subscribers.agg(F.count("*"), checksum).first()

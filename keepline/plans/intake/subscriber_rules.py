@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from keepline.functions.text import quote_name
+from keepline.functions.sql_text import quote_name
 from keepline.operators.frames import columns_of
 from keepline.operators.rules import Rule, Severity
 from keepline.settings import HORIZON_30D, HORIZON_90D, SNAPSHOT_DATE

@@ -17,8 +17,8 @@ from keepline.functions.parsing import (
     parse_flag_leniently,
     parse_flag_or_number,
 )
-from keepline.functions.text import quote_name, tidy
-from keepline.operators.cleaning import is_convertible, text_date_columns
+from keepline.functions.text import tidy
+from keepline.operators.cleaning import is_convertible, text_date_columns, tidy_text
 from keepline.operators.frames import melt, union_labelled
 from keepline.sources.outputs import Outputs
 from keepline.sources.schemas import SUBSCRIBERS
@@ -43,7 +43,7 @@ def load_subscriber_csv(spark: SparkSession, source_dir: str, output_dir: str |
     # have a known size, so that the wide lines are not shuffled while refusals are few.
     refusals = stage_table(_refusals(lines))
     typed = {field.name: parse_as(F.col(field.name), field.dataType).alias(field.name) for field in SUBSCRIBERS.schema}
-    accepted = lines.join(refusals, "line_no", "left_anti").select(*typed.values())
+    accepted = tidy_text(lines.join(refusals, "line_no", "left_anti")).select(*typed.values())
     loaded, quarantined, read = run_together(
         spark,
         lambda: outputs.table(SUBSCRIBERS.name, accepted).count(),
@@ -52,7 +52,7 @@ def load_subscriber_csv(spark: SparkSession, source_dir: str, output_dir: str |
     )
     ensure(loaded + quarantined == read, f"{loaded} loaded and {quarantined} quarantined lines, but {read} read")
 
-    return lines.join(refusals, "line_no", "left").select(
+    return tidy_text(lines, *ECHOED_COLUMNS).join(refusals, "line_no", "left").select(
         "line_no",
         F.coalesce("outcome", F.lit(LOADED)).alias("outcome"),
         *(typed[name] for name in ECHOED_COLUMNS),
@@ -66,13 +66,12 @@ def _any_unreadable(type_name: str) -> Column:
 
 def _refusals(lines: DataFrame) -> DataFrame:
     """``line_no`` and ``outcome`` of the lines that are not loaded."""
-    subscriber = tidy("subscriber_id")
     defect = (
-        F.when(subscriber.isNull(), "missing_id")
+        F.when(F.isnull("subscriber_id"), "missing_id")
         .when(_any_unreadable("boolean"), "bad_flag")
         .when(_any_unreadable("date"), "bad_date")
     )
-    judged = checkpoint(lines.select("line_no", subscriber.alias("subscriber_id"), defect.alias("defect")))
+    judged = checkpoint(tidy_text(lines).select("line_no", "subscriber_id", defect.alias("defect")))
     firsts = judged.where(F.col("defect").isNull()).groupBy("subscriber_id").agg(F.min("line_no").alias("line_no"))
     refused = judged.join(firsts, "line_no", "left_anti")
     return refused.select("line_no", F.coalesce("defect", F.lit("duplicate")).alias("outcome"))
@@ -83,9 +82,9 @@ def date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = read_table(spark, source_dir, EXPORT)
 
     def measures(name: str) -> Column:
-        text = F.col(quote_name(name))
+        text = tidy(name)
         day = parse_date(text)
-        filled, valid = F.count(tidy(text)), F.count(day)
+        filled, valid = F.count(text), F.count(day)
         return F.struct(
             F.lit(name).alias("column_name"),
             filled.alias("filled_count"),
@@ -108,14 +107,14 @@ def flag_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("line_count"))
     )
-    raw = F.col("raw_value")
+    raw, text = F.col("raw_value"), tidy("raw_value")
     return spellings.withColumns(
         {
             "unexpected": raw.isNotNull() & ~raw.isin(*EXPECTED_FLAG_SPELLINGS),
-            "strict_value": parse_flag(raw).cast("int"),
-            "strict_error": is_unreadable(raw, parse_flag(raw)),
-            "lenient_value": parse_flag_leniently(raw).cast("int"),
-            "nullable_value": parse_flag_or_number(raw).cast("int"),
+            "strict_value": parse_flag(text).cast("int"),
+            "strict_error": is_unreadable(text, parse_flag(text)),
+            "lenient_value": parse_flag_leniently(text).cast("int"),
+            "nullable_value": parse_flag_or_number(text).cast("int"),
         }
     )
 

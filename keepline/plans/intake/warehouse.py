@@ -7,7 +7,8 @@ from pyspark.sql.types import BooleanType, DateType, StringType, StructField, Ti
 from keepline.concurrency import run_for_each
 from keepline.errors import MissingInputError, ensure
 from keepline.functions.parsing import is_unreadable, parse_as
-from keepline.functions.text import quote_name, tidy
+from keepline.functions.sql_text import quote_name, sql_as_text, sql_tidy
+from keepline.functions.text import tidy
 from keepline.operators.frames import columns_of, literal_frame
 from keepline.operators.tickets import unmatched_ticket_rows
 from keepline.sources import files
@@ -54,10 +55,10 @@ def _with_declared_types(source: DataFrame, spec: TableSpec) -> DataFrame:
     def converted(field: StructField) -> Column:
         value, wanted = F.col(quote_name(field.name)), declared.get(field.name, field.dataType)
         if wanted == field.dataType or not isinstance(wanted, BooleanType | DateType | TimestampNTZType):
-            return tidy(value) if isinstance(field.dataType, StringType) else value
+            return tidy(field.name) if isinstance(field.dataType, StringType) else value
         if isinstance(field.dataType, DateType | TimestampType | TimestampNTZType):
             return value.cast(wanted)
-        text = value.cast("string")
+        text = F.expr(sql_tidy(sql_as_text(field.name)))
         parsed = parse_as(text, wanted)
         problem = F.concat(F.lit(f"Cannot convert {spec.name}.{field.name} to {wanted.simpleString()}: "), text)
         return F.when(is_unreadable(text, parsed), F.raise_error(problem)).otherwise(parsed)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.functions.bands import band_number
 from keepline.operators.frames import union_labelled
 from keepline.operators.rates import CHURN_FLAG, Dimension, churn_by
 from keepline.operators.tickets import without_subscriber
@@ -24,15 +23,15 @@ def verify_warehouse_churn(spark: SparkSession, source_dir: str, output_dir: str
     of both keyed tables and the number of tickets without a subscriber.
     """
     columns = ["subscriber_id", CHURN_FLAG, *(bands.column for bands in _BANDED), *_COMPLAINT_COUNTS]
-    subscribers = read_table(spark, source_dir, "subscribers", requires=columns).select(columns).distinct()
+    subscribers = read_table(spark, source_dir, "subscribers", requires=columns).dropDuplicates(["subscriber_id"])
     tickets = read_table(spark, source_dir, "service_requests")
     outputs = Outputs.of(spark, output_dir, "warehouse-checks")
 
     requests = checkpoint(tickets.groupBy("subscriber_id").agg(F.count_distinct("sr_id").alias("request_count")))
     dimensions = [
-        Dimension.numbered("overall", F.lit(1)),
-        *(Dimension.numbered(bands.column, band_number(F.col(bands.column), bands.edges)) for bands in _BANDED),
-        *(Dimension.numbered(name, _none_one_or_other(name)) for name in (*_COMPLAINT_COUNTS, "request_count")),
+        Dimension("overall", F.lit(1)),
+        *(Dimension(bands.column, bands.unbounded_number()) for bands in _BANDED),
+        *(Dimension(name, _none_one_or_other(name)) for name in (*_COMPLAINT_COUNTS, "request_count")),
     ]
     rates = churn_by(subscribers.join(requests, "subscriber_id", "left").fillna(0, "request_count"), dimensions)
     banded = rates.dropna(subset="band_order").drop("segment").withColumnRenamed("band_order", "band_no")

@@ -107,10 +107,16 @@ def feature_missingness(spark: SparkSession, source_dir: str) -> DataFrame:
     return _gaps(subscribers, CHURN.features(subscribers))
 
 
+def _placed_in(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
+    return read_table(spark, source_dir, "model_scores").where(in_dataset(dataset)).select("subscriber_id").distinct()
+
+
 def members_of(spark: SparkSession, source_dir: str, subscribers: DataFrame, dataset: str) -> DataFrame:
-    """Those of the distinct ``subscribers`` whom the prediction files place in ``dataset``."""
-    placed = read_table(spark, source_dir, "model_scores").where(in_dataset(dataset))
-    return subscribers.join(placed.select("subscriber_id").distinct(), "subscriber_id")
+    """One row for each of the ``subscribers`` whom the prediction files place in ``dataset``.
+
+    Both sides drop their repeats by id, so the join needs no shuffle of its own and has no hot key.
+    """
+    return subscribers.dropDuplicates(["subscriber_id"]).join(_placed_in(spark, source_dir, dataset), "subscriber_id")
 
 
 def encode_model_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,8 +126,10 @@ def encode_model_features(spark: SparkSession, source_dir: str, output_dir: str
     training has seen it.
     """
     subscribers = read_table(spark, source_dir, "subscribers")
-    everyone = CHURN.labelled(subscribers).distinct()
-    train = stage_table(members_of(spark, source_dir, everyone, TRAIN))
+    training = _placed_in(spark, source_dir, TRAIN).withColumn("dataset", F.lit(TRAIN))
+    distinct = CHURN.labelled(subscribers).dropDuplicates(["subscriber_id"])
+    everyone = stage_table(distinct.join(training, "subscriber_id", "left"))
+    train = everyone.where(in_dataset(TRAIN))
     encoding = FeatureEncoding.fit(train, CHURN.features(subscribers), CategoryFill.MOST_FREQUENT)
     encoding.save(Outputs.of(spark, output_dir, "encoding"))
     return encoding.encode_long(everyone, "subscriber_id")
@@ -130,5 +138,5 @@ def encode_model_features(spark: SparkSession, source_dir: str, output_dir: str
 def sample_test_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Draw a repeatable random sample of 3,000 test subscribers, for people to inspect the model on."""
     subscribers = read_table(spark, source_dir, "subscribers").select("subscriber_id", "circle", CHURN.flag)
-    tested = members_of(spark, source_dir, subscribers.distinct(), TEST)
+    tested = members_of(spark, source_dir, subscribers, TEST)
     return sample_keys(tested, "subscriber_id", SAMPLE_SIZE, SEED)

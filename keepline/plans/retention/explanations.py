@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keepline.errors import ensure
 from keepline.functions.text import lookup
 from keepline.models.saved_trees import SavedTrees
-from keepline.operators.frames import literal_frame, melt
+from keepline.operators.frames import literal_frame
 from keepline.operators.ordering import number_few_rows
 from keepline.operators.priority import RISK
 from keepline.sources.outputs import Outputs
@@ -86,23 +86,29 @@ def _reasons(model: SavedTrees, subscribers: DataFrame, riskiest: Sequence[Row])
     )
     chosen = subscribers.where(F.col("subscriber_id").isin([case["subscriber_id"] for case in riskiest]))
 
-    value = "named_struct('numeric_value', double({}), 'category_value', string({}))".format
-    seen_by_model = {
-        name: value(feature.filled(), "null") if feature.is_numeric else value("null", feature.filled())
-        for name, feature in model.features.items()
-        if name != REDUNDANT_FEATURE
-    }
-    values = melt(chosen, seen_by_model, "feature", "value", keep=["subscriber_id"]).distinct()
+    features = model.features.values()
+    numbers = ", ".join(feature.filled() if feature.is_numeric else "double(null)" for feature in features)
+    categories = ", ".join("string(null)" if feature.is_numeric else feature.filled() for feature in features)
+    inputs = [F.expr(f"array({numbers}) as numbers"), F.expr(f"array({categories}) as categories")]
+    place = F.array_position(F.lit(list(model.features)), F.col("feature")).cast("int")
 
     strongest_first = Window.partitionBy("subscriber_id").orderBy(F.desc(F.abs("shap_value")), "feature")
     direction = F.when(F.col("shap_value") > 0, "increases churn risk").otherwise("decreases churn risk")
     return (
-        model.attribute(chosen, ["subscriber_id"])
-        .join(values, ["subscriber_id", "feature"])
+        model.attribute(chosen, ["subscriber_id", *inputs])
+        .where(F.col("feature") != REDUNDANT_FEATURE)
         .join(cases, "subscriber_id")
-        .withColumn("reason_rank", F.row_number().over(strongest_first))
+        .select(
+            "explanation_id",
+            F.row_number().over(strongest_first).alias("reason_rank"),
+            RISK,
+            "feature",
+            F.element_at("numbers", place).alias("numeric_value"),
+            F.element_at("categories", place).alias("category_value"),
+            "shap_value",
+            direction.alias("direction"),
+        )
         .where(F.col("reason_rank") <= REASONS_PER_CASE)
-        .select("explanation_id", "reason_rank", RISK, "feature", "value.*", "shap_value", direction.alias("direction"))
     )
 
 

@@ -145,7 +145,8 @@ def _small_tables(source: Source) -> None:
 
     code = source.rows("subscribers")[0]["circle_code"]
     live = {"approval_status": " Active", "valid_from": date(2026, 8, 31), "valid_to": date(2026, 8, 31)}
-    terms = product(("Any", "<150", ">150", "0.5-150", "any", "5 - 9", None), ("ALL", f"{code}, {code},", "ALL,X", None))
+    bands = ("Any", "<150", ">150", "0.5-150", "any", "5 - 9", None)
+    terms = product(bands, ("ALL", f"{code}, {code},", "ALL,X", None))
     offers = [
         live | {"offer_code": f"odd-{n}", "arpu_band_inr": band, "approved_circles": circles}
         for n, (band, circles) in enumerate(terms)

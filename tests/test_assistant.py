@@ -52,7 +52,8 @@ def test_the_guard_names_the_first_rule_broken(spark):
 
 
 def test_limiting_a_limited_statement_changes_nothing(spark):
-    statements = literal_frame(spark, [(text,) for text in STATEMENTS if text and "select" in text.lower()], "text string")
+    queries = [(text,) for text in STATEMENTS if text and "select" in text.lower()]
+    statements = literal_frame(spark, queries, "text string")
     once = with_row_limit(statements, F.col("text")).select(F.col("limited_sql").alias("text"))
     twice = with_row_limit(once, F.col("text")).collect()
     assert all(row["action"] == "kept" and row["limited_sql"] == row["text"] for row in twice)
@@ -158,8 +159,8 @@ def test_a_language_model_sees_only_allowed_questions_and_safe_columns(spark, so
     def scripted_model(prompts):
         assert not any("subscriber_id" in prompt or "payroll" in prompt for prompt in prompts)
         assert all("pin_code string" in prompt for prompt in prompts)
-        statements = ("DROP TABLE subscribers" if p.endswith("Wipe it") else "SELECT zone FROM subscribers" for p in prompts)
-        return [f"Here you are:\n```sql\n{statement}\n```" for statement in statements]
+        verbs = ("DROP TABLE" if prompt.endswith("Wipe it") else "SELECT zone FROM" for prompt in prompts)
+        return [f"Here you are:\n```sql\n{verb} subscribers\n```" for verb in verbs]
 
     asked = requests("Zones?", "Zones?", "Wipe it", "The payroll?", "What drives churn?", reply="SELECT 1")
     source.replace("assistant_requests", asked)

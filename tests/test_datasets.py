@@ -46,7 +46,8 @@ def test_churn_split_ignores_row_order_repeats_and_id_order(spark, source, outpu
 
 def test_offer_split_holds_the_exposed_with_a_known_answer(spark, source, output):
     members = as_pandas(modelling.prepare_offer_splits(spark, source.folder, output))
-    answers = {row["subscriber_id"]: row["offer_redeemed_90d"] for row in source.rows("subscribers") if row["offer_exposed_90d"]}
+    exposed = [row for row in source.rows("subscribers") if row["offer_exposed_90d"]]
+    answers = {row["subscriber_id"]: row["offer_redeemed_90d"] for row in exposed}
     expected = {subscriber: int(answer) for subscriber, answer in answers.items() if answer is not None}
     assert sorted(zip(members["subscriber_id"], members["actual_response"])) == sorted(expected.items())
     assert_stratified(members, "actual_response")

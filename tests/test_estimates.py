@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from keepline.functions.text import WHITE_SPACE
+from keepline.functions.sql_text import WHITE_SPACE
 from keepline.operators.ranking_metrics import estimate_curve_areas
 from keepline.plans.intake import approx_column_cardinality
 from keepline.plans.modelling import approx_ranking_metrics
@@ -15,7 +15,8 @@ from tests.support import keyed, stated_result
 
 
 def test_cardinalities_are_within_five_percent(spark, small):
-    exact = {(row["table_name"], row["column_name"]): row for row in stated_result("profile_source_tables", small).to_pylist()}
+    profile = stated_result("profile_source_tables", small).to_pylist()
+    exact = {(row["table_name"], row["column_name"]): row for row in profile}
     estimates = keyed(approx_column_cardinality(spark, small), "table_name", "column_name")
     assert len(estimates) == 43 + 16 + 13
     for column, estimate in estimates.items():

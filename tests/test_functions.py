@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keepline.functions import parsing
 from keepline.functions.bands import Bands, count_bands
 from keepline.functions.ratios import rounded_difference, rounded_percent
-from keepline.functions.sql_text import sql_doubles, sql_string
-from keepline.functions.text import SPACE, WHITE_SPACE, tidy
+from keepline.functions.sql_text import WHITE_SPACE, sql_doubles, sql_string
+from keepline.functions.text import SPACE, tidy
 from keepline.operators.frames import literal_frame
 
 
@@ -21,11 +21,10 @@ def evaluate(spark, function, values, data_type="string") -> list:
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
-        (tidy, {None: None, "": None, WHITE_SPACE: None, "\xa0a b　\n": "a b", "​a": "​a"}),
-        (parsing.parse_flag, {" YES\n": True, "n": False, "0": False, "1.0": None, "maybe": None, None: None}),
+        (parsing.parse_flag, {"YES": True, "n": False, "0": False, "1.0": None, "maybe": None, None: None}),
         (parsing.parse_flag_leniently, {"True": True, "y": False, "maybe": False, None: False}),
         (parsing.parse_flag_or_number, {"y": True, "1.0": True, "-0e3": False, "2": None, None: None}),
-        (parsing.parse_double, {" 1.2E+2": 120.0, "-.5": -0.5, "1,204.5": None, "NaN": None, "1e999": None}),
+        (parsing.parse_double, {"1.2E+2": 120.0, "-.5": -0.5, "1,204.5": None, "NaN": None, "1e999": None}),
         (parsing.parse_integer, {"+7": 7, "12.0": 12, "1.2E+1": 12, "1.5": None, "3000000000": None, "": None}),
         (
             parsing.parse_date,
@@ -44,6 +43,11 @@ def test_reading_text(spark, function, expected):
     assert dict(zip(expected, evaluate(spark, function, expected))) == expected
 
 
+def test_tidy_text_is_trimmed_at_either_end_and_never_blank(spark):
+    expected = {None: None, "": None, WHITE_SPACE: None, "\xa0a b": "a b", "a\x85": "a", "~é~": "~é~", "é\x00": "é\x00"}
+    assert evaluate(spark, lambda _: tidy("value"), expected) == list(expected.values())
+
+
 def test_trimming_and_patterns_agree_on_white_space(spark):
     characters = [chr(code) for code in range(1, 0x3100)]
     matched = evaluate(spark, lambda text: text.rlike(SPACE), characters)
@@ -63,14 +67,13 @@ def test_differences_round_halves_away_from_zero(spark):
 
 def test_a_value_on_an_edge_belongs_to_the_upper_band(spark):
     bands = Bands("value", (5, 15), ("low", "middle", "high"))
-    labels = evaluate(spark, lambda _: bands.label(), [-99.0, 4.99, 5.0, 15.0, None], "double")
-    assert labels == ["low", "low", "middle", "high", None]
+    assert evaluate(spark, lambda _: bands.number(), [-99.0, 4.99, 5.0, 15.0, None], "double") == [1, 1, 2, 3, 4]
 
 
-def test_negative_and_null_counts_are_unknown(spark):
+def test_negative_and_null_counts_fall_outside_the_bands(spark):
     bands = count_bands("value", "none", "one", "more")
-    labels = evaluate(spark, lambda _: bands.label(), [0, 1, 2, 9, -1, None], "int")
-    assert labels == ["none", "one", "more", "more", "Unknown", "Unknown"]
+    assert evaluate(spark, lambda _: bands.number(), [0, 1, 2, 9, -1, None], "int") == [1, 2, 3, 3, 4, 4]
+    assert evaluate(spark, lambda _: bands.unbounded_number(), [-1, None], "int") == [1, None]
 
 
 def test_bands_need_rising_edges():

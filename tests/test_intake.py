@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keepline.errors import MissingInputError
-from keepline.functions.text import WHITE_SPACE
+from keepline.functions.sql_text import WHITE_SPACE
 from keepline.operators.cleaning import clean_table
 from keepline.plans import intake
 from keepline.sources.schemas import BUSINESS_TABLE_NAMES, BUSINESS_TABLES
@@ -32,7 +32,8 @@ def written_rows(folder: Path, table: str) -> list[dict]:
 
 def test_cleaning_tidies_every_cell_and_logs_what_it_changed(spark, source, output):
     roughen(source)
-    log = {(table, action): n for table, action, n in intake.clean_source_tables(spark, source.folder, output).collect()}
+    entries = intake.clean_source_tables(spark, source.folder, output).collect()
+    log = {(table, action): affected for table, action, affected in entries}
 
     for table in (*BUSINESS_TABLE_NAMES, "subscribers_csv"):
         raw = source.rows(table)
@@ -43,7 +44,8 @@ def test_cleaning_tidies_every_cell_and_logs_what_it_changed(spark, source, outp
         assert log[table, "duplicate_rows"] == len(raw) - len(expected)
         assert table == "subscribers_csv" or bag(written_rows(output, table)) == expected
 
-    late = [r for r in source.rows("subscribers") if r["churn_flag_30d"] and (r["churn_date"] or date.min) > date(2026, 9, 30)]
+    churners = [row for row in source.rows("subscribers") if row["churn_flag_30d"]]
+    late = [row for row in churners if row["churn_date"] and row["churn_date"] > date(2026, 9, 30)]
     assert log["subscribers", "churn_date_mismatch"] == len(late) == len(written_rows(output, "churn_date_mismatches"))
 
     again = intake.clean_source_tables(spark, str(output)).where("action in ('trim_values', 'blank_to_null')")
@@ -104,7 +106,8 @@ def test_the_warehouse_holds_one_complete_row_per_key(spark, source, output):
         loaded[spec.name] = {tuple(row[name] for name in spec.key): row for row in accepted}
         kept = list(loaded[spec.name].values())
         assert bag(written_rows(output, spec.name)) == bag(kept)
-        orphans = sum(spec.name == "service_requests" and (r["subscriber_id"],) not in loaded["subscribers"] for r in kept)
+        tickets = kept if spec.name == "service_requests" else []
+        orphans = sum((ticket["subscriber_id"],) not in loaded["subscribers"] for ticket in tickets)
         expected = (len(rows), len(rows) - len(accepted), len(accepted) - len(kept), len(kept), orphans)
         assert tuple(report[spec.name])[1:] == expected
 

@@ -17,12 +17,12 @@ from keepline.sources.workspace import fresh_folder, shared_folder
 from tests.support import plan_of, read_report
 
 # Made up to trip a CSV writer or parser.
-TROUBLESOME_TEXT = ["a,b", 'say "hi"', '"', '""', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "007", "₹ü𝐀", " x ", None]
+TRICKY = ["a,b", 'a "b"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "007", "₹ü𝐀", " x ", None]
 
 
 def test_any_text_survives_csv(spark, output):
     ddl = "text string, number int, moment timestamp_ntz"
-    rows = [(text, number, datetime(2026, 3, 29, 2, 30)) for number, text in enumerate(TROUBLESOME_TEXT)]
+    rows = [(text, number, datetime(2026, 3, 29, 2, 30)) for number, text in enumerate(TRICKY)]
     write_csv(literal_frame(spark, rows, ddl), str(output))
     assert read_csv(spark, str(output), ddl).orderBy("number").collect() == rows
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from keepline.functions.text import WHITE_SPACE
+from keepline.functions.sql_text import WHITE_SPACE
 from keepline.models import recipes
 from keepline.models.early_stopping import auc_after_each_tree, best_tree_count, first_trees
 from keepline.models.targets import CHURN, OFFER_RESPONSE, Target
@@ -165,5 +165,6 @@ def test_offer_models_are_compared_by_their_written_predictions(spark, small, ou
     for name in ("logistic", "boosting"):
         written, row = pd.read_parquet(output / f"{name}_validation_predictions.parquet"), comparison[name]
         assert (row["validation_rows"], row["response_rate"]) == (len(written), written["actual_response"].mean())
-        assert row["roc_auc"] == pytest.approx(pairwise_auc(written["actual_response"], written["response_probability"]))
+        auc = pairwise_auc(written["actual_response"], written["response_probability"])
+        assert row["roc_auc"] == pytest.approx(auc)
         assert row["beats_random"] == (row["roc_auc"] > 0.5 and row["pr_auc"] > row["response_rate"])
