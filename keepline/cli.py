@@ -15,9 +15,11 @@ from keepline.session import build_session
 _OPTIONS = {
     "source_dir": {"required": True, "help": "folder of the source tables"},
     "output_dir": {"help": "folder to write to; a new one under spark.checkpoint.dir by default"},
+    "model_dir": {"help": "model folder of a training job, to use instead of the saved model"},
+    "threshold": {"type": float, "help": "score from which churn is predicted"},
     "load_files_dir": {"help": "output folder of export_load_files"},
     "value_dir": {"help": "output folder of prepare_customer_value"},
-    "shortlist": {"nargs": "+", "default": (), "metavar": "MODEL", "help": "models to put on the shortlist"},
+    "shortlist": {"nargs": "+", "metavar": "MODEL", "help": "models to put on the shortlist"},
     "files_per_batch": {"type": int, "help": "most files to read in one batch"},
     "poll_interval": {"help": "keep running and look for new files this often, such as '5 minutes'"},
 }
@@ -34,9 +36,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        for parameter in inspect.signature(job).parameters:
-            if parameter in _OPTIONS:
-                command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option in _OPTIONS:
+                command.add_argument(f"--{option.replace('_', '-')}", default=parameter.default, **_OPTIONS[option])
         command.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
 
     ask = commands.add_parser("ask", help="Run one statement through the guarded query service.")

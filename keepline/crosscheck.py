@@ -22,5 +22,9 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """The self-contained SQL text of ``name``."""
-    text = _statement_files()[name].read_text(encoding="utf-8").strip()
-    return _INCLUDE.sub(lambda include: f"(\n{statement(include[1])}\n)", text)
+    return expand(_statement_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """``text`` with the statements that it includes written out."""
+    return _INCLUDE.sub(lambda include: f"(\n{statement(include[1])}\n)", text.strip())

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 from keepline.operators.ranking_metrics import curve_areas, score_curve
 
+# Every validation row has a margin per tree. Beyond this many rows, margins are rounded to a fine grid, so that
+# each task can count them before the shuffle. All rows still count; only nearly equal margins become ties.
+MAX_UNROUNDED_ROWS = 1_000_000
+MARGIN_DECIMALS = 3
+
 _TREE_HEADING = re.compile(r"^\s*Tree \d+ \(weight .*\):$", re.MULTILINE)
 _LEAF_VALUE = re.compile(r"^\s*Predict: (\S+)$", re.MULTILINE)
 
@@ -47,14 +52,16 @@ def best_tree_count(qualities: Sequence[float | None], patience: int) -> int:
 
 
 def auc_after_each_tree(model: GBTClassificationModel, validation: DataFrame) -> list[float | None]:
-    """The exact ROC-AUC of the first 1, 2, ... trees of ``model``; null unless both classes occur."""
+    """The ROC-AUC of the first 1, 2, ... trees of ``model``; null unless both classes occur."""
     leaf_values = _leaf_values(model)
     trees = len(leaf_values)
+    on_grid = validation.count() > MAX_UNROUNDED_ROWS
 
     @F.arrow_udf("array<double>")
     def running_margins(leaves: pa.Array) -> pa.Array:
         reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, trees)
         margins = leaf_values[np.arange(trees), reached].cumsum(axis=1)
+        margins = margins.round(MARGIN_DECIMALS) if on_grid else margins
         return pa.ListArray.from_arrays(np.arange(0, margins.size + 1, trees, dtype=np.int32), margins.ravel())
 
     with_leaves = model.transform(validation, {model.leafCol: "leaves"})

@@ -38,21 +38,28 @@ _TREES_PER_WORD = 10
 
 @dataclass(frozen=True)
 class Feature:
+    """A model input. ``fill`` stands in for null: a number for a numeric feature, text for a categorical one."""
+
     name: str
-    is_numeric: bool
-    fill_value: float
-    label: str
+    fill: float | str
+    display_label: str | None = None
 
     @classmethod
     def of(cls, row: Row) -> Self:
-        label = row["feature"].replace("_", " ") if row["display_label"] is None else row["display_label"]
-        return cls(row["feature"], row["kind"] == "numeric", row["fill_value"] or 0.0, label)
+        fill = (row["fill_value"] or 0.0) if row["kind"] == "numeric" else MISSING_CATEGORY
+        return cls(row["feature"], fill, row["display_label"])
+
+    @property
+    def is_numeric(self) -> bool:
+        return not isinstance(self.fill, str)
+
+    @property
+    def label(self) -> str:
+        return self.name.replace("_", " ") if self.display_label is None else self.display_label
 
     def filled(self) -> str:
         """SQL for the value that the model sees."""
-        if self.is_numeric:
-            return sql_filled_number(self.name, self.fill_value)
-        return sql_filled_category(self.name, MISSING_CATEGORY)
+        return (sql_filled_number if self.is_numeric else sql_filled_category)(self.name, self.fill)
 
 
 @dataclass(frozen=True)

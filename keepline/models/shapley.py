@@ -1,7 +1,7 @@
-"""Exact Shapley values for one symmetric tree.
+"""Exact Shapley values of tree models, as small tables that are worked out once per model.
 
-A symmetric tree asks everyone the same few questions, so a subscriber's Shapley values depend only on the leaf
-that they reach. They are worked out once per leaf; explaining a subscriber is then a table lookup.
+A feature that is left out of a coalition takes both branches of its splits, in proportion to the training
+weight below them. With the tables, explaining a subscriber is a matter of lookups.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,10 @@ import numpy as np
 def shapley_by_leaf(
     split_features: Sequence[str], leaf_values: Sequence[float], leaf_weights: Sequence[float]
 ) -> dict[str, np.ndarray]:
-    """For each feature of the tree, its Shapley value for a subscriber in each leaf."""
+    """For each feature of a symmetric tree, its Shapley value for a subscriber in each leaf.
+
+    Such a tree asks everyone the same questions, so the leaf says all that matters about a subscriber.
+    """
     players = sorted(set(split_features))
     values, weights = np.array(leaf_values, dtype=float), np.array(leaf_weights, dtype=float)
     worth = {
@@ -47,3 +50,18 @@ def _expected_value(followed: Sequence[bool], values: np.ndarray, weights: np.nd
             expected = left + (right - left) * (np.split(below, 2, axis=level)[1] / at_split)
         below = at_split
     return np.broadcast_to(expected, shape).ravel(order="F")
+
+
+def shapley_of_leaf(value: float, shares: Sequence[float]) -> np.ndarray:
+    """What one leaf of any tree adds to the Shapley values of the features on its path.
+
+    Feature i lets ``shares[i]`` of the training weight through. Row i of the result is for that feature, and
+    column c for a subscriber who is turned away by exactly the features whose bits are set in c. The values are
+    integrals along the diagonal of the game's multilinear extension (Owen, 1972), which the quadrature gives exactly.
+    """
+    size = len(shares)
+    share = np.array(shares)[:, None]
+    gain = 1 - (np.arange(2**size) >> np.arange(size)[:, None] & 1) - share
+    points, weights = np.polynomial.legendre.leggauss(size)
+    reach = share + gain * (points[:, None, None] + 1) / 2
+    return value * gain * np.tensordot(weights / 2, reach.prod(axis=1, keepdims=True) / reach, axes=1)

@@ -31,7 +31,7 @@ MIN_VALUES_PER_TASK = 1_500_000
 MAX_VALUES_PER_TASK = 30_000_000
 
 # On small data a leaf's minimum weight is lowered to this share of the total, or no tree could split.
-MAX_LEAF_WEIGHT_SHARE = 0.05
+MAX_LEAF_WEIGHT_SHARE = 0.025
 
 _CLASSIFIERS = {kind.__name__: kind for kind in (LogisticRegressionModel, GBTClassificationModel)}
 
@@ -121,7 +121,7 @@ class Boosting:
         if self.patience is None:
             return estimator.fit(sets.train)
         # More data and smaller steps both put off overfitting. The guess affects the time, not the result.
-        expected_trees = math.ceil(math.sqrt(sets.train_rows) / (25 * self.learning_rate))
+        expected_trees = max(self.patience, math.ceil(math.sqrt(sets.train_rows) / (40 * self.learning_rate)))
         return fit_with_early_stopping(estimator, sets.train, sets.validation, self.patience, expected_trees)
 
 

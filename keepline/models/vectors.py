@@ -1,5 +1,6 @@
 """Turning subscriber rows into MLlib feature vectors."""
 
+import math
 from enum import StrEnum
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -49,6 +50,16 @@ class Vectorizer:
         indicators = [(name, f"{name}={row['category']}") for name, rows in self._categories.items() for row in rows]
         return [(name, name) for name in features.numeric] + indicators
 
+    @property
+    def means(self) -> list[float]:
+        """The mean of each slot over the training rows."""
+        means = [0.0] * len(self.encoding.scales)
+        for name, rows in self._categories.items():
+            total = sum(row["rows"] for row in rows)
+            shares = [row["rows"] / total for row in rows]
+            means += [math.sumprod(shares, self._rates(name)[:-1])] if self.layout is CategoryLayout.RATES else shares
+        return means
+
     def vectorize(self, frame: DataFrame, keep: list[str]) -> DataFrame:
         """The columns ``keep`` and the vector ``features``."""
         encoding = self.encoding
@@ -81,11 +92,13 @@ class Vectorizer:
 
     def _rate(self, feature: str) -> str:
         """SQL for the smoothed share of positives of the row's category."""
+        return f"{sql_doubles(self._rates(feature))}[{self._index(feature)}]"
+
+    def _rates(self, feature: str) -> list[float]:
         rows = self._categories[feature]
         overall = sum(row["positives"] for row in rows) / sum(row["rows"] for row in rows)
         prior = RATE_SMOOTHING_ROWS
-        rates = [(row["positives"] + prior * overall) / (row["rows"] + prior) for row in rows]
-        return f"{sql_doubles([*rates, overall])}[{self._index(feature)}]"
+        return [*((row["positives"] + prior * overall) / (row["rows"] + prior) for row in rows), overall]
 
 
 def _nominal(values: int) -> dict:

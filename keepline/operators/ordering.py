@@ -18,6 +18,8 @@ type Order = Sequence[Column | str]
 # monotonically_increasing_id() holds the partition above these bits and the row within it below them.
 _ROW_BITS = 33
 
+MAX_BROADCAST_VALUES = 1_000_000
+
 
 def _sort(frame: DataFrame, order: Order, *summaries: Column) -> tuple[DataFrame, list[Row]]:
     """The rows with their ``_range`` and overall ``_position`` from 1, and ``summaries`` of each range."""
@@ -78,6 +80,24 @@ def rank_descending(frame: DataFrame, value: str, tiebreak: str, name: str) -> D
     return ranked.select(*frame.columns, F.when(F.col(value).isNotNull(), rank).alias(name))
 
 
+def rank_ties_descending(
+    frame: DataFrame, value: str, key: str, name: str, max_broadcast_values: int = MAX_BROADCAST_VALUES
+) -> DataFrame:
+    """Like ``rank_descending`` without the ``position``, for values that repeat a lot, such as prices.
+
+    If the distinct values are few enough to broadcast, they alone are ranked and the rows stay where they are.
+    """
+    histogram = checkpoint(frame.groupBy(value).agg(F.count("*").alias("_rows")).dropna())
+    if histogram.count() > max_broadcast_values:
+        return rank_descending(frame, value, key, name).withColumn(name, F.col(name).dropFields("position"))
+    from_the_top = Window.orderBy(F.desc(value))
+    last = F.sum("_rows").over(from_the_top)
+    size = F.sum("_rows").over(from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    span = F.struct((last - F.col("_rows") + 1).alias("first"), last.alias("last"), size.alias("size"))
+    spans = F.broadcast(histogram.select(value, span.alias(name)))
+    return frame.join(spans, value, "left").select(*frame.columns, name)
+
+
 def running_totals(frame: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_through`` and ``<amount>_total`` for each of the non-null columns ``amounts``.
 

@@ -3,7 +3,6 @@
 from keepline.plans.assistant.answers import answer_circle_questions
 from keepline.plans.assistant.audit_log import audit_outcome_summary, write_audit_log
 from keepline.plans.assistant.generation import generate_sql_for_questions
-from keepline.plans.assistant.query_service import run_guarded_queries
 from keepline.plans.assistant.safe_schema import publish_safe_schema
 from keepline.plans.assistant.screening import (
     extract_sql,
@@ -23,7 +22,6 @@ __all__ = [
     "limit_sql_rows",
     "publish_safe_schema",
     "route_questions",
-    "run_guarded_queries",
     "screen_questions",
     "screen_result_columns",
     "write_audit_log",

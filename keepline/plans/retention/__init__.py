@@ -1,4 +1,7 @@
-"""From scores to action: customer value, priorities, explanations and offers."""
+"""From scores to action: customer value, priorities, explanations and offers.
+
+Jobs that score use the saved model among the source tables, or the one that a training job wrote to ``model_dir``.
+"""
 
 from keepline.plans.retention.customer_value import (
     approx_value_quartiles,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keepline.errors import ensure
 from keepline.functions.text import lookup
-from keepline.models.saved_trees import SavedTrees
+from keepline.models.scoring import ChurnModel, load_churn_model
 from keepline.operators.frames import literal_frame
 from keepline.operators.ordering import number_few_rows
 from keepline.operators.priority import RISK
@@ -28,18 +28,20 @@ CASE_PREFIX = "HIGH_RISK_"
 NO_PROOF_OF_CAUSE = "This explains the model's score and does not prove a cause of churn."
 
 
-def subscriber_attributions(spark: SparkSession, source_dir: str) -> DataFrame:
+def subscriber_attributions(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Split every subscriber's margin into exact Shapley values, one row per subscriber and feature."""
-    model = SavedTrees.load(spark, source_dir)
+    model = load_churn_model(spark, source_dir, model_dir)
     return model.attribute(read_table(spark, source_dir, "subscribers"), ["subscriber_id"])
 
 
-def global_attribution(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def global_attribution(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Rank the features by their mean absolute Shapley value over all subscribers.
 
     Writes the ranking, and a short text on the leading factors for the assistant to quote.
     """
-    model = SavedTrees.load(spark, source_dir)
+    model = load_churn_model(spark, source_dir, model_dir)
     outputs = Outputs.of(spark, output_dir, "global-attribution")
     attributions = model.attribute(read_table(spark, source_dir, "subscribers"), ["subscriber_id"])
     means = attributions.groupBy("feature").agg(
@@ -61,24 +63,26 @@ def global_attribution(spark: SparkSession, source_dir: str, output_dir: str | N
     return ranking
 
 
-def explain_high_risk_subscribers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def explain_high_risk_subscribers(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Give the five strongest reasons for each of the 20 highest scores, under anonymous case ids.
 
     Writes the reasons and the scores. No subscriber id is returned or written anywhere.
     """
-    model, subscribers = SavedTrees.load(spark, source_dir), read_table(spark, source_dir, "subscribers")
+    model, subscribers = load_churn_model(spark, source_dir, model_dir), read_table(spark, source_dir, "subscribers")
     outputs = Outputs.of(spark, output_dir, "high-risk-reasons")
     reasons = outputs.report("reasons", _reasons(model, subscribers, _riskiest(model, subscribers)))
     outputs.reports({"high_risk_scores": reasons.select("explanation_id", RISK).distinct()})
     return reasons
 
 
-def _riskiest(model: SavedTrees, subscribers: DataFrame) -> list[Row]:
+def _riskiest(model: ChurnModel, subscribers: DataFrame) -> list[Row]:
     scores = model.score(subscribers, ["subscriber_id"]).select("subscriber_id", RISK).distinct()
     return scores.orderBy(F.desc(RISK), "subscriber_id").limit(HIGH_RISK_CASES).collect()
 
 
-def _reasons(model: SavedTrees, subscribers: DataFrame, riskiest: Sequence[Row]) -> DataFrame:
+def _reasons(model: ChurnModel, subscribers: DataFrame, riskiest: Sequence[Row]) -> DataFrame:
     """Only the rows of the ``riskiest`` are explained; the filter on their ids reaches the scan."""
     numbered = [(f"{CASE_PREFIX}{number:03d}", *case) for number, case in enumerate(riskiest, start=1)]
     cases = literal_frame(
@@ -112,9 +116,9 @@ def _reasons(model: SavedTrees, subscribers: DataFrame, riskiest: Sequence[Row])
     )
 
 
-def narrate_risk_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
+def narrate_risk_explanations(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Put the reasons of the 20 riskiest cases into words; stop rather than let an identifier through."""
-    model, subscribers = SavedTrees.load(spark, source_dir), read_table(spark, source_dir, "subscribers")
+    model, subscribers = load_churn_model(spark, source_dir, model_dir), read_table(spark, source_dir, "subscribers")
     riskiest = _riskiest(model, subscribers)
     reasons = sorted(_reasons(model, subscribers, riskiest).collect())
 
@@ -133,7 +137,7 @@ def _mentions(texts: Iterable[str], identifiers: Iterable[str]) -> bool:
     return any(pattern.search(text) for text in set(texts) for pattern in patterns)
 
 
-def _narrate(model: SavedTrees, reasons: Sequence[Row]) -> tuple[float, str, str, str]:
+def _narrate(model: ChurnModel, reasons: Sequence[Row]) -> tuple[float, str, str, str]:
     """The risk in percent, the raising and the lowering labels, and the prose for one case."""
 
     def label(reason: Row) -> str:

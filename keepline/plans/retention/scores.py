@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.concurrency import run_together
-from keepline.models.saved_trees import SavedTrees
+from keepline.models.scoring import load_churn_model
 from keepline.operators.ordering import rank_descending
 from keepline.operators.priority import RISK
 from keepline.operators.ranking_metrics import decile_of_rank
@@ -29,21 +29,21 @@ SCORE_STORE = TableSpec(
 )
 
 
-def scored_subscribers(spark: SparkSession, source_dir: str, *keep: Column | str) -> DataFrame:
-    """The saved model's margin and score for each distinct subscriber.
+def scored_subscribers(spark: SparkSession, source_dir: str, model_dir: str | None, *keep: Column | str) -> DataFrame:
+    """The churn model's margin and score for each distinct subscriber.
 
     Repeats are removed after scoring, so that the score is shuffled and not the features.
     """
-    model, subscribers = run_together(
-        spark, lambda: SavedTrees.load(spark, source_dir), lambda: read_table(spark, source_dir, "subscribers")
-    )
-    return model.score(subscribers, ["subscriber_id", *keep]).distinct()
+    model = load_churn_model(spark, source_dir, model_dir)
+    return model.score(read_table(spark, source_dir, "subscribers"), ["subscriber_id", *keep]).distinct()
 
 
-def score_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_subscribers(
+    spark: SparkSession, source_dir: str, model_dir: str | None = None, threshold: float = SAVED_MODEL_THRESHOLD
+) -> DataFrame:
     """Score every subscriber with the saved model, and predict churn at its frozen threshold."""
-    predicted = (F.col(RISK) >= SAVED_MODEL_THRESHOLD).cast("int")
-    return scored_subscribers(spark, source_dir).withColumn("predicted_churn", predicted)
+    predicted = (F.col(RISK) >= threshold).cast("int")
+    return scored_subscribers(spark, source_dir, model_dir).withColumn("predicted_churn", predicted)
 
 
 def open_score_store(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -51,7 +51,9 @@ def open_score_store(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, folder, "subscriber_id", SCORE_STORE.schema, insert_only=("first_version",))
 
 
-def upsert_score_store(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_score_store(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Merge fresh scores into the score store and return it, one current row per subscriber.
 
     A new store starts from the prediction files. Merged rows are stamped in ``scored_at``; ``first_version``
@@ -63,7 +65,7 @@ def upsert_score_store(spark: SparkSession, source_dir: str, output_dir: str | N
         if not store.exists():
             store.upsert(_latest_predictions(read_table(spark, source_dir, "model_scores")))
 
-    fresh, _ = run_together(spark, lambda: _fresh_scores(spark, source_dir), start_store)
+    fresh, _ = run_together(spark, lambda: _fresh_scores(spark, source_dir, model_dir), start_store)
     store.upsert(fresh)
     store.compact()
     return store.read().drop("scored_at")
@@ -80,14 +82,15 @@ def _latest_predictions(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _fresh_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    scores = scored_subscribers(spark, source_dir, revenue_proxy()).drop("margin")
+def _fresh_scores(spark: SparkSession, source_dir: str, model_dir: str | None) -> DataFrame:
+    version = F.lit(model_dir or SAVED_MODEL_VERSION)
+    scores = scored_subscribers(spark, source_dir, model_dir, revenue_proxy()).drop("margin")
     return rank_descending(scores, RISK, "subscriber_id", "risk").select(
         "subscriber_id",
         F.col(RISK).alias("churn_probability_30d"),
         decile_of_rank(F.col("risk.position"), F.col("risk.size")).alias("risk_decile"),
         PROXY,
-        F.lit(SAVED_MODEL_VERSION).alias("model_version"),
-        F.lit(SAVED_MODEL_VERSION).alias("first_version"),
+        version.alias("model_version"),
+        version.alias("first_version"),
         F.lit(datetime.now(UTC)).alias("scored_at"),
     )

@@ -50,8 +50,10 @@ class Outputs:
 
     def report(self, name: str, frame: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Write a CSV report and return its rows, which are computed only once."""
-        rows = _laid_out(frame, order_by)
-        rows = rows if frame.isLocal() else checkpoint(rows)
+        if frame.isLocal():
+            write_csv(_laid_out(frame, order_by), self.path(name))
+            return frame
+        rows = checkpoint(_laid_out(frame, order_by))
         write_csv(rows, self.path(name))
         return rows
 

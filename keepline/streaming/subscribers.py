@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.functions.text import tidy
-from keepline.models.saved_trees import SavedTrees
+from keepline.models.scoring import load_churn_model
 from keepline.operators.priority import RISK
 from keepline.operators.tickets import ticket_measures
 from keepline.settings import SAVED_MODEL_THRESHOLD
@@ -40,18 +40,20 @@ def stream_risk_alerts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_interval: str | None = None,
+    model_dir: str | None = None,
+    threshold: float = SAVED_MODEL_THRESHOLD,
 ) -> DataFrame:
     """Score arriving subscriber records with the saved model and raise one alert per predicted churner.
 
     Only the subscribers who were alerted on are remembered.
     """
-    model = SavedTrees.load(spark, source_dir)
+    model = load_churn_model(spark, source_dir, model_dir)
     # Under the declared schema an absent feature would be read as nulls, so the stored one is checked.
     model.check_inputs(read_table(spark, source_dir, SUBSCRIBERS.name))
 
     run = StreamRun(source_dir, Outputs.of(spark, output_dir, "alert-stream"), files_per_batch, poll_interval)
     scores = model.score(run.read(SUBSCRIBERS), ["subscriber_id", tidy("circle").alias("circle")])
-    alerts = scores.where(F.col(RISK) >= SAVED_MODEL_THRESHOLD).drop("margin").dropDuplicates(["subscriber_id"])
+    alerts = scores.where(F.col(RISK) >= threshold).drop("margin").dropDuplicates(["subscriber_id"])
 
     path = table_path(run.outputs.folder, "risk_alerts")
     run.write(alerts.writeStream.format("parquet").option("path", path))

@@ -77,12 +77,16 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
 
 def stated_result(name: str, folder: str) -> pa.Table:
     """What DuckDB makes of the SQL statement ``name`` over the tables in ``folder``."""
+    return sql_result(crosscheck.statement(name), folder)
+
+
+def sql_result(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
             path = Path(folder, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(crosscheck.statement(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
