@@ -121,7 +121,7 @@ class Boosting:
         if self.patience is None:
             return estimator.fit(sets.train)
         # More data and smaller steps both put off overfitting. The guess affects the time, not the result.
-        expected_trees = max(self.patience, math.ceil(math.sqrt(sets.train_rows) / (40 * self.learning_rate)))
+        expected_trees = max(self.patience, math.ceil(math.sqrt(sets.train_rows) / (25 * self.learning_rate)))
         return fit_with_early_stopping(estimator, sets.train, sets.validation, self.patience, expected_trees)
 
 

@@ -34,6 +34,11 @@ def _sort(frame: DataFrame, order: Order, *summaries: Column) -> tuple[DataFrame
     return ranged.withColumn("_position", position).drop("_place"), ranges
 
 
+def _one_task_per_range(rows: DataFrame, ranges: int) -> DataFrame:
+    """Partition for a window. Left to itself, Spark would hash the ranges and give some tasks several."""
+    return rows.repartitionById(max(ranges, 1), "_range")
+
+
 def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Add ``name``, the row's position in ``order``, from 1.
 
@@ -76,7 +81,7 @@ def rank_descending(frame: DataFrame, value: str, tiebreak: str, name: str) -> D
         F.coalesce("_last", F.max("_position").over(ties_in_range)).alias("last"),
         F.lit(sum(summary["filled"] for summary in ranges)).cast("long").alias("size"),
     )
-    ranked = rows.join(F.broadcast(spans), value, "left")
+    ranked = _one_task_per_range(rows, len(ranges)).join(F.broadcast(spans), value, "left")
     return ranked.select(*frame.columns, F.when(F.col(value).isNotNull(), rank).alias(name))
 
 
@@ -105,23 +110,31 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, amounts: S
     Aggregate ``frame`` first, so that no two rows of a group are equal in ``order``.
     """
     ranged = checkpoint(frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    block = F.struct(*by, "_range").alias("_block")
+    block = [*by, "_range"]
 
+    # Each group's part of a range is opened by an extra row that carries what came before, and the totals.
     group = Window.partitionBy(*by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*by, "_range")
+    openings = (
+        ranged.groupBy(block)
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
         .select(
-            block,
-            *(F.sum(amount).over(earlier_ranges).alias(f"_{amount}_offset") for amount in amounts),
+            *block,
+            *(F.sum(amount).over(earlier_ranges).alias(amount) for amount in amounts),
             *(F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts),
+            F.lit(True).alias("_opening"),
+        )
+    )
+    rows = ranged.unionByName(openings, allowMissingColumns=True)
+    so_far = Window.partitionBy(block).orderBy(F.desc("_opening"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        _one_task_per_range(rows, ranged.rdd.getNumPartitions())
+        .select(
+            *frame.columns,
+            *(F.sum(amount).over(so_far).alias(f"{amount}_through") for amount in amounts),
+            *(F.first(f"{amount}_total").over(so_far).alias(f"{amount}_total") for amount in amounts),
+            "_opening",
         )
+        .where(F.isnull("_opening"))
+        .drop("_opening")
     )
-    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [
-        (F.zeroifnull(f"_{amount}_offset") + F.sum(amount).over(so_far)).alias(f"{amount}_through")
-        for amount in amounts
-    ]
-    totals = [f"{amount}_total" for amount in amounts]
-    return ranged.select("*", block).join(offsets, "_block").select(*frame.columns, *running, *totals)

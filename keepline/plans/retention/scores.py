@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keepline.concurrency import run_together
 from keepline.models.scoring import load_churn_model
-from keepline.operators.ordering import rank_descending
+from keepline.operators.ordering import number_rows
 from keepline.operators.priority import RISK
 from keepline.operators.ranking_metrics import decile_of_rank
 from keepline.operators.value import PROXY, revenue_proxy
@@ -85,10 +85,11 @@ def _latest_predictions(predictions: DataFrame) -> DataFrame:
 def _fresh_scores(spark: SparkSession, source_dir: str, model_dir: str | None) -> DataFrame:
     version = F.lit(model_dir or SAVED_MODEL_VERSION)
     scores = scored_subscribers(spark, source_dir, model_dir, revenue_proxy()).drop("margin")
-    return rank_descending(scores, RISK, "subscriber_id", "risk").select(
+    ranked = number_rows(scores, [F.desc(RISK), "subscriber_id"], "risk_rank")
+    return ranked.select(
         "subscriber_id",
         F.col(RISK).alias("churn_probability_30d"),
-        decile_of_rank(F.col("risk.position"), F.col("risk.size")).alias("risk_decile"),
+        decile_of_rank(F.col("risk_rank"), ranked.select(F.count("*")).scalar()).alias("risk_decile"),
         PROXY,
         version.alias("model_version"),
         version.alias("first_version"),

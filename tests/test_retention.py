@@ -14,6 +14,7 @@ from keepline.plans import retention
 from keepline.plans.retention.cycle import RetentionCycle
 from keepline.plans.retention.scores import open_score_store
 from keepline.sources.keyed_table import KeyedTable
+from keepline.sources.outputs import Outputs
 from tests.support import (
     all_written_text,
     as_pandas,
@@ -127,6 +128,21 @@ def test_the_cycle_resumes_without_repeating_finished_stages(spark, source, outp
     assert metrics["tp"] == len(result.query("dataset == 'Test' and actual_churn == 1 and predicted_churn == 1"))
 
 
+def test_stages_after_one_that_was_redone_no_longer_count_as_finished(spark, tiny, output, monkeypatch):
+    cycle, started = RetentionCycle(tiny, Outputs(spark, str(output)), BRIEF_RECIPE), []
+    for name in cycle.stages:
+        monkeypatch.setattr(RetentionCycle, name, lambda *_, name=name: started.append(name))
+    cycle.run()
+
+    (output / "choose_threshold" / "_FINISHED").unlink()
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(RetentionCycle, "test", stop)
+        cycle.run()
+    started.clear()
+    cycle.run()
+    assert started == ["test", "prioritise"]
+
+
 def test_a_stage_without_its_input_says_so(spark, tiny, output, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(RetentionCycle, "split", stop)
