@@ -84,10 +84,14 @@ class FeatureEncoding:
     def features(self) -> Features:
         return Features(tuple(self.scales), tuple(self.category_fills))
 
+    def number(self, name: str) -> str:
+        """SQL for the filled numeric feature ``name``."""
+        return sql_filled_number(name, self.scales[name].fill)
+
     def standardised(self, name: str) -> str:
         """SQL for the filled and standardised numeric feature ``name``."""
         scale = self.scales[name]
-        return f"({sql_filled_number(name, scale.fill)} - {sql_double(scale.mean)}) / {sql_double(scale.deviation)}"
+        return f"({self.number(name)} - {sql_double(scale.mean)}) / {sql_double(scale.deviation)}"
 
     def category(self, name: str) -> str:
         """SQL for the filled categorical feature ``name``."""

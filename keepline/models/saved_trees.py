@@ -4,6 +4,7 @@ Scoring and explaining are plain projections: nothing is joined or shuffled, no
 on streams as they do on tables.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -117,11 +118,17 @@ class SavedTrees:
         Results leave through a generator even if there is only one, because the optimiser pushes no filter
         through it. A filter on a projected score would be given its own copy of the whole model per tree.
         """
-        self.check_inputs(subscribers)
         kept = [quote_name(name) for name in subscribers.select(*keep).columns]
+        words = [f"_leaves_{word}" for word in range(math.ceil(len(self.trees) / _TREES_PER_WORD))]
+        placed = self._with_leaf_positions(subscribers).select(*keep, *words)
+        placed = placed.distinct() if distinct else placed
+        return placed.selectExpr(*kept, f"{results} as _results").select(*kept, F.inline_outer("_results"))
+
+    def _with_leaf_positions(self, subscribers: DataFrame) -> DataFrame:
+        """Add ``_leaves_0``, ``_leaves_1``, ...: numbers with one bit for each split that holds."""
+        self.check_inputs(subscribers)
         inputs = {name: f"_input_{number}" for number, name in enumerate(self.features)}
-        seen = subscribers.selectExpr("*", *(f"{self.features[name].filled()} as {inputs[name]}" for name in inputs))
-        filled = seen.select(*keep, seen.colRegex("`_input_.*`"))
+        filled = subscribers.selectExpr("*", *(f"{self.features[name].filled()} as {inputs[name]}" for name in inputs))
 
         def holds(split: Row) -> str:
             if self.features[split["feature"]].is_numeric:
@@ -130,16 +137,13 @@ class SavedTrees:
 
         words = []
         for word, trees in enumerate(batched(self.trees, _TREES_PER_WORD)):
-            bits = (
-                f"if({holds(split)}, {1 << (slot * MAX_DEPTH + level)}L, 0L)"
-                for slot, tree in enumerate(trees)
-                for level, split in enumerate(tree["splits"])
-            )
-            words.append(f"{_in_own_method(' | '.join(bits))} as _leaves_{word}")
-
-        placed = filled.selectExpr(*kept, *words)
-        placed = placed.distinct() if distinct else placed
-        return placed.selectExpr(*kept, f"{results} as _results").select(*kept, F.inline_outer("_results"))
+            bits_of_test = defaultdict(int)
+            for slot, tree in enumerate(trees):
+                for level, split in enumerate(tree["splits"]):
+                    bits_of_test[holds(split)] |= 1 << (slot * MAX_DEPTH + level)
+            bits = " | ".join(f"if({test}, {mask}L, 0L)" for test, mask in bits_of_test.items())
+            words.append(f"{_in_own_method(bits)} as _leaves_{word}")
+        return filled.selectExpr("*", *words)
 
     def _lookup(self, number: int, by_leaf: Iterable[float]) -> str:
         """SQL for the entry of ``by_leaf`` at the leaf that the row reaches in tree ``number``."""

@@ -74,7 +74,7 @@ class Logistic:
     """Minimises the summed, weighted log loss plus half the squared coefficients."""
 
     max_iterations: int = 2000
-    tolerance: float = 1e-7
+    tolerance: float = 1e-6
 
     def fit(self, sets: WeightedSets) -> LogisticRegressionModel:
         # MLlib penalises against the mean loss, hence the division.
@@ -130,10 +130,11 @@ type Learner = Logistic | Boosting
 
 @dataclass(frozen=True)
 class Preparation:
-    """How categories are filled and laid out. Numbers always take the median and are standardised."""
+    """How categories are filled and laid out, and whether numbers, filled with their median, are standardised."""
 
     fill: CategoryFill
     layout: CategoryLayout
+    standardise: bool = False
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,8 @@ class TrainedModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         about = files.read_json(spark, files.join_path(folder, "model.json"))
-        vectorizer = Vectorizer(FeatureEncoding.load(spark, folder), CategoryLayout(about["category_layout"]))
+        layout = CategoryLayout(about["category_layout"])
+        vectorizer = Vectorizer(FeatureEncoding.load(spark, folder), layout, about["standardise"])
         reader = _CLASSIFIERS[about["classifier"]].read().session(spark)
         return cls(about["name"], vectorizer, reader.load(files.join_path(folder, "classifier")))
 
@@ -164,8 +166,15 @@ class TrainedModel:
             lambda: writer.save(outputs.path("classifier")),
             lambda: self.vectorizer.encoding.save(outputs),
         )
-        kind = type(self.classifier).__name__
-        outputs.json("model", {"name": self.name, "classifier": kind, "category_layout": self.vectorizer.layout})
+        outputs.json(
+            "model",
+            {
+                "name": self.name,
+                "classifier": type(self.classifier).__name__,
+                "category_layout": self.vectorizer.layout,
+                "standardise": self.vectorizer.standardise,
+            },
+        )
 
     def score(self, subscribers: DataFrame, keep: list[str]) -> DataFrame:
         """The columns ``keep`` and ``score``, the probability of the positive class."""
@@ -207,7 +216,7 @@ class TrainingData:
         encoding, (positives, negatives) = run_together(
             spark, lambda: FeatureEncoding.fit(train, features, preparation.fill), train.agg(*class_counts()).first
         )
-        vectorizer = Vectorizer(encoding, preparation.layout)
+        vectorizer = Vectorizer(encoding, preparation.layout, preparation.standardise)
 
         # Placing rows by their id makes MLlib's seeded subsampling independent of the input's layout.
         tasks = _training_tasks(spark, (positives + negatives) * len(vectorizer.slots))

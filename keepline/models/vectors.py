@@ -31,11 +31,12 @@ class CategoryLayout(StrEnum):
 
 
 class Vectorizer:
-    """Lays out the standardised numbers, then the categories, of an encoding."""
+    """Lays out the filled numbers, standardised or not, and then the categories of an encoding."""
 
-    def __init__(self, encoding: FeatureEncoding, layout: CategoryLayout):
+    def __init__(self, encoding: FeatureEncoding, layout: CategoryLayout, standardise: bool):
         self.encoding = encoding
         self.layout = layout
+        self.standardise = standardise
         known = collect_bounded(encoding.categories, MAX_CATEGORIES, "category values among the features")
         # Frequent values come first, which keeps the search for a row's value short.
         known.sort(key=lambda row: (-row["rows"], row["category"]))
@@ -53,7 +54,7 @@ class Vectorizer:
     @property
     def means(self) -> list[float]:
         """The mean of each slot over the training rows."""
-        means = [0.0] * len(self.encoding.scales)
+        means = [0.0 if self.standardise else scale.mean for scale in self.encoding.scales.values()]
         for name, rows in self._categories.items():
             total = sum(row["rows"] for row in rows)
             shares = [row["rows"] / total for row in rows]
@@ -64,7 +65,8 @@ class Vectorizer:
         """The columns ``keep`` and the vector ``features``."""
         encoding = self.encoding
         require_columns(frame, encoding.features.names, "subscribers")
-        numbers = {f"_number_{n}": encoding.standardised(name) for n, name in enumerate(encoding.scales)}
+        number = encoding.standardised if self.standardise else encoding.number
+        numbers = {f"_number_{n}": number(name) for n, name in enumerate(encoding.scales)}
         slots = {f"_category_{n}": name for n, name in enumerate(self._categories)}
         encode = self._rate if self.layout is CategoryLayout.RATES else self._index
         columns = numbers | {slot: encode(name) for slot, name in slots.items()}

@@ -15,7 +15,7 @@ from keepline.operators.cleaning import clean_table
 from keepline.plans import intake
 from keepline.sources.schemas import BUSINESS_TABLE_NAMES, BUSINESS_TABLES
 from tests.awkward import roughen
-from tests.support import keyed, read_json, read_report
+from tests.support import keyed, read_json, read_report, stated_result
 
 
 def tidied(row: dict) -> dict:
@@ -44,6 +44,10 @@ def test_cleaning_tidies_every_cell_and_logs_what_it_changed(spark, source, outp
         assert log[table, "duplicate_rows"] == len(raw) - len(expected)
         assert table == "subscribers_csv" or bag(written_rows(output, table)) == expected
 
+    dates = [row for row in stated_result("date_ranges", source.folder).to_pylist() if row["convertible"]]
+    parsed = {("subscribers_csv", f"parse_{row['column_name']}"): row["valid_count"] for row in dates}
+    assert {entry: count for entry, count in log.items() if entry[1].startswith("parse_")} == parsed
+
     churners = [row for row in source.rows("subscribers") if row["churn_flag_30d"]]
     late = [row for row in churners if row["churn_date"] and row["churn_date"] > date(2026, 9, 30)]
     assert log["subscribers", "churn_date_mismatch"] == len(late) == len(written_rows(output, "churn_date_mismatches"))
