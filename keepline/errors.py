@@ -9,6 +9,10 @@ class MissingInputError(KeeplineError):
     """A table, column, model or setting that the job needs is absent."""
 
 
+class UsageError(KeeplineError):
+    """The job was called in a way that would do harm."""
+
+
 class DataCheckError(KeeplineError):
     """The data breaks a condition that the job has to guarantee."""
 

@@ -114,7 +114,6 @@ class Boosting:
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             minInstancesPerNode=self.min_leaf_rows,
             minWeightFractionPerNode=min(self.min_leaf_weight / sets.train_rows, MAX_LEAF_WEIGHT_SHARE),
-            checkpointInterval=5,
             weightCol="weight",
             seed=SEED,
         )

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType
 
 from keepline.functions.parsing import parse_date
 from keepline.functions.sql_text import WHITE_SPACE, quote_name, sql_tidy, sql_trimmed
@@ -33,6 +33,11 @@ def tidy_text(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.withColumns({name: F.expr(sql_tidy(quote_name(name))) for name in names})
 
 
+def with_numeric_flags(frame: DataFrame) -> DataFrame:
+    """Turn all flags into 1 and 0, as load files and many databases have them."""
+    return frame.withColumns({name: F.expr(f"int({quote_name(name)})") for name in columns_of(frame, BooleanType)})
+
+
 def text_date_columns(frame: DataFrame) -> list[str]:
     return [name for name in columns_of(frame, StringType) if name.endswith("_date")]
 

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.concurrency import run_for_each
@@ -47,11 +47,15 @@ class QueryResult:
 
 
 class QueryService:
-    """Answers any question and statement over the approved tables, with ``max_rows`` rows at most."""
+    """Answers any question and statement over the approved tables, with ``max_rows`` rows at most.
+
+    A statement may treat flags as booleans (``WHERE churn_flag_30d``) or as 1 and 0 (``AVG(churn_flag_30d)``).
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, max_rows: int = ROW_LIMIT):
         self._spark = spark
         self._sandbox = Sandbox(spark, source_dir)
+        self._numeric_sandbox = Sandbox(spark, source_dir, flags_as_numbers=True)
         self._max_rows = max_rows
 
     def run(self, question: str | None, statement: str | None) -> QueryResult:
@@ -80,8 +84,14 @@ class QueryService:
         except PySparkException as failure:
             return QueryResult(Status.ERROR, str(failure).strip().splitlines()[0])
 
+    def _query(self, statement: str) -> DataFrame:
+        try:
+            return self._sandbox.query(statement)
+        except AnalysisException:
+            return self._numeric_sandbox.query(statement)
+
     def _fetch(self, statement: str) -> QueryResult:
-        result = self._sandbox.query(statement).limit(self._max_rows)
+        result = self._query(statement).limit(self._max_rows)
         if withheld := sensitive_names(self._spark, result.columns):
             result = result.drop(*withheld)
             ensure(not sensitive_names(self._spark, result.columns), "A sensitive column could not be withheld")

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.errors import KeeplineError
-from keepline.operators.cleaning import tidy_text
+from keepline.operators.cleaning import tidy_text, with_numeric_flags
 from keepline.operators.statements import STATEMENT_REFUSALS
 from keepline.plans.assistant.safe_schema import sensitive_names
 from keepline.session import child_session
@@ -36,7 +36,8 @@ class RefusedStatementError(KeeplineError):
 class Sandbox:
     """Shows the approved tables with tidy text, one row per key, and without their sensitive columns."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, flags_as_numbers: bool = False):
+        self._flags_as_numbers = flags_as_numbers
         self._source_dir = source_dir
         self._session = child_session(spark, _SETTINGS)
         self._unopened = {spec.name: spec for spec in BUSINESS_TABLES}
@@ -68,6 +69,7 @@ class Sandbox:
                 stored = read_table(self._session, self._source_dir, name)
                 # Dropping repeats by key, unlike by whole rows, lets a query read only the columns it uses.
                 rows = tidy_text(stored.dropDuplicates(list(self._unopened[name].key)))
+                rows = with_numeric_flags(rows) if self._flags_as_numbers else rows
                 rows.drop(*sensitive_names(self._session, rows.columns)).createTempView(name)
                 del self._unopened[name]
 

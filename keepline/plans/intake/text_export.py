@@ -52,11 +52,8 @@ def load_subscriber_csv(spark: SparkSession, source_dir: str, output_dir: str |
     )
     ensure(loaded + quarantined == read, f"{loaded} loaded and {quarantined} quarantined lines, but {read} read")
 
-    return tidy_text(lines, *ECHOED_COLUMNS).join(refusals, "line_no", "left").select(
-        "line_no",
-        F.coalesce("outcome", F.lit(LOADED)).alias("outcome"),
-        *(typed[name] for name in ECHOED_COLUMNS),
-    )
+    judged = tidy_text(lines, *ECHOED_COLUMNS).join(refusals, "line_no", "left").fillna(LOADED, "outcome")
+    return judged.select("line_no", "outcome", *(typed[name] for name in ECHOED_COLUMNS))
 
 
 def _any_unreadable(type_name: str) -> Column:

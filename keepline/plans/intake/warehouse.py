@@ -9,6 +9,7 @@ from keepline.errors import MissingInputError, ensure
 from keepline.functions.parsing import is_unreadable, parse_as
 from keepline.functions.sql_text import quote_name, sql_as_text, sql_tidy
 from keepline.functions.text import tidy
+from keepline.operators.cleaning import with_numeric_flags
 from keepline.operators.frames import columns_of, literal_frame
 from keepline.operators.tickets import unmatched_ticket_rows
 from keepline.sources import files
@@ -39,7 +40,7 @@ def export_load_files(spark: SparkSession, source_dir: str, output_dir: str | No
     def export(spec: TableSpec) -> tuple:
         source, folder = tables[spec.name], outputs.path(spec.name)
         typed = _with_declared_types(source, spec)
-        _write_load_files(typed, folder)
+        write_csv(with_numeric_flags(typed), folder)
         rows, empty_fields, flags_set = _count_written(typed, folder)
         ensure(rows == source.count(), f"The export of {spec.name} has {rows} rows, unlike its source")
         return spec.name, rows, len(typed.columns), empty_fields, flags_set, folder
@@ -66,11 +67,6 @@ def _with_declared_types(source: DataFrame, spec: TableSpec) -> DataFrame:
     return source.select(*(converted(field).alias(field.name) for field in source.schema))
 
 
-def _write_load_files(typed: DataFrame, folder: str) -> None:
-    digits = {name: F.col(quote_name(name)).cast("int") for name in columns_of(typed, BooleanType)}
-    write_csv(typed.withColumns(digits), folder)
-
-
 def _read_load_files(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
     if not files.exists(spark, folder):
         raise MissingInputError(f"No load files for {spec.name} at {folder}")
@@ -106,7 +102,7 @@ def load_warehouse_tables(
         folder = files.join_path(load_files_dir or outputs.path("load_files"), spec.name)
         if sources:
             source = require_columns(sources[spec.name], spec.columns, spec.name).select(spec.columns)
-            _write_load_files(_with_declared_types(source, spec), folder)
+            write_csv(with_numeric_flags(_with_declared_types(source, spec)), folder)
         return _load_table(spec, folder, outputs)
 
     counts = run_for_each(spark, load, BUSINESS_TABLES)

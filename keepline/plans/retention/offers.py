@@ -9,7 +9,7 @@ from keepline.functions.ratios import ratio_or_zero
 from keepline.functions.text import first_capture, names_containing, tidy, trimmed
 from keepline.models.targets import OFFER_RESPONSE
 from keepline.operators.cleaning import tidy_text
-from keepline.operators.frames import melt
+from keepline.operators.frames import collect_bounded, literal_frame, melt
 from keepline.operators.ordering import number_few_rows
 from keepline.operators.rates import CHURN_FLAG
 from keepline.settings import SNAPSHOT_DATE
@@ -23,6 +23,9 @@ EXPOSED, REDEEMED = OFFER_RESPONSE.asked_of, OFFER_RESPONSE.flag
 MIN_EXPOSED = 100
 MIN_PER_RESPONSE = 30
 
+# The catalogue is kept by hand; every task gets a copy of the offers that are running.
+MAX_LIVE_OFFERS = 10_000
+
 # Parts of column names that show random assignment, the timing of offers, and which offer was made.
 RANDOMISATION_HINTS = ("random", "control", "experiment", "ab_test", "a_b", "holdout")
 TIMING_HINTS = (
@@ -138,7 +141,8 @@ def match_retention_offers(spark: SparkSession, source_dir: str) -> DataFrame:
     The catalogue is condensed into one list of national offers and one per circle. Each subscriber filters
     their two lists by revenue band, so no row is ever made for a pair of subscriber and offer.
     """
-    live = _live_offers(read_table(spark, source_dir, "offer_catalogue"))
+    on_offer = _live_offers(read_table(spark, source_dir, "offer_catalogue"))
+    live = literal_frame(spark, collect_bounded(on_offer, MAX_LIVE_OFFERS, "live offers"), on_offer.schema.toDDL())
     everywhere = F.col("approved_circles") == "ALL"
     national = live.where(everywhere).select(F.collect_list("offer")).scalar()
     circles = F.array_distinct(F.transform(F.split("approved_circles", ","), trimmed))
@@ -159,7 +163,7 @@ def match_retention_offers(spark: SparkSession, source_dir: str) -> DataFrame:
     matched = (
         subscribers.select("subscriber_id", tidy("circle_code").alias("circle_code"), arpu)
         .distinct()
-        .join(regional, "circle_code", "left")
+        .join(F.broadcast(regional), "circle_code", "left")
         .withColumn("approved", F.concat(national, F.coalesce("regional", F.array())))
         .withColumn("eligible", F.filter("approved", fits))
         .withColumn("best", F.array_min("eligible"))

@@ -7,6 +7,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.concurrency import run_for_each
+from keepline.errors import UsageError
 from keepline.sources import files
 from keepline.sources.csv_files import write_csv
 from keepline.sources.tables import table_path
@@ -32,7 +33,7 @@ class Outputs:
     def apart_from(self, source_dir: str) -> Self:
         """Stop if this is the source folder. For jobs that write tables under the names of their sources."""
         if files.qualified(self.spark, self.folder) == files.qualified(self.spark, source_dir):
-            raise ValueError(f"The output folder must differ from the source folder {source_dir}")
+            raise UsageError(f"The output folder must differ from the source folder {source_dir}")
         return self
 
     def path(self, *names: str) -> str:

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +23,18 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _folder_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder:
+            folder = _temporary_folder() if context.master.startswith("local") else context.getCheckpointDir()
+        if not folder:
+            raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         if context.getCheckpointDir() is None:
-            if not folder and not context.master.startswith("local"):
-                raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="keepline-"))
-        return folder or context.getCheckpointDir()
+            context.setCheckpointDir(folder)
+        return folder
+
+
+@cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="keepline-")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

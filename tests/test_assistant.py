@@ -78,6 +78,16 @@ def test_ordinary_analysis_runs(service):
     assert (result.status, result.columns, len(result.rows)) == (Status.SUCCESS, ("zone", "place"), 4)
 
 
+def test_flags_work_as_booleans_and_as_numbers(service):
+    statements = [
+        "SELECT COUNT(*) FROM subscribers WHERE churn_flag_30d",
+        "SELECT COUNT(*) FROM subscribers WHERE churn_flag_30d = 1",
+        "SELECT SUM(churn_flag_30d) FROM subscribers",
+    ]
+    (rows,) = {result.rows for result in service.run_all([(HARMLESS, statement) for statement in statements])}
+    assert rows[0][0] > 0
+
+
 @pytest.mark.parametrize(
     ("statement", "status"),
     [

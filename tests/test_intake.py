@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from keepline.errors import MissingInputError
+from keepline.errors import MissingInputError, UsageError
 from keepline.functions.sql_text import WHITE_SPACE
 from keepline.operators.cleaning import clean_table
 from keepline.plans import intake
@@ -65,7 +65,7 @@ def test_a_date_column_is_converted_from_95_percent_on(spark, valid, converted):
 
 
 def test_cleaning_refuses_to_overwrite_its_sources(spark, source):
-    with pytest.raises(ValueError, match="must differ"):
+    with pytest.raises(UsageError, match="must differ"):
         intake.clean_source_tables(spark, source.folder, source.folder + "/")
 
 

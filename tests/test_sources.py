@@ -17,7 +17,7 @@ from keepline.sources.workspace import fresh_folder, shared_folder
 from tests.support import plan_of, read_report
 
 # Made up to trip a CSV writer or parser.
-TRICKY = ["a,b", 'a "b"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "007", "₹ü𝐀", " x ", None]
+TRICKY = ["a,b", 'a "b"', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "007", "₹ü𝐀", " x ", "\x00a", None]
 
 
 def test_any_text_survives_csv(spark, output):
