@@ -42,11 +42,12 @@ class TrainedScorer:
 
     def score(self, subscribers: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
         """The columns ``keep``, the log-odds ``margin`` and the probability ``churn_risk_score``."""
-        predictions = self.model.classifier.transform(self._vectors(subscribers, keep))
+        vectors, kept = self._vectors(subscribers, keep)
+        predictions = self.model.classifier.transform(vectors)
         # The raw prediction of MLlib's boosted trees is half the log-odds.
         margin = vector_to_array("rawPrediction")[1] * (1 if self._is_linear else 2)
         score = vector_to_array("probability")[1]
-        return predictions.select("_kept.*", margin.alias("margin"), score.alias("churn_risk_score"))
+        return predictions.select(*kept, margin.alias("margin"), score.alias("churn_risk_score"))
 
     def attribute(self, subscribers: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
         """One row per distinct subscriber and ``feature``, with its exact ``shap_value`` for the margin."""
@@ -58,9 +59,9 @@ class TrainedScorer:
             values = explain(vectors.flatten().to_numpy().reshape(-1, slots)).ravel()
             return pa.ListArray.from_arrays(np.arange(0, values.size + 1, features, dtype=np.int32), values)
 
-        vectors = self._vectors(subscribers.dropDuplicates(["subscriber_id"]), keep)
+        vectors, kept = self._vectors(subscribers.dropDuplicates(["subscriber_id"]), keep)
         by_feature = F.map_from_arrays(F.lit(list(self.features)), shap_values(vector_to_array("features")))
-        return vectors.select("_kept.*", F.explode_outer(by_feature).alias("feature", "shap_value"))
+        return vectors.select(*kept, F.explode_outer(by_feature).alias("feature", "shap_value"))
 
     @property
     def _is_linear(self) -> bool:
@@ -70,8 +71,12 @@ class TrainedScorer:
     def _feature_of_slot(self) -> list[int]:
         return [list(self.features).index(feature) for feature, _ in self.model.vectorizer.slots]
 
-    def _vectors(self, subscribers: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
-        return self.model.vectorizer.vectorize(subscribers.withColumn("_kept", F.struct(*keep)), ["_kept"])
+    def _vectors(self, subscribers: DataFrame, keep: Sequence[Column | str]) -> tuple[DataFrame, list[Column]]:
+        """Feature vectors, and the columns that read ``keep``, which travels under names that no feature has."""
+        carried = [f"_kept_{number}" for number in range(len(keep))]
+        rows = subscribers.select("*", *keep).toDF(*subscribers.columns, *carried)
+        kept = [F.col(carrier).alias(name) for carrier, name in zip(carried, subscribers.select(*keep).columns)]
+        return self.model.vectorizer.vectorize(rows, carried), kept
 
     def _linear_explainer(self) -> Explainer:
         """A slot contributes its coefficient times its distance from the training mean."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keepline.errors import ensure
 from keepline.functions.text import lookup
 from keepline.models.scoring import ChurnModel, load_churn_model
-from keepline.operators.frames import literal_frame
+from keepline.operators.frames import literal_frame, melt
 from keepline.operators.ordering import number_few_rows
 from keepline.operators.priority import RISK
 from keepline.sources.outputs import Outputs
@@ -90,25 +90,25 @@ def _reasons(model: ChurnModel, subscribers: DataFrame, riskiest: Sequence[Row])
     )
     chosen = subscribers.where(F.col("subscriber_id").isin([case["subscriber_id"] for case in riskiest]))
 
-    features = model.features.values()
-    numbers = ", ".join(feature.filled() if feature.is_numeric else "double(null)" for feature in features)
-    categories = ", ".join("string(null)" if feature.is_numeric else feature.filled() for feature in features)
-    inputs = [F.expr(f"array({numbers}) as numbers"), F.expr(f"array({categories}) as categories")]
-    place = F.array_position(F.lit(list(model.features)), F.col("feature")).cast("int")
+    # Both kinds of value travel as text, from which a double comes back unchanged.
+    as_text = {name: f"string({feature.filled()})" for name, feature in model.features.items()}
+    values = melt(chosen, as_text, "feature", "value", keep=["subscriber_id"]).distinct()
+    is_number = F.col("feature").isin([name for name, feature in model.features.items() if feature.is_numeric])
 
     strongest_first = Window.partitionBy("subscriber_id").orderBy(F.desc(F.abs("shap_value")), "feature")
     direction = F.when(F.col("shap_value") > 0, "increases churn risk").otherwise("decreases churn risk")
     return (
-        model.attribute(chosen, ["subscriber_id", *inputs])
+        model.attribute(chosen, ["subscriber_id"])
         .where(F.col("feature") != REDUNDANT_FEATURE)
+        .join(values, ["subscriber_id", "feature"])
         .join(cases, "subscriber_id")
         .select(
             "explanation_id",
             F.row_number().over(strongest_first).alias("reason_rank"),
             RISK,
             "feature",
-            F.element_at("numbers", place).alias("numeric_value"),
-            F.element_at("categories", place).alias("category_value"),
+            F.when(is_number, F.col("value").try_cast("double")).alias("numeric_value"),
+            F.when(~is_number, F.col("value")).alias("category_value"),
             "shap_value",
             direction.alias("direction"),
         )
