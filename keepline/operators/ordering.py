@@ -128,7 +128,7 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, amounts: S
     rows = ranged.unionByName(openings, allowMissingColumns=True)
     so_far = Window.partitionBy(block).orderBy(F.desc("_opening"), *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        _one_task_per_range(rows, ranged.rdd.getNumPartitions())
+        _one_task_per_range(rows, (ranged.agg(F.max("_range")).first()[0] or 0) + 1)
         .select(
             *frame.columns,
             *(F.sum(amount).over(so_far).alias(f"{amount}_through") for amount in amounts),

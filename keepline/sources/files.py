@@ -12,32 +12,33 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))
@@ -46,7 +47,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise MissingInputError(f"File not found: {path}")
     stream = file_system.open(location)

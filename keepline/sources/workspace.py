@@ -4,27 +4,29 @@ import tempfile
 import threading
 import uuid
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.errors import MissingInputError
-from keepline.sources.files import join_path
+from keepline.sources.files import join_path, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``, made the session's checkpoint folder if need be.
+    """The folder named in ``spark.checkpoint.dir``, or else the one given to ``setCheckpointDir``.
 
-    Only a session on a single machine may do without the setting; it gets a temporary folder.
+    Only a session on a single machine may do without both; it gets a temporary folder.
     """
     context = spark.sparkContext
     with _folder_lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            folder = _temporary_folder() if context.master.startswith("local") else context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder and context.master.partition("[")[0] == "local":
+            folder = _temporary_folder()
         if not folder:
             raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         if context.getCheckpointDir() is None:
@@ -50,7 +52,37 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def stage_table(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into Parquet, for readers that gain from column pruning or a known size."""
-    spark = frame.sparkSession
-    folder = fresh_folder(spark, "stage")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _written(frame, fresh_folder(frame.sparkSession, "stage"))
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+class Scratch:
+    """A new folder for the intermediate tables of one computation, removed when the ``with`` block ends.
+
+    What has to outlive the block must be written elsewhere before then, for example by ``stage_table``.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = fresh_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, location = locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Like ``stage_table``, and free the shuffle files behind the table, which nothing will read again."""
+        settings = self._spark.conf
+        before = settings.get(_FREE_SHUFFLES_SETTING)
+        settings.set(_FREE_SHUFFLES_SETTING, "true")
+        try:
+            return _written(frame, join_path(self._folder, uuid.uuid4().hex[:12]))
+        finally:
+            settings.set(_FREE_SHUFFLES_SETTING, before)

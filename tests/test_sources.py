@@ -1,6 +1,7 @@
 """Files, the shared workspace and the keyed table."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from keepline.sources.csv_files import read_csv, write_csv
 from keepline.sources.keyed_table import KeyedTable
 from keepline.sources.outputs import Outputs
 from keepline.sources.tables import read_table
-from keepline.sources.workspace import fresh_folder, shared_folder
+from keepline.sources.workspace import Scratch, fresh_folder, shared_folder, stage_table
 from tests.support import plan_of, read_report
 
 # Made up to trip a CSV writer or parser.
@@ -54,6 +55,21 @@ def test_a_cluster_has_to_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_checkpoint_folder_set_in_code_is_preferred_to_a_temporary_one():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: "/shared/chosen")
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})) == "/shared/chosen"
+
+
+def test_scratch_tables_go_when_their_computation_ends(spark):
+    with Scratch(spark, "sums") as scratch:
+        numbers = scratch.table(spark.range(5))
+        written = [Path(name.removeprefix("file:")) for name in numbers.inputFiles()]
+        total = stage_table(numbers.agg(F.sum("id").alias("total")))
+        assert all(path.exists() for path in written)
+    assert written and not any(path.exists() for path in written)
+    assert total.first()["total"] == 10
+
+
 @pytest.mark.parametrize(("limit_bytes", "broadcast"), [(10**6, True), (100, False)])
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, many_partitions, limit_bytes, broadcast):
     joined = spark.range(1000).join(broadcast_if_small(spark.range(100), limit_bytes), "id")
