@@ -16,6 +16,7 @@ _OPTIONS = {
     "source_dir": {"required": True, "help": "folder of the source tables"},
     "output_dir": {"help": "folder to write to; a new one under spark.checkpoint.dir by default"},
     "model_dir": {"help": "model folder of a training job, to use instead of the saved model"},
+    "split_dir": {"help": "output folder of prepare_churn_splits or prepare_offer_splits, to train or test on"},
     "threshold": {"type": float, "help": "score from which churn is predicted"},
     "load_files_dir": {"help": "output folder of export_load_files"},
     "value_dir": {"help": "output folder of prepare_customer_value"},

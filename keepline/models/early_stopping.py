@@ -1,98 +1,70 @@
-"""Early stopping of MLlib's boosted trees on validation ROC-AUC.
+"""Early stopping of MLlib's boosted trees on the exact validation ROC-AUC.
 
-MLlib itself stops only on the loss, at the first tree that does not help, and cannot continue a model. So
-trees are fitted up to a budget, the ROC-AUC after every tree is measured in one job, and a larger budget is
-tried only if the stopping rule has not fired by then.
+MLlib itself stops only on the loss, at the first tree that does not help, and cannot continue a model. So all trees
+are fitted once, and then judged a block at a time until the stopping rule fires.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.models.boosted_trees import Tree, load_first_trees, read_trees
 from keepline.operators.ranking_metrics import curve_areas, score_curve
+from keepline.sources.workspace import checkpoint, fresh_folder
 
-# Every validation row has a margin per tree. Beyond this many rows, margins are rounded to a fine grid, so that
-# each task can count them before the shuffle. All rows still count; only nearly equal margins become ties.
-MAX_UNROUNDED_ROWS = 1_000_000
-MARGIN_DECIMALS = 3
 
-_TREE_HEADING = re.compile(r"^\s*Tree \d+ \(weight .*\):$", re.MULTILINE)
-_LEAF_VALUE = re.compile(r"^\s*Predict: (\S+)$", re.MULTILINE)
-
-
-def fit_with_early_stopping(
-    estimator: GBTClassifier, train: DataFrame, validation: DataFrame, patience: int, expected_trees: int
-) -> GBTClassificationModel:
+def stopped_early(model: GBTClassificationModel, validation: DataFrame, patience: int) -> GBTClassificationModel:
     """Stop once ``patience`` further trees have not raised the ROC-AUC, and keep the trees up to the best."""
-    limit = estimator.getMaxIter()
-    budget = min(limit, expected_trees + patience)
-    while True:
-        model = estimator.fit(train, {estimator.maxIter: budget})
-        best = best_tree_count(auc_after_each_tree(model, validation), patience)
-        if best + patience <= budget or budget == limit:
-            return first_trees(model, best)
-        budget = min(limit, 2 * budget)
-
-
-def best_tree_count(qualities: Sequence[float | None], patience: int) -> int:
-    """The number of trees at the last improvement before ``patience`` trees pass without one."""
-    best = 0
-    for index, quality in enumerate(qualities):
-        if index - best > patience:
+    spark = validation.sparkSession
+    folder = fresh_folder(spark, "all-trees")
+    model.write().session(spark).save(folder)
+    best = best_tree_count(auc_after_each_tree(read_trees(spark, model, folder), validation, patience), patience)
+    return load_first_trees(spark, folder, best)
+
+
+def best_tree_count(qualities: Iterable[float | None], patience: int) -> int:
+    """The number of trees at the last improvement before ``patience`` trees pass without one. Reads no further."""
+    best, best_quality = 1, 0.0
+    for count, quality in enumerate(qualities, start=1):
+        if quality is not None and quality > best_quality:
+            best, best_quality = count, quality
+        if count - best >= patience:
             break
-        if quality is not None and quality > qualities[best]:
-            best = index
-    return best + 1
+    return best
 
 
-def auc_after_each_tree(model: GBTClassificationModel, validation: DataFrame) -> list[float | None]:
-    """The ROC-AUC of the first 1, 2, ... trees of ``model``; null unless both classes occur."""
-    leaf_values = _leaf_values(model)
-    trees = len(leaf_values)
-    on_grid = validation.count() > MAX_UNROUNDED_ROWS
+def auc_after_each_tree(trees: Sequence[Tree], validation: DataFrame, block_trees: int) -> Iterator[float | None]:
+    """The ROC-AUC of the first 1, 2, ... trees; null unless both classes occur. A block is measured when asked for."""
+    rows = validation.select("label", vector_to_array("features").alias("features"), F.lit(0.0).alias("margin"))
+    for block in batched(trees, block_trees):
+        rows, margins = checkpoint(rows), _running_margins(block)
+        scored = rows.select("label", margins.alias("margins")).select("label", F.posexplode_outer("margins"))
+        areas = score_curve(scored.toDF("label", "tree", "score"), ["tree"]).groupBy("tree").agg(*curve_areas())
+        yield from map(dict(areas.select("tree", "roc_auc").collect()).get, range(len(block)))
+        rows = rows.withColumn("margin", margins[len(block) - 1])
 
-    @F.arrow_udf("array<double>")
-    def running_margins(leaves: pa.Array) -> pa.Array:
-        reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, trees)
-        margins = leaf_values[np.arange(trees), reached].cumsum(axis=1)
-        margins = margins.round(MARGIN_DECIMALS) if on_grid else margins
-        return pa.ListArray.from_arrays(np.arange(0, margins.size + 1, trees, dtype=np.int32), margins.ravel())
 
-    with_leaves = model.transform(validation, {model.leafCol: "leaves"})
-    margins = with_leaves.select("label", running_margins(vector_to_array("leaves")).alias("margins"))
-    scored = margins.select("label", F.posexplode_outer("margins").alias("tree", "score"))
-    areas = score_curve(scored, ["tree"]).groupBy("tree").agg(*curve_areas())
-    measured = dict(areas.select("tree", "roc_auc").collect())
-    return [measured.get(tree) for tree in range(trees)]
+def _running_margins(trees: Sequence[Tree]) -> Column:
+    """The row's ``margin`` after each of the further ``trees``."""
+    tables = list(map(tuple, trees))
 
-
-def _leaf_values(model: GBTClassificationModel) -> np.ndarray:
-    """What each leaf adds to the margin: a row per tree, its leaves in the order that ``leafCol`` numbers."""
-    listings = _TREE_HEADING.split(model.toDebugString)[1:]
-    values = np.zeros((len(listings), 2 ** model.getMaxDepth()))
-    for tree, (listing, weight) in enumerate(zip(listings, model.treeWeights, strict=True)):
-        leaves = np.array(_LEAF_VALUE.findall(listing), dtype=float)
-        values[tree, : len(leaves)] = weight * leaves
-    return values
-
-
-def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """An ordinary MLlib model of the first ``count`` trees. Only the JVM class has such a constructor."""
-    if count == model.getNumTrees:
-        return model
-    whole = model._java_obj
-    shorter = model._new_java_obj(
-        "org.apache.spark.ml.classification.GBTClassificationModel",
-        model.uid,
-        whole.trees()[:count],
-        whole.treeWeights()[:count],
-        model.numFeatures,
-        model.numClasses,
-    )
-    return GBTClassificationModel(shorter)
+    @F.arrow_udf("array<double>")
+    def running_margins(features: pa.Array, before: pa.Array) -> pa.Array:
+        vectors = features.flatten().to_numpy().reshape(len(features), -1)
+        margins = [before.to_numpy()]
+        for slots, thresholds, children, values, _ in tables:
+            nodes = np.zeros(len(vectors), dtype=np.intp)
+            while len(inner := np.flatnonzero(children[nodes, 0] >= 0)):
+                at = nodes[inner]
+                nodes[inner] = children[at, (vectors[inner, slots[at]] > thresholds[at]).astype(np.intp)]
+            margins.append(margins[-1] + values[nodes])
+        after = np.stack(margins[1:], axis=1)
+        return pa.ListArray.from_arrays(np.arange(0, after.size + 1, len(tables), dtype=np.int32), after.ravel())
+
+    return running_margins("features", "margin")

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from enum import StrEnum
 from typing import Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.concurrency import run_together
@@ -22,6 +22,10 @@ from keepline.sources.workspace import checkpoint
 
 MISSING_CATEGORY = "Missing"
 
+# Training subscribers are dealt to folds, so that a row can be described by figures that leave its own label out.
+FOLDS = 5
+FOLD = f"int(pmod(xxhash64('fold', subscriber_id), {FOLDS}))"
+
 
 class CategoryFill(StrEnum):
     """What stands in for a null or blank category."""
@@ -53,7 +57,10 @@ class NumberScale:
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """``categories`` has the training ``rows`` and ``positives`` of each ``feature`` and filled ``category``."""
+    """``categories`` has the training ``rows`` and ``positives`` of each ``feature`` and filled ``category``.
+
+    ``fold_rows`` and ``fold_positives`` have the same by fold.
+    """
 
     scales: dict[str, NumberScale]
     category_fills: dict[str, str]
@@ -61,7 +68,7 @@ class FeatureEncoding:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Features, fill: CategoryFill) -> Self:
-        """Learn from ``train``, which has a 0/1 ``label`` and at least one feature of each kind."""
+        """Learn from ``train``, which has ``subscriber_id``, a 0/1 ``label`` and at least one feature of each kind."""
         scales, (category_fills, categories) = run_together(
             train.sparkSession,
             lambda: _fit_numbers(train, features.numeric),
@@ -116,17 +123,23 @@ def _fit_numbers(train: DataFrame, names: tuple[str, ...]) -> dict[str, NumberSc
 
 def _fit_categories(train: DataFrame, names: tuple[str, ...], fill: CategoryFill) -> tuple[dict[str, str], DataFrame]:
     totals = [F.sum("rows").alias("rows"), F.sum("positives").alias("positives")]
+    dealt = train.withColumn("_fold", F.expr(FOLD))
     observed = checkpoint(
-        melt(train, {name: sql_as_text(name) for name in names}, "feature", "spelling", keep=["label"])
-        .groupBy("feature", "spelling")
+        melt(dealt, {name: sql_as_text(name) for name in names}, "feature", "spelling", keep=["label", "_fold"])
+        .groupBy("feature", "spelling", "_fold")
         .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
-        .groupBy("feature", tidy("spelling").alias("category"))
+        .groupBy("feature", tidy("spelling").alias("category"), "_fold")
         .agg(*totals)
     )
     fills = dict.fromkeys(names, MISSING_CATEGORY)
     if fill is CategoryFill.MOST_FREQUENT:
         most_frequent = F.min(F.struct((-F.col("rows")).alias("rarity"), "category"))["category"]
-        fills |= dict(observed.dropna(subset="category").groupBy("feature").agg(most_frequent).collect())
+        named = observed.dropna(subset="category").groupBy("feature", "category").agg(*totals)
+        fills |= dict(named.groupBy("feature").agg(most_frequent).collect())
+
+    def by_fold(count: str) -> Column:
+        return F.array(*(F.expr(f"sum(if(_fold = {fold}, {count}, 0))") for fold in range(FOLDS)))
 
     filled = observed.withColumn("category", F.coalesce("category", lookup("feature", fills)))
-    return fills, filled.groupBy("feature", "category").agg(*totals)
+    folds = (by_fold(count).alias(f"fold_{count}") for count in ("rows", "positives"))
+    return fills, filled.groupBy("feature", "category").agg(*totals, *folds)

@@ -1,6 +1,6 @@
 """The churn model behind the scoring, priority and explanation jobs: the saved trees, or one trained here."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,18 +8,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.models.boosted_trees import read_trees
 from keepline.models.saved_trees import Feature, SavedTrees
 from keepline.models.shapley import shapley_of_leaf
 from keepline.models.training import TrainedModel
-from keepline.operators.frames import collect_bounded
 from keepline.sources import files
 from keepline.sources.tables import require_columns
 
-MAX_NODES = 1_000_000
-
 # Takes feature vectors as the rows of a matrix, and returns each row's Shapley value per feature.
 type Explainer = Callable[[np.ndarray], np.ndarray]
 
@@ -86,18 +84,16 @@ class TrainedScorer:
 
     def _tree_explainer(self, spark: SparkSession) -> Explainer:
         """Each leaf contributes according to which of the features on its path would lead a row to it."""
-        stored = spark.read.parquet(files.join_path(self.folder, "classifier", "data")).select("treeID", "nodeData.*")
-        nodes = {(node["treeID"], node["id"]): node for node in collect_bounded(stored, MAX_NODES, "tree nodes")}
         owners, features = self._feature_of_slot, len(self.features)
 
         leaves = []
-        for tree, weight in enumerate(self.model.classifier.treeWeights):
-            for value, steps in _paths(nodes, tree):
+        for tree in read_trees(spark, self.model.classifier, files.join_path(self.folder, "classifier")):
+            for value, steps in tree.paths():
                 players = sorted({owners[slot] for slot, *_ in steps})
                 shares = [np.prod([share for slot, *_, share in steps if owners[slot] == player]) for player in players]
                 tests = [(slot, edge, right, players.index(owners[slot])) for slot, edge, right, _ in steps]
                 if players:
-                    leaves.append((players, tests, shapley_of_leaf(2 * weight * value, shares)))
+                    leaves.append((players, tests, shapley_of_leaf(2 * value, shares)))
 
         def explain(vectors: np.ndarray) -> np.ndarray:
             by_slot, totals = vectors.T.copy(), np.zeros((features, len(vectors)))
@@ -111,18 +107,6 @@ class TrainedScorer:
         return explain
 
 
-def _paths(nodes: dict[tuple[int, int], Row], tree: int, at: int = 0, steps: tuple = ()) -> Iterator[tuple]:
-    """Each leaf's value and the steps to it: slot, threshold, whether to the right, and share of the weight."""
-    node = nodes[tree, at]
-    if node["leftChild"] < 0:
-        yield node["prediction"], steps
-        return
-    slot, (threshold,) = node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"]
-    for right, child in enumerate((node["leftChild"], node["rightChild"])):
-        share = nodes[tree, child]["impurityStats"][0] / node["impurityStats"][0]
-        yield from _paths(nodes, tree, child, (*steps, (slot, threshold, bool(right), share)))
-
-
 type ChurnModel = SavedTrees | TrainedScorer
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.concurrency import run_together
-from keepline.models.early_stopping import fit_with_early_stopping
+from keepline.models.early_stopping import stopped_early
 from keepline.models.encoding import CategoryFill, FeatureEncoding
 from keepline.models.targets import Features
-from keepline.models.vectors import CategoryLayout, Vectorizer
+from keepline.models.vectors import MAX_CATEGORIES, CategoryLayout, Vectorizer
 from keepline.operators.classification import class_counts
 from keepline.operators.frames import literal_frame
 from keepline.operators.sampling import TRAIN, VALIDATION, in_dataset
@@ -30,9 +30,6 @@ INTERCEPT = "(intercept)"
 MIN_VALUES_PER_TASK = 1_500_000
 MAX_VALUES_PER_TASK = 30_000_000
 
-# On small data a leaf's minimum weight is lowered to this share of the total, or no tree could split.
-MAX_LEAF_WEIGHT_SHARE = 0.025
-
 _CLASSIFIERS = {kind.__name__: kind for kind in (LogisticRegressionModel, GBTClassificationModel)}
 
 
@@ -65,7 +62,6 @@ class WeightedSets:
 
     train: DataFrame
     validation: DataFrame
-    train_rows: int
     train_weight: float
 
 
@@ -92,8 +88,8 @@ class Logistic:
 class Boosting:
     """Gradient-boosted trees for log loss. With ``patience``, ``trees`` is only the upper limit.
 
-    MLlib does not shrink the values of small leaves. ``min_leaf_weight``, counted in rows of average weight,
-    keeps leaves from becoming small instead.
+    MLlib does not shrink the values of small leaves. ``min_leaf_share``, a share of all training weight, keeps
+    leaves from becoming small instead.
     """
 
     trees: int
@@ -102,26 +98,22 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 1
-    min_leaf_weight: int = 0
+    min_leaf_share: float = 0.0
     patience: int | None = None
 
     def fit(self, sets: WeightedSets) -> GBTClassificationModel:
-        estimator = GBTClassifier(
+        model = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=min(self.min_leaf_weight / sets.train_rows, MAX_LEAF_WEIGHT_SHARE),
+            minWeightFractionPerNode=self.min_leaf_share,
             weightCol="weight",
             seed=SEED,
-        )
-        if self.patience is None:
-            return estimator.fit(sets.train)
-        # More data and smaller steps both put off overfitting. The guess affects the time, not the result.
-        expected_trees = max(self.patience, math.ceil(math.sqrt(sets.train_rows) / (25 * self.learning_rate)))
-        return fit_with_early_stopping(estimator, sets.train, sets.validation, self.patience, expected_trees)
+        ).fit(sets.train)
+        return model if self.patience is None else stopped_early(model, sets.validation, self.patience)
 
 
 type Learner = Logistic | Boosting
@@ -129,11 +121,15 @@ type Learner = Logistic | Boosting
 
 @dataclass(frozen=True)
 class Preparation:
-    """How categories are filled and laid out, and whether numbers, filled with their median, are standardised."""
+    """How categories are filled and laid out, and whether numbers, filled with their median, are standardised.
+
+    Every category value is a parameter of the model, so training stops at more than ``max_categories`` of them.
+    """
 
     fill: CategoryFill
     layout: CategoryLayout
     standardise: bool = False
+    max_categories: int = MAX_CATEGORIES
 
 
 @dataclass(frozen=True)
@@ -153,8 +149,8 @@ class TrainedModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         about = files.read_json(spark, files.join_path(folder, "model.json"))
-        layout = CategoryLayout(about["category_layout"])
-        vectorizer = Vectorizer(FeatureEncoding.load(spark, folder), layout, about["standardise"])
+        encoding, layout = FeatureEncoding.load(spark, folder), CategoryLayout(about["category_layout"])
+        vectorizer = Vectorizer(encoding, layout, about["standardise"], about["max_categories"])
         reader = _CLASSIFIERS[about["classifier"]].read().session(spark)
         return cls(about["name"], vectorizer, reader.load(files.join_path(folder, "classifier")))
 
@@ -172,6 +168,7 @@ class TrainedModel:
                 "classifier": type(self.classifier).__name__,
                 "category_layout": self.vectorizer.layout,
                 "standardise": self.vectorizer.standardise,
+                "max_categories": self.vectorizer.max_categories,
             },
         )
 
@@ -215,13 +212,14 @@ class TrainingData:
         encoding, (positives, negatives) = run_together(
             spark, lambda: FeatureEncoding.fit(train, features, preparation.fill), train.agg(*class_counts()).first
         )
-        vectorizer = Vectorizer(encoding, preparation.layout, preparation.standardise)
+        vectorizer = Vectorizer(encoding, preparation.layout, preparation.standardise, preparation.max_categories)
 
-        # Placing rows by their id makes MLlib's seeded subsampling independent of the input's layout.
-        tasks = _training_tasks(spark, (positives + negatives) * len(vectorizer.slots))
+        # Placing rows by their id makes MLlib's seeded subsampling independent of the input and the cluster.
+        tasks = training_tasks((positives + negatives) * len(vectorizer.slots))
         placed = train.repartition(tasks, "subscriber_id").sortWithinPartitions("subscriber_id")
         validation = vectorizer.vectorize(examples.where(in_dataset(VALIDATION)).repartition(tasks), ["label"])
-        return cls(vectorizer, checkpoint(vectorizer.vectorize(placed, ["label"])), validation, positives, negatives)
+        vectors = checkpoint(vectorizer.vectorize(placed, ["label"], out_of_fold=True))
+        return cls(vectorizer, vectors, validation, positives, negatives)
 
     def class_weights(self, weighting: Weighting) -> tuple[float, float]:
         return weighting.weights(self.positives, self.negatives)
@@ -230,10 +228,10 @@ class TrainingData:
         positive, negative = self.class_weights(recipe.weighting)
         weighted = self.train.withColumn("weight", F.when(F.col("label") == 1, positive).otherwise(negative))
         total_weight = positive * self.positives + negative * self.negatives
-        sets = WeightedSets(weighted, self.validation, self.positives + self.negatives, total_weight)
+        sets = WeightedSets(weighted, self.validation, total_weight)
         return TrainedModel(recipe.name, self.vectorizer, recipe.learner.fit(sets))
 
 
-def _training_tasks(spark: SparkSession, values: int) -> int:
-    worthwhile = min(math.ceil(values / MIN_VALUES_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(values / MAX_VALUES_PER_TASK))
+def training_tasks(values: int) -> int:
+    """The partitions for so many feature values. Their number and size grow together until the size is at its limit."""
+    return math.ceil(max(math.sqrt(values / MIN_VALUES_PER_TASK), values / MAX_VALUES_PER_TASK))

@@ -3,16 +3,16 @@
 import math
 from enum import StrEnum
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.functions.sql_text import sql_doubles, sql_string
-from keepline.models.encoding import FeatureEncoding
+from keepline.functions.sql_text import sql_doubles
+from keepline.models.encoding import FOLD, FOLDS, FeatureEncoding
 from keepline.operators.frames import collect_bounded
 from keepline.sources.tables import require_columns
 
-# Every category is a parameter of the model. A column with more is an identifier, not a feature.
+# With more values than this, some column is probably an identifier and not a feature.
 MAX_CATEGORIES = 100_000
 
 # A category's rate is pulled toward the overall rate as if it had this many more, average, rows.
@@ -22,8 +22,8 @@ RATE_SMOOTHING_ROWS = 200
 class CategoryLayout(StrEnum):
     """``INDICATORS`` gives each training value a 0/1 slot, and an unseen value sets none.
 
-    ``RATES`` gives each feature one slot with the value's share of positives, so that one tree split can
-    separate whole sets of categories; an unseen value gets the overall share.
+    ``RATES`` gives each feature one slot with the value's share of positives less the overall share, so that one
+    tree split can separate whole sets of categories; an unseen value gets 0.
     """
 
     INDICATORS = "indicators"
@@ -33,12 +33,12 @@ class CategoryLayout(StrEnum):
 class Vectorizer:
     """Lays out the filled numbers, standardised or not, and then the categories of an encoding."""
 
-    def __init__(self, encoding: FeatureEncoding, layout: CategoryLayout, standardise: bool):
+    def __init__(self, encoding: FeatureEncoding, layout: CategoryLayout, standardise: bool, max_categories: int):
         self.encoding = encoding
         self.layout = layout
         self.standardise = standardise
-        known = collect_bounded(encoding.categories, MAX_CATEGORIES, "category values among the features")
-        # Frequent values come first, which keeps the search for a row's value short.
+        self.max_categories = max_categories
+        known = collect_bounded(encoding.categories, max_categories, "category values; see max_categories")
         known.sort(key=lambda row: (-row["rows"], row["category"]))
         self._categories = {name: [row for row in known if row["feature"] == name] for name in encoding.category_fills}
 
@@ -61,47 +61,43 @@ class Vectorizer:
             means += [math.sumprod(shares, self._rates(name)[:-1])] if self.layout is CategoryLayout.RATES else shares
         return means
 
-    def vectorize(self, frame: DataFrame, keep: list[str]) -> DataFrame:
-        """The columns ``keep`` and the vector ``features``."""
+    def vectorize(self, frame: DataFrame, keep: list[str], out_of_fold: bool = False) -> DataFrame:
+        """The columns ``keep`` and the vector ``features``.
+
+        For fitting, ``out_of_fold`` takes each training row's rates from the other folds, which lack its label.
+        """
         encoding = self.encoding
         require_columns(frame, encoding.features.names, "subscribers")
         number = encoding.standardised if self.standardise else encoding.number
         numbers = {f"_number_{n}": number(name) for n, name in enumerate(encoding.scales)}
-        slots = {f"_category_{n}": name for n, name in enumerate(self._categories)}
-        encode = self._rate if self.layout is CategoryLayout.RATES else self._index
-        columns = numbers | {slot: encode(name) for slot, name in slots.items()}
-        encoded = frame.selectExpr(*keep, *(f"{value} as {name}" for name, value in columns.items()))
-        inputs = list(columns)
-
+        texts = {f"_category_{n}": encoding.category(name) for n, name in enumerate(self._categories)}
+        columns = numbers | texts | {"_fold": FOLD if out_of_fold else str(FOLDS)}
+        filled = frame.selectExpr(*keep, *(f"{value} as {name}" for name, value in columns.items()))
+
+        # An unseen value gets the index after all known ones.
+        indices, encoded = [f"{text}_index" for text in texts], [f"{text}_encoded" for text in texts]
+        labels = [[row["category"] for row in rows] for rows in self._categories.values()]
+        indexed = StringIndexerModel.from_arrays_of_labels(labels, list(texts), indices, "keep").transform(filled)
         if self.layout is CategoryLayout.INDICATORS:
-            # Told the number of values, the encoder needs no pass over the data. It drops the last: unseen.
-            sized = {
-                slot: F.col(slot).alias(slot, metadata=_nominal(len(self._categories[name]) + 1))
-                for slot, name in slots.items()
-            }
-            encoded = encoded.select(*keep, *numbers, *sized.values())
-            encoder = OneHotEncoder(inputCols=list(slots), outputCols=[f"{slot}_indicators" for slot in slots])
-            encoded, inputs = encoder.fit(encoded).transform(encoded), [*numbers, *encoder.getOutputCols()]
-
-        vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
-        return vectors.select(*keep, "features").withMetadata("features", {})
+            # The indices carry their number of values, so the encoder needs no pass over the data. It drops the last.
+            laid_out = OneHotEncoder(inputCols=indices, outputCols=encoded).fit(indexed).transform(indexed)
+        else:
+            laid_out = indexed.withColumns(dict(zip(encoded, map(self._rate, self._categories, indices))))
 
-    def _index(self, feature: str) -> str:
-        """SQL for the position of the row's category, from 0; unseen values come after all known ones."""
-        known = [sql_string(row["category"]) for row in self._categories[feature]]
-        found = f"array_position(array({', '.join(known)}), {self.encoding.category(feature)})"
-        return f"int(pmod({found} - 1, {len(known) + 1}))"
-
-    def _rate(self, feature: str) -> str:
-        """SQL for the smoothed share of positives of the row's category."""
-        return f"{sql_doubles(self._rates(feature))}[{self._index(feature)}]"
+        vectors = VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features").transform(laid_out)
+        return vectors.select(*keep, "features").withMetadata("features", {})
 
-    def _rates(self, feature: str) -> list[float]:
-        rows = self._categories[feature]
-        overall = sum(row["positives"] for row in rows) / sum(row["rows"] for row in rows)
-        prior = RATE_SMOOTHING_ROWS
-        return [*((row["positives"] + prior * overall) / (row["rows"] + prior) for row in rows), overall]
+    def _rate(self, feature: str, index: str) -> Column:
+        """Looks up a table with the rates without each fold in turn, and then with all folds."""
+        rates = [rate for fold in (*range(FOLDS), None) for rate in self._rates(feature, fold)]
+        return F.expr(f"{sql_doubles(rates)}[_fold * {len(self._categories[feature]) + 1} + int({index})]")
 
+    def _rates(self, feature: str, without_fold: int | None = None) -> list[float]:
+        def counts(name: str) -> list[int]:
+            known = self._categories[feature]
+            return [row[name] - (0 if without_fold is None else row[f"fold_{name}"][without_fold]) for row in known]
 
-def _nominal(values: int) -> dict:
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+        sizes, positives = counts("rows"), counts("positives")
+        all_rows, all_positives = max(sum(sizes), 1), sum(positives)
+        excess = ((found * all_rows - size * all_positives) / all_rows for found, size in zip(positives, sizes))
+        return [*(extra / (size + RATE_SMOOTHING_ROWS) for extra, size in zip(excess, sizes)), 0.0]

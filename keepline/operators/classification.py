@@ -115,3 +115,9 @@ def operating_points(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
         .where(F.col("place") == 1)
         .select(*by, "strategy", "threshold", *THRESHOLD_METRICS, *CONFUSION)
     )
+
+
+def chosen_thresholds(points: DataFrame, by: str) -> dict[str, float]:
+    """Of a few groups' ``operating_points``, the threshold for the recall target, or else that for the best F1."""
+    preferred = F.max_by("threshold", F.col("strategy") == RECALL_TARGET)
+    return dict(points.groupBy(by).agg(preferred).collect())

@@ -1,5 +1,6 @@
 """Preparing model data, training churn and offer-response models, and judging their predictions."""
 
+from keepline.plans.modelling.champion import select_champion_model
 from keepline.plans.modelling.churn_models import (
     churn_feature_importance,
     train_churn_boosting,
@@ -51,6 +52,7 @@ __all__ = [
     "risk_decile_lift",
     "roc_pr_curves",
     "sample_test_subscribers",
+    "select_champion_model",
     "threshold_sweep",
     "train_churn_boosting",
     "train_churn_early_stopping",

@@ -36,8 +36,10 @@ class Split:
         return cls(target, target.features(subscribers), examples)
 
     @classmethod
-    def for_training(cls, spark: SparkSession, source_dir: str, target: Target) -> Self:
-        """The split of the source's subscribers, staged because training reads it several times."""
+    def for_training(cls, spark: SparkSession, source_dir: str, target: Target, split_dir: str | None = None) -> Self:
+        """The split saved in ``split_dir``, or else that of the source's subscribers, staged for repeated reading."""
+        if split_dir:
+            return cls.load(spark, split_dir, target)
         split = cls.draw(read_table(spark, source_dir, "subscribers"), target)
         return cls(target, split.features, stage_table(split.examples))
 

@@ -29,14 +29,18 @@ _COMPARISON = """
 """
 
 
-def train_offer_logistic(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_offer_logistic(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, split_dir: str | None = None
+) -> DataFrame:
     """Train, evaluate and save the logistic baseline for offer redemption."""
-    return run_experiment(spark, source_dir, output_dir, OFFER_RESPONSE, recipes.OFFER_LOGISTIC)
+    return run_experiment(spark, source_dir, output_dir, OFFER_RESPONSE, recipes.OFFER_LOGISTIC, split_dir)
 
 
-def train_offer_boosting(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_offer_boosting(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, split_dir: str | None = None
+) -> DataFrame:
     """Train, evaluate and save early-stopped boosted trees for offer redemption."""
-    return run_experiment(spark, source_dir, output_dir, OFFER_RESPONSE, recipes.OFFER_BOOSTING)
+    return run_experiment(spark, source_dir, output_dir, OFFER_RESPONSE, recipes.OFFER_BOOSTING, split_dir)
 
 
 def offer_logistic_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,6 +58,7 @@ def compare_offer_models(
     output_dir: str | None = None,
     logistic: Recipe = recipes.OFFER_LOGISTIC,
     boosting: Recipe = recipes.OFFER_BOOSTING,
+    split_dir: str | None = None,
 ) -> DataFrame:
     """Compare both response models with random targeting on the same Validation set.
 
@@ -61,7 +66,7 @@ def compare_offer_models(
     Validation predictions, the comparison, and a note on what it does not prove.
     """
     target = OFFER_RESPONSE
-    split = Split.for_training(spark, source_dir, target)
+    split = Split.for_training(spark, source_dir, target, split_dir)
     outputs = Outputs.of(spark, output_dir, "offer-comparison")
     contenders = {"logistic": logistic, "boosting": boosting}
 

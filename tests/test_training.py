@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from keepline.errors import DataCheckError
 from keepline.functions.sql_text import WHITE_SPACE
 from keepline.models import recipes
-from keepline.models.early_stopping import auc_after_each_tree, best_tree_count, first_trees
+from keepline.models.boosted_trees import load_first_trees, read_trees
+from keepline.models.early_stopping import auc_after_each_tree, best_tree_count, stopped_early
 from keepline.models.targets import CHURN, OFFER_RESPONSE, Target
 from keepline.models.training import Recipe, TrainedModel, TrainingData
 from keepline.plans import modelling
@@ -99,16 +101,38 @@ def test_stopping_waits_for_exactly_its_patience(qualities, best):
     assert best_tree_count(qualities, patience=2) == best
 
 
-def test_the_auc_after_each_tree_is_that_of_the_shortened_model(spark, small):
-    recipe = shortened(recipes.OFFER_BOOSTING, trees=5, patience=None)
+def test_nothing_is_measured_after_the_rule_has_fired():
+    qualities = iter([0.5, 0.7, 0.6, 0.6, 0.9])
+    assert (best_tree_count(qualities, patience=2), list(qualities)) == (2, [0.9])
+
+
+def test_the_trees_kept_are_those_found_by_scoring_every_shorter_model(spark, small, output):
+    recipe = shortened(recipes.OFFER_BOOSTING, trees=9, learning_rate=0.5, patience=None)
     split = Split.for_training(spark, small, OFFER_RESPONSE)
     data = TrainingData.prepare(split.examples, split.features, recipe.preparation)
     model = data.fit(recipe)
-    curve = auc_after_each_tree(model.classifier, data.validation)
-    for trees in (1, 3, 5):
-        shorter = replace(model, classifier=first_trees(model.classifier, trees))
+    model.classifier.save(str(output))
+
+    def auc_of_first(trees: int) -> float:
+        shorter = replace(model, classifier=load_first_trees(spark, str(output), trees))
         scored = as_pandas(shorter.score(split.examples.where("dataset = 'Validation'"), ["label"]))
-        assert curve[trees - 1] == pytest.approx(pairwise_auc(scored["label"], scored["score"]))
+        return pairwise_auc(scored["label"], scored["score"])
+
+    curve = [auc_of_first(trees) for trees in range(1, 10)]
+    trees = read_trees(spark, model.classifier, str(output))
+    assert list(auc_after_each_tree(trees, data.validation, block_trees=4)) == pytest.approx(curve, abs=1e-12)
+    kept = next(count for count in range(1, 10) if curve[count - 1] == max(curve[: count + 2]))
+    assert stopped_early(model.classifier, data.validation, patience=2).getNumTrees == kept < 9
+
+
+def test_a_training_row_is_not_described_by_its_own_label(spark, source):
+    source.replace("subscribers", [row | {"device_brand": row["subscriber_id"]} for row in source.rows("subscribers")])
+    split = Split.for_training(spark, source.folder, CHURN)
+    data = TrainingData.prepare(split.examples, split.features, recipes.CATEGORY_RATES)
+    slot = data.vectorizer.slots.index(("device_brand", "device_brand"))
+    assert {row["features"][slot] for row in data.train.collect()} == {0}
+    with pytest.raises(DataCheckError, match="max_categories"):
+        TrainingData.prepare(split.examples, split.features, replace(recipes.CATEGORY_RATES, max_categories=300))
 
 
 def test_a_model_reloads_and_owes_nothing_to_test_rows_or_excluded_columns(spark, source, output):
