@@ -22,7 +22,7 @@ from keepline.operators.sampling import TRAIN, VALIDATION, in_dataset
 from keepline.settings import SEED
 from keepline.sources import files
 from keepline.sources.outputs import Outputs
-from keepline.sources.workspace import checkpoint
+from keepline.sources.workspace import checkpoint, fresh_folder
 
 INTERCEPT = "(intercept)"
 
@@ -74,7 +74,7 @@ class Logistic:
 
     def fit(self, sets: WeightedSets) -> LogisticRegressionModel:
         # MLlib penalises against the mean loss, hence the division.
-        return LogisticRegression(
+        model = LogisticRegression(
             family="binomial",
             regParam=1 / sets.train_weight,
             standardization=False,
@@ -82,6 +82,12 @@ class Logistic:
             tol=self.tolerance,
             weightCol="weight",
         ).fit(sets.train)
+        # A fitted model carries its session into every task, which fails once that session has used an Observation.
+        # A reloaded one does not.
+        spark = sets.train.sparkSession
+        folder = fresh_folder(spark, "logistic")
+        model.write().session(spark).save(folder)
+        return LogisticRegressionModel.read().session(spark).load(folder)
 
 
 @dataclass(frozen=True)
