@@ -1,8 +1,9 @@
 """Conservative cleaning: no row is dropped or merged, and no value is made up."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
@@ -10,6 +11,7 @@ from keepline.functions.parsing import parse_date
 from keepline.functions.sql_text import WHITE_SPACE, quote_name, sql_tidy, sql_trimmed
 from keepline.functions.text import tidy
 from keepline.operators.frames import columns_of
+from keepline.sources.workspace import stage_table
 
 # A text column becomes a date column only if this percentage of its values can be read.
 MIN_DATE_PERCENT = 95
@@ -47,24 +49,28 @@ def is_convertible(valid: Column, filled: Column) -> Column:
     return (filled > 0) & (valid * 100 >= filled * MIN_DATE_PERCENT)
 
 
-def clean_table(frame: DataFrame) -> Cleaning:
+def clean_table(frame: DataFrame, write: Callable[[DataFrame], DataFrame] = stage_table) -> Cleaning:
     """Trim names and text, null blank text, and convert text columns named ``*_date`` that hold dates.
 
-    One aggregate counts the changes and decides the conversions; the cleaning itself is a projection.
+    The changes are counted while ``write`` stores the cleaned table. Only text dates are read beforehand.
     """
     frame = trim_column_names(frame)
     texts = [quote_name(name) for name in columns_of(frame, StringType)]
-    dates = text_date_columns(frame)
-
     counters = {
-        "trim_values": F.expr(" + ".join(f"count_if({sql_trimmed(text)} != {text})" for text in texts) or "0"),
-        "blank_to_null": F.expr(" + ".join(f"count_if({sql_trimmed(text)} = '')" for text in texts) or "0"),
+        "trim_values": [f"count_if({sql_trimmed(text)} != {text})" for text in texts],
+        "blank_to_null": [f"count_if({sql_trimmed(text)} = '')" for text in texts],
     }
-    for name in dates:
-        valid, filled = F.count(parse_date(tidy(name))), F.count(tidy(name))
-        counters[f"parse_{name}"] = F.when(is_convertible(valid, filled), valid)
-    counts = frame.agg(*counters.values()).first()
-
-    changes = {action: count for action, count in zip(counters, counts) if count is not None}
-    conversions = {name: parse_date(F.col(quote_name(name))) for name in dates if f"parse_{name}" in changes}
-    return Cleaning(tidy_text(frame).withColumns(conversions), changes)
+    observation, parsed = Observation(), _convertible_dates(frame)
+    sums = (F.expr(" + ".join(["0L", *terms])).alias(action) for action, terms in counters.items())
+    conversions = {name: parse_date(F.col(quote_name(name))) for name in parsed}
+    written = write(tidy_text(frame.observe(observation, *sums)).withColumns(conversions))
+    return Cleaning(written, observation.get | {f"parse_{name}": count for name, count in parsed.items()})
+
+
+def _convertible_dates(frame: DataFrame) -> dict[str, int]:
+    """The number of valid dates in each text column that has enough of them."""
+    if not (names := text_date_columns(frame)):
+        return {}
+    measures = [(F.count(parse_date(tidy(name))), F.count(tidy(name))) for name in names]
+    counts = frame.agg(*(F.when(is_convertible(valid, filled), valid) for valid, filled in measures)).first()
+    return {name: count for name, count in zip(names, counts) if count is not None}

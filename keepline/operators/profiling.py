@@ -8,7 +8,8 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, FloatType, Inte
 
 from keepline.functions.ratios import clamp, rounded_percent
 from keepline.functions.sql_text import quote_name, sql_as_text
-from keepline.operators.frames import literal_frame, melt, union_labelled
+from keepline.operators.frames import broadcast_if_small, literal_frame, melt, union_labelled
+from keepline.sources.workspace import checkpoint
 
 # 2^14 registers per sketch give a standard error of about 0.8%.
 SKETCH_PRECISION = 14
@@ -124,36 +125,42 @@ def estimate_cardinality(frame: DataFrame) -> DataFrame:
     )
 
 
-def row_fingerprint(frame: DataFrame) -> list[Column]:
-    """128 bits that stand for the whole row, so that finding copies does not shuffle the table itself.
+def row_fingerprint(frame: DataFrame) -> Column:
+    """A hash of the whole row. Copies share it, but so may other rows."""
+    return F.expr(f"xxhash64({', '.join(map(quote_name, frame.columns))})")
+
+
+def count_duplicate_rows(frame: DataFrame) -> int:
+    """Rows minus distinct rows, nulls being equal."""
+    fingerprints = frame.groupBy(row_fingerprint(frame).alias("_fingerprint")).agg(F.count("*").alias("_copies"))
+    return _confirmed_duplicates(frame, fingerprints)
 
-    The hash skips nulls, so which cells are null is hashed too.
-    """
-    cells = ", ".join(f"{name} is null, {name}" for name in map(quote_name, frame.columns))
-    return [F.expr(f"xxhash64({half}, {cells}) as _fingerprint_{half}") for half in (1, 2)]
+
+def _confirmed_duplicates(frame: DataFrame, fingerprints: DataFrame) -> int:
+    """Only the rows whose fingerprint has several ``_copies`` are shuffled and compared whole."""
+    repeated = broadcast_if_small(fingerprints.where(F.col("_copies") > 1).select("_fingerprint"))
+    suspects = frame.join(repeated, row_fingerprint(frame) == F.col("_fingerprint"), "left_semi")
+    copies = suspects.groupBy(*map(quote_name, frame.columns)).agg(F.count("*").alias("_copies"))
+    return copies.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0
 
 
 def table_profile(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts rows, repeated rows, keys and missing cells.
 
-    Rows are copies if they share key and fingerprint. They are merged before the shuffle, so even a row that
-    makes up much of the table is cheap.
+    Rows with the same key and fingerprint are merged before the shuffle, so even a row that makes up much of the
+    table is cheap.
     """
     columns = [quote_name(name) for name in frame.columns]
-    copies = F.col("_copies")
     keyed = F.expr(" and ".join(f"{quote_name(name)} is not null" for name in key))
     nulls = F.expr(" + ".join(f"int({name} is null)" for name in columns))
-    per_key = (
-        frame.groupBy(*key, *row_fingerprint(frame))
-        .agg(F.count("*").alias("_copies"), F.sum(nulls).alias("_nulls"))
-        .groupBy(*key)
-        .agg(F.sum(copies).alias("_rows"), F.count("*").alias("_variants"), F.sum("_nulls").alias("_nulls"))
-    )
+    alike = frame.groupBy(*key, row_fingerprint(frame).alias("_fingerprint"))
+    fingerprints = checkpoint(alike.agg(F.count("*").alias("_copies"), F.sum(nulls).alias("_nulls")))
+    per_key = fingerprints.groupBy(*key).agg(F.sum("_copies").alias("_rows"), F.sum("_nulls").alias("_nulls"))
     rows, missing = F.sum("_rows"), F.sum("_nulls")
     return per_key.agg(
         rows.alias("row_count"),
         F.lit(len(columns)).alias("column_count"),
-        (rows - F.sum("_variants")).alias("duplicate_rows"),
+        F.lit(_confirmed_duplicates(frame, fingerprints)).cast("long").alias("duplicate_rows"),
         F.count_if(keyed).alias("distinct_keys"),
         F.sum(F.when(~keyed, F.col("_rows"))).alias("missing_keys"),
         F.sum(F.when(keyed, F.col("_rows") - 1)).alias("duplicate_keys"),

@@ -14,6 +14,7 @@ from keepline.plans.intake.quality import (
     subscriber_range_checks,
     validate_source_tables,
 )
+from keepline.plans.intake.refresh import refresh_warehouse
 from keepline.plans.intake.text_export import (
     date_ranges,
     flag_spellings,
@@ -36,6 +37,7 @@ __all__ = [
     "orphan_service_requests",
     "profile_source_tables",
     "reconcile_subscriber_copies",
+    "refresh_warehouse",
     "subscriber_logic_checks",
     "subscriber_range_checks",
     "table_key_checks",

@@ -1,6 +1,9 @@
 """Cleaned copies of the source tables, with a log of every kind of change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.concurrency import run_for_each
@@ -8,7 +11,7 @@ from keepline.errors import ensure
 from keepline.functions.text import tidy
 from keepline.operators.cleaning import clean_table, trim_column_names
 from keepline.operators.frames import literal_frame
-from keepline.operators.profiling import row_fingerprint
+from keepline.operators.profiling import count_duplicate_rows
 from keepline.plans.intake.subscriber_rules import churns_after_30_days
 from keepline.settings import SNAPSHOT_DATE
 from keepline.sources.outputs import Outputs
@@ -16,21 +19,29 @@ from keepline.sources.schemas import BUSINESS_TABLE_NAMES, SUBSCRIBERS
 from keepline.sources.tables import read_table, read_tables
 
 
-def clean_source_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_source_tables(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    names: Sequence[str] = (*BUSINESS_TABLE_NAMES, "subscribers_csv"),
+) -> DataFrame:
     """Write a cleaned copy of each source table and return the log of changes.
 
     Repeated rows and churn dates that contradict their flag are counted, and the latter written aside, but
     both stay as they are: the data cannot tell which side is wrong.
     """
-    tables = read_tables(spark, source_dir, (*BUSINESS_TABLE_NAMES, "subscribers_csv"))
+    tables = read_tables(spark, source_dir, names)
     outputs = Outputs.of(spark, output_dir, "cleaned").apart_from(source_dir)
 
     def clean(name: str) -> list[tuple[str, str, int]]:
-        cleaning = clean_table(tables[name])
-        written = outputs.table(name, cleaning.table)
-        log = {**cleaning.changes, "duplicate_rows": _repeated_rows(written)}
+        raw, before = trim_column_names(tables[name]), Observation()
+        if name == SUBSCRIBERS.name:
+            raw = raw.observe(before, *_identity())
+        cleaning = clean_table(raw, partial(outputs.table, name))
+        written = cleaning.table
+        log = {**cleaning.changes, "duplicate_rows": count_duplicate_rows(written)}
         if name == SUBSCRIBERS.name:
-            preserved = _identity(trim_column_names(tables[name])) == _identity(written)
+            preserved = raw.columns == written.columns and before.get == written.agg(*_identity()).first().asDict()
             ensure(preserved, "Cleaning changed the rows, columns or ids of the subscribers")
             log["churn_date_mismatch"] = outputs.table("churn_date_mismatches", _mismatches(written)).count()
         return [(name, action, affected) for action, affected in log.items()]
@@ -40,15 +51,10 @@ def clean_source_tables(spark: SparkSession, source_dir: str, output_dir: str |
     return outputs.report("cleaning_log", log)
 
 
-def _repeated_rows(frame: DataFrame) -> int:
-    copies = frame.groupBy(*row_fingerprint(frame)).agg(F.count("*").alias("_copies"))
-    return copies.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0
-
-
-def _identity(subscribers: DataFrame) -> tuple:
-    """Column names, row count and a checksum of the ids that does not depend on their order."""
+def _identity() -> list[Column]:
+    """The row count, and a checksum of the ids that does not depend on their order."""
     checksum = F.sum(F.xxhash64(tidy("subscriber_id")).cast("decimal(38,0)"))
-    return subscribers.columns, *subscribers.agg(F.count("*"), checksum).first()
+    return [F.count("*").alias("rows"), checksum.cast("string").alias("checksum")]
 
 
 def _mismatches(subscribers: DataFrame) -> DataFrame:

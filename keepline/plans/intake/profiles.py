@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StringType
 
-from keepline.concurrency import run_together
+from keepline.concurrency import run_for_each, run_together
 from keepline.functions.sql_text import sql_as_number
 from keepline.models.targets import LEAKAGE_COLUMNS
 from keepline.operators.distribution import STATISTICS, describe
@@ -18,7 +18,7 @@ from keepline.operators.profiling import (
     value_counts,
 )
 from keepline.sources.outputs import Outputs
-from keepline.sources.schemas import BUSINESS_TABLES, SUBSCRIBERS
+from keepline.sources.schemas import BUSINESS_TABLES, SUBSCRIBERS, TableSpec
 from keepline.sources.tables import read_table, read_tables
 
 CHURN_FLAGS = ("churn_flag_30d", "churn_flag_90d")
@@ -58,7 +58,10 @@ def table_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _summarise(tables: Mapping[str, DataFrame]) -> DataFrame:
-    profiles = {spec.name: table_profile(tables[spec.name], spec.key) for spec in BUSINESS_TABLES}
+    def profile(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, table_profile(tables[spec.name], spec.key)
+
+    profiles = dict(run_for_each(tables[SUBSCRIBERS.name].sparkSession, profile, BUSINESS_TABLES))
     return union_labelled(profiles, "table_name").drop("missing_keys", "duplicate_keys")
 
 

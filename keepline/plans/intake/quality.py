@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.concurrency import run_together
+from keepline.concurrency import run_for_each, run_together
 from keepline.functions.text import tidy
 from keepline.models.targets import LEAKAGE_COLUMNS
 from keepline.operators.frames import union_all, union_labelled
@@ -18,9 +18,6 @@ from keepline.sources.outputs import Outputs
 from keepline.sources.schemas import BUSINESS_TABLES, NETWORK_SITES, SERVICE_REQUESTS, SUBSCRIBERS, TableSpec
 from keepline.sources.tables import read_table, read_tables
 
-# A check's detail names this many circles at most; the report ``missing_circles`` lists all of them.
-CIRCLES_NAMED_IN_DETAIL = 100
-
 
 def validate_source_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all data-quality rules over the business tables; one row per table and check.
@@ -39,8 +36,8 @@ def validate_source_tables(spark: SparkSession, source_dir: str, output_dir: str
         lambda: outputs.report("missing_circles", _missing_circles(tables)),
         subscribers.agg(*churn_measures()).first,
     )
-    per_table = {spec.name: union_all(_checks(spec, tables, nulls, lacking)) for spec in BUSINESS_TABLES}
-    checks = outputs.report("checks", union_labelled(per_table, "table_name"))
+    per_table = run_for_each(spark, lambda spec: union_all(_checks(spec, tables, nulls, lacking)), BUSINESS_TABLES)
+    checks = outputs.report("checks", union_labelled(dict(zip(tables, per_table)), "table_name"))
 
     outputs.reports({"issues": checks.where(F.col("status") == "REVIEW").drop("status")})
     outputs.json(
@@ -107,8 +104,7 @@ def _empty_column_check(nulls: DataFrame) -> DataFrame:
 
 
 def _circle_check(lacking: DataFrame) -> DataFrame:
-    named = lacking.orderBy("circle").limit(CIRCLES_NAMED_IN_DETAIL)
-    names = named.select(F.sort_array(F.collect_list("circle"))).scalar()
+    names = F.sort_array(F.collect_list("circle"))
     rule = Rule("missing_circles", Severity.MEDIUM, F.count("*"), "circles with subscribers are absent", names)
     return evaluate_rules(lacking, [rule])
 

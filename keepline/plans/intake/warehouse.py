@@ -10,7 +10,7 @@ from keepline.functions.parsing import is_unreadable, parse_as
 from keepline.functions.sql_text import quote_name, sql_as_text, sql_tidy
 from keepline.functions.text import tidy
 from keepline.operators.cleaning import with_numeric_flags
-from keepline.operators.frames import columns_of, literal_frame
+from keepline.operators.frames import broadcast_if_small, columns_of, literal_frame
 from keepline.operators.tickets import unmatched_ticket_rows
 from keepline.sources import files
 from keepline.sources.csv_files import read_csv, write_csv
@@ -122,9 +122,7 @@ def _load_table(spec: TableSpec, folder: str, outputs: Outputs) -> tuple[int, in
     rows = stage_table(_read_load_files(outputs.spark, spec, folder).withColumn("reject_reason", reason))
     complete = F.col("reject_reason").isNull()
 
-    # Taking the least row of a key, not any row, makes every load of the same files give the same table.
-    keyed = rows.where(complete).groupBy(*spec.key).agg(F.min(F.struct(*spec.columns)).alias("row"))
-    table = outputs.table(spec.name, keyed.select("row.*"))
+    table = outputs.table(spec.name, _one_row_per_key(rows.where(complete).select(spec.columns), list(spec.key)))
     rejected = outputs.within("rejected").table(spec.name, rows.where(~complete)).count()
 
     read, accepted = rows.agg(F.count("*"), F.count_if(complete)).first()
@@ -132,3 +130,10 @@ def _load_table(spec: TableSpec, folder: str, outputs: Outputs) -> tuple[int, in
     ensure(rejected + accepted == read and loaded <= accepted, f"The row counts of {spec.name} do not add up")
     ensure(keys == loaded, f"The loaded table {spec.name} has {loaded} rows but {keys} keys")
     return read, rejected, accepted - loaded, loaded
+
+
+def _one_row_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The least row of a key, so that every load of the same files agrees. Only repeated keys are shuffled."""
+    repeated = broadcast_if_small(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    least = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.min(F.struct(*rows.columns)).alias("row"))
+    return least.select("row.*").unionByName(rows.join(repeated, key, "left_anti"))

@@ -8,10 +8,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keepline.errors import MissingInputError, UsageError
 from keepline.functions.sql_text import WHITE_SPACE
+from keepline.operators import profiling
 from keepline.operators.cleaning import clean_table
+from keepline.operators.frames import literal_frame
 from keepline.plans import intake
 from keepline.sources.schemas import BUSINESS_TABLE_NAMES, BUSINESS_TABLES
 from tests.awkward import roughen
@@ -139,10 +142,13 @@ def test_export_lines_are_loaded_with_their_types_or_quarantined_unchanged(spark
 
 def test_validation_names_what_is_wrong(spark, source, output):
     roughen(source)
+    unserved = [{"subscriber_id": f"far {n}", "circle": f"Far {n:03d}", "churn_flag_30d": False} for n in range(130)]
+    source.replace("subscribers", source.rows("subscribers") + unserved)
     checks = intake.validate_source_tables(spark, source.folder, output)
     issues = read_report(output / "issues").set_index(["table_name", "check_name"])["detail"]
     assert issues["network_sites", "empty_columns"].endswith(": backhaul")
     assert "Ünique" in issues["service_requests", "missing_circles"]
+    assert all(row["circle"] in issues["network_sites", "missing_circles"] for row in unserved)
     statuses = read_json(output / "summary.json")["checks_per_status"]
     assert statuses == {"PASS": checks.count() - len(issues), "REVIEW": len(issues)}
 
@@ -166,7 +172,49 @@ def test_reconciliation_and_orphan_totals(spark, source, output):
     assert read_json(output / "totals.json") == {"matched_rows": 1, "unmatched_rows": 2}
 
 
-@pytest.mark.parametrize("job", [intake.profile_source_tables, intake.export_load_files, intake.load_warehouse_tables])
+def test_rows_with_the_same_fingerprint_are_copies_only_if_they_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "row_fingerprint", lambda frame: F.length("id").cast("long"))
+    rows = literal_frame(spark, [("a", 1), ("b", 1), ("a", 2), ("a", None), ("a", None), ("a", 1)], "id string, n int")
+    assert profiling.count_duplicate_rows(rows) == 2 == profiling.table_profile(rows, ["id"]).first()["duplicate_rows"]
+
+
+def test_empty_tables_are_cleaned_without_changes(spark, source):
+    source.replace("subscribers", [])
+    log = intake.clean_source_tables(spark, source.folder, names=["subscribers"]).collect()
+    assert [row["affected"] for row in log] == [0] * 4
+
+
+def test_a_refresh_shows_which_figures_the_rejected_rows_change(spark, source, output):
+    subscriber, ticket = (
+        next(row for row in map(tidied, source.rows(spec.name)) if all(row[name] is not None for name in spec.required))
+        for spec in BUSINESS_TABLES[:2]
+    )
+    changes = [("a", 2, True, "West"), ("a", 2, True, "West"), ("b", 2, False, "West"), ("c", 70, True, " ")]
+    names = ("subscriber_id", "tenure_months", "churn_flag_30d", "zone")
+    source.replace("subscribers", [subscriber | dict(zip(names, change)) for change in changes])
+    tickets = [{"sr_id": "kept", "subscriber_id": "a"}, {"sr_id": "rejected", "subscriber_id": "b", "channel": None}]
+    source.replace("service_requests", [ticket | change for change in tickets])
+    source.drop_table("subscribers_csv")
+
+    figures = keyed(intake.refresh_warehouse(spark, source.folder, output), "analysis", "band_no")
+    worked = ("overall", "tenure_months", "request_count")
+    assert {band: row[2:] for band, row in figures.items() if band[0] in worked} == {
+        ("overall", 1): (3, 2, 66.67, 2, 1, 50.0, False),
+        ("tenure_months", 1): (2, 1, 50.0, 2, 1, 50.0, True),
+        ("tenure_months", 7): (1, 1, 100.0, 0, 0, None, False),
+        ("request_count", 1): (1, 1, 100.0, 1, 0, 0.0, False),
+        ("request_count", 2): (2, 1, 50.0, 1, 1, 100.0, False),
+    }
+    (rejected,) = written_rows(output / "warehouse" / "rejected", "subscribers")
+    assert rejected["reject_reason"] == "missing zone"
+    reports = ("validation/checks", "validation/issues", "cleaned/cleaning_log", "load_files/manifest", "comparison")
+    assert all(len(read_report(output / report)) for report in reports)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [intake.profile_source_tables, intake.export_load_files, intake.load_warehouse_tables, intake.refresh_warehouse],
+)
 def test_an_absent_source_stops_the_job_before_it_writes(spark, source, output, job):
     source.drop_table("circle_targets")
     with pytest.raises(MissingInputError, match="circle_targets"):
