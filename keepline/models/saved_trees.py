@@ -1,7 +1,7 @@
 """The saved churn model, an ensemble of symmetric trees, compiled into Spark expressions.
 
-Scoring and explaining are plain projections: nothing is joined or shuffled, no row leaves the JVM, and both work
-on streams as they do on tables.
+Scoring is a plain projection: nothing is joined or shuffled, no row leaves the JVM, and it works on streams as it
+does on tables. Explaining looks up the same leaf positions in tables that are too large to be part of a plan.
 """
 
 import math
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from itertools import batched
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,37 +94,43 @@ class SavedTrees:
         require_columns(subscribers, self.features, "subscribers")
 
     def score(self, subscribers: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
-        """The columns ``keep``, the log-odds ``margin`` and the probability ``churn_risk_score``."""
+        """The columns ``keep``, the log-odds ``margin`` and the probability ``churn_risk_score``.
+
+        The margin leaves through a generator of one row, because the optimiser pushes no filter through it. A filter
+        on a projected score would be given its own copy of the whole model per tree.
+        """
+        kept = [quote_name(name) for name in subscribers.select(*keep).columns]
         margin = _sum(self._lookup(number, tree["leaf_values"]) for number, tree in enumerate(self.trees))
-        scored = self._evaluate(subscribers, keep, f"array(named_struct('margin', {margin}))")
+        placed = self._with_leaf_positions(subscribers).select(*keep, *self._words)
+        scored = placed.selectExpr(*kept, f"array({margin}) as _margin")
+        scored = scored.select(*kept, F.explode_outer("_margin").alias("margin"))
         return scored.withColumn("churn_risk_score", 1 / (1 + F.exp(-F.col("margin"))))
 
-    def attribute(self, subscribers: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
-        """One row per distinct ``keep`` and ``feature``, with its exact ``shap_value`` for the margin."""
-        lookups = defaultdict(list)
+    def shap_values(self, subscribers: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row per distinct ``keep``, with the margin's exact ``shap_values`` in the order of ``features``."""
+        order, tables = list(self.features), []
         for number, tree in enumerate(self.trees):
             features = [split["feature"] for split in tree["splits"]]
-            for feature, by_leaf in shapley_by_leaf(features, tree["leaf_values"], tree["leaf_weights"]).items():
-                lookups[feature].append(self._lookup(number, by_leaf))
-        rows = (
-            f"named_struct('feature', {sql_string(name)}, 'shap_value', {_sum(lookups[name])})"
-            for name in self.features
-        )
-        return self._evaluate(subscribers, keep, f"array({', '.join(rows)})", distinct=True)
+            by_leaf = shapley_by_leaf(features, tree["leaf_values"], tree["leaf_weights"])
+            tables.append((*divmod(number, _TREES_PER_WORD), list(map(order.index, by_leaf)), list(by_leaf.values())))
+
+        # Spark broadcasts a function of this size, so each executor fetches the tables once.
+        @F.arrow_udf("array<double>")
+        def look_up(words: pa.Array) -> pa.Array:
+            by_word = words.flatten().to_numpy().reshape(len(words), -1).T
+            totals = np.zeros((len(order), len(words)))
+            for word, slot, players, values in tables:
+                leaves = by_word[word] >> slot * MAX_DEPTH & 2**MAX_DEPTH - 1
+                for player, by_leaf in zip(players, values):
+                    totals[player] += by_leaf[leaves]
+            return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(order), dtype=np.int32), totals.T.ravel())
+
+        placed = self._with_leaf_positions(subscribers).select(*keep, *self._words).distinct()
+        return placed.select(*keep, look_up(F.array(*self._words)).alias("shap_values"))
 
-    def _evaluate(
-        self, subscribers: DataFrame, keep: Sequence[Column | str], results: str, distinct: bool = False
-    ) -> DataFrame:
-        """``keep`` and one row for each struct in the array ``results``, which reads the leaf positions.
-
-        Results leave through a generator even if there is only one, because the optimiser pushes no filter
-        through it. A filter on a projected score would be given its own copy of the whole model per tree.
-        """
-        kept = [quote_name(name) for name in subscribers.select(*keep).columns]
-        words = [f"_leaves_{word}" for word in range(math.ceil(len(self.trees) / _TREES_PER_WORD))]
-        placed = self._with_leaf_positions(subscribers).select(*keep, *words)
-        placed = placed.distinct() if distinct else placed
-        return placed.selectExpr(*kept, f"{results} as _results").select(*kept, F.inline_outer("_results"))
+    @property
+    def _words(self) -> list[str]:
+        return [f"_leaves_{word}" for word in range(math.ceil(len(self.trees) / _TREES_PER_WORD))]
 
     def _with_leaf_positions(self, subscribers: DataFrame) -> DataFrame:
         """Add ``_leaves_0``, ``_leaves_1``, ...: numbers with one bit for each split that holds."""

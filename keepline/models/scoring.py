@@ -47,19 +47,18 @@ class TrainedScorer:
         score = vector_to_array("probability")[1]
         return predictions.select(*kept, margin.alias("margin"), score.alias("churn_risk_score"))
 
-    def attribute(self, subscribers: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
-        """One row per distinct subscriber and ``feature``, with its exact ``shap_value`` for the margin."""
+    def shap_values(self, subscribers: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row per distinct subscriber, with the margin's exact ``shap_values`` in the order of ``features``."""
         explain = self._linear_explainer() if self._is_linear else self._tree_explainer(subscribers.sparkSession)
         slots, features = len(self.model.vectorizer.slots), len(self.features)
 
         @F.arrow_udf("array<double>")
-        def shap_values(vectors: pa.Array) -> pa.Array:
+        def explained(vectors: pa.Array) -> pa.Array:
             values = explain(vectors.flatten().to_numpy().reshape(-1, slots)).ravel()
             return pa.ListArray.from_arrays(np.arange(0, values.size + 1, features, dtype=np.int32), values)
 
         vectors, kept = self._vectors(subscribers.dropDuplicates(["subscriber_id"]), keep)
-        by_feature = F.map_from_arrays(F.lit(list(self.features)), shap_values(vector_to_array("features")))
-        return vectors.select(*kept, F.explode_outer(by_feature).alias("feature", "shap_value"))
+        return vectors.select(*kept, explained(vector_to_array("features")).alias("shap_values"))
 
     @property
     def _is_linear(self) -> bool:

@@ -72,12 +72,14 @@ class Vectorizer:
         numbers = {f"_number_{n}": number(name) for n, name in enumerate(encoding.scales)}
         texts = {f"_category_{n}": encoding.category(name) for n, name in enumerate(self._categories)}
         columns = numbers | texts | {"_fold": FOLD if out_of_fold else str(FOLDS)}
-        filled = frame.selectExpr(*keep, *(f"{value} as {name}" for name, value in columns.items()))
+        indexed = frame.selectExpr(*keep, *(f"{value} as {name}" for name, value in columns.items()))
 
-        # An unseen value gets the index after all known ones.
+        # An unseen value gets the index after all known ones. Each feature has its own indexer, because PySpark
+        # pads the label lists of a joint one to the same length.
         indices, encoded = [f"{text}_index" for text in texts], [f"{text}_encoded" for text in texts]
-        labels = [[row["category"] for row in rows] for rows in self._categories.values()]
-        indexed = StringIndexerModel.from_arrays_of_labels(labels, list(texts), indices, "keep").transform(filled)
+        for rows, text, index in zip(self._categories.values(), texts, indices):
+            labels = [row["category"] for row in rows]
+            indexed = StringIndexerModel.from_labels(labels, text, index, "keep").transform(indexed)
         if self.layout is CategoryLayout.INDICATORS:
             # The indices carry their number of values, so the encoder needs no pass over the data. It drops the last.
             laid_out = OneHotEncoder(inputCols=indices, outputCols=encoded).fit(indexed).transform(indexed)

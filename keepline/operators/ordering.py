@@ -85,22 +85,26 @@ def rank_descending(frame: DataFrame, value: str, tiebreak: str, name: str) -> D
     return ranked.select(*frame.columns, F.when(F.col(value).isNotNull(), rank).alias(name))
 
 
+def tie_spans(frame: DataFrame, value: str) -> DataFrame:
+    """Each non-null ``value`` with the ``first`` and ``last`` position that it spans from the top, of ``size``."""
+    histogram = frame.groupBy(value).agg(F.count("*").alias("_rows")).dropna()
+    spans = running_totals(histogram, [], [F.desc(value)], ["_rows"])
+    positions = ("_rows_through - _rows + 1 as first", "_rows_through as last", "_rows_total as size")
+    return checkpoint(spans.select(value, *map(F.expr, positions)))
+
+
 def rank_ties_descending(
-    frame: DataFrame, value: str, key: str, name: str, max_broadcast_values: int = MAX_BROADCAST_VALUES
+    frame: DataFrame, spans: DataFrame, key: str, name: str, max_broadcast_values: int = MAX_BROADCAST_VALUES
 ) -> DataFrame:
-    """Like ``rank_descending`` without the ``position``, for values that repeat a lot, such as prices.
+    """Like ``rank_descending`` without the ``position``, from the ``tie_spans`` of a value that repeats a lot.
 
-    If the distinct values are few enough to broadcast, they alone are ranked and the rows stay where they are.
+    If the distinct values are few enough to broadcast, the rows stay where they are.
     """
-    histogram = checkpoint(frame.groupBy(value).agg(F.count("*").alias("_rows")).dropna())
-    if histogram.count() > max_broadcast_values:
+    value, *positions = spans.columns
+    if spans.count() > max_broadcast_values:
         return rank_descending(frame, value, key, name).withColumn(name, F.col(name).dropFields("position"))
-    from_the_top = Window.orderBy(F.desc(value))
-    last = F.sum("_rows").over(from_the_top)
-    size = F.sum("_rows").over(from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    span = F.struct((last - F.col("_rows") + 1).alias("first"), last.alias("last"), size.alias("size"))
-    spans = F.broadcast(histogram.select(value, span.alias(name)))
-    return frame.join(spans, value, "left").select(*frame.columns, name)
+    lookup = F.broadcast(spans.select(value, F.struct(*positions).alias(name)))
+    return frame.join(lookup, value, "left").select(*frame.columns, name)
 
 
 def running_totals(frame: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:

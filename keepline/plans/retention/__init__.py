@@ -3,6 +3,7 @@
 Jobs that score use the saved model among the source tables, or the one that a training job wrote to ``model_dir``.
 """
 
+from keepline.plans.retention.actions import plan_retention_actions
 from keepline.plans.retention.customer_value import (
     approx_value_quartiles,
     prepare_customer_value,
@@ -39,6 +40,7 @@ __all__ = [
     "narrate_risk_explanations",
     "offer_churn_association",
     "offers_by_uplift",
+    "plan_retention_actions",
     "prepare_customer_value",
     "prioritize_retention",
     "priority_segment_summary",

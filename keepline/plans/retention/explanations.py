@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepline.errors import ensure
-from keepline.functions.text import lookup
 from keepline.models.scoring import ChurnModel, load_churn_model
 from keepline.operators.frames import literal_frame, melt
-from keepline.operators.ordering import number_few_rows
 from keepline.operators.priority import RISK
 from keepline.sources.outputs import Outputs
 from keepline.sources.tables import read_table
@@ -31,7 +29,14 @@ NO_PROOF_OF_CAUSE = "This explains the model's score and does not prove a cause
 def subscriber_attributions(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Split every subscriber's margin into exact Shapley values, one row per subscriber and feature."""
     model = load_churn_model(spark, source_dir, model_dir)
-    return model.attribute(read_table(spark, source_dir, "subscribers"), ["subscriber_id"])
+    return _attributions(model, read_table(spark, source_dir, "subscribers"))
+
+
+def _attributions(model: ChurnModel, subscribers: DataFrame) -> DataFrame:
+    explained = model.shap_values(subscribers, ["subscriber_id"])
+    values = explained.select("subscriber_id", F.posexplode_outer("shap_values"))
+    feature = F.lit(list(model.features))[F.col("pos")]
+    return values.select("subscriber_id", feature.alias("feature"), F.col("col").alias("shap_value"))
 
 
 def global_attribution(
@@ -43,24 +48,27 @@ def global_attribution(
     """
     model = load_churn_model(spark, source_dir, model_dir)
     outputs = Outputs.of(spark, output_dir, "global-attribution")
-    attributions = model.attribute(read_table(spark, source_dir, "subscribers"), ["subscriber_id"])
-    means = attributions.groupBy("feature").agg(
-        F.avg(F.abs("shap_value")).alias("mean_abs_shap"), F.avg("shap_value").alias("mean_signed_shap")
-    )
-    labels = {name: feature.label for name, feature in model.features.items()}
-    ranked = number_few_rows(means, [F.desc("mean_abs_shap"), "feature"], "importance_rank").select(
-        "feature",
-        lookup("feature", labels).alias("display_label"),
-        "importance_rank",
-        "mean_abs_shap",
-        "mean_signed_shap",
+    ranked = rank_features(model, read_table(spark, source_dir, "subscribers"))
+    lines = [f"{rank}. {label}" for rank, label in enumerate(main_factors(ranked), start=1)]
+    outputs.text("main_factors", "\n".join(["The churn model relies most on:", *lines, NO_PROOF_OF_CAUSE, ""]))
+    return outputs.report("global_attribution", ranked, ["importance_rank"])
+
+
+def rank_features(model: ChurnModel, subscribers: DataFrame) -> DataFrame:
+    """Every feature with its mean Shapley values, which are 0 without subscribers, from one aggregated row."""
+    means = (
+        f"array({', '.join(f'zeroifnull(avg({sign}(shap_values[{at}])))' for at in range(len(model.features)))})"
+        for sign in ("abs", "positive")
     )
-    ranking = outputs.report("global_attribution", ranked, ["importance_rank"])
+    magnitudes, signed = model.shap_values(subscribers, ["subscriber_id"]).selectExpr(*means).first()
+    ranked = sorted(zip(model.features.values(), magnitudes, signed), key=lambda entry: (-entry[1], entry[0].name))
+    rows = [(feature.name, feature.label, rank, *values) for rank, (feature, *values) in enumerate(ranked, start=1)]
+    ddl = "feature string, display_label string, importance_rank int, mean_abs_shap double, mean_signed_shap double"
+    return literal_frame(subscribers.sparkSession, rows, ddl)
 
-    leading = ranking.orderBy("importance_rank").limit(NAMED_FACTORS).collect()
-    lines = [f"{row['importance_rank']}. {row['display_label']}" for row in leading]
-    outputs.text("main_factors", "\n".join(["The churn model relies most on:", *lines, NO_PROOF_OF_CAUSE, ""]))
-    return ranking
+
+def main_factors(ranked: DataFrame) -> list[str]:
+    return [row["display_label"] for row in ranked.orderBy("importance_rank").limit(NAMED_FACTORS).collect()]
 
 
 def explain_high_risk_subscribers(
@@ -98,7 +106,7 @@ def _reasons(model: ChurnModel, subscribers: DataFrame, riskiest: Sequence[Row])
     strongest_first = Window.partitionBy("subscriber_id").orderBy(F.desc(F.abs("shap_value")), "feature")
     direction = F.when(F.col("shap_value") > 0, "increases churn risk").otherwise("decreases churn risk")
     return (
-        model.attribute(chosen, ["subscriber_id"])
+        _attributions(model, chosen)
         .where(F.col("feature") != REDUNDANT_FEATURE)
         .join(values, ["subscriber_id", "feature"])
         .join(cases, "subscriber_id")
@@ -124,7 +132,7 @@ def narrate_risk_explanations(spark: SparkSession, source_dir: str, model_dir: s
 
     quoted = [text for row in reasons for text in (model.features[row["feature"]].label, row["category_value"])]
     identifiers = [case["subscriber_id"] for case in riskiest] + [row["explanation_id"] for row in reasons]
-    ensure(not _mentions(filter(None, quoted), identifiers), "An explanation would reveal an identifier")
+    ensure(not mentions(filter(None, quoted), identifiers), "An explanation would reveal an identifier")
 
     cases = (list(rows) for _, rows in groupby(reasons, lambda row: row["explanation_id"]))
     stories = [(number, *_narrate(model, case)) for number, case in enumerate(cases, start=1)]
@@ -132,7 +140,8 @@ def narrate_risk_explanations(spark: SparkSession, source_dir: str, model_dir: s
     return literal_frame(spark, stories, ddl)
 
 
-def _mentions(texts: Iterable[str], identifiers: Iterable[str]) -> bool:
+def mentions(texts: Iterable[str], identifiers: Iterable[str]) -> bool:
+    """Whether any of ``identifiers`` stands as a whole word in any of ``texts``."""
     patterns = [re.compile(rf"(?<!\w){re.escape(name.strip())}(?!\w)") for name in set(identifiers) if name.strip()]
     return any(pattern.search(text) for text in set(texts) for pattern in patterns)
 

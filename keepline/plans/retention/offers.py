@@ -136,12 +136,17 @@ def offers_by_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def match_retention_offers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the offers that each subscriber is eligible for, and recommend the one with the highest uplift.
+    """Count the offers that each subscriber is eligible for, and recommend the one with the highest uplift."""
+    return match_offers(read_table(spark, source_dir, "subscribers"), read_table(spark, source_dir, "offer_catalogue"))
+
+
+def match_offers(subscribers: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row per distinct subscriber, with the number of ``eligible_offers`` and the best of them.
 
     The catalogue is condensed into one list of national offers and one per circle. Each subscriber filters
     their two lists by revenue band, so no row is ever made for a pair of subscriber and offer.
     """
-    on_offer = _live_offers(read_table(spark, source_dir, "offer_catalogue"))
+    spark, on_offer = catalogue.sparkSession, _live_offers(catalogue)
     live = literal_frame(spark, collect_bounded(on_offer, MAX_LIVE_OFFERS, "live offers"), on_offer.schema.toDDL())
     everywhere = F.col("approved_circles") == "ALL"
     national = live.where(everywhere).select(F.collect_list("offer")).scalar()
@@ -159,7 +164,6 @@ def match_retention_offers(spark: SparkSession, source_dir: str) -> DataFrame:
         within = arpu.between(offer["lowest"], offer["highest"])
         return offer["any_arpu"] | (arpu < offer["below"]) | (arpu > offer["above"]) | within
 
-    subscribers = read_table(spark, source_dir, "subscribers")
     matched = (
         subscribers.select("subscriber_id", tidy("circle_code").alias("circle_code"), arpu)
         .distinct()

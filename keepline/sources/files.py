@@ -29,6 +29,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """The size and time of change of a file or folder, which differ once it is written again."""
+    file_system, location = locate(spark, path)
+    size, status = file_system.getContentSummary(location).getLength(), file_system.getFileStatus(location)
+    # Object stores make up the times of folders, so those of the files inside count.
+    entries = file_system.listStatus(location) if status.isDirectory() else [status]
+    return f"{size} bytes at {max((entry.getModificationTime() for entry in entries if entry.isFile()), default=0)}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if the folder does not exist."""
     file_system, location = locate(spark, folder)

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepline.operators.distribution import describe
-from keepline.operators.ordering import number_rows, rank_descending, rank_ties_descending, running_totals, top_rows
+from keepline.operators.ordering import (
+    number_rows,
+    rank_descending,
+    rank_ties_descending,
+    running_totals,
+    tie_spans,
+    top_rows,
+)
 from tests.support import as_pandas, keyed
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -50,7 +57,7 @@ def test_ties_that_span_ranges_share_their_first_and_last_position(frame, rows):
 
 @pytest.mark.parametrize("max_broadcast_values", [10, 1000])
 def test_tie_spans_are_the_same_broadcast_or_sorted(frame, rows, max_broadcast_values):
-    ranked = rank_ties_descending(frame, "value", "id", "rank", max_broadcast_values)
+    ranked = rank_ties_descending(frame, tie_spans(frame, "value"), "id", "rank", max_broadcast_values)
     spans, values = as_pandas(ranked.select("id", "rank.*")).sort_values("id"), rows.sort_values("id")["value"]
     np.testing.assert_array_equal((spans["first"] + spans["last"]) / 2, values.rank(ascending=False))
     assert set(spans["size"].dropna()) == {values.count()}

@@ -22,7 +22,6 @@ def operators_of(frame) -> list[str]:
         (intake.subscriber_logic_checks, 1),
         (modelling.threshold_sweep, 2),
         (retention.score_subscribers, 1),
-        (retention.subscriber_attributions, 1),
         (assistant.guard_sql, 1),
     ],
 )
@@ -32,6 +31,14 @@ def test_job_is_one_scan_without_joins_or_python(spark, tiny, job, shuffles):
     assert not [name for name in operators if "Join" in name or "Python" in name]
 
 
+def test_attributions_are_one_scan_whose_plan_is_smaller_than_that_of_scoring(spark, tiny):
+    attributions = retention.subscriber_attributions(spark, tiny)
+    operators = operators_of(attributions)
+    assert [operators.count(name) for name in ("Scan", "Exchange", "ArrowEvalPython")] == [1, 1, 1]
+    assert not [name for name in operators if "Join" in name]
+    assert len(plan_of(attributions)) < len(plan_of(retention.score_subscribers(spark, tiny)))
+
+
 def test_columns_and_filters_reach_the_scan(spark, tiny):
     assert "ReadSchema: struct<tenure_months:int,churn_flag_30d:boolean>" in plan_of(business.tenure_churn(spark, tiny))
     assert "EqualTo(dataset,Validation)" in plan_of(modelling.threshold_sweep(spark, tiny))

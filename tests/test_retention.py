@@ -7,10 +7,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from keepline.errors import DataCheckError, MissingInputError
+from keepline.errors import DataCheckError, MissingInputError, UsageError
 from keepline.models import recipes
 from keepline.operators.value import ValueEdges
 from keepline.plans import retention
+from keepline.plans.retention.customer_value import suggests_lifetime_value
 from keepline.plans.retention.cycle import RetentionCycle
 from keepline.plans.retention.scores import open_score_store
 from keepline.sources.keyed_table import KeyedTable
@@ -80,6 +81,10 @@ def test_explanations_name_nobody(spark, source, output):
 
     labels = {f["feature"]: f["display_label"] or f["feature"].replace("_", " ") for f in source.rows("model_features")}
     assert sorted(stories) == list(range(1, 21))
+    scores = read_report(output / "high_risk_scores")
+    highest = stated_result("score_subscribers", source.folder).to_pandas()["churn_risk_score"].nlargest(20)
+    assert scores["explanation_id"].tolist() == [f"HIGH_RISK_{number:03d}" for number in range(1, 21)]
+    np.testing.assert_allclose(scores["churn_risk_score"], highest)
     for explanation_id, case in reasons.sort_values("reason_rank").groupby("explanation_id"):
         story, raises = stories[int(explanation_id[-3:])], case["shap_value"] > 0
         assert story["risk_pct"] == pytest.approx(100 * case["churn_risk_score"].iloc[0], abs=0.05)
@@ -150,3 +155,47 @@ def test_a_stage_without_its_input_says_so(spark, tiny, output, monkeypatch):
     shutil.rmtree(output / "clean" / "subscribers.parquet")
     with pytest.raises(MissingInputError, match="Stage split cannot run: Table subscribers not found"):
         retention.run_retention_cycle(spark, tiny, output, BRIEF_RECIPE)
+
+
+def test_the_cycle_refuses_to_resume_with_other_inputs(spark, source, tiny, output, monkeypatch):
+    def run(source_dir: str, recipe=BRIEF_RECIPE) -> None:
+        RetentionCycle(source_dir, Outputs(spark, str(output)), recipe).run()
+
+    monkeypatch.setattr(RetentionCycle, "stages", {"clean": lambda outputs: None})
+    run(source.folder)
+    run(source.folder + "/")
+    with pytest.raises(UsageError, match="another source;"):
+        run(tiny)
+    with pytest.raises(UsageError, match="another recipe"):
+        run(source.folder, shortened(BRIEF_RECIPE, depth=2))
+    source.replace("subscribers", source.rows("subscribers")[1:])
+    with pytest.raises(UsageError, match="another source version"):
+        run(source.folder)
+
+
+def test_without_subscribers_every_feature_is_still_ranked_and_eight_are_named(spark, source, output):
+    source.replace("subscribers", [])
+    ranking = retention.global_attribution(spark, source.folder, output).orderBy("importance_rank").collect()
+    assert [row["feature"] for row in ranking] == sorted(row["feature"] for row in source.rows("model_features"))
+    assert {row[3:] for row in ranking} == {(0, 0)}
+    _, *named, caveat = (output / "main_factors.txt").read_text().splitlines()
+    assert named == [f"{row['importance_rank']}. {row['display_label']}" for row in ranking[:8]]
+    assert "does not prove a cause" in caveat
+
+
+def test_a_lifetime_value_is_suggested_by_whole_words_of_a_name():
+    suggestive = ["customer_lifetime_value", "CLV", "ltv24", "RevenueNext12M", "future profit", "observedCLVInr"]
+    other = ["arpu_6m_avg_inr", "multiview", "profit", "next_recharge_date", "devalued_lifetime", "value_band"]
+    assert list(filter(suggests_lifetime_value, suggestive + other)) == suggestive
+
+
+def test_the_action_list_keeps_apart_from_the_sources_and_states_its_limits(spark, source, output):
+    with pytest.raises(UsageError, match="must differ"):
+        retention.plan_retention_actions(spark, source.folder, source.folder)
+    source.replace("offer_catalogue", [])
+    actions = as_pandas(retention.plan_retention_actions(spark, source.folder, output))
+    assert len(actions) >= 60 and actions["recommended_offer"].isna().all()
+    assert "prove no cause" in (output / "limitations.txt").read_text()
+    source.drop_table("offer_catalogue")
+    with pytest.raises(MissingInputError, match="offer_catalogue"):
+        retention.plan_retention_actions(spark, source.folder)

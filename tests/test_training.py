@@ -184,6 +184,7 @@ def test_offer_models_are_compared_by_their_written_predictions(spark, small, ou
     boosting = shortened(recipes.OFFER_BOOSTING, trees=4, patience=2)
     comparison = keyed(modelling.compare_offer_models(spark, small, output, boosting=boosting), "model_name")
 
+    assert "not causal uplift" in (output / "limitations.txt").read_text()
     random = comparison["random"]
     assert tuple(random)[3:] == (0.5, random["response_rate"], 0.1, 1.0, False)
     for name in ("logistic", "boosting"):
