@@ -42,10 +42,11 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(f"--{option.replace('_', '-')}", default=parameter.default, **_OPTIONS[option])
         command.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
 
-    ask = commands.add_parser("ask", help="Run one statement through the guarded query service.")
-    ask.add_argument("--source-dir", **_OPTIONS["source_dir"])
+    ask = commands.add_parser("ask", help="Answer one question through the guarded query service, and log it.")
+    for option in ("source_dir", "output_dir", "model_dir"):
+        ask.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
     ask.add_argument("--question", required=True)
-    ask.add_argument("--statement", required=True)
+    ask.add_argument("--statement", help="not needed for a question about the churn model")
     return parser
 
 
@@ -56,9 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"keepline {command}")
     try:
         if command == "ask":
-            answer = QueryService(spark, options["source_dir"]).run(options["question"], options["statement"])
-            print(answer.preview())
-            return 0 if answer.status is Status.SUCCESS else 1
+            request = options.pop("question"), options.pop("statement")
+            served = QueryService(spark, **options).run(*request)
+            print(served.answer)
+            return 0 if served.status is Status.SUCCESS else 1
         result = all_jobs()[command](spark, **options)
     except KeeplineError as problem:
         print(f"{command}: {problem}", file=sys.stderr)

@@ -1,5 +1,7 @@
 """The audit record of an assistant request. It is computed row by row, so tables and streams share it."""
 
+from enum import StrEnum
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +14,42 @@ from keepline.settings import ROW_LIMIT
 REDACTED = "[REDACTED: privacy blocked]"
 HASH_DIGITS = 16
 STATUS_COLUMNS = ("privacy_status", "validation_status", "execution_status", "result_status")
+NO_PERSONAL_EXPLANATIONS = "Explanations do not include personal information."
+
+RECORD_DDL = """
+    request_id bigint, timestamp_utc timestamp, question_hash string, question string, privacy_status string,
+    sql_generated string, validation_status string, execution_status string, runtime_seconds double, row_count int,
+    result_status string, llm_name string, reason string
+"""
+
+_SECONDS_PER_DAY = 86_400
+
 
-# The ways in which a request can end, each with its values for the status columns.
+class Ending(StrEnum):
+    QUESTION_REFUSED = "question_refused"
+    EXPLAINED = "explained"
+    NO_REPLY = "no_reply"
+    STATEMENT_REFUSED = "statement_refused"
+    RUN_FAILED = "run_failed"
+    ANSWERED = "answered"
+
+
+# The values of the status columns for each way in which a request can end.
 _STATUSES = {
-    "question_refused": ("BLOCKED", "NOT_RUN", "NOT_RUN", "BLOCKED"),
-    "explained": ("PASSED", "NOT_APPLICABLE", "NOT_RUN", "SUCCESS"),
-    "no_reply": ("PASSED", "UNKNOWN", "FAILED", "ERROR"),
-    "statement_refused": ("PASSED", "BLOCKED", "NOT_RUN", "BLOCKED"),
-    "run_failed": ("PASSED", "UNKNOWN", "FAILED", "ERROR"),
-    "answered": ("PASSED", "PASSED", "PASSED", "SUCCESS"),
+    Ending.QUESTION_REFUSED: ("BLOCKED", "NOT_RUN", "NOT_RUN", "BLOCKED"),
+    Ending.EXPLAINED: ("PASSED", "NOT_APPLICABLE", "NOT_RUN", "SUCCESS"),
+    Ending.NO_REPLY: ("PASSED", "UNKNOWN", "FAILED", "ERROR"),
+    Ending.STATEMENT_REFUSED: ("PASSED", "BLOCKED", "NOT_RUN", "BLOCKED"),
+    Ending.RUN_FAILED: ("PASSED", "UNKNOWN", "FAILED", "ERROR"),
+    Ending.ANSWERED: ("PASSED", "PASSED", "PASSED", "SUCCESS"),
 }
 
 
+def record_date() -> Column:
+    """The UTC date under which a record is filed, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("timestamp_utc") / _SECONDS_PER_DAY).cast("int"))
+
+
 def with_route(requests: DataFrame) -> DataFrame:
     """Add the privacy ``verdict`` of each ``question`` and its ``route``."""
     question = F.col("question")
@@ -32,37 +58,43 @@ def with_route(requests: DataFrame) -> DataFrame:
 
 
 def audit_records(requests: DataFrame) -> DataFrame:
-    """One record per row of ``requests``. A refused question is represented by its hash alone."""
+    """One record per row of ``requests``, judged by the reply and the trial run that were recorded with it."""
     route, ending = F.col("route"), F.col("ending")
     statement = F.when(route == routing.DATA, extracted_statement(F.col("llm_response")))
     guarded = with_guard_verdict(with_route(requests).withColumn("statement", statement), F.col("statement"), "guard")
     ended = guarded.withColumn(
         "ending",
-        F.when(route == routing.BLOCKED, "question_refused")
-        .when(route != routing.DATA, "explained")
-        .when(tidy("llm_response").isNull(), "no_reply")
-        .when(F.col("guard") != PASSED, "statement_refused")
-        .when(F.col("db_error").isNotNull(), "run_failed")
-        .otherwise("answered"),
+        F.when(route == routing.BLOCKED, Ending.QUESTION_REFUSED)
+        .when(route != routing.DATA, Ending.EXPLAINED)
+        .when(tidy("llm_response").isNull(), Ending.NO_REPLY)
+        .when(F.col("guard") != PASSED, Ending.STATEMENT_REFUSED)
+        .when(F.col("db_error").isNotNull(), Ending.RUN_FAILED)
+        .otherwise(Ending.ANSWERED),
+    )
+    reason = (
+        F.when(ending == Ending.QUESTION_REFUSED, lookup("verdict", QUESTION_REFUSALS))
+        .when(route == routing.EXPLANATION_REFUSED, NO_PERSONAL_EXPLANATIONS)
+        .when(ending == Ending.NO_REPLY, "The language model gave no reply.")
+        .when(ending == Ending.STATEMENT_REFUSED, lookup("guard", STATEMENT_REFUSALS))
+        .when(ending == Ending.RUN_FAILED, F.col("db_error"))
     )
+    return records_of_endings(ended.withColumn("reason", reason))
+
+
+def records_of_endings(ended: DataFrame) -> DataFrame:
+    """The records of requests with an ``ending`` and a ``reason``. A refused question leaves only its hash."""
+    ending = F.col("ending")
+    answered = ending == Ending.ANSWERED
 
     def status(name: str) -> Column:
         position = STATUS_COLUMNS.index(name)
         return lookup(ending, {end: statuses[position] for end, statuses in _STATUSES.items()}).alias(name)
 
-    answered = ending == "answered"
-    reason = (
-        F.when(ending == "question_refused", lookup("verdict", QUESTION_REFUSALS))
-        .when(route == routing.EXPLANATION_REFUSED, "Explanations do not include personal information.")
-        .when(ending == "no_reply", "The language model gave no reply.")
-        .when(ending == "statement_refused", lookup("guard", STATEMENT_REFUSALS))
-        .when(ending == "run_failed", F.col("db_error"))
-    )
     return ended.select(
         "request_id",
         F.col("requested_at").alias("timestamp_utc"),
         F.substring(F.sha2(F.coalesce("question", F.lit("")), 256), 1, HASH_DIGITS).alias("question_hash"),
-        F.when(ending == "question_refused", REDACTED).otherwise(F.col("question")).alias("question"),
+        F.when(ending == Ending.QUESTION_REFUSED, REDACTED).otherwise(F.col("question")).alias("question"),
         status("privacy_status"),
         F.when(answered, F.col("statement")).otherwise("").alias("sql_generated"),
         status("validation_status"),
@@ -71,5 +103,5 @@ def audit_records(requests: DataFrame) -> DataFrame:
         F.when(answered, F.least(F.zeroifnull("db_rows"), F.lit(ROW_LIMIT))).otherwise(0).alias("row_count"),
         status("result_status"),
         "llm_name",
-        reason.alias("reason"),
+        "reason",
     )

@@ -1,8 +1,7 @@
 """The analytics assistant: privacy screening, guarded queries, verified answers and the audit log."""
 
-from keepline.plans.assistant.answers import answer_circle_questions
+from keepline.plans.assistant.answers import answer_circle_questions, answer_explanation_questions
 from keepline.plans.assistant.audit_log import audit_outcome_summary, write_audit_log
-from keepline.plans.assistant.generation import generate_sql_for_questions
 from keepline.plans.assistant.safe_schema import publish_safe_schema
 from keepline.plans.assistant.screening import (
     extract_sql,
@@ -15,9 +14,9 @@ from keepline.plans.assistant.screening import (
 
 __all__ = [
     "answer_circle_questions",
+    "answer_explanation_questions",
     "audit_outcome_summary",
     "extract_sql",
-    "generate_sql_for_questions",
     "guard_sql",
     "limit_sql_rows",
     "publish_safe_schema",

@@ -1,14 +1,20 @@
 """Answers whose figures are computed from the data, whatever a language model replied."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.concurrency import run_together
-from keepline.functions.routing import RANGE, RANKING
-from keepline.functions.text import lookup
+from keepline.errors import ensure
+from keepline.functions.routing import EXPLANATION, EXPLANATION_REFUSED, RANGE, RANKING
+from keepline.functions.text import lookup, tidy
+from keepline.models.scoring import load_churn_model
 from keepline.operators.cleaning import tidy_text
 from keepline.operators.frames import literal_frame
 from keepline.plans.assistant.screening import route_questions
+from keepline.plans.retention.explanations import CASE_PREFIX, main_factors, mentions, rank_features
 from keepline.settings import ROW_LIMIT
 from keepline.sources.outputs import Outputs
 from keepline.sources.tables import read_table
@@ -29,6 +35,15 @@ ORDER BY figure DESC"""
 
 _STATEMENTS = {RANKING: CHURN_RANKING, RANGE: ARPU_RANGE}
 _HEADINGS = {RANKING: "Circles with the highest 30-day churn rate:", RANGE: "Average ARPU by circle:"}
+_NO_LINES = "There are none to list."
+
+# Parts of the name of the column that a kind of answer is about, the most telling first.
+_FIGURE_NAMES = {RANKING: ("churn", "rate", "pct"), RANGE: ("arpu",)}
+
+EXPLANATION_REFUSAL = (
+    "Personal or confidential information cannot be given. An aggregated explanation of what drives the churn "
+    "model can be given instead."
+)
 
 
 def answer_circle_questions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,7 +71,7 @@ def answer_circle_questions(spark: SparkSession, source_dir: str, output_dir: st
     is_ranking = F.col("answer_kind") == RANKING
     quoted = {kind: statement.format(subscribers="subscribers") for kind, statement in _STATEMENTS.items()}
     limit = F.when(is_ranking, F.format_string("LIMIT %d", "top_n"))
-    body = F.when(F.size("lines") > 0, F.array_join("lines.text", "\n")).otherwise("There are none to list.")
+    body = F.when(F.size("lines") > 0, F.array_join("lines.text", "\n")).otherwise(_NO_LINES)
     answers = (
         route_questions(spark, source_dir)
         .join(F.broadcast(full_answers), "answer_kind")
@@ -78,3 +93,67 @@ def _line(kind: str, number: int, circle: str, figure: float) -> str:
     if kind == RANKING:
         return f"{number}. {circle}: {figure:.2f}%"
     return f"{'Highest' if number == 1 else 'Lowest'}: {circle}, ₹{figure:.2f}"
+
+
+def circle_figures(
+    kind: str, top_n: int, columns: Sequence[str], rows: Sequence[tuple]
+) -> tuple[list[tuple[str, float]], str] | None:
+    """The lines and the text of a ranking or a range, taken from a statement's result alone.
+
+    None for any other kind of answer, and for a result that does not have one number per circle.
+    """
+
+    def column_of(types: tuple[type, ...], hints: Sequence[str]) -> int | None:
+        fitting = [at for at in range(len(columns)) if any(type(row[at]) in types for row in rows)]
+        return max(fitting, key=lambda at: [hint in columns[at].lower() for hint in hints], default=None)
+
+    if kind not in _FIGURE_NAMES:
+        return None
+    circle, figure = column_of((str,), ["circle"]), column_of((int, float, Decimal), _FIGURE_NAMES[kind])
+    if circle is None or figure is None or "circle" not in columns[circle].lower():
+        return None
+    pairs = sorted((row[circle], float(row[figure])) for row in rows if None not in (row[circle], row[figure]))
+    if not pairs or len(dict(pairs)) < len(pairs):
+        return None
+
+    descending = sorted(pairs, key=lambda pair: -pair[1])
+    lines = descending[:top_n] if kind == RANKING else [descending[0], min(pairs, key=lambda pair: pair[1])]
+    marks = (f"{number}." for number in range(1, len(lines) + 1)) if kind == RANKING else ("Highest:", "Lowest:")
+    stated = [f"{mark} {name}, {value:.6g}" for mark, (name, value) in zip(marks, lines)] or [_NO_LINES]
+    return lines, "\n".join([f"Circles by {columns[figure]}, among the {len(rows)} rows returned:", *stated])
+
+
+def answer_explanation_questions(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Give every question about the churn model its main factors, or a refusal if it also asks for personal data.
+
+    The factors are ranked once, over all subscribers, and are the same whatever the question names.
+    """
+    factors, explained = checked_factors(spark, source_dir, model_dir), F.col("route") == EXPLANATION
+    return (
+        route_questions(spark, source_dir)
+        .where(F.col("route").isin(EXPLANATION, EXPLANATION_REFUSED))
+        .select(
+            "request_id",
+            "route",
+            F.when(explained, "; ".join(factors)).alias("factors"),
+            F.when(explained, explanation_text(factors)).otherwise(EXPLANATION_REFUSAL).alias("answer"),
+        )
+    )
+
+
+def checked_factors(spark: SparkSession, source_dir: str, model_dir: str | None) -> list[str]:
+    """The labels of the model's main factors; stop if one of them holds a subscriber's or a case's id."""
+    model, subscribers = load_churn_model(spark, source_dir, model_dir), read_table(spark, source_dir, "subscribers")
+    factors = main_factors(rank_features(model, subscribers))
+    ids = subscribers.select(tidy("subscriber_id").alias("id"))
+    quoted = [row["id"] for row in ids.where(F.lit("\n".join(factors)).contains(F.col("id"))).distinct().collect()]
+    revealing = mentions(factors, quoted) or any(CASE_PREFIX in factor for factor in factors)
+    ensure(not revealing, "An explanation would reveal an identifier")
+    return factors
+
+
+def explanation_text(factors: Sequence[str]) -> str:
+    return (
+        f"The main factors of the 30-day churn model are, in this order: {'; '.join(factors)}. "
+        "They explain the model's scores and prove no cause of churn."
+    )

@@ -1,12 +1,12 @@
 """The assistant's audit log, kept both as CSV and as JSON lines."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.concurrency import run_together
-from keepline.operators.audit import STATUS_COLUMNS, audit_records
+from keepline.concurrency import run_for_each
+from keepline.operators.audit import RECORD_DDL, STATUS_COLUMNS, audit_records, record_date
 from keepline.sources import files
 from keepline.sources.csv_files import read_csv, write_csv
 from keepline.sources.json_lines import read_json_lines, write_json_lines
@@ -14,6 +14,39 @@ from keepline.sources.outputs import Outputs
 from keepline.sources.tables import read_table
 from keepline.sources.workspace import checkpoint
 
+_CSV_LOG, _JSON_LOG = "audit_log_csv", "audit_log_jsonl"
+_READERS = {_CSV_LOG: read_csv, _JSON_LOG: read_json_lines}
+_WRITERS = {_CSV_LOG: write_csv, _JSON_LOG: write_json_lines}
+
+
+@dataclass(frozen=True)
+class AuditLog:
+    """The two logs in ``outputs``, each with a folder per UTC date. They take one writer at a time."""
+
+    outputs: Outputs
+
+    def read(self) -> DataFrame:
+        return read_json_lines(self.outputs.spark, self.outputs.path(_JSON_LOG), RECORD_DDL)
+
+    def append(self, records: DataFrame) -> None:
+        run_for_each(self.outputs.spark, lambda log: self._write(log, records), _WRITERS)
+
+    def append_new(self, records: DataFrame) -> None:
+        """Give each log the records that it lacks. Copies of a request share their date, so no other is read."""
+        spark = self.outputs.spark
+        days = {f"date={day}" for (day,) in records.select(record_date()).distinct().collect()}
+
+        def complete(log: str) -> None:
+            logged_days = days.intersection(files.list_names(spark, self.outputs.path(log)))
+            begun = [self.outputs.path(log, day) for day in logged_days]
+            new = records.join(_READERS[log](spark, begun, RECORD_DDL), "request_id", "anti") if begun else records
+            self._write(log, new.withColumn("date", record_date()).hint("rebalance", "date"))
+
+        run_for_each(spark, complete, _WRITERS)
+
+    def _write(self, log: str, records: DataFrame) -> None:
+        _WRITERS[log](records.withColumn("date", record_date()), self.outputs.path(log), "append", partition_by="date")
+
 
 def write_audit_log(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take every request through privacy filter, routing and statement guard, and log a redacted record.
@@ -22,19 +55,7 @@ def write_audit_log(spark: SparkSession, source_dir: str, output_dir: str | None
     the two, never doubles a record. The logs also hold the reason for each refusal or error.
     """
     records = checkpoint(audit_records(read_table(spark, source_dir, "assistant_requests")).distinct())
-    outputs = Outputs.of(spark, output_dir, "audit")
-
-    def append_new(folder: str, read: Callable, write: Callable) -> None:
-        new = records
-        if files.exists(spark, folder):
-            new = records.join(read(spark, folder, records.schema), "request_id", "left_anti")
-        write(new, folder, mode="append")
-
-    run_together(
-        spark,
-        lambda: append_new(outputs.path("audit_log_csv"), read_csv, write_csv),
-        lambda: append_new(outputs.path("audit_log_jsonl"), read_json_lines, write_json_lines),
-    )
+    AuditLog(Outputs.of(spark, output_dir, "audit")).append_new(records)
     return records.drop("reason")
 
 

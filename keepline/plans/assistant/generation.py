@@ -11,9 +11,8 @@ from keepline.functions.privacy import PASSED
 from keepline.operators.audit import with_route
 from keepline.operators.frames import broadcast_if_small
 from keepline.operators.statements import extracted_statement, with_guard_verdict, with_row_limit
-from keepline.plans.assistant.safe_schema import sensitive_names
 from keepline.settings import ROW_LIMIT
-from keepline.sources.schemas import BUSINESS_TABLES
+from keepline.sources import files
 from keepline.sources.tables import read_table
 
 # Takes prompts and returns one reply for each. It is sent to the executors, so it has to be picklable.
@@ -27,40 +26,33 @@ Churn means subscribers.churn_flag_30d and ARPU means subscribers.arpu_last_mont
 about the company's monthly figures, which are in circle_monthly_kpi. A circle is a service region."""
 
 
-def prompt_preamble(spark: SparkSession) -> str:
-    """All that the model is told before a question: the instructions and the safe part of the schema."""
-    blocked = sensitive_names(spark, (name for spec in BUSINESS_TABLES for name in spec.columns))
+def prompt_preamble(spark: SparkSession, schema_dir: str) -> str:
+    """All that the model is told before a question: the instructions and the published safe schema."""
+    published = files.read_json(spark, files.join_path(schema_dir, "safe_schema.json"))
     tables = []
-    for spec in BUSINESS_TABLES:
-        safe = (f"{field.name} {field.dataType.simpleString()}" for field in spec.schema if field.name not in blocked)
-        tables.append(f"{spec.name}({', '.join(safe)})")
+    for name, table in published["tables"].items():
+        tables.append(f"{name}({', '.join('{name} {type}'.format_map(column) for column in table['safe_columns'])})")
     return "\n".join([_INSTRUCTIONS, "", *tables, "", "Question: "])
 
 
 def generate_sql_for_questions(
-    spark: SparkSession, source_dir: str, language_model: LanguageModel | None = None
+    spark: SparkSession, source_dir: str, schema_dir: str, language_model: LanguageModel
 ) -> DataFrame:
-    """Get one read-only statement for each allowed data question.
+    """Have ``language_model`` write one read-only statement for each allowed data question.
 
-    ``language_model`` is asked once per distinct question and never sees a refused one. No model ships with
-    the library; without one, the reply recorded with each request is used, and ``reply_source`` says so. Either
-    way ``sql_text`` is the row-limited statement if the guard's ``verdict`` is ``passed``, and otherwise null.
+    No model ships with the library. The caller's is shown the schema that ``publish_safe_schema`` wrote to
+    ``schema_dir``, is asked once per distinct question, and never sees a refused one. ``sql_text`` is the row-limited
+    statement if the guard's ``verdict`` is ``passed``, and otherwise null.
     """
     requests = with_route(read_table(spark, source_dir, "assistant_requests")).where(F.col("route") == routing.DATA)
-    if language_model is not None:
-        asked = requests.select("request_id", "question").distinct()
-        replies = _ask(asked.select("question").distinct(), prompt_preamble(spark), language_model)
-        requests = asked.join(broadcast_if_small(replies), "question")
+    asked = requests.select("request_id", "question").distinct()
+    replies = _ask(asked.select("question").distinct(), prompt_preamble(spark, schema_dir), language_model)
 
     statement = F.col("statement")
-    extracted = requests.select("request_id", extracted_statement(F.col("llm_response")).alias("statement"))
-    checked = with_row_limit(with_guard_verdict(extracted.distinct(), statement, "verdict"), statement)
-    return checked.select(
-        "request_id",
-        F.lit("recorded" if language_model is None else "model").alias("reply_source"),
-        "verdict",
-        F.when(F.col("verdict") == PASSED, F.col("limited_sql")).alias("sql_text"),
-    )
+    extracted = replies.select("question", extracted_statement(F.col("llm_response")).alias("statement"))
+    checked = with_row_limit(with_guard_verdict(extracted, statement, "verdict"), statement)
+    sql_text = F.when(F.col("verdict") == PASSED, F.col("limited_sql")).alias("sql_text")
+    return asked.join(broadcast_if_small(checked.select("question", "verdict", sql_text)), "question").drop("question")
 
 
 def _ask(questions: DataFrame, preamble: str, language_model: LanguageModel) -> DataFrame:

@@ -1,25 +1,42 @@
-"""Running analysts' statements behind the privacy filter, the statement guard and the row limit."""
+"""Serving analysts' requests behind the privacy filter, the statement guard and the row limit, with an audit log."""
 
+import secrets
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from enum import StrEnum
+from functools import cached_property
 
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.concurrency import run_for_each
-from keepline.errors import ensure
-from keepline.functions.privacy import PASSED, QUESTION_REFUSALS, question_verdict
+from keepline.errors import KeeplineError, ensure
+from keepline.functions import routing
+from keepline.functions.privacy import PASSED, QUESTION_REFUSALS
 from keepline.functions.text import trimmed
+from keepline.operators.audit import NO_PERSONAL_EXPLANATIONS, Ending, records_of_endings, with_route
 from keepline.operators.frames import literal_frame
 from keepline.operators.statements import STATEMENT_REFUSALS, with_guard_verdict, with_row_limit
+from keepline.plans.assistant.answers import EXPLANATION_REFUSAL, checked_factors, circle_figures, explanation_text
+from keepline.plans.assistant.audit_log import AuditLog
 from keepline.plans.assistant.safe_schema import sensitive_names
 from keepline.plans.assistant.sandbox import RefusedStatementError, Sandbox
 from keepline.settings import ROW_LIMIT
+from keepline.sources.outputs import Outputs
 
 PREVIEW_ROWS = 5
 
+# A question and the statement that is to answer it.
+type Request = tuple[str | None, str | None]
+
+_ENDED_REQUESTS = """
+    request_id bigint, requested_at timestamp, question string, statement string, ending string, reason string,
+    db_rows int, runtime_seconds double, llm_name string
+"""
+
 
 class Status(StrEnum):
     SUCCESS = "SUCCESS"
@@ -28,72 +45,131 @@ class Status(StrEnum):
     ERROR = "ERROR"
 
 
+_STATUS_OF_ENDING = {
+    Ending.QUESTION_REFUSED: Status.PRIVACY_BLOCKED,
+    Ending.EXPLAINED: Status.SUCCESS,
+    Ending.NO_REPLY: Status.SQL_BLOCKED,
+    Ending.STATEMENT_REFUSED: Status.SQL_BLOCKED,
+    Ending.RUN_FAILED: Status.ERROR,
+    Ending.ANSWERED: Status.SUCCESS,
+}
+
+
 @dataclass(frozen=True)
 class QueryResult:
-    """The rows of a request that succeeded, or the ``reason`` why it did not."""
+    """The rows of a request that succeeded, or the ``reason`` why it did not.
+
+    ``answer`` says the same in words, ``lines`` are the circles and figures that a ranking or a range states, and
+    ``request_id`` finds the request in the audit log.
+    """
 
-    status: Status
+    ending: Ending
     reason: str | None = None
     columns: tuple[str, ...] = ()
     rows: tuple[tuple, ...] = ()
     withheld_columns: tuple[str, ...] = ()
+    lines: tuple[tuple[str, float], ...] = ()
+    answer: str | None = None
+    request_id: int | None = None
+
+    @property
+    def status(self) -> Status:
+        return _STATUS_OF_ENDING[self.ending]
 
     def preview(self) -> str:
         """The row count and the first rows, as text."""
         if self.status is not Status.SUCCESS:
             return f"{self.status}: {self.reason}"
         lines = (" | ".join(map(str, line)) for line in (self.columns, *self.rows[:PREVIEW_ROWS]))
-        return "\n".join([f"Rows returned: {len(self.rows)}", *lines])
+        return "\n".join([f"Rows returned: {len(self.rows)}", *(lines if self.rows else ["There are no such rows."])])
 
 
 class QueryService:
     """Answers any question and statement over the approved tables, with ``max_rows`` rows at most.
 
-    A statement may treat flags as booleans (``WHERE churn_flag_30d``) or as 1 and 0 (``AVG(churn_flag_30d)``).
+    Every request, refused and failed ones included, appends one redacted record to the audit log in ``output_dir``
+    before its result is returned. A statement may treat flags as booleans (``WHERE churn_flag_30d``) or as 1 and 0
+    (``AVG(churn_flag_30d)``). A table is read when it is first used; a new service sees newer data.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, max_rows: int = ROW_LIMIT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        output_dir: str | None = None,
+        model_dir: str | None = None,
+        max_rows: int = ROW_LIMIT,
+    ):
+        self.audit_log = AuditLog(Outputs.of(spark, output_dir, "audit"))
         self._spark = spark
+        self._source_dir = source_dir
+        self._model_dir = model_dir
         self._sandbox = Sandbox(spark, source_dir)
-        self._numeric_sandbox = Sandbox(spark, source_dir, flags_as_numbers=True)
         self._max_rows = max_rows
 
-    def run(self, question: str | None, statement: str | None) -> QueryResult:
-        return self.run_all([(question, statement)])[0]
+    def run(self, question: str | None, statement: str | None, explain: bool = True) -> QueryResult:
+        return self.run_all([(question, statement)], explain)[0]
+
+    def run_all(self, requests: Sequence[Request], explain: bool = True) -> list[QueryResult]:
+        """Screen the requests, and serve those that pass side by side.
 
-    def run_all(self, requests: Sequence[tuple[str | None, str | None]]) -> list[QueryResult]:
-        """Screen pairs of question and statement, and run those that pass side by side."""
-        asked = literal_frame(self._spark, requests, "question string, statement string")
-        guarded = with_guard_verdict(asked, F.col("statement"), "guard")
+        With ``explain``, a question about the churn model gets its main factors, and its statement is not run.
+        """
+        asked = with_route(literal_frame(self._spark, requests, "question string, statement string"))
+        question, statement = F.col("question"), F.col("statement")
         # An appended limit could clash with an offset, so only a clamped text replaces the statement.
-        runnable = F.when(F.col("action") == "clamped", F.col("limited_sql")).otherwise(F.col("statement"))
-        screened = with_row_limit(guarded, F.col("statement"), self._max_rows).select(
-            question_verdict(F.col("question")), "guard", trimmed(runnable)
+        runnable = F.when(F.col("action") == "clamped", F.col("limited_sql")).otherwise(statement)
+        screened = with_row_limit(with_guard_verdict(asked, statement, "guard"), statement, self._max_rows).select(
+            "question",
+            "verdict",
+            "guard",
+            (F.col("route") if explain else F.lit(routing.DATA)).alias("route"),
+            trimmed(runnable).alias("statement"),
+            routing.answer_kind(question).alias("answer_kind"),
+            routing.requested_rows(question).alias("top_n"),
         )
-        return run_for_each(self._spark, lambda request: self._answer(*request), screened.collect())
+        served = run_for_each(self._spark, self._serve, screened.collect())
+        ended = literal_frame(self._spark, [record for _, record in served], _ENDED_REQUESTS)
+        self.audit_log.append(records_of_endings(ended).coalesce(1))
+        return [result for result, _ in served]
 
-    def _answer(self, privacy: str, guard: str, statement: str) -> QueryResult:
-        if privacy != PASSED:
-            return QueryResult(Status.PRIVACY_BLOCKED, QUESTION_REFUSALS[privacy])
-        if guard != PASSED:
-            return QueryResult(Status.SQL_BLOCKED, STATEMENT_REFUSALS[guard])
+    def _serve(self, request: Row) -> tuple[QueryResult, tuple]:
+        requested_at, started = datetime.now(UTC), time.perf_counter()
         try:
-            return self._fetch(statement)
+            result = self._answer(request)
         except RefusedStatementError as refusal:
-            return QueryResult(Status.SQL_BLOCKED, str(refusal))
-        except PySparkException as failure:
-            return QueryResult(Status.ERROR, str(failure).strip().splitlines()[0])
-
-    def _query(self, statement: str) -> DataFrame:
-        try:
-            return self._sandbox.query(statement)
-        except AnalysisException:
-            return self._numeric_sandbox.query(statement)
+            result = QueryResult(Ending.STATEMENT_REFUSED, str(refusal))
+        except (PySparkException, KeeplineError) as failure:
+            result = QueryResult(Ending.RUN_FAILED, str(failure).strip().splitlines()[0])
+        # Negative ids keep clear of those of recorded requests, which may share the log.
+        result = replace(result, answer=result.answer or result.preview(), request_id=-1 - secrets.randbits(63))
+        outcome = (result.ending.value, result.reason, len(result.rows), time.perf_counter() - started)
+        return result, (result.request_id, requested_at, request["question"], request["statement"], *outcome, None)
+
+    def _answer(self, request: Row) -> QueryResult:
+        if request["verdict"] != PASSED:
+            return QueryResult(Ending.QUESTION_REFUSED, QUESTION_REFUSALS[request["verdict"]])
+        if request["route"] == routing.EXPLANATION_REFUSED:
+            return QueryResult(Ending.EXPLAINED, NO_PERSONAL_EXPLANATIONS, answer=EXPLANATION_REFUSAL)
+        if request["route"] == routing.EXPLANATION:
+            return QueryResult(Ending.EXPLAINED, answer=self._explanation)
+        if (guard := request["guard"]) != PASSED:
+            ending = Ending.NO_REPLY if guard == "empty" else Ending.STATEMENT_REFUSED
+            return QueryResult(ending, STATEMENT_REFUSALS[guard])
+
+        result = self._fetch(request["statement"])
+        stated = circle_figures(request["answer_kind"], request["top_n"], result.columns, result.rows)
+        lines, text = stated or ((), result.preview())
+        return replace(result, lines=tuple(lines), answer=f"{text}\n\nStatement: {request['statement']}")
+
+    @cached_property
+    def _explanation(self) -> str:
+        return explanation_text(checked_factors(self._spark, self._source_dir, self._model_dir))
 
     def _fetch(self, statement: str) -> QueryResult:
-        result = self._query(statement).limit(self._max_rows)
+        result = self._sandbox.query(statement).limit(self._max_rows)
         if withheld := sensitive_names(self._spark, result.columns):
             result = result.drop(*withheld)
             ensure(not sensitive_names(self._spark, result.columns), "A sensitive column could not be withheld")
         rows = tuple(map(tuple, result.collect()))
-        return QueryResult(Status.SUCCESS, None, tuple(result.columns), rows, tuple(withheld))
+        return QueryResult(Ending.ANSWERED, None, tuple(result.columns), rows, tuple(withheld))

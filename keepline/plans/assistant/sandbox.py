@@ -1,9 +1,10 @@
-"""A Spark session in which a statement can read the approved tables and do nothing else."""
+"""Spark sessions in which a statement can read the approved tables and do nothing else."""
 
 import threading
 from collections.abc import Iterator
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.errors import KeeplineError
@@ -13,6 +14,7 @@ from keepline.plans.assistant.safe_schema import sensitive_names
 from keepline.session import child_session
 from keepline.sources.schemas import BUSINESS_TABLES
 from keepline.sources.tables import read_table
+from keepline.sources.workspace import fresh_folder
 
 _SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 
@@ -28,26 +30,34 @@ _READ_ONLY_STEPS = frozenset(
 # Built-in functions that call arbitrary Java methods.
 _REFLECTIVE_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 
+# A join without an equality key compares all pairs, so one of its sides has to be known to have so few rows.
+MAX_UNKEYED_ROWS = 1_000
+UNKEYED_JOIN = "Large tables may be joined only on equal columns; instead of NOT IN, use NOT EXISTS."
+
 
 class RefusedStatementError(KeeplineError):
-    """The statement does more than read approved tables."""
+    """The statement does more than read approved tables, or would compare all pairs of their rows."""
 
 
 class Sandbox:
-    """Shows the approved tables with tidy text, one row per key, and without their sensitive columns."""
+    """Shows the approved tables with tidy text, repeated rows once, and without their sensitive columns.
+
+    Each table is brought into that form once, on first use, and written to the shared folder. The filters and columns
+    of every statement then go straight to a Parquet scan.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str, flags_as_numbers: bool = False):
-        self._flags_as_numbers = flags_as_numbers
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._spark = spark
         self._source_dir = source_dir
-        self._session = child_session(spark, _SETTINGS)
         self._unopened = {spec.name: spec for spec in BUSINESS_TABLES}
-        self._approved = frozenset(self._unopened)
-        self._opening = threading.Lock()
+        self._opening = {name: threading.Lock() for name in self._unopened}
 
-        state = self._session._jsparkSession.sessionState()
-        self._parser = state.sqlParser()
-        for name in _REFLECTIVE_FUNCTIONS:
-            state.functionRegistry().dropFunction(self._parser.parseFunctionIdentifier(name))
+        self._with_booleans, self._with_numbers = (child_session(spark, _SETTINGS) for _ in range(2))
+        for session in (self._with_booleans, self._with_numbers):
+            state = session._jsparkSession.sessionState()
+            self._parser = state.sqlParser()
+            for name in _REFLECTIVE_FUNCTIONS:
+                state.functionRegistry().dropFunction(self._parser.parseFunctionIdentifier(name))
 
     def query(self, statement: str) -> DataFrame:
         """The result of ``statement``. It is inspected first, because Spark runs a command on sight."""
@@ -57,21 +67,39 @@ class Sandbox:
                 raise RefusedStatementError(STATEMENT_REFUSALS["not_select"])
             if step.nodeName() == "UnresolvedRelation":
                 tables.add(step.tableName().lower())
-        if not tables <= self._approved:
+        if not tables <= self._opening.keys():
             raise RefusedStatementError(STATEMENT_REFUSALS["unapproved_table"])
         for name in tables:
             self._open(name)
-        return self._session.sql(statement)
+        try:
+            result = self._with_booleans.sql(statement)
+        except AnalysisException:
+            result = self._with_numbers.sql(statement)
+        if any(map(self._compares_all_pairs, _steps(result._jdf.queryExecution().optimizedPlan()))):
+            raise RefusedStatementError(UNKEYED_JOIN)
+        return result
+
+    def _compares_all_pairs(self, step: Any) -> bool:
+        keys = self._spark._jvm.org.apache.spark.sql.catalyst.planning.ExtractEquiJoinKeys
+        if step.nodeName() != "Join" or keys.unapply(step).isDefined():
+            return False
+        bounds = (side.maxRows() for side in (step.left(), step.right()))
+        return not any(bound.isDefined() and bound.get() <= MAX_UNKEYED_ROWS for bound in bounds)
 
     def _open(self, name: str) -> None:
-        with self._opening:
-            if name in self._unopened:
-                stored = read_table(self._session, self._source_dir, name)
-                # Dropping repeats by key, unlike by whole rows, lets a query read only the columns it uses.
-                rows = tidy_text(stored.dropDuplicates(list(self._unopened[name].key)))
-                rows = with_numeric_flags(rows) if self._flags_as_numbers else rows
-                rows.drop(*sensitive_names(self._session, rows.columns)).createTempView(name)
-                del self._unopened[name]
+        with self._opening[name]:
+            if name not in self._unopened:
+                return
+            rows = tidy_text(read_table(self._spark, self._source_dir, name).distinct())
+            folder = fresh_folder(self._spark, f"approved-{name}")
+            rows.drop(*sensitive_names(self._spark, rows.columns)).write.parquet(folder)
+
+            booleans, numbers = (session.read.parquet(folder) for session in (self._with_booleans, self._with_numbers))
+            # A limit of its own size tells the optimiser how small a table is.
+            size = None if self._unopened[name].grows else booleans.count()
+            for view in (booleans, with_numeric_flags(numbers)):
+                (view if size is None else view.limit(size)).createOrReplaceTempView(name)
+            del self._unopened[name]
 
 
 def _steps(plan: Any) -> Iterator[Any]:

@@ -20,11 +20,11 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(frame: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode(mode).csv(folder)
+def write_csv(frame: DataFrame, folder: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
+    frame.write.save(folder, "csv", mode, partition_by, **_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str | list[str], schema: StructType | str) -> DataFrame:
     """Read under a declared schema; a wrong header or an unreadable value fails the job."""
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**_DIALECT, **strict).csv(folder)

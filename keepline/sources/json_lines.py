@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": False}
 
 
-def write_json_lines(frame: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    frame.write.options(**JSON_OPTIONS).mode(mode).json(folder)
+def write_json_lines(frame: DataFrame, folder: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
+    frame.write.save(folder, "json", mode, partition_by, **JSON_OPTIONS)
 
 
-def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_json_lines(spark: SparkSession, folder: str | list[str], schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).options(**JSON_OPTIONS, mode="FAILFAST").json(folder)

@@ -8,12 +8,16 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, key and typed columns. The warehouse requires all but the ``optional`` ones."""
+    """A table's name, key and typed columns. The warehouse requires all but the ``optional`` ones.
+
+    A table ``grows`` if its size follows the number of subscribers.
+    """
 
     name: str
     key: tuple[str, ...]
     ddl: str
     optional: tuple[str, ...] = ()
+    grows: bool = True
 
     @cached_property
     def schema(self) -> StructType:
@@ -77,6 +81,7 @@ NETWORK_SITES = TableSpec(
 CIRCLE_MONTHLY_KPI = TableSpec(
     name="circle_monthly_kpi",
     key=("month_end", "circle_code"),
+    grows=False,
     ddl="""
         month_end date, circle string, circle_code string, zone string, closing_base bigint,
         gross_adds bigint, churned_subscribers bigint, net_adds bigint, monthly_churn_pct double,
@@ -88,6 +93,7 @@ CIRCLE_MONTHLY_KPI = TableSpec(
 CIRCLE_TARGETS = TableSpec(
     name="circle_targets",
     key=("circle_code",),
+    grows=False,
     ddl="""
         circle string, circle_code string, zone string, base_aug_2026 bigint, churn_actual_pct double,
         arpu_actual_inr double, churn_ceiling_fy27_pct double, arpu_target_fy27_inr double,
@@ -99,6 +105,7 @@ CIRCLE_TARGETS = TableSpec(
 OFFER_CATALOGUE = TableSpec(
     name="offer_catalogue",
     key=("offer_code",),
+    grows=False,
     ddl="""
         offer_code string, offer_name string, target_segment string, arpu_band_inr string,
         discount_pct int, bonus_data_gb int, validity_days int, cost_per_sub_inr double,

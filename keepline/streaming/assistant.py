@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from keepline.functions.privacy import question_verdict
 from keepline.functions.ratios import rounded_percent
-from keepline.operators.audit import STATUS_COLUMNS, audit_records
+from keepline.operators.audit import STATUS_COLUMNS, audit_records, record_date
 from keepline.sources.json_lines import JSON_OPTIONS, read_json_lines
 from keepline.sources.outputs import Outputs
 from keepline.sources.schemas import ASSISTANT_REQUESTS
 from keepline.streaming.runner import StreamRun
 
-# Hours and days are cut from epoch seconds, so the session's time zone has no say.
+# Hours are cut from epoch seconds, so the session's time zone has no say.
 SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
 def stream_audit_log(
@@ -25,8 +24,8 @@ def stream_audit_log(
 ) -> DataFrame:
     """Append each request's redacted audit record exactly once, as JSON lines in folders by UTC date."""
     run = StreamRun(source_dir, Outputs.of(spark, output_dir, "audit-stream"), files_per_batch, poll_interval)
-    utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp_utc") / SECONDS_PER_DAY).cast("int"))
-    records = audit_records(run.read(ASSISTANT_REQUESTS)).dropDuplicates(["request_id"]).withColumn("date", utc_date)
+    distinct = audit_records(run.read(ASSISTANT_REQUESTS)).dropDuplicates(["request_id"])
+    records = distinct.withColumn("date", record_date())
 
     log = run.outputs.path("audit_log")
     run.write(records.writeStream.format("json").options(**JSON_OPTIONS, path=log).partitionBy("date"))

@@ -58,5 +58,4 @@ class StreamRun:
         """Upsert the changed rows of a streaming ``aggregate`` into the table ``name``, and return it."""
         table = KeyedTable(self.outputs.spark, self.outputs.path(name), key, aggregate.schema)
         self.write(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert))
-        table.compact()
         return table.read()

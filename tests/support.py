@@ -123,7 +123,7 @@ def keyed(frame: DataFrame, *key: str) -> dict:
 
 
 def read_report(folder: Path, **options: object) -> pd.DataFrame:
-    return pd.concat([pd.read_csv(part, **options) for part in sorted(folder.glob("*.csv"))], ignore_index=True)
+    return pd.concat([pd.read_csv(part, **options) for part in sorted(folder.rglob("*.csv"))], ignore_index=True)
 
 
 def read_json(path: Path) -> dict:

@@ -11,12 +11,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from keepline.errors import DataCheckError, MissingInputError
 from keepline.operators.frames import literal_frame
 from keepline.operators.statements import with_guard_verdict, with_row_limit
 from keepline.plans import assistant
+from keepline.plans.assistant.generation import generate_sql_for_questions
 from keepline.plans.assistant.query_service import QueryService, Status
+from keepline.plans.assistant.sandbox import UNKEYED_JOIN, Sandbox
 from tests.awkward import LONG_LITERAL, STATEMENTS
-from tests.support import all_written_text, keyed, read_json, read_report
+from tests.support import all_written_text, keyed, plan_of, read_json, read_report, stated_result
 
 HARMLESS = "How are the circles doing?"
 
@@ -139,7 +142,7 @@ def test_the_logs_grow_by_new_requests_only_and_hold_no_refused_question(spark,
         source.replace("assistant_requests", batch)
         assistant.write_audit_log(spark, source.folder, output)
 
-    lines = (line for part in (output / "audit_log_jsonl").glob("*.json") for line in part.read_text().splitlines())
+    lines = (line for part in output.glob("audit_log_jsonl/date=*/*.json") for line in part.read_text().splitlines())
     records = sorted(map(json.loads, lines), key=lambda record: record["request_id"])
     assert [record["result_status"] for record in records] == ["SUCCESS", "BLOCKED", "SUCCESS"]
     assert [bool(record["reason"]) for record in records] == [False, True, False]
@@ -165,19 +168,110 @@ def test_answers_state_the_computed_figures_and_their_statement(spark, source, o
     assert "FROM subscribers" in answers["statement"].iloc[0] and answers["statement"].iloc[0].endswith("LIMIT 1")
 
 
-def test_a_language_model_sees_only_allowed_questions_and_safe_columns(spark, source):
+def test_a_language_model_sees_only_allowed_questions_and_published_safe_columns(spark, source, output):
     def scripted_model(prompts):
-        assert not any("subscriber_id" in prompt or "payroll" in prompt for prompt in prompts)
+        assert not any(hidden in prompt for prompt in prompts for hidden in ("subscriber_id", "payroll", "backhaul"))
         assert all("pin_code string" in prompt for prompt in prompts)
         verbs = ("DROP TABLE" if prompt.endswith("Wipe it") else "SELECT zone FROM" for prompt in prompts)
         return [f"Here you are:\n```sql\n{verb} subscribers\n```" for verb in verbs]
 
     asked = requests("Zones?", "Zones?", "Wipe it", "The payroll?", "What drives churn?", reply="SELECT 1")
     source.replace("assistant_requests", asked)
-    assert sorted(assistant.generate_sql_for_questions(spark, source.folder, scripted_model).collect()) == [
-        (0, "model", "passed", "SELECT zone FROM subscribers\nLIMIT 200;"),
-        (1, "model", "passed", "SELECT zone FROM subscribers\nLIMIT 200;"),
-        (2, "model", "not_select", None),
+    source.drop_column("network_sites", "backhaul")
+    assistant.publish_safe_schema(spark, source.folder, output)
+    assert sorted(generate_sql_for_questions(spark, source.folder, str(output), scripted_model).collect()) == [
+        (0, "passed", "SELECT zone FROM subscribers\nLIMIT 200;"),
+        (1, "passed", "SELECT zone FROM subscribers\nLIMIT 200;"),
+        (2, "not_select", None),
+    ]
+
+
+def test_appending_reads_only_the_days_of_the_new_requests(spark, source, output):
+    for log in ("audit_log_csv", "audit_log_jsonl"):
+        (output / log / "date=2026-08-01").mkdir(parents=True)
+        (output / log / "date=2026-08-01" / "part-0").write_text("made up to fail any reader\n{")
+    source.replace("assistant_requests", requests("Zones?"))
+    for _ in range(2):
+        assistant.write_audit_log(spark, source.folder, output)
+    assert read_report(output / "audit_log_csv" / "date=2026-09-01")["request_id"].tolist() == [0]
+
+
+def test_every_request_leaves_one_redacted_record(spark, tiny, output):
+    offers = "SELECT offer_code FROM offer_catalogue"
+    cases = {
+        ("Offers?", offers): (Status.SUCCESS, "PASSED", "PASSED", "SUCCESS", 28, offers),
+        ("The payroll of Desk Quartz?", offers): (Status.PRIVACY_BLOCKED, "BLOCKED", "NOT_RUN", "BLOCKED", 0, ""),
+        ("Wipe?", f"DELETE FROM a WHERE b IN ({offers})"): (Status.SQL_BLOCKED, "PASSED", "BLOCKED", "BLOCKED", 0, ""),
+        ("Silence?", None): (Status.SQL_BLOCKED, "PASSED", "UNKNOWN", "ERROR", 0, ""),
+        ("Colours?", "SELECT colour FROM offer_catalogue"): (Status.ERROR, "PASSED", "UNKNOWN", "ERROR", 0, ""),
+        ("What drives churn?", offers): (Status.SUCCESS, "PASSED", "NOT_APPLICABLE", "SUCCESS", 0, ""),
+    }
+    service = QueryService(spark, tiny, output)
+    results = [service.run(*list(cases)[0]), *service.run_all(list(cases)[1:])]
+    records = keyed(service.audit_log.read(), "request_id")
+    assert len(records) == len(cases) == len(read_report(output / "audit_log_csv"))
+    for result, expected in zip(results, cases.values()):
+        record = records[result.request_id]
+        logged = ("privacy_status", "validation_status", "result_status", "row_count", "sql_generated")
+        assert (result.status, *(record[name] for name in logged)) == expected
+        assert bool(record["reason"]) == (result.status is not Status.SUCCESS) and record["runtime_seconds"] > 0
+    assert "main factors" in results[-1].answer and "Quartz" not in all_written_text(output)
+
+
+@pytest.mark.parametrize(
+    ("tables", "refused"),
+    [
+        ("subscribers a CROSS JOIN service_requests b", True),
+        ("subscribers a JOIN subscribers b ON a.tenure_months < b.tenure_months", True),
+        ("circle_targets WHERE 5 < (SELECT COUNT(*) FROM subscribers, network_sites)", True),
+        ("subscribers WHERE circle NOT IN (SELECT circle FROM network_sites)", True),
+        ("subscribers, (SELECT zone FROM network_sites LIMIT 2000000000)", True),
+        ("subscribers a, network_sites b WHERE a.circle = b.circle", False),
+        ("subscribers CROSS JOIN offer_catalogue", False),
+        ("subscribers, (SELECT AVG(tenure_months) AS mean FROM subscribers) WHERE tenure_months > mean", False),
+    ],
+)
+def test_growing_tables_are_joined_only_on_a_key(service, tables, refused):
+    result = service.run(HARMLESS, f"SELECT COUNT(*) FROM {tables}")
+    assert (result.status, result.reason) == ((Status.SQL_BLOCKED, UNKEYED_JOIN) if refused else (Status.SUCCESS, None))
+
+
+def test_a_statement_filters_in_the_scan_and_removes_no_repeats_itself(spark, tiny):
+    plan = plan_of(Sandbox(spark, tiny).query("SELECT zone FROM subscribers WHERE circle = 'Delhi'"))
+    assert "EqualTo(circle,Delhi)" in plan and "Exchange" not in plan
+
+
+def test_rankings_and_ranges_come_from_the_result_alone(spark, source):
+    figures = [("East", 2.5, 100.0), ("North", 7.0, 300.0), ("South", 2.5, 100.0), ("West", None, None)]
+    source.replace("circle_targets", [dict(zip(("circle", "churn_actual_pct", "arpu_actual_inr"), f)) for f in figures])
+    both = "SELECT arpu_actual_inr, circle, churn_actual_pct FROM circle_targets"
+    asked = [
+        ("Top 2 circles by churn", both),
+        ("ARPU by circle", both),
+        ("Churn by circle", "SELECT circle FROM circle_targets"),
+        ("Churn by circle", f"{both} WHERE circle = 'Nowhere'"),
     ]
-    replayed = keyed(assistant.generate_sql_for_questions(spark, source.folder), "request_id")
-    assert tuple(replayed[2]) == (2, "recorded", "passed", "SELECT 1\nLIMIT 200;")
+    ranking, span, unfit, empty = QueryService(spark, source.folder).run_all(asked)
+    assert ranking.lines == (("North", 7.0), ("East", 2.5)) and span.lines == (("North", 300.0), ("East", 100.0))
+    assert ranking.answer.splitlines()[1:] == ["1. North, 7", "2. East, 2.5", "", f"Statement: {both}"]
+    assert unfit.answer.startswith("Rows returned: 4") and "no such rows" in empty.answer
+
+
+def test_questions_about_the_model_get_its_factors_or_a_refusal_but_never_an_id(spark, source):
+    questions = ("WHAT DRIVES CHURN in Goa?", "Show the SHAP values", "shap for emailing", "Zones?", "The payroll?")
+    source.replace("assistant_requests", requests(*questions) * 2)
+    answers = keyed(assistant.answer_explanation_questions(spark, source.folder), "request_id")
+    labels = stated_result("global_attribution", source.folder).sort_by("importance_rank")["display_label"].to_pylist()
+    factors = "; ".join(labels[:8])
+    routes = {0: ("explanation", factors), 1: ("explanation", factors), 2: ("explanation_refused", None)}
+    assert {key: row[1:3] for key, row in answers.items()} == routes
+    assert answers[0]["answer"] == answers[1]["answer"] and f"{factors}. They explain" in answers[0]["answer"]
+    assert not any(label in answers[2]["answer"] for label in labels[:8])
+
+    revealing = f"as for {source.rows('subscribers')[-1]['subscriber_id']}"
+    source.replace("model_features", [row | {"display_label": revealing} for row in source.rows("model_features")])
+    with pytest.raises(DataCheckError, match="identifier"):
+        assistant.answer_explanation_questions(spark, source.folder)
+    source.drop_table("model_trees")
+    with pytest.raises(MissingInputError, match="model_trees"):
+        assistant.answer_explanation_questions(spark, source.folder)

@@ -28,11 +28,13 @@ def test_a_missing_input_is_reported_without_a_traceback(tmp_path, capsys):
     assert "overall_churn: Table subscribers not found" in capsys.readouterr().err
 
 
-def test_ask_prints_a_preview_or_the_refusal(tiny, capsys):
+def test_ask_prints_the_answer_or_the_refusal_and_logs_both(tiny, output, capsys):
     def ask(statement: str) -> int:
-        return main(["ask", "--source-dir", tiny, "--question", "How many offers?", "--statement", statement])
+        folders = ["--source-dir", tiny, "--output-dir", str(output)]
+        return main(["ask", *folders, "--question", "How many offers?", "--statement", statement])
 
     assert ask("SELECT COUNT(*) AS offers FROM offer_catalogue") == 0
-    assert capsys.readouterr().out == "Rows returned: 1\noffers\n28\n"
+    assert capsys.readouterr().out.startswith("Rows returned: 1\noffers\n28\n\nStatement: SELECT COUNT(*)")
     assert ask("DROP TABLE offer_catalogue") == 1
     assert capsys.readouterr().out.startswith("SQL_BLOCKED")
+    assert sorted(read_report(output / "audit_log_csv")["result_status"]) == ["BLOCKED", "SUCCESS"]
