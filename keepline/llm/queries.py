@@ -18,7 +18,7 @@ from keepline.llm.language import LanguageModel
 from keepline.llm.mixing import cyclic_weights, mix_sources, word_variety
 from keepline.llm.neighbours import nearest_neighbours
 from keepline.llm.repetition import repetition_report
-from keepline.llm.tokenising import decode_ids, encode_texts, ids_as_bytes
+from keepline.llm.tokenising import encode_and_decode
 from keepline.llm.toxicity import ToxicityModel
 from keepline.llm.url_filter import ALLOW, BLOCK, RULES_DDL, UNWANTED_PATTERNS, judge_urls
 from keepline.operators.frames import literal_frame
@@ -127,14 +127,9 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 def tokenise(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``, with digests of the ids and of the bytes that they decode to."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    return encode_texts(documents, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(ids_as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
-        "ids",
-    )
+    encoded = encode_and_decode(documents, load_vocabulary(tokenizer_dir))
+    n_tokens = F.size("tokens.ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "tokens.ids_sha256", "tokens.decoded_sha256", "tokens.ids")
 
 
 def mix_by_words(documents: DataFrame) -> DataFrame:

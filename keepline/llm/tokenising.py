@@ -9,10 +9,11 @@ A word travels once per block, however frequent, so no bucket is hot. Words and
 since a row for each would make the shuffle several times larger than the corpus.
 """
 
+import hashlib
 import math
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from itertools import chain, count, pairwise
 
@@ -52,27 +53,33 @@ def encode_texts(
     others, a text of any length stays whole, and other columns are not read. The blocks are written to the shared
     folder, so that both sides of the join see the same ones even if tasks are retried.
     """
-    rows = documents.select(F.struct(*keep).alias("key"), whole_text(text).alias("text"))
-    key = rows.schema["key"].dataType.toNullable()
-    layout = StructType.fromDDL("words array<string>, counts binary, positions binary").add("keys", ArrayType(key))
-    split = rows.mapInArrow(partial(_split_into_blocks, pattern=vocabulary.pattern), layout)
-    blocks = stage_table(split.withColumn("block", F.monotonically_increasing_id()))
+    encoded = _encode(documents, vocabulary, keep, text, lambda ids: {"ids": ids}, "ids array<int>")
+    return encoded.select("key.*", F.col("ids").alias(output))
 
-    distinct = blocks.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    buckets = max(math.ceil(distinct / BUCKET_WORDS), documents.sparkSession.sparkContext.defaultParallelism)
-    parcel = "block long, bucket int, slots binary, lengths binary, content binary"
-    encoded = (
-        blocks.select("block", "words")
-        .mapInArrow(partial(_deal_words, buckets=buckets), parcel)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_encode_bucket, vocabulary=vocabulary), parcel)
-        .repartition("block")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("slots", "lengths", "content")).alias("parcels"))
-    )
-    result = StructType([StructField("key", key), *StructType.fromDDL("ids array<int>")])
-    joined = blocks.drop("words").join(encoded, "block", "left")
-    return joined.mapInArrow(_reassemble, result).select("key.*", F.col("ids").alias(output))
+
+def encode_and_decode(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    keep: Sequence[str] = ("doc_id",),
+    text: str = "text",
+    output: str = "tokens",
+) -> DataFrame:
+    """Like ``encode_texts``, with a struct of the ``ids``, ``ids_sha256`` and ``decoded_sha256`` as the output.
+
+    The digests are those of the ids as little-endian 32-bit integers and of the bytes that the ids decode to. Decoding
+    happens in the task that puts the ids together, which spares each task a second Python worker.
+    """
+    table = vocabulary.token_bytes()
+
+    def with_digests(ids: pa.ListArray) -> dict[str, pa.Array]:
+        numbers = (tokens.values.to_numpy().astype("<u4") for tokens in ids)
+        contents = {"ids_sha256": numbers, "decoded_sha256": _decode(ids, table).to_pylist()}
+        digests = {name: [hashlib.sha256(one).hexdigest() for one in each] for name, each in contents.items()}
+        return {"ids": ids, **digests}
+
+    columns = "ids array<int>, ids_sha256 string, decoded_sha256 string"
+    encoded = _encode(documents, vocabulary, keep, text, with_digests, columns)
+    return encoded.select("key.*", F.struct(encoded.columns[1:]).alias(output))
 
 
 def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -82,30 +89,49 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
     table = vocabulary.token_bytes()
 
-    def joined(lists: pa.ListArray) -> pa.Array:
-        tokens = lists.flatten()
-        known = pc.and_(pc.greater_equal(tokens, 0), pc.less(tokens, len(table)))
-        parts = lists_of(table.take(pc.if_else(known, tokens, None)), _lengths(lists))
-        return pc.if_else(lists.is_valid(), pc.binary_join(parts, b""), None)
-
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([joined(lists[piece]) for piece in pieces(_lengths(lists), PIECE_ITEMS)])
+        return pa.concat_arrays([_decode(lists[piece], table) for piece in pieces(_lengths(lists), PIECE_ITEMS)])
 
     return decode(ids)
 
 
-def ids_as_bytes(ids: Column | str, token_type: str = "<u4") -> Column:
-    """Non-null token ids as consecutive integers of a NumPy type, the layout of flat token files; null stays null."""
+def _decode(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
+    parts = lists_of(token_bytes.take(pc.if_else(known, ids, None)), _lengths(lists))
+    return pc.if_else(lists.is_valid(), pc.binary_join(parts, b""), None)
 
-    @F.arrow_udf("binary")
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        content = lists.flatten().to_numpy().astype(token_type)
-        offsets = (offsets_of(_lengths(lists)) * content.itemsize).astype(np.int32)
-        buffers = [lists.is_valid().buffers()[1], pa.py_buffer(offsets), pa.py_buffer(content)]
-        return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
 
-    return as_bytes(ids)
+def _encode(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    keep: Sequence[str],
+    text: str,
+    finish: Callable[[pa.ListArray], dict],
+    columns: str,
+) -> DataFrame:
+    """The struct ``key`` of the kept columns, and the ``columns`` that ``finish`` makes of the texts' ids."""
+    rows = documents.select(F.struct(*keep).alias("key"), whole_text(text).alias("text"))
+    key = rows.schema["key"].dataType.toNullable()
+    layout = StructType.fromDDL("words array<string>, counts binary, positions binary").add("keys", ArrayType(key))
+    split = rows.mapInArrow(partial(_split_into_blocks, pattern=vocabulary.pattern), layout)
+    blocks = stage_table(split.withColumn("block", F.monotonically_increasing_id()))
+
+    distinct = blocks.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+    buckets = max(math.ceil(distinct / BUCKET_WORDS), documents.sparkSession.sparkContext.defaultParallelism)
+    parcel = "block long, bucket int, slots binary, lengths binary, content binary"
+    encoded = (
+        blocks.select("block", "words")
+        .mapInArrow(partial(_deal_words, buckets=buckets), parcel)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(partial(_encode_bucket, vocabulary=vocabulary), parcel)
+        .repartition("block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("slots", "lengths", "content")).alias("parcels"))
+    )
+    result = StructType([StructField("key", key), *StructType.fromDDL(columns)])
+    return blocks.drop("words").join(encoded, "block", "left").mapInArrow(partial(_reassemble, finish=finish), result)
 
 
 class _Block:
@@ -184,7 +210,7 @@ def _encode_bucket(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) ->
             yield _parcel_batch(parcels)
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reassemble(batches: Iterator[pa.RecordBatch], finish: Callable[[pa.ListArray], dict]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_struct_array():
             by_slot = _ids_by_slot(block["parcels"].as_py() or [])
@@ -193,7 +219,7 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces(counts, PIECE_ITEMS):
                 words = by_slot.take(positions[bounds[piece.start] : bounds[piece.stop]])
                 ids = pa.ListArray.from_arrays(words.offsets.take(offsets_of(counts[piece])), words.values)
-                yield pa.record_batch({"key": block["keys"].values[piece], "ids": ids})
+                yield pa.record_batch({"key": block["keys"].values[piece], **finish(ids)})
 
 
 def _ids_by_slot(parcels: list[dict]) -> pa.ListArray:

@@ -13,7 +13,7 @@ from keepline.errors import MissingInputError
 from keepline.llm import tokenising
 from keepline.llm.byte_pairs import Vocabulary
 from keepline.llm.queries import bpe_round_trip, load_vocabulary
-from keepline.llm.tokenising import decode_ids, encode_texts, ids_as_bytes
+from keepline.llm.tokenising import decode_ids, encode_texts
 from keepline.operators.frames import literal_frame
 from tests.llm.corpus import ODD_TEXTS, documents_of, fresh_words, library_encoding
 from tests.support import keyed
@@ -81,8 +81,6 @@ def test_only_known_ids_decode(spark, vocabulary):
     lists = literal_frame(spark, zip([[31373, 995], None, [], [0, None], [-1], [50256], [127]]), "ids array<int>")
     decoded = [row[0] for row in lists.coalesce(1).select(decode_ids("ids", vocabulary)).collect()]
     assert decoded == [b"hello world", None, b"", None, None, None, b"\xc3"]
-    packed = [row[0] for row in lists.limit(3).coalesce(1).select(ids_as_bytes("ids", "<u2")).collect()]
-    assert packed == [struct.pack("<2H", 31373, 995), None, b""]
 
 
 def test_an_absent_or_incomplete_vocabulary_is_refused(tmp_path):
