@@ -59,7 +59,7 @@ def jaccard_groups(
 
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         sizes, shared = shared_shingles(one_row_per_id(texts.where(F.isnotnull("id")), "text"), shingle_words, scratch)
-        linkable = scratch.table(_linkable(shared.join(sizes, "id"), threshold))
+        linkable = scratch.table(_linkable(shared, threshold))
         sets = scratch.table(_with_prefixes(_one_of_twins(linkable)))
         found = scratch.table(_search_tiles(sets, threshold, cell_sets, scratch))
         roots = connected_components(found.select("id", "root"), scratch)

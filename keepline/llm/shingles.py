@@ -50,8 +50,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     owners = np.repeat(np.arange(len(texts)), counts)
     starts = offsets_of(words.counts + width - 1)[owners] + places_within(counts)
     shingles = (windows[starts] >> (64 - HASH_BITS)).view(np.int64)
-    for start, end in pairwise(offsets_of(counts).tolist()):
-        shingles[start:end].sort()
+    _sort_runs(shingles, counts)
     distinct = run_starts(owners, shingles)
     return shingles[distinct], np.bincount(owners[distinct], minlength=len(texts))
 
@@ -62,10 +61,11 @@ def estimated_holders(tokens: np.ndarray) -> np.ndarray:
 
 
 def shared_shingles(documents: DataFrame, width: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """For documents of a unique ``id`` and a ``text``: the ``size`` of every set, and the sorted shared ``tokens``.
+    """For documents of a unique ``id`` and a ``text``: each set's ``size``, alone and with its shared ``tokens``.
 
     A shingle that one document alone holds is in no intersection, so only its count is kept. Telling which these are
-    takes one shuffle of all hashes, in arrays, to buckets of bounded size. The texts are read twice and not shuffled.
+    takes one shuffle of all hashes to buckets of bounded size, and one of the shared ones back to their documents,
+    both in arrays. The texts are read twice and not shuffled.
     """
     layout = "id array<long>, size array<long>, shingle array<long>, holders array<long>"
     census = scratch.table(documents.mapInArrow(partial(_take_census, width=width), layout))
@@ -77,13 +77,13 @@ def shared_shingles(documents: DataFrame, width: int, scratch: Scratch) -> tuple
     postings = sizes.agg(F.sum("size")).first()[0] or 0
     buckets = max(math.ceil(postings / BUCKET_POSTINGS), documents.sparkSession.sparkContext.defaultParallelism)
     deal = partial(_deal_postings, width=width, hot=hot.combine_chunks(), buckets=buckets)
+    parcel = "bucket int, ids array<long>, tokens array<long>"
     shared = (
-        documents.mapInArrow(deal, "bucket int, ids array<long>, tokens array<long>")
+        documents.mapInArrow(deal, parcel)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(partial(_return_shared, buckets=buckets), parcel)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(_keep_shared, "id long, tokens array<long>")
-        .repartition("id")
-        .groupBy("id")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .mapInArrow(_gather_sets, "id long, size long, tokens array<long>")
     )
     return sizes, shared
 
@@ -110,34 +110,61 @@ def _take_census(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
 def _deal_postings(
     batches: Iterator[pa.RecordBatch], width: int, hot: pa.Table, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send each shingle to the bucket of its hash; a hot one is graded here and goes to that of its document."""
+    """Send each shingle to the bucket of its hash; a hot one is graded here and goes to that of its document.
+
+    The set's size goes along, negated, so that it stays apart from all tokens and sorts before them.
+    """
     for ids, tokens, sizes in _sets(batches, width):
-        ids, homes = np.repeat(ids, sizes), tokens % buckets
         places = pc.index_in(tokens, hot["shingle"])
         is_hot = np.asarray(places.is_valid())
         tokens[is_hot] = _graded(tokens[is_hot], hot["holders"].take(places.drop_null()).to_numpy())
-        homes[is_hot] = scramble(ids[is_hot].view(np.uint64)) % buckets
 
-        order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
-        used, counts = _runs(homes[order])
-        columns = {"ids": lists_of(ids[order], counts), "tokens": lists_of(tokens[order], counts)}
-        yield pa.record_batch({"bucket": used.astype(np.int32), **columns})
+        ids, tokens = np.append(np.repeat(ids, sizes), ids[sizes > 0]), np.append(tokens, -sizes[sizes > 0])
+        homes, settled = tokens % buckets, tokens >> HASH_BITS != 0
+        homes[settled] = _home_of_document(ids[settled], buckets)
+        yield _parcels(homes, ids, tokens)
 
 
-def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (received := list(batches)):
-        return
-    bucket = pa.Table.from_batches(received)
-    ids, tokens = (pc.list_flatten(bucket[name]).to_numpy() for name in ("ids", "tokens"))
+def _return_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    ids, tokens = _unpacked(batches)
     distinct, holders = np.unique(tokens, return_counts=True)
     graded = np.where(distinct >> HASH_BITS, distinct, _graded(distinct, holders))
-    shared = graded >> HASH_BITS > 0
+    shared = graded >> HASH_BITS != 0
 
     places = pc.index_in(tokens, pa.array(distinct[shared]))
     ids, tokens = ids[np.asarray(places.is_valid())], graded[shared][places.drop_null().to_numpy()]
+    yield _parcels(_home_of_document(ids, buckets), ids, tokens)
+
+
+def _gather_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids, tokens = _unpacked(batches)
     order = np.argsort(ids, kind="stable")
-    owners, counts = _runs(ids[order])
-    yield pa.record_batch({"id": owners, "tokens": lists_of(tokens[order], counts)})
+    (owners, counts), tokens = _runs(ids[order]), tokens[order]
+    _sort_runs(tokens, counts)
+    sizes, shared = -tokens[tokens < 0], lists_of(tokens[tokens > 0], counts - 1)
+    yield pa.record_batch({"id": owners, "size": sizes, "tokens": shared})
+
+
+def _home_of_document(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (scramble(ids.view(np.uint64)) % buckets).view(np.int64)
+
+
+def _parcels(homes: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
+    used, counts = _runs(homes[order])
+    columns = {"ids": lists_of(ids[order], counts), "tokens": lists_of(tokens[order], counts)}
+    return pa.record_batch({"bucket": used.astype(np.int32), **columns})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    received = list(batches)
+    columns = ([batch[name].flatten() for batch in received] for name in ("ids", "tokens"))
+    return [pa.chunked_array(parts, pa.int64()).to_numpy() for parts in columns]
+
+
+def _sort_runs(values: np.ndarray, counts: np.ndarray) -> None:
+    for start, end in pairwise(offsets_of(counts).tolist()):
+        values[start:end].sort()
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
