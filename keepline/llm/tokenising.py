@@ -241,9 +241,22 @@ def _lengths(lists: pa.ListArray) -> np.ndarray:
 
 
 def _pack(numbers: Sequence[int] | np.ndarray | pa.Array) -> bytes:
-    """Compress all lowest bytes first, then all second bytes and so on, so that like stands with like."""
-    return zstandard.compress(np.asarray(numbers, dtype="<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Seven bits a byte, with the eighth set if more follow. All first bytes come first, so like stands with like."""
+    rest, planes = np.asarray(numbers, dtype=np.int32), [len(numbers).to_bytes(4)]
+    while len(rest):
+        more = rest > 127
+        planes.append(rest.astype(np.uint8) & 127 | more.view(np.uint8) << 7)
+        rest = rest[more] >> 7
+    return zstandard.compress(b"".join(planes))
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(4, -1).T.ravel().view("<i4")
+    content = zstandard.decompress(packed)
+    return _read_planes(np.frombuffer(content, dtype=np.uint8, offset=4), int.from_bytes(content[:4]))
+
+
+def _read_planes(planes: np.ndarray, size: int) -> np.ndarray:
+    numbers, more = (planes[:size] & 127).astype(np.int32), planes[:size] > 127
+    if more.any():
+        numbers[more] |= _read_planes(planes[size:], np.count_nonzero(more)) << 7
+    return numbers
