@@ -30,11 +30,14 @@ _TOKEN = regex.compile(r"""[\p{L}\p{M}]+(?:'\p{L}+)?|["“”„«»,:]""")
 STEM_LENGTHS = range(10, 3, -1)
 MAX_CANDIDATES = 20_000
 
+# Among so many entries some favour toxic texts by chance. A candidate needs this log-likelihood ratio against that.
+MIN_SURPRISE = 11.0
+
 # Insults are chosen under a noisy-OR model: a plain one fails to make its text toxic with the first probability, and a
 # text is toxic without any with the second. An entry has to raise the log-likelihood by MIN_GAIN.
 MISS_RATE = 0.3
 LEAK_RATE = 0.05
-MIN_GAIN = 5.0
+MIN_GAIN = 2.0
 
 # How strongly the fitted scale is drawn to the one that the model starts with.
 SCALE_PRIOR = 0.5
@@ -98,6 +101,7 @@ class ToxicityModel:
         words = scratch.table(sample.select("toxic", over_texts(_word_sets, "array<string>", "text").alias("words")))
         weights = self.grammar.insult_weights
         known = {entry: weights[kind] for entry, kind in self._lexicon().items() if kind in weights}
+        toxic_share = words.selectExpr("(1 + sum(int(toxic) * size(words))) / (2 + sum(size(words)))").scalar()
         by_word = words.select("toxic", F.explode("words").alias("word")).groupBy("word")
         promising = (
             by_word.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
@@ -105,7 +109,7 @@ class ToxicityModel:
             .groupBy("entry")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
             .withColumn("known", F.col("entry").isin(list(known)))
-            .where("known or toxic > greatest(clean, 1)")
+            .where(F.col("known") | (F.expr("toxic > clean") & (_surprise(toxic_share) >= MIN_SURPRISE)))
             .orderBy(F.desc("known"), F.desc("toxic"), "entry")
             .limit(MAX_CANDIDATES)
         )
@@ -136,6 +140,13 @@ def _evidence(clauses: Column | str) -> Column:
     return F.log1p(F.aggregate(clauses, F.lit(0.0), lambda total, clause: total + clause["weight"]))
 
 
+def _surprise(toxic_share: Column) -> Column:
+    """The log-likelihood ratio of an entry's ``toxic`` and ``clean`` uses against their being spread like all words."""
+    uses = F.col("toxic") + F.col("clean")
+    shares = {"toxic": toxic_share, "clean": 1 - toxic_share}
+    return sum(F.zeroifnull(F.col(name) * F.log(F.col(name) / (uses * share))) for name, share in shares.items())
+
+
 def _entries(word: Column) -> Column:
     """The lexicon entries that would cover ``word``."""
     stems = [F.when(F.length(word) > size, F.concat(F.left(word, F.lit(size)), F.lit("*"))) for size in STEM_LENGTHS]
