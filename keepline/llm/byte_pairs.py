@@ -15,7 +15,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A token's rank is also its id. ``pattern`` has no capturing group."""
+    """A token's rank is also its id. ``pattern`` has no capturing group.
+
+    Its letters and digits are those of the Unicode version that the ``regex`` package knows. Other tokenizers may split
+    differently at characters that are newer than theirs.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
