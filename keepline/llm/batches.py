@@ -8,12 +8,23 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.llm.columns import whole_text
 
 PIECE_BYTES = 2**20
+BATCH_BYTES = 4_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless the caller has chosen one.
+
+    Batches of whole texts fill Spark's 64 MB, and the JVM and each worker keep several times that outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def pieces(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -30,6 +41,7 @@ def over_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, piece_bytes: int = PIECE_BYTES
 ) -> Column:
     """The column that ``function`` computes from pieces of whole texts, in which null reads as empty."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def by_piece(texts: pa.Array) -> pa.Array:

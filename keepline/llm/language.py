@@ -32,7 +32,7 @@ RUNS_PER_STEP = 96
 MIN_STEPS = 120
 
 # A task keeps a few numbers per word and language, so its pieces of text shrink with the number of languages.
-PIECE_BYTES_TIMES_LANGUAGES = 2**23
+PIECE_BYTES_TIMES_LANGUAGES = 2**22
 
 
 @dataclass(frozen=True)

@@ -16,12 +16,21 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.llm.batches import Words, lists_of, offsets_of, places_within, run_starts, scramble, text_pieces
+from keepline.llm.batches import (
+    Words,
+    lists_of,
+    offsets_of,
+    places_within,
+    run_starts,
+    scramble,
+    text_pieces,
+    use_small_batches,
+)
 from keepline.sources.workspace import Scratch
 
 HASH_BITS = 57
 GRADES_PER_DOUBLING = 1.5
-PIECE_BYTES = 2**22
+PIECE_BYTES = 2**21
 BUCKET_POSTINGS = 2**21
 
 # The most common shingles are counted ahead and spread over all buckets. Which ones these are changes the work only.
@@ -67,6 +76,7 @@ def shared_shingles(documents: DataFrame, width: int, scratch: Scratch) -> tuple
     takes one shuffle of all hashes to buckets of bounded size, and one of the shared ones back to their documents,
     both in arrays. The texts are read twice and not shuffled.
     """
+    use_small_batches(documents.sparkSession)
     layout = "id array<long>, size array<long>, shingle array<long>, holders array<long>"
     census = scratch.table(documents.mapInArrow(partial(_take_census, width=width), layout))
     sizes = census.select(F.inline(F.arrays_zip("id", "size")))
@@ -88,8 +98,11 @@ def shared_shingles(documents: DataFrame, width: int, scratch: Scratch) -> tuple
     return sizes, shared
 
 
-def _graded(shingles: np.ndarray, holders: np.ndarray) -> np.ndarray:
-    return shingles | (np.rint(GRADES_PER_DOUBLING * np.log2(holders)).astype(np.int64) << HASH_BITS)
+def _grade(tokens: np.ndarray, shingles: np.ndarray, holders: np.ndarray) -> None:
+    """Give those of ``tokens`` that are among ``shingles`` the grade of their number of ``holders``."""
+    grades = np.rint(GRADES_PER_DOUBLING * np.log2(holders)).astype(np.int64) << HASH_BITS
+    places = pc.index_in(tokens, pa.array(shingles))
+    tokens[np.asarray(places.is_valid())] |= grades[places.drop_null().to_numpy()]
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -115,10 +128,7 @@ def _deal_postings(
     The set's size goes along, negated, so that it stays apart from all tokens and sorts before them.
     """
     for ids, tokens, sizes in _sets(batches, width):
-        places = pc.index_in(tokens, hot["shingle"])
-        is_hot = np.asarray(places.is_valid())
-        tokens[is_hot] = _graded(tokens[is_hot], hot["holders"].take(places.drop_null()).to_numpy())
-
+        _grade(tokens, hot["shingle"].to_numpy(), hot["holders"].to_numpy())
         ids, tokens = np.append(np.repeat(ids, sizes), ids[sizes > 0]), np.append(tokens, -sizes[sizes > 0])
         homes, settled = tokens % buckets, tokens >> HASH_BITS != 0
         homes[settled] = _home_of_document(ids[settled], buckets)
@@ -127,12 +137,13 @@ def _deal_postings(
 
 def _return_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     ids, tokens = _unpacked(batches)
-    distinct, holders = np.unique(tokens, return_counts=True)
-    graded = np.where(distinct >> HASH_BITS, distinct, _graded(distinct, holders))
-    shared = graded >> HASH_BITS != 0
+    ungraded = tokens[tokens >> HASH_BITS == 0]
+    ungraded.sort()
+    repeated, repeats = _runs(ungraded[~run_starts(ungraded)])
+    _grade(tokens, repeated, repeats + 1)
 
-    places = pc.index_in(tokens, pa.array(distinct[shared]))
-    ids, tokens = ids[np.asarray(places.is_valid())], graded[shared][places.drop_null().to_numpy()]
+    shared = tokens >> HASH_BITS != 0
+    ids, tokens = ids[shared], tokens[shared]
     yield _parcels(_home_of_document(ids, buckets), ids, tokens)
 
 
@@ -158,8 +169,8 @@ def _parcels(homes: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> pa.Recor
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     received = list(batches)
-    columns = ([batch[name].flatten() for batch in received] for name in ("ids", "tokens"))
-    return [pa.chunked_array(parts, pa.int64()).to_numpy() for parts in columns]
+    columns = ([batch[name].flatten().to_numpy() for batch in received] for name in ("ids", "tokens"))
+    return [np.concatenate([np.empty(0, dtype=np.int64), *parts]) for parts in columns]
 
 
 def _sort_runs(values: np.ndarray, counts: np.ndarray) -> None:

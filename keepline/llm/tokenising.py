@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from keepline.llm.batches import lists_of, offsets_of, pieces, run_starts, text_pieces
+from keepline.llm.batches import lists_of, offsets_of, pieces, run_starts, text_pieces, use_small_batches
 from keepline.llm.byte_pairs import Vocabulary
 from keepline.llm.columns import whole_text
 from keepline.sources.workspace import stage_table
@@ -37,7 +37,10 @@ BLOCK_WORDS = 2**19
 BLOCK_TEXTS = 2**17
 
 BUCKET_WORDS = 2**18
-PIECE_ITEMS = 2**18
+
+# Positions are compressed in runs, and turned into ids in pieces, of about so many.
+RUN_POSITIONS = 2**20
+PIECE_ITEMS = 2**17
 
 
 def encode_texts(
@@ -112,9 +115,10 @@ def _encode(
     columns: str,
 ) -> DataFrame:
     """The struct ``key`` of the kept columns, and the ``columns`` that ``finish`` makes of the texts' ids."""
+    use_small_batches(documents.sparkSession)
     rows = documents.select(F.struct(*keep).alias("key"), whole_text(text).alias("text"))
     key = rows.schema["key"].dataType.toNullable()
-    layout = StructType.fromDDL("words array<string>, counts binary, positions binary").add("keys", ArrayType(key))
+    layout = StructType.fromDDL("words array<string>, runs array<array<binary>>").add("keys", ArrayType(key))
     split = rows.mapInArrow(partial(_split_into_blocks, pattern=vocabulary.pattern), layout)
     blocks = stage_table(split.withColumn("block", F.monotonically_increasing_id()))
 
@@ -152,17 +156,18 @@ class _Block:
         return self.positions >= BLOCK_POSITIONS or len(self.slots) >= BLOCK_WORDS or len(self.texts) >= BLOCK_TEXTS
 
     def as_row(self) -> pa.RecordBatch:
-        """Frequent words get the low slots, whose upper bytes compress to almost nothing."""
-        positions, keys = np.concatenate(self.texts), pa.concat_arrays(self.keys)
-        uses = np.zeros(len(self.slots), dtype=np.int64)
-        np.add.at(uses, positions, 1)
+        """Frequent words get the low slots, which pack into one byte. A run has word counts and slots."""
+        words, keys = pa.array(self.slots.keys(), pa.string()), pa.concat_arrays(self.keys)
+        self.slots.clear()
+        counts = np.array([len(text) for text in self.texts])
+        runs = list(pieces(counts, RUN_POSITIONS))
+        uses = sum(np.bincount(np.concatenate(self.texts[run]), minlength=len(words)) for run in runs)
         by_use = np.argsort(-uses, kind="stable")
-        words = pa.array(list(self.slots), pa.string()).take(by_use)
+        slots = np.argsort(by_use).astype(np.int32)
         return pa.record_batch(
             {
-                "words": lists_of(words, np.array([len(words)])),
-                "counts": [_pack([len(text) for text in self.texts])],
-                "positions": [_pack(pc.take(np.argsort(by_use).astype(np.int32), positions))],
+                "words": lists_of(words.take(by_use), np.array([len(words)])),
+                "runs": [[[_pack(counts[run]), _pack(slots[np.concatenate(self.texts[run])])] for run in runs]],
                 "keys": lists_of(keys, np.array([len(keys)])),
             }
         )
@@ -213,13 +218,15 @@ def _encode_bucket(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) ->
 def _reassemble(batches: Iterator[pa.RecordBatch], finish: Callable[[pa.ListArray], dict]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_struct_array():
-            by_slot = _ids_by_slot(block["parcels"].as_py() or [])
-            counts, positions = _unpack(block["counts"].as_py()), _unpack(block["positions"].as_py())
-            bounds = offsets_of(counts)
-            for piece in pieces(counts, PIECE_ITEMS):
-                words = by_slot.take(positions[bounds[piece.start] : bounds[piece.stop]])
-                ids = pa.ListArray.from_arrays(words.offsets.take(offsets_of(counts[piece])), words.values)
-                yield pa.record_batch({"key": block["keys"].values[piece], **finish(ids)})
+            by_slot, keys = _ids_by_slot(block["parcels"].as_py() or []), block["keys"].values
+            for run in block["runs"]:
+                counts, positions = map(_unpack, run.as_py())
+                bounds = offsets_of(counts)
+                for piece in pieces(counts, PIECE_ITEMS):
+                    words = by_slot.take(positions[bounds[piece.start] : bounds[piece.stop]])
+                    ids = pa.ListArray.from_arrays(words.offsets.take(offsets_of(counts[piece])), words.values)
+                    yield pa.record_batch({"key": keys[piece], **finish(ids)})
+                keys = keys[len(counts) :]
 
 
 def _ids_by_slot(parcels: list[dict]) -> pa.ListArray:

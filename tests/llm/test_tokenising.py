@@ -50,8 +50,9 @@ def test_digests_are_those_of_the_library_ids_and_of_the_text(spark, corpus, voc
 
 
 def test_long_texts_in_several_blocks_keep_their_order(spark, vocabulary, monkeypatch):
-    monkeypatch.setattr(tokenising, "BLOCK_POSITIONS", 1000)
-    texts = [" ".join(fresh_words(400, seed) * 300) for seed in range(3)] + ["short", ""]
+    monkeypatch.setattr(tokenising, "BLOCK_POSITIONS", 200_000)
+    monkeypatch.setattr(tokenising, "RUN_POSITIONS", 1000)
+    texts = [" ".join(fresh_words(20_000, seed) * 6) for seed in range(3)] + ["short", ""]
     encoded = encode_texts(documents_of(spark, texts).coalesce(1), vocabulary).toArrow().sort_by("doc_id")
     assert encoded["ids"].to_pylist() == list(map(library_encoding(vocabulary).encode_ordinary, texts))
 
