@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keepline.operators.frames import collect_bounded
 from keepline.sources.files import join_path
-from keepline.sources.workspace import fresh_folder
+from keepline.sources.workspace import Scratch
 
 MAX_NODES = 1_000_000
 
@@ -54,10 +54,11 @@ def read_trees(spark: SparkSession, model: GBTClassificationModel, folder: str)
 
 def load_first_trees(spark: SparkSession, folder: str, count: int) -> GBTClassificationModel:
     """An ordinary MLlib model of the first ``count`` trees of the one saved in ``folder``."""
-    shorter = fresh_folder(spark, "first-trees")
-    for part in ("data", "treesMetadata"):
-        rows = spark.read.parquet(join_path(folder, part))
-        rows.where(rows[0] < count).coalesce(1).write.parquet(join_path(shorter, part))
     recounted = F.regexp_replace("value", r'"numTrees":\d+', f'"numTrees":{count}')
-    spark.read.text(join_path(folder, "metadata")).select(recounted).write.text(join_path(shorter, "metadata"))
-    return GBTClassificationModel.read().session(spark).load(shorter)
+    with Scratch(spark, "first-trees") as scratch:
+        shorter = scratch.path()
+        for part in ("data", "treesMetadata"):
+            rows = spark.read.parquet(join_path(folder, part))
+            rows.where(rows[0] < count).coalesce(1).write.parquet(join_path(shorter, part))
+        spark.read.text(join_path(folder, "metadata")).select(recounted).write.text(join_path(shorter, "metadata"))
+        return GBTClassificationModel.read().session(spark).load(shorter)

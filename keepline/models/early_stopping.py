@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from keepline.models.boosted_trees import Tree, load_first_trees, read_trees
 from keepline.operators.ranking_metrics import curve_areas, score_curve
-from keepline.sources.workspace import checkpoint, fresh_folder
+from keepline.sources.workspace import Scratch, checkpoint
 
 
 def stopped_early(model: GBTClassificationModel, validation: DataFrame, patience: int) -> GBTClassificationModel:
     """Stop once ``patience`` further trees have not raised the ROC-AUC, and keep the trees up to the best."""
     spark = validation.sparkSession
-    folder = fresh_folder(spark, "all-trees")
-    model.write().session(spark).save(folder)
-    best = best_tree_count(auc_after_each_tree(read_trees(spark, model, folder), validation, patience), patience)
-    return load_first_trees(spark, folder, best)
+    with Scratch(spark, "all-trees") as scratch:
+        model.write().session(spark).save(folder := scratch.path())
+        qualities = auc_after_each_tree(read_trees(spark, model, folder), validation, patience)
+        return load_first_trees(spark, folder, best_tree_count(qualities, patience))
 
 
 def best_tree_count(qualities: Iterable[float | None], patience: int) -> int:

@@ -22,7 +22,7 @@ from keepline.operators.sampling import TRAIN, VALIDATION, in_dataset
 from keepline.settings import SEED
 from keepline.sources import files
 from keepline.sources.outputs import Outputs
-from keepline.sources.workspace import checkpoint, fresh_folder
+from keepline.sources.workspace import Scratch, checkpoint
 
 INTERCEPT = "(intercept)"
 
@@ -85,9 +85,9 @@ class Logistic:
         # A fitted model carries its session into every task, which fails once that session has used an Observation.
         # A reloaded one does not.
         spark = sets.train.sparkSession
-        folder = fresh_folder(spark, "logistic")
-        model.write().session(spark).save(folder)
-        return LogisticRegressionModel.read().session(spark).load(folder)
+        with Scratch(spark, "logistic") as scratch:
+            model.write().session(spark).save(folder := scratch.path())
+            return LogisticRegressionModel.read().session(spark).load(folder)
 
 
 @dataclass(frozen=True)

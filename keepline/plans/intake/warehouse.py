@@ -17,7 +17,7 @@ from keepline.sources.csv_files import read_csv, write_csv
 from keepline.sources.outputs import Outputs
 from keepline.sources.schemas import BUSINESS_TABLES, SERVICE_REQUESTS, SUBSCRIBERS, TableSpec
 from keepline.sources.tables import read_table, read_tables, require_columns
-from keepline.sources.workspace import stage_table
+from keepline.sources.workspace import Scratch
 
 _MANIFEST = """
     table_name string, row_count bigint, column_count int, empty_fields bigint, flags_set bigint, folder string
@@ -119,13 +119,13 @@ def _load_table(spec: TableSpec, folder: str, outputs: Outputs) -> tuple[int, in
     """Load one table; returns the numbers of rows read, rejected, dropped as duplicates and loaded."""
     gaps = ", ".join(f"if({name} is null, '{name}', null)" for name in spec.required)
     reason = F.expr(f"'missing ' || nullif(concat_ws(', ', {gaps}), '')")
-    rows = stage_table(_read_load_files(outputs.spark, spec, folder).withColumn("reject_reason", reason))
     complete = F.col("reject_reason").isNull()
+    with Scratch(outputs.spark, "load") as scratch:
+        rows = scratch.table(_read_load_files(outputs.spark, spec, folder).withColumn("reject_reason", reason))
+        table = outputs.table(spec.name, _one_row_per_key(rows.where(complete).select(spec.columns), list(spec.key)))
+        rejected = outputs.within("rejected").table(spec.name, rows.where(~complete)).count()
+        read, accepted = rows.agg(F.count("*"), F.count_if(complete)).first()
 
-    table = outputs.table(spec.name, _one_row_per_key(rows.where(complete).select(spec.columns), list(spec.key)))
-    rejected = outputs.within("rejected").table(spec.name, rows.where(~complete)).count()
-
-    read, accepted = rows.agg(F.count("*"), F.count_if(complete)).first()
     loaded, keys = table.agg(F.count("*"), F.count_distinct(*spec.key)).first()
     ensure(rejected + accepted == read and loaded <= accepted, f"The row counts of {spec.name} do not add up")
     ensure(keys == loaded, f"The loaded table {spec.name} has {loaded} rows but {keys} keys")

@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Self
 
@@ -14,7 +16,7 @@ from keepline.sources.files import join_path, locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_folder_lock = threading.Lock()
+_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may do without both; it gets a temporary folder.
     """
     context = spark.sparkContext
-    with _folder_lock:
+    with _lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder and context.master.partition("[")[0] == "local":
             folder = _temporary_folder()
@@ -77,12 +79,25 @@ class Scratch:
         file_system, location = locate(self._spark, self._folder)
         file_system.delete(location, True)
 
+    def path(self) -> str:
+        """A path inside the folder that is not in use yet."""
+        return join_path(self._folder, uuid.uuid4().hex[:12])
+
     def table(self, frame: DataFrame) -> DataFrame:
         """Like ``stage_table``, and free the shuffle files behind the table, which nothing will read again."""
-        settings = self._spark.conf
-        before = settings.get(_FREE_SHUFFLES_SETTING)
-        settings.set(_FREE_SHUFFLES_SETTING, "true")
-        try:
-            return _written(frame, join_path(self._folder, uuid.uuid4().hex[:12]))
-        finally:
-            settings.set(_FREE_SHUFFLES_SETTING, before)
+        with _freeing_shuffles(self._spark):
+            return _written(frame, self.path())
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of several threads, the one that turned the setting on turns it off, so the session ends as it began."""
+    with _lock:
+        already_on = spark.conf.get(_FREE_SHUFFLES_SETTING) == "true"
+        spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        if not already_on:
+            with _lock:
+                spark.conf.set(_FREE_SHUFFLES_SETTING, "false")
