@@ -3,8 +3,8 @@
 1. Documents that share too few shingles with the whole corpus are set aside; most go here.
 2. Documents of the same size and the same shared shingles are *twins*: they link alike, so one stands for all. Exact
    copies are twins, and so are the pages of one template that differ in a serial number.
-3. Each set chooses its prefix and the matches to ask of it. Sets that share prefix tokens are gathered in *cells* of
-   bounded size, and two cells with enough tokens in common form a *tile*.
+3. Each set chooses its prefix and the matches to ask of it. Sets that share prefix tokens meet in *tiles* of bounded
+   size. The close members of a large group are shown to link all at once, and need no tile among themselves.
 4. A task filters and verifies the pairs of one tile. It reports link counts and a spanning forest, never the pairs.
 """
 
@@ -18,18 +18,15 @@ from keepline.errors import UsageError
 from keepline.llm.batches import over_texts
 from keepline.llm.columns import one_row_per_id, whole_text
 from keepline.llm.components import connected_components
-from keepline.llm.prefix_filter import cheapest_matches, join_tile
+from keepline.llm.prefix_filter import cheapest_matches
 from keepline.llm.shingles import shared_shingles, shingle_sets
+from keepline.llm.tiles import CELL_SETS, search_links
 from keepline.operators.frames import broadcast_if_small
 from keepline.sources.workspace import Scratch, stage_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-# A cell holds about CELL_SETS sets of up to SET_TOKENS tokens, and correspondingly fewer of larger ones.
-CELL_SETS = 1024
-SET_TOKENS = 1024
-
 
 def jaccard_groups(
     documents: DataFrame,
@@ -61,7 +58,7 @@ def jaccard_groups(
         sizes, shared = shared_shingles(one_row_per_id(texts.where(F.isnotnull("id")), "text"), shingle_words, scratch)
         linkable = scratch.table(_linkable(shared, threshold))
         sets = scratch.table(_with_prefixes(_one_of_twins(linkable)))
-        found = scratch.table(_search_tiles(sets, threshold, cell_sets, scratch))
+        found = scratch.table(search_links(sets, threshold, cell_sets, scratch))
         roots = connected_components(found.select("id", "root"), scratch)
         outcomes = scratch.table(_outcomes(sets, found, roots, threshold))
 
@@ -115,45 +112,6 @@ def _with_prefixes(sets: DataFrame) -> DataFrame:
     return chosen.withColumn("prefix", F.expr("int(shared - overlap + matches)"))
 
 
-def _search_tiles(sets: DataFrame, threshold: Fraction, cell_sets: int, scratch: Scratch) -> DataFrame:
-    postings = sets.select("id", "shared", "matches", F.explode(F.slice("tokens", 1, "prefix")).alias("token"))
-    lists = postings.groupBy("token").agg(F.min("id").alias("anchor"), F.count("*").alias("holders"))
-    postings = scratch.table(postings.join(scratch.table(lists.where("holders > 1").drop("holders")), "token"))
-    cells = scratch.table(_cells(postings, cell_sets, scratch))
-
-    held = postings.join(cells, "id").groupBy("token", "cell").agg(F.min("matches").alias("matches"))
-    held = scratch.table(held)
-    across = (
-        held.toDF("token", "low", "low_matches")
-        .join(held.toDF("token", "high", "high_matches"), "token")
-        .where("low < high")
-        .groupBy("low", "high")
-        .agg((F.count("*") >= F.min(F.least("low_matches", "high_matches"))).alias("enough"))
-        .where("enough")
-        .select("low", "high", F.explode(F.array("low", "high")).alias("cell"))
-    )
-    within = cells.groupBy("cell").count().where("count > 1").select("cell", "cell", "cell")
-    seats = cells.join(scratch.table(across.union(within)), "cell").withColumn("second", F.expr("cell != low"))
-
-    def search(tile: pa.Table) -> pa.Table:
-        return join_tile(tile, threshold)
-
-    seated = sets.select("id", "members", "size", "tokens", "prefix", "matches").join(seats.drop("cell"), "id")
-    return seated.groupBy("low", "high").applyInArrow(search, "id long, root long, linked long")
-
-
-def _cells(postings: DataFrame, cell_sets: int, scratch: Scratch) -> DataFrame:
-    """Gather sets around the smallest id that shares a prefix token with them, and split what is too much for a cell.
-
-    Any placement gives the same links. This one keeps a group of near copies in as few cells as it can fill.
-    """
-    load = F.greatest(F.first("shared") / SET_TOKENS, F.lit(1.0)).alias("load")
-    anchored = scratch.table(postings.groupBy("id").agg(F.min("anchor").alias("anchor"), load))
-    splits = anchored.groupBy("anchor").agg(F.ceil(F.sum("load") / cell_sets).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
-    return anchored.join(scratch.table(splits), "anchor", "left").select("id", F.xxhash64("anchor", part).alias("cell"))
-
-
 def _outcomes(sets: DataFrame, found: DataFrame, roots: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``component`` and ``links`` of the twins that have any. Twins overlap in just their shared shingles."""
     alike = f"{threshold.denominator}L * shared >= {threshold.numerator} * (2 * size - shared)"

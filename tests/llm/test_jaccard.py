@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepline.errors import UsageError
-from keepline.llm import prefix_filter
+from keepline.llm import prefix_filter, tiles
 from keepline.llm.components import connected_components, local_roots
 from keepline.llm.jaccard import drop_near_duplicates, jaccard_groups
 from keepline.llm.prefix_filter import MAX_MATCHES, cheapest_matches
@@ -68,6 +68,22 @@ def test_components_and_link_counts_are_those_of_all_pairs(spark, monkeypatch, w
     assert sorted(found.collect()) == all_pairs(texts, width, Fraction(similarity))
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    seated, join_tile = spark.sparkContext.accumulator(0), tiles.join_tile
+
+    def counted(tile, threshold):
+        seated.add(len(tile))
+        return join_tile(tile, threshold)
+
+    monkeypatch.setattr(tiles, "join_tile", counted)
+    words = fresh_words(200, "hot")
+    texts = [" ".join([*words[:at], f"edit{at}", *words[at + 1 :]]) for at in range(200)] + [" ".join(words[:165])]
+    found = jaccard_groups(documents_of(spark, texts), cell_sets=10)
+    assert sorted(found.collect()) == all_pairs(texts, 5, Fraction(4, 5))
+    # Twenty cells would seat every set twenty times. Each meets the one distant copy, and no other.
+    assert 200 < seated.value <= 220
+
+
 def test_the_join_agrees_with_sql_on_odd_long_and_borderline_texts(spark, corpus):
     words, long = fresh_words(14, "edge"), fresh_words(30_000, "long")
     borderline = [words, words[:12], words[3:], long, long[:24_001], long[6001:], ["É"], ["é"], ["A", "b"], ["a\tB"]]
