@@ -1,7 +1,8 @@
 """From raw documents to training tokens: language, quality, near duplicates, mixing and tokenising.
 
 Every stage takes the session, the documents that the stage before it kept, and the source folder. All but the last
-return the columns that they were given, whatever these are called. An empty table passes through as an empty table.
+return the columns that they were given, whatever these are called. An empty table passes through as an empty table,
+and no text is ever cut. Ties are settled as each operator states.
 """
 
 from pyspark.sql import DataFrame, SparkSession

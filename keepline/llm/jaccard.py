@@ -45,7 +45,8 @@ def jaccard_groups(
 
     Words stand between ASCII white space, and A to Z count as lower case. A text of fewer than ``shingle_words`` words
     is one shingle; a null or blank text has none and links with nothing. A key counts once, with its greatest text.
-    A row with a null key links with nothing and has a null component. Other columns are not read.
+    A row with a null key links with nothing and has a null component. Texts of any length are compared whole, an empty
+    table gives an empty result, and other columns are not read.
     """
     if not 0 < similarity <= 1:
         raise UsageError(f"The similarity must lie above 0 and not above 1, not at {similarity}")
@@ -81,8 +82,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``documents``, with all their columns, that remain if each component keeps only its smallest key.
 
-    Of several rows with that key, the one with the greatest text stays. Rows that link with nothing all stay, among
-    them those with a null key or without words.
+    Of several rows with that key, one with the greatest text stays. Rows that link with nothing all stay, among them
+    those with a null key or without words. The other columns may have any names.
     """
     groups = jaccard_groups(documents, key, text, shingle_words, similarity).toDF("id", "size", "component", "links")
     rows = documents.select(F.col(key).cast("long"), whole_text(text), F.struct("*")).toDF("id", "text", "row")

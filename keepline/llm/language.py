@@ -74,7 +74,8 @@ class LanguageModel:
         is a run of words with the same likeliest language, in word positions from 0 with the end excluded.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned. Every
-        row is labelled alone and without a shuffle, however long; repeated rows agree and other columns do not matter.
+        row is labelled alone and without a shuffle, however long; repeated rows agree, other columns do not matter,
+        and an empty table stays empty.
         """
         if self.field is None:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(PREDICTION_TYPE)

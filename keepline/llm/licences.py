@@ -36,8 +36,8 @@ def scan_licences(
     the closest match counts, then the first path.
 
     Folders are separated by ``/``; empty parts and ``.`` are skipped. The files of a null repository form one tree. A
-    file with a null path is in no folder, and a null text states nothing. Repeated rows are all returned, and columns
-    that are not named are not read.
+    file with a null path is in no folder, and a null text states nothing. Texts of any length are searched whole.
+    Repeated rows are all returned, an empty table gives an empty result, and columns that are not named are not read.
 
     Texts are read once and never shuffled. Ancestors are resolved per distinct folder, not per file.
     """

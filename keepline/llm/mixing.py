@@ -51,7 +51,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight has target 0. A null or negative size is 0,
     and such a document gets no copy. A quality that is null or below ``MIN_QUALITY`` is raised to it. Rows with equal
-    keys, such as repeated rows, all count and are taken or left together. Input columns may have any names.
+    keys, such as repeated rows, all count and are taken or left together. A document is never cut, however large. Input
+    columns may have any names, and an empty table gives an empty result.
 
     Only keys and sizes are sorted, in ranges, so a large source is spread over many tasks. What comes back to the
     documents is one cut-off key per source; they themselves are read twice and not shuffled.

@@ -49,8 +49,9 @@ def repetition_report(text: Column | str, limits: RepetitionLimits = RepetitionL
     - ``covered_fraction``: the spans' share of ``word_chars``; ``longest_repeat``: in words.
 
     A null or blank text has all measures 0 and fails the base rules. A measure equal to its limit passes. Every row
-    is judged alone, so repeated rows agree and other columns do not matter. There is no shuffle; a task holds one
-    piece of a batch, or one whole text if that is larger, and n words take O(n log² n) time at worst.
+    is judged alone, so repeated rows agree, other columns do not matter, and an empty table stays empty. There is
+    no shuffle; a task holds one piece of a batch, or one whole text if that is larger, and n words take O(n log² n)
+    time at worst.
     """
     return over_texts(partial(_report, limits=limits), REPORT_TYPE, text)
 

@@ -53,8 +53,8 @@ def encode_texts(
     """One row per input row: the columns ``keep``, which should be narrow, and the whole text's token ids.
 
     There are no special tokens. A null or empty text has no ids. Null keys and repeated rows are returned like any
-    others, a text of any length stays whole, and other columns are not read. The blocks are written to the shared
-    folder, so that both sides of the join see the same ones even if tasks are retried.
+    others, a text of any length stays whole, an empty table gives an empty result, and other columns are not read.
+    The blocks are written to the shared folder, so that both sides of the join see the same ones after a retry.
     """
     encoded = _encode(documents, vocabulary, keep, text, lambda ids: {"ids": ids}, "ids array<int>")
     return encoded.select("key.*", F.col("ids").alias(output))

@@ -61,7 +61,8 @@ class ToxicityModel:
         """The clauses of the whole text that the grammar matches, with their weights; none for null or empty.
 
         ``start`` and ``end`` count code points from 0, the end excluded. Every row is read alone and without a
-        shuffle, in time linear in its length; repeated rows agree and other columns do not matter.
+        shuffle, in time linear in its length; repeated rows agree, other columns do not matter, and an empty table
+        stays empty.
         """
         return over_texts(partial(_match, lexicon=self._lexicon(), machine=self.grammar.machine()), CLAUSES_TYPE, text)
 
@@ -81,7 +82,7 @@ class ToxicityModel:
         """Learn from at most ``max_rows`` documents that ``labels`` marks with 0 or 1, chosen by a hash of the key.
 
         Null keys and labels are ignored, a text with both labels is toxic, and copies of a text count once. Without
-        any labelled document the model stays as it is.
+        any labelled document the model stays as it is. Of equally good entries, the narrowest is learned.
         """
         marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).dropna()
         chosen = marks.groupBy("key").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("key")).limit(max_rows)

@@ -43,7 +43,8 @@ def judge_urls(
 
     A URL that no rule fits has a null rule and the verdict ``default``. A URL that is null or lacks ``://`` has an
     empty host and path. A rule's null host or path fits any, its null priority is 0, and without a verdict it is
-    ignored. Null keys and repeated rows are returned like any others; other columns are not read.
+    ignored. Null keys and repeated rows are returned like any others, and URLs of any length are matched whole. An
+    empty table gives an empty result; other columns are not read.
     """
     host, request, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, group) for group in (1, 2, 3))
     urls = pages.select(key, lower_ascii(host), request, path).toDF("key", "host", "request", "path")

@@ -5,6 +5,7 @@ import zlib
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from keepline.llm.queries import toxicity_scores
 from keepline.llm.toxic_grammar import AMBIGUOUS, INSULT
@@ -90,7 +91,9 @@ def test_stems_are_learned_but_not_the_innocent_words_of_a_copied_text(spark):
     toxic += [text(*inflected("quax", 4)) for _ in range(20)]
     clean = [text() for _ in range(300)] + [text(*inflected("quax", 1)) for _ in range(15)]
     labels = literal_frame(spark, list(enumerate([1] * len(toxic) + [0] * len(clean))) * 2, LABELS_DDL)
-    model = ToxicityModel().fit(documents_of(spark, toxic + clean), labels)
+    clashing = dict.fromkeys(["key", "words", "clauses"], F.lit("clash"))
+    documents = documents_of(spark, toxic + clean).withColumns(clashing | {"toxic": F.lit(1)})
+    model = ToxicityModel().fit(documents, labels.withColumns(clashing | {"text": F.lit("clash")}))
     assert model.learned_insults == {"zorb*": INSULT, "quax*": AMBIGUOUS}
     unseen = ["zorbling", "quaxy quaxo quaxen", "quaxy", "never a zorbling", "teapot"]
     assert [score >= 0.5 for score in evaluate(spark, model.score(model.clauses("text")), unseen)] == [1, 1, 0, 0, 0]
