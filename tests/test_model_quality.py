@@ -3,7 +3,9 @@
 import pandas as pd
 import pytest
 
-from keepline.plans import business, modelling, retention
+from keepline.cli import all_jobs
+from keepline.concurrency import run_for_each
+from keepline.plans import business, modelling
 from tests.support import as_pandas, keyed, pairwise_auc
 
 pytestmark = pytest.mark.slow
@@ -26,37 +28,54 @@ def rule_auc(spark, large) -> dict[str, float]:
     }
 
 
+@pytest.fixture(scope="module")
+def results(spark, large, request) -> dict[str, pd.DataFrame]:
+    """The results of the jobs that the selected tests name. Training mostly waits for small jobs, so it overlaps."""
+    items = (item for item in request.session.items if item.module is request.module)
+    names = sorted({item.callspec.params["job"] for item in items})
+    return dict(zip(names, run_for_each(spark, lambda name: as_pandas(all_jobs()[name](spark, large)), names)))
+
+
+def auc_on(predictions: pd.DataFrame, dataset: str, actual: str, score: str) -> float:
+    held_out = predictions[predictions["dataset"] == dataset]
+    return pairwise_auc(held_out[actual], held_out[score])
+
+
 @pytest.mark.parametrize(
     "job",
-    [
-        modelling.train_churn_logistic,
-        modelling.train_churn_boosting,
-        modelling.train_churn_weighted_boosting,
-        modelling.train_churn_early_stopping,
-    ],
+    ["train_churn_logistic", "train_churn_boosting", "train_churn_weighted_boosting", "train_churn_early_stopping"],
 )
-def test_churn_model_beats_the_rule(spark, large, rule_auc, job):
-    held_out = as_pandas(job(spark, large).where("dataset = 'Validation'"))
-    assert pairwise_auc(held_out["actual_churn"], held_out["churn_probability"]) > rule_auc["Validation"]
+def test_churn_model_beats_the_rule(results, rule_auc, job):
+    assert auc_on(results[job], "Validation", "actual_churn", "churn_probability") > rule_auc["Validation"]
 
 
-def test_every_tuned_model_beats_the_rule(spark, large, rule_auc):
-    assert as_pandas(modelling.tune_churn_models(spark, large))["roc_auc"].min() > rule_auc["Validation"]
+@pytest.mark.parametrize("job", ["tune_churn_models"])
+def test_every_tuned_model_beats_the_rule(results, rule_auc, job):
+    assert results[job]["roc_auc"].min() > rule_auc["Validation"]
 
 
-def test_the_cycle_beats_the_rule_on_test_subscribers(spark, large, rule_auc):
-    held_out = as_pandas(retention.run_retention_cycle(spark, large).where("dataset = 'Test'"))
-    assert pairwise_auc(held_out["actual_churn"], held_out["churn_risk_score"]) > rule_auc["Test"]
+@pytest.mark.parametrize("job", ["select_champion_model"])
+def test_every_contender_beats_the_rule(results, rule_auc, job):
+    by_model = (rows for _, rows in results[job].groupby("model_name"))
+    areas = [auc_on(rows, "Validation", "actual_churn", "churn_probability") for rows in by_model]
+    assert len(areas) == 10 and min(areas) > rule_auc["Validation"]
 
 
-def test_the_most_correlated_feature_is_among_the_most_important(spark, large):
-    strongest = keyed(business.churn_correlations(spark, large), "strength_rank")[1]["feature"]
-    assert keyed(modelling.churn_feature_importance(spark, large), "feature")[strongest]["importance_rank"] <= 5
+@pytest.mark.parametrize("job", ["run_retention_cycle"])
+def test_the_cycle_beats_the_rule_on_test_subscribers(results, rule_auc, job):
+    assert auc_on(results[job], "Test", "actual_churn", "churn_risk_score") > rule_auc["Test"]
 
 
-def test_offer_trees_keep_up_with_the_logistic_baseline(spark, large):
-    def validation_auc(job) -> float:
-        held_out = as_pandas(job(spark, large).where("dataset = 'Validation'"))
-        return pairwise_auc(held_out["actual_response"], held_out["response_probability"])
+@pytest.mark.parametrize("job", ["churn_feature_importance"])
+def test_the_most_correlated_feature_is_among_the_most_important(spark, large, results, job):
+    strongest = keyed(business.churn_correlations(spark, large), "strength_rank")[1]["feature"]
+    assert results[job].set_index("feature").loc[strongest, "importance_rank"] <= 5
+
 
-    assert validation_auc(modelling.train_offer_boosting) >= validation_auc(modelling.train_offer_logistic) - 0.03
+@pytest.mark.parametrize("job", ["train_offer_boosting"])
+def test_offer_trees_keep_up_with_the_logistic_baseline(spark, large, results, job):
+    trees, logistic = (
+        auc_on(predictions, "Validation", "actual_response", "response_probability")
+        for predictions in (results[job], as_pandas(modelling.train_offer_logistic(spark, large)))
+    )
+    assert trees >= logistic - 0.03
