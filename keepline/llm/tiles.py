@@ -1,8 +1,8 @@
 """Spreading the search for links over tasks, however large a group of near copies is.
 
-Sets that share prefix tokens gather in a *zone*, which is cut into *cells* of bounded size. Two cells with enough
-prefix tokens in common form a *tile*, the work of one task. Any placement gives the same links; this one keeps a group
-of near copies in as few cells as it can fill.
+Sets that share prefix tokens gather in a *zone*, which is cut into *cells* of bounded size. Where two cells have enough
+prefix tokens in common, the smaller visits the larger. A *tile*, the work of one task, is a host cell with a cell's
+worth of its guests, or a cell by itself. Any placement gives the same links; this one copies few sets.
 """
 
 from fractions import Fraction
@@ -30,14 +30,14 @@ def search_links(sets: DataFrame, threshold: Fraction, cell_sets: int, scratch:
     parts = F.ceil(F.sum("room") / (cell_sets * SET_TOKENS)).alias("parts")
     anchored = scratch.table(postings.groupBy("id", "members", room).agg(F.min("anchor").alias("anchor")))
     cells = scratch.table(_cells(_with_cliques(anchored, sets, parts, threshold, scratch), parts, scratch))
-    seats = cells.select("id", "cell").join(scratch.table(_tiles(postings, cells, scratch)), "cell")
+    seats = cells.select("id", "cell").join(scratch.table(_tiles(postings, cells, parts, scratch)), "cell")
 
     def search(tile: pa.Table) -> pa.Table:
         return join_tile(tile, threshold)
 
-    seated = sets.drop("twins").join(seats.select("id", "low", "high", F.expr("cell != low as second")), "id")
-    found = seated.groupBy("low", "high").applyInArrow(search, "id long, root long, linked long")
-    return found.union(cells.where("clique").select("id", "cell.zone", "others"))
+    seated = sets.drop("twins").join(seats.select("id", "host", "party", F.expr("cell != host as second")), "id")
+    found = seated.groupBy("host", "party").applyInArrow(search, "id long, root long, linked long")
+    return found.union(cells.where("clique").select("id", "cell.zone.id", "others"))
 
 
 def _with_cliques(
@@ -64,31 +64,39 @@ def _with_cliques(
 
 
 def _cells(placed: DataFrame, parts: Column, scratch: Scratch) -> DataFrame:
-    """An anchor's clique and its other sets are a zone each, named by its smallest id."""
-    totals = F.min("id").alias("zone"), parts, F.sum("members").alias("everyone")
+    """An anchor's clique and its other sets are a zone each. Zones sort by the room of their cells."""
+    zone = F.struct(F.ceil(F.sum("room") / parts).alias("room"), F.min("id").alias("id"))
+    totals = zone.alias("zone"), parts, F.sum("members").alias("everyone")
     zones = scratch.table(placed.groupBy("anchor", "clique").agg(*totals))
     cell = F.struct("zone", F.pmod(F.xxhash64("id"), "parts").alias("part")).alias("cell")
     others = F.expr("everyone - members as others")
     return placed.join(zones, ["anchor", "clique"]).select("id", cell, "clique", "parts", others)
 
 
-def _tiles(postings: DataFrame, cells: DataFrame, scratch: Scratch) -> DataFrame:
-    """A row per tile (``low``, ``high``) and ``cell`` of it. Going by zones first keeps a clique's cells unpaired."""
+def _tiles(postings: DataFrame, cells: DataFrame, parts: Column, scratch: Scratch) -> DataFrame:
+    """A row per tile (``host``, ``party``) and ``cell`` in it. A cell's own tile has the party -1."""
+    visits = scratch.table(_visits(postings, cells, scratch))
+    hosts = scratch.table(visits.select("host", "guest.zone.room").groupBy("host").agg(parts))
+    party = F.pmod(F.xxhash64("guest"), "parts")
+    across = visits.join(hosts, "host").select("host", party, F.explode(F.array("host", "guest"))).distinct()
+    within = cells.where("not clique").groupBy("cell").count().where("count > 1")
+    return across.union(within.select("cell", F.lit(-1), "cell")).toDF("host", "party", "cell")
+
+
+def _visits(postings: DataFrame, cells: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs of cells that may hold a link. Going by zones first keeps the cells of a clique from being paired."""
     located = postings.select("id", "token", "matches").join(cells, "id")
     by_cell = located.groupBy("token", "cell", F.expr("parts > 1 and not clique as inward"))
     held = scratch.table(by_cell.agg(F.min("matches").alias("matches")))
     zones = scratch.table(held.select("token", "cell.zone").distinct())
-    partners = held.selectExpr("token", "cell.zone", "cell as high", "matches as high_matches")
-    across = (
-        held.withColumnRenamed("cell", "low")
+    hosts = held.selectExpr("token", "cell.zone", "cell as host", "matches as host_matches")
+    return (
+        held.withColumnRenamed("cell", "guest")
         .join(zones, "token")
-        .where("low.zone < zone or (low.zone = zone and inward)")
-        .join(partners, ["token", "zone"])
-        .where("low < high")
-        .groupBy("low", "high")
-        .agg(F.expr("count(*) >= min(least(matches, high_matches)) as enough"))
+        .where("guest.zone < zone or (guest.zone = zone and inward)")
+        .join(hosts, ["token", "zone"])
+        .where("guest < host")
+        .groupBy("host", "guest")
+        .agg(F.expr("count(*) >= min(least(matches, host_matches)) as enough"))
         .where("enough")
-        .select("low", "high", F.explode(F.array("low", "high")).alias("cell"))
     )
-    within = cells.where("not clique").groupBy("cell").count().where("count > 1")
-    return across.union(within.select("cell", "cell", "cell"))
