@@ -14,7 +14,8 @@ from keepline.functions.sql_text import sql_as_number, sql_as_text, sql_double,
 from keepline.functions.text import lookup, tidy
 from keepline.models.targets import Features
 from keepline.operators.distribution import describe
-from keepline.operators.frames import broadcast_if_small, melt
+from keepline.operators.frames import melt
+from keepline.operators.joins import join_lookup
 from keepline.sources import files
 from keepline.sources.outputs import Outputs
 from keepline.sources.tables import read_table
@@ -108,8 +109,9 @@ class FeatureEncoding:
         """One row per ``key`` and ``feature``: a standardised number, or a category and whether it is known."""
         numbers = melt(frame, {name: self.standardised(name) for name in self.scales}, "feature", "number", [key])
         texts = melt(frame, {name: self.category(name) for name in self.category_fills}, "feature", "category", [key])
-        known = broadcast_if_small(self.categories.select("feature", "category", F.lit(1.0).alias("number")))
-        cells = texts.join(known, ["feature", "category"], "left").unionByName(numbers, allowMissingColumns=True)
+        known = checkpoint(self.categories.select("feature", "category", F.lit(1.0).alias("number")))
+        marked = join_lookup(texts, known, ["feature", "category"], spread_by=key, how="left")
+        cells = marked.unionByName(numbers, allowMissingColumns=True)
         return cells.select(key, "feature", "category", F.zeroifnull("number").alias("encoded_value"))
 
 

@@ -48,14 +48,18 @@ def melt(frame: DataFrame, values: Mapping[str, str], name: str, value: str, kee
     return long.select("_kept.*", name, value) if keep else long
 
 
+def measured_bytes(frame: DataFrame) -> int:
+    """The size of all rows as JSON text."""
+    return frame.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute a lookup table once, and mark it for broadcast if its measured size allows.
 
-    A larger table comes back unmarked; its join then shuffles, and adaptive execution splits hot keys.
+    A larger table comes back unmarked; its join then shuffles. Where a key may be hot, use ``joins.join_lookup``.
     """
     lookup = checkpoint(frame)
-    size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(lookup) if (size or 0) <= limit_bytes else lookup
+    return F.broadcast(lookup) if measured_bytes(lookup) <= limit_bytes else lookup
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

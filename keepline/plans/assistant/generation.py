@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from keepline.functions import routing
 from keepline.functions.privacy import PASSED
 from keepline.operators.audit import with_route
-from keepline.operators.frames import broadcast_if_small
+from keepline.operators.joins import join_lookup
 from keepline.operators.statements import extracted_statement, with_guard_verdict, with_row_limit
 from keepline.settings import ROW_LIMIT
 from keepline.sources import files
 from keepline.sources.tables import read_table
+from keepline.sources.workspace import checkpoint
 
 # Takes prompts and returns one reply for each. It is sent to the executors, so it has to be picklable.
 type LanguageModel = Callable[[Sequence[str]], Sequence[str | None]]
@@ -52,7 +53,8 @@ def generate_sql_for_questions(
     extracted = replies.select("question", extracted_statement(F.col("llm_response")).alias("statement"))
     checked = with_row_limit(with_guard_verdict(extracted, statement, "verdict"), statement)
     sql_text = F.when(F.col("verdict") == PASSED, F.col("limited_sql")).alias("sql_text")
-    return asked.join(broadcast_if_small(checked.select("question", "verdict", sql_text)), "question").drop("question")
+    written = checkpoint(checked.select("question", "verdict", sql_text))
+    return join_lookup(asked, written, ["question"], spread_by="request_id").drop("question")
 
 
 def _ask(questions: DataFrame, preamble: str, language_model: LanguageModel) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from keepline.operators import joins
 from keepline.session import build_session
 from tests.support import Source, sql_settings
 
@@ -76,3 +77,9 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     }
     with sql_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def large_lookups(many_partitions: None, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every lookup as too large to broadcast, so that its join is salted."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
