@@ -9,7 +9,7 @@ from keepline.operators.audit import STATUS_COLUMNS, audit_records, record_date
 from keepline.sources.json_lines import JSON_OPTIONS, read_json_lines
 from keepline.sources.outputs import Outputs
 from keepline.sources.schemas import ASSISTANT_REQUESTS
-from keepline.streaming.runner import StreamRun
+from keepline.streaming.runner import StreamRun, without_repeats
 
 # Hours are cut from epoch seconds, so the session's time zone has no say.
 SECONDS_PER_HOUR = 3600
@@ -24,7 +24,7 @@ def stream_audit_log(
 ) -> DataFrame:
     """Append each request's redacted audit record exactly once, as JSON lines in folders by UTC date."""
     run = StreamRun(source_dir, Outputs.of(spark, output_dir, "audit-stream"), files_per_batch, poll_interval)
-    distinct = audit_records(run.read(ASSISTANT_REQUESTS)).dropDuplicates(["request_id"])
+    distinct = without_repeats(audit_records(run.read(ASSISTANT_REQUESTS)), "request_id")
     records = distinct.withColumn("date", record_date())
 
     log = run.outputs.path("audit_log")
@@ -48,7 +48,7 @@ def stream_privacy_blocks(
     hourly = (
         run.read(ASSISTANT_REQUESTS)
         .select("request_id", hour_start.alias("hour_start"), question_verdict(F.col("question")).alias("verdict"))
-        .dropDuplicates(["request_id"])
+        .transform(without_repeats, "request_id")
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("requests"),

@@ -2,7 +2,11 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keepline.errors import MissingInputError
@@ -24,6 +28,20 @@ _STATE_SETTINGS = {
 }
 
 
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key`` in a stream whose rows with equal keys are copies.
+
+    Spark shuffles a stream's rows before it drops any, so a flood of copies would go through one task. Each Arrow
+    batch therefore lets only one copy through to that shuffle. Only the keys leave the JVM.
+    """
+
+    @F.arrow_udf("boolean")
+    def first_in_batch(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
+
+    return rows.where(first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """One run of a streaming job. Its progress and state lie in ``outputs``, beside what it writes."""

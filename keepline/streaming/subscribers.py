@@ -11,7 +11,7 @@ from keepline.settings import SAVED_MODEL_THRESHOLD
 from keepline.sources.outputs import Outputs
 from keepline.sources.schemas import SERVICE_REQUESTS, SUBSCRIBERS
 from keepline.sources.tables import read_table, table_path
-from keepline.streaming.runner import StreamRun
+from keepline.streaming.runner import StreamRun, without_repeats
 
 
 def stream_ticket_features(
@@ -27,7 +27,7 @@ def stream_ticket_features(
         run.read(SERVICE_REQUESTS)
         .where(F.col("subscriber_id").isNotNull())
         .select("sr_id", "subscriber_id", "raised_date", "sla_breach_flag", "reopened_flag", "status", "csat_score")
-        .dropDuplicates(["sr_id"])
+        .transform(without_repeats, "sr_id")
         .groupBy("subscriber_id")
         .agg(*ticket_measures(), F.max("raised_date").alias("last_raised"))
     )
@@ -53,7 +53,7 @@ def stream_risk_alerts(
 
     run = StreamRun(source_dir, Outputs.of(spark, output_dir, "alert-stream"), files_per_batch, poll_interval)
     scores = model.score(run.read(SUBSCRIBERS), ["subscriber_id", tidy("circle").alias("circle")])
-    alerts = scores.where(F.col(RISK) >= threshold).drop("margin").dropDuplicates(["subscriber_id"])
+    alerts = without_repeats(scores.where(F.col(RISK) >= threshold).drop("margin"), "subscriber_id")
 
     path = table_path(run.outputs.folder, "risk_alerts")
     run.write(alerts.writeStream.format("parquet").option("path", path))

@@ -6,6 +6,7 @@ import pytest
 
 from keepline import streaming
 from keepline.errors import MissingInputError
+from keepline.streaming.runner import without_repeats
 from tests.support import assert_same_table, sql_settings, stated_result
 
 STREAMED_TABLES = {
@@ -52,3 +53,13 @@ def test_alerts_need_every_model_feature(spark, source):
     source.drop_column("subscribers", "device_brand")
     with pytest.raises(MissingInputError, match="device_brand"):
         streaming.stream_risk_alerts(spark, source.folder)
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    arrivals, kept = str(tmp_path / "arrivals"), str(tmp_path / "kept")
+    spark.range(0, 60_000, 1, 2).selectExpr("if(id % 2 = 0, least(id, 100), null) as key").write.parquet(arrivals)
+    distinct = without_repeats(spark.readStream.schema("key long").parquet(arrivals), "key")
+    query = distinct.writeStream.trigger(availableNow=True).start(kept, checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert [row["key"] for row in spark.read.parquet(kept).orderBy("key").collect()] == [None, *range(0, 101, 2)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
