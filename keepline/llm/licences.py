@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.licence_matching import LicenceMatcher
-from keepline.operators.frames import broadcast_if_small
-from keepline.sources.workspace import stage_table
+from keepline.operators.joins import join_lookup
+from keepline.sources.workspace import checkpoint, stage_table
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -49,6 +49,7 @@ def scan_licences(
         read.toDF("file", "tree", "path", "parts", "stated").select(
             "file",
             "tree",
+            F.hash("path").alias("path_hash"),
             F.expr("array_join(slice(parts, 1, greatest(size(parts) - 1, 0)), '/')").alias("folder"),
             F.when(
                 is_licence_file | F.isnotnull("stated.licence"),
@@ -61,7 +62,7 @@ def scan_licences(
             ).alias("own"),
         )
     )
-    decided = scanned.join(broadcast_if_small(_inherited(scanned)), _FOLDER, "left")
+    decided = join_lookup(scanned, checkpoint(_inherited(scanned)), _FOLDER, spread_by="path_hash", how="left")
     found = F.coalesce("own", F.col("inherited").withField("origin", F.lit("inherited")))
     origin = F.coalesce("found.origin", F.lit("none")).alias("origin")
     columns = ["file.*", "found.licence", "found.similarity", origin, "found.stated_in"]
@@ -72,10 +73,10 @@ def _inherited(scanned: DataFrame) -> DataFrame:
     """For each folder with files, the finding of the licence file in it or nearest above it."""
     preference = F.struct(-F.coalesce("own.similarity", F.lit(0.0)), "own.stated_in", "own.licence")
     licensed = scanned.where("own.origin = 'licence_file'").groupBy("tree", F.col("folder").alias("ancestor"))
-    licensed = broadcast_if_small(licensed.agg(F.min_by("own", preference).alias("finding")))
+    licensed = checkpoint(licensed.agg(F.min_by("own", preference).alias("finding")))
 
     depths = F.sequence(F.lit(0), F.size(F.split("folder", "/")))
     folders = scanned.select(_FOLDER).dropna().distinct().withColumn("depth", F.explode(depths))
     ancestors = folders.withColumn("ancestor", F.expr("substring_index(folder, '/', depth)"))
-    candidates = ancestors.join(licensed, ["tree", "ancestor"])
+    candidates = join_lookup(ancestors, licensed, ["tree", "ancestor"], spread_by="folder")
     return candidates.groupBy(_FOLDER).agg(F.max_by("finding", "depth").alias("inherited"))

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.operators.frames import broadcast_if_small
+from keepline.operators.joins import join_lookup
 from keepline.operators.ordering import number_rows, running_totals
 from keepline.settings import SEED
-from keepline.sources.workspace import Scratch
+from keepline.sources.workspace import Scratch, checkpoint
 
 MIN_QUALITY = 0.01
 
@@ -55,7 +55,8 @@ def mix_sources(
     columns may have any names, and an empty table gives an empty result.
 
     Only keys and sizes are sorted, in ranges, so a large source is spread over many tasks. What comes back to the
-    documents is one cut-off key per source; they themselves are read twice and not shuffled.
+    documents is one cut-off key per source; they themselves are read twice, and shuffled only if the sources are too
+    many to broadcast.
     """
     draw = (F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(2**52)) + 0.5) / 2**52
     given = documents.select(F.struct("*"), source, size, quality, draw)
@@ -68,12 +69,12 @@ def mix_sources(
     with Scratch(documents.sparkSession, "mix") as scratch:
         keys = scratch.table(rows.groupBy("source", "key").agg(F.sum("size").alias("size")))
         budgets = scratch.table(_budgets(keys, weights, budget_share, max_epochs, scratch))
-        summed = _with_source(running_totals(keys, ["source"], ["key"], ["size"]), broadcast_if_small(budgets))
+        summed = _look_up_source(running_totals(keys, ["source"], ["key"], ["size"]), budgets)
         sampled = summed.where("size_through - size / 2 <= target - epochs * source_size")
         cutoffs = sampled.groupBy("source").agg(F.max("key").alias("cutoff"))
-        plan = broadcast_if_small(_with_source(budgets, cutoffs))
+        plan = checkpoint(_with_source(budgets, cutoffs))
     copies = F.expr("if(size > 0, epochs + if(key <= cutoff, 1, 0), 0)").alias("copies")
-    return _with_source(rows, plan).select("document", "size", "source_size", "target", copies)
+    return _look_up_source(rows, plan).select("document", "size", "source_size", "target", copies)
 
 
 def mixed_documents(mix: DataFrame) -> DataFrame:
@@ -104,7 +105,12 @@ def _budgets(keys: DataFrame, weights: DataFrame, budget_share: float, max_epoch
     return sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
 
 
+def _look_up_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
+    """Add the columns of the row's source, null included, to rows with a ``key``, of which one source may have most."""
+    return join_lookup(rows, by_source, ["source"], spread_by="key", how="left", null_safe=True)
+
+
 def _with_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
-    """Add the columns of the row's source, null included."""
+    """Join two tables that have one row per source, null included."""
     lookup = by_source.withColumnRenamed("source", "of_source")
     return rows.join(lookup, F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from keepline.llm.columns import lower_ascii
 from keepline.operators.frames import broadcast_if_small
+from keepline.operators.joins import join_lookup
+from keepline.sources.workspace import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 RULES_DDL = "host string, path string, verdict string, priority int"
@@ -39,7 +41,8 @@ def judge_urls(
     rules that fit, the highest priority wins, then the longest, then ``block``, then the last by code point.
 
     Each rule is filed under the whole token of its pattern that the fewest URLs hold, so only those URLs run its
-    regular expressions. A rule without a whole token, like ``*porn*``, has to run on all of them.
+    regular expressions. A rule without a whole token, like ``*porn*``, has to run on all of them. An index that is too
+    large to broadcast is joined by token, and the URLs of a common token are shared by several tasks.
 
     A URL that no rule fits has a null rule and the verdict ``default``. A URL that is null or lacks ``://`` has an
     empty host and path. A rule's null host or path fits any, its null priority is 0, and without a verdict it is
@@ -50,18 +53,18 @@ def judge_urls(
     urls = pages.select(key, lower_ascii(host), request, path).toDF("key", "host", "request", "path")
     tokens = F.regexp_extract_all(F.concat_ws(" ", "host", lower_ascii("request")), F.lit(_TOKEN), 0)
     urls = urls.withColumn("tokens", F.array_distinct(tokens))
-    index = broadcast_if_small(index_rules(rules, urls.select(F.explode("tokens").alias("token"))))
+    index = checkpoint(index_rules(rules, urls.select(F.explode("tokens").alias("token"))))
 
     # Every URL also has the empty token, for the rules without one, and a null token, which stands for its row.
-    probes = urls.withColumn("probe", F.explode(F.concat(F.array(F.lit(None), F.lit("")), "tokens")))
+    probes = urls.withColumn("token", F.explode(F.concat(F.array(F.lit(None), F.lit("")), "tokens"))).drop("tokens")
     fits = F.regexp_like("host", "host_regex") & F.regexp_like("request", "path_regex")
     precedence = F.struct("priority", F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
     matched = F.isnotnull("rule")
     judged = (
-        probes.join(index, (F.col("probe") == F.col("token")) & fits, "left")
-        .where(matched | F.isnull("probe"))
+        join_lookup(probes, index, ["token"], F.struct("key", "host", "request"), "left", condition=fits)
+        .where(matched | F.isnull("token"))
         .groupBy("key", "host", "request", "path")
-        .agg(F.max(F.when(matched, precedence)).alias("winner"), F.count_if(F.isnull("probe")).alias("rows"))
+        .agg(F.max(F.when(matched, precedence)).alias("winner"), F.count_if(F.isnull("token")).alias("rows"))
     )
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
     columns = [F.col("key").alias(key), "host", "path", "winner.rule", "winner.priority", verdict]
@@ -79,7 +82,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     whole = F.regexp_extract_all(F.concat("host", F.lit(" "), lower_ascii("path"), F.lit("*")), F.lit(_WHOLE_TOKEN), 0)
     literals = patterns.withColumn("token", F.explode_outer(whole))
     wanted = broadcast_if_small(literals.select("token"))
-    counts = url_tokens.join(wanted, "token", "left_semi").groupBy("token").count()
+    # Spark moves this join below the count if it is a broadcast. Otherwise counting first keeps common tokens small.
+    counts = url_tokens.groupBy("token").count().join(wanted, "token", "left_semi")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return (
         literals.join(counts, "token", "left")

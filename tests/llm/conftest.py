@@ -16,3 +16,10 @@ def corpus(tiny: str, tmp_path: Path) -> Corpus:
 @pytest.fixture(scope="session")
 def vocabulary() -> Vocabulary:
     return load_vocabulary()
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def any_lookups(request: pytest.FixtureRequest) -> None:
+    """Run the test with lookups that are broadcast, and again as if they were too large for that."""
+    if request.param == "salted":
+        request.getfixturevalue("large_lookups")

@@ -51,7 +51,7 @@ def test_notices_are_found_anywhere_but_mere_talk_is_not(spark):
     assert licences_of(spark, [*cases, *ODD_TEXTS]) == [*cases.values(), *[None] * len(ODD_TEXTS)]
 
 
-def test_hand_worked_trees_with_nulls_repeats_ties_and_clashing_columns(spark):
+def test_hand_worked_trees_with_nulls_repeats_ties_and_clashing_columns(spark, any_lookups):
     cases = [
         (("a", "LICENSE", MIT), ("MIT", "licence_file", "LICENSE")),
         (("a", "src/deep/main.py", None), ("MIT", "inherited", "LICENSE")),
@@ -75,7 +75,7 @@ def test_hand_worked_trees_with_nulls_repeats_ties_and_clashing_columns(spark):
     assert scan_licences(files.limit(0)).isEmpty()
 
 
-def test_inheritance_agrees_with_walking_up_each_path(spark, many_partitions):
+def test_inheritance_agrees_with_walking_up_each_path(spark, many_partitions, any_lookups):
     draw = random.Random(8)
     folders = sorted({"/".join(draw.choices("abc", k=draw.randrange(1, 7))) for _ in range(400)})
     licensed = {folder: draw.choice(sorted(TEMPLATES)) for folder in draw.sample(folders, 40)}

@@ -51,7 +51,7 @@ def test_every_source_comes_near_its_reshared_target_by_whole_epochs_first(spark
     assert not any(node in plan_of(result) for node in ("Python", "Pandas", "Arrow", "hashpartitioning"))
 
 
-def test_the_sample_follows_quality_and_not_the_layout(spark, many_partitions):
+def test_the_sample_follows_quality_and_not_the_layout(spark, many_partitions, any_lookups):
     documents = spark.range(20_000).selectExpr("id", "'hot' as source", "if(id % 2 = 0, 1.0, 0.25) as quality")
     weights = literal_frame(spark, [("hot", 1.0)], WEIGHTS_DDL)
 
@@ -66,7 +66,7 @@ def test_the_sample_follows_quality_and_not_the_layout(spark, many_partitions):
     assert taken(documents.repartition(3).sortWithinPartitions(F.desc("id"))) == chosen
 
 
-def test_nulls_repeats_unweighted_sources_and_clashing_columns(spark):
+def test_nulls_repeats_unweighted_sources_and_clashing_columns(spark, any_lookups):
     rows = [(1, "a", 4, None), (1, "a", 4, None), (None, None, 4, -1.0), (3, None, None, 1.0), (4, "b", 8, 1.0)]
     documents = literal_frame(spark, rows, "key long, source string, target long, copies double")
     weights = literal_frame(spark, [("a", 1.0), ("a", 1.0), (None, 5.0), ("b", None)], WEIGHTS_DDL)

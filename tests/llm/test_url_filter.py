@@ -50,7 +50,7 @@ def test_site_rules_agree_with_sql_and_no_page_body_is_read(spark, corpus):
     assert "html" not in plan_of(result) and "NestedLoop" not in plan_of(result)
 
 
-def test_the_index_loses_no_match(spark):
+def test_the_index_loses_no_match(spark, any_lookups):
     draw = random.Random(11)
 
     def made_of(parts: list[str], most: int) -> str:
@@ -86,7 +86,7 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     assert filed == {"shop.example.com/sale/no": "sale", "*porn*": "", "example.com/": "example"}
 
 
-def test_nulls_repeats_ties_and_clashing_columns(spark):
+def test_nulls_repeats_ties_and_clashing_columns(spark, any_lookups):
     pages = literal_frame(spark, [(1, "x://a/b")] * 2 + [(None, "x://a/c")] * 2 + [(1, None)], PAGES_DDL)
     pages = pages.withColumns(dict.fromkeys(["host", "token", "verdict", "key"], F.lit("clash")))
     rules = [("a", "/b", "allow", 0), ("a", "/b", "block", None), (None, "/c", "block", 0), ("a", None, None, 9)]
