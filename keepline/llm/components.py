@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepline.operators.joins import salted_join
 from keepline.sources.workspace import Scratch
 
 
@@ -11,18 +12,18 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``root``, its component's smallest node, of every other ``node`` of a table of two columns.
 
     Alternates the large-star and small-star steps of Kiveris and others (2014), which never add to the number of
-    edges and need O(log² n) turns even for a chain. Neighbours are only ever reduced to their minimum, and both sides
-    of each join are plain tables, so adaptive execution can split the edges of a hub.
+    edges and need O(log² n) turns even for a chain. Neighbours are only ever reduced to their minimum, and the
+    edges of a hub are joined in several tasks.
     """
     pairs = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     links = scratch.table(pairs.where("node > root").distinct())
     while not _are_stars(links):
         lowest = scratch.table(_lowest_roots(links)).withColumnRenamed("node", "root")
-        passed_on = links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
-        links = scratch.table(passed_on.distinct())
+        passed_on = salted_join(links, lowest, ["root"], spread_by="node", how="left")
+        links = scratch.table(passed_on.select("node", F.coalesce("lowest", "root").alias("root")).distinct())
 
         lowest = scratch.table(_lowest_roots(links))
-        joined_up = links.join(lowest, "node").where("root > lowest").select("root", "lowest")
+        joined_up = salted_join(links, lowest, ["node"], spread_by="root").where("root > lowest").drop("node")
         links = scratch.table(lowest.union(joined_up).toDF("node", "root").distinct())
     return links
 

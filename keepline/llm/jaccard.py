@@ -22,6 +22,7 @@ from keepline.llm.prefix_filter import cheapest_matches
 from keepline.llm.shingles import shared_shingles, shingle_sets
 from keepline.llm.tiles import CELL_SETS, search_links
 from keepline.operators.frames import broadcast_if_small
+from keepline.operators.joins import salted_join
 from keepline.sources.workspace import Scratch, stage_table
 
 SHINGLE_WORDS = 5
@@ -63,7 +64,7 @@ def jaccard_groups(
         roots = connected_components(found.select("id", "root"), scratch)
         outcomes = scratch.table(_outcomes(sets, found, roots, threshold))
 
-        linked = linkable.select("id", "twins").join(outcomes, "twins").drop("twins")
+        linked = salted_join(linkable.select("id", "twins"), outcomes, ["twins"], spread_by="id").drop("twins")
         groups = sizes.unionByName(keyless).join(linked, "id", "left").select(
             F.col("id").alias(key),
             F.col("size").alias("n_shingles"),

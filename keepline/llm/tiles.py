@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.prefix_filter import join_tile
+from keepline.operators.joins import salted_join
 from keepline.sources.workspace import Scratch
 
 # A cell holds about CELL_SETS sets of up to SET_TOKENS tokens, and correspondingly fewer of larger ones.
@@ -24,7 +25,8 @@ def search_links(sets: DataFrame, threshold: Fraction, cell_sets: int, scratch:
     prefix = F.explode(F.slice("tokens", 1, "prefix"))
     entries = sets.select("id", "members", "shared", "matches", prefix.alias("token"))
     lists = entries.groupBy("token").agg(F.min("id").alias("anchor"), F.count("*").alias("holders"))
-    postings = scratch.table(entries.join(scratch.table(lists.where("holders > 1").drop("holders")), "token"))
+    anchors = scratch.table(lists.where("holders > 1").drop("holders"))
+    postings = scratch.table(salted_join(entries, anchors, ["token"], spread_by="id"))
 
     room = F.greatest("shared", F.lit(SET_TOKENS)).alias("room")
     parts = F.ceil(F.sum("room") / (cell_sets * SET_TOKENS)).alias("parts")
@@ -53,13 +55,14 @@ def _with_cliques(
     crowded = scratch.table(sizes.where("parts > 1"))
     if crowded.isEmpty():
         return anchored.withColumn("clique", F.lit(False))
-    crowds = scratch.table(anchored.join(crowded, "anchor").join(sets.select("id", "size", "tokens"), "id"))
+    in_crowds = salted_join(anchored, crowded, ["anchor"], spread_by="id")
+    crowds = scratch.table(in_crowds.join(sets.select("id", "size", "tokens"), "id"))
     holders = crowds.select("anchor", "crowd", F.explode("tokens").alias("token")).groupBy("anchor", "crowd", "token")
     cores = holders.count().where("2 * count > crowd").groupBy("anchor").agg(F.collect_list("token").alias("core"))
 
     overlap = F.expr("2L * size(array_intersect(tokens, core)) - size(core)")
     close = threshold.denominator * overlap >= threshold.numerator * (2 * F.col("size") - overlap)
-    cliques = crowds.join(scratch.table(cores), "anchor").select("id", close.alias("clique"))
+    cliques = salted_join(crowds, scratch.table(cores), ["anchor"], spread_by="id").select("id", close.alias("clique"))
     return scratch.table(anchored.join(cliques, "id", "left").fillna(False, "clique"))
 
 
@@ -70,7 +73,8 @@ def _cells(placed: DataFrame, parts: Column, scratch: Scratch) -> DataFrame:
     zones = scratch.table(placed.groupBy("anchor", "clique").agg(*totals))
     cell = F.struct("zone", F.pmod(F.xxhash64("id"), "parts").alias("part")).alias("cell")
     others = F.expr("everyone - members as others")
-    return placed.join(zones, ["anchor", "clique"]).select("id", cell, "clique", "parts", others)
+    zoned = salted_join(placed, zones, ["anchor", "clique"], spread_by="id")
+    return zoned.select("id", cell, "clique", "parts", others)
 
 
 def _tiles(postings: DataFrame, cells: DataFrame, parts: Column, scratch: Scratch) -> DataFrame:
@@ -78,7 +82,8 @@ def _tiles(postings: DataFrame, cells: DataFrame, parts: Column, scratch: Scratc
     visits = scratch.table(_visits(postings, cells, scratch))
     hosts = scratch.table(visits.select("host", "guest.zone.room").groupBy("host").agg(parts))
     party = F.pmod(F.xxhash64("guest"), "parts")
-    across = visits.join(hosts, "host").select("host", party, F.explode(F.array("host", "guest"))).distinct()
+    hosted = salted_join(visits, hosts, ["host"], spread_by="guest")
+    across = hosted.select("host", party, F.explode(F.array("host", "guest"))).distinct()
     within = cells.where("not clique").groupBy("cell").count().where("count > 1")
     return across.union(within.select("cell", F.lit(-1), "cell")).toDF("host", "party", "cell")
 

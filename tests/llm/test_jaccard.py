@@ -68,7 +68,13 @@ def test_components_and_link_counts_are_those_of_all_pairs(spark, monkeypatch, w
     assert sorted(found.collect()) == all_pairs(texts, width, Fraction(similarity))
 
 
-def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+def test_no_link_is_lost_when_every_lookup_is_salted(spark, large_lookups):
+    texts = edited_texts(2)
+    groups = jaccard_groups(documents_of(spark, texts), shingle_words=2, similarity=0.55, cell_sets=16)
+    assert sorted(map(tuple, groups.collect())) == all_pairs(texts, 2, Fraction("0.55"))
+
+
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch, any_lookups):
     seated, join_tile = spark.sparkContext.accumulator(0), tiles.join_tile
 
     def counted(tile, threshold):
