@@ -2,23 +2,40 @@
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 
 # How the common 50k byte-level vocabularies split a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and the digits that Unicode has gained since version 16.0, by whose classes tiktoken splits.
+NEWER_LETTERS = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011df1\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3"
+    "\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191"
+    "\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
+    "\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+NEWER_DIGITS = "\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6"
+
+_NEWER = f"[{NEWER_LETTERS}{NEWER_DIGITS}]"
+_NEVER_ASSIGNED = "\uffff"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A token's rank is also its id. ``pattern`` has no capturing group.
 
-    Its letters and digits are those of the Unicode version that the ``regex`` package knows. Other tokenizers may split
-    differently at characters that are newer than theirs.
+    Its letters and digits are those of Unicode 16.0, as in tiktoken; the newer ones count as unassigned characters.
     """
 
     ranks: Mapping[bytes, int]
@@ -34,6 +51,15 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The words of each text."""
+        word = regex.compile(self.pattern)
+        for text, has_newer in zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEWER).to_pylist()):
+            if has_newer:
+                yield [text[slice(*match.span())] for match in word.finditer(regex.sub(_NEWER, _NEVER_ASSIGNED, text))]
+            else:
+                yield word.findall(text)
+
     def token_bytes(self) -> pa.Array:
         """The bytes of each token at the position of its id; null for an id that is not in use."""
         by_id = {rank: token for token, rank in self.ranks.items()}

@@ -20,7 +20,6 @@ from itertools import chain, count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,7 +118,7 @@ def _encode(
     rows = documents.select(F.struct(*keep).alias("key"), whole_text(text).alias("text"))
     key = rows.schema["key"].dataType.toNullable()
     layout = StructType.fromDDL("words array<string>, runs array<array<binary>>").add("keys", ArrayType(key))
-    split = rows.mapInArrow(partial(_split_into_blocks, pattern=vocabulary.pattern), layout)
+    split = rows.mapInArrow(partial(_split_into_blocks, vocabulary=vocabulary), layout)
     blocks = stage_table(split.withColumn("block", F.monotonically_increasing_id()))
 
     distinct = blocks.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
@@ -173,11 +172,11 @@ class _Block:
         )
 
 
-def _split_into_blocks(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
-    split, block = regex.compile(pattern).findall, _Block()
+def _split_into_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    block = _Block()
     for batch in batches:
         for piece in text_pieces(batch["text"]):
-            block.add(batch["key"][piece], map(split, batch["text"][piece].to_pylist()))
+            block.add(batch["key"][piece], vocabulary.split(batch["text"][piece]))
             if block.is_full():
                 yield block.as_row()
                 block = _Block()

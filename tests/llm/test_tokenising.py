@@ -4,6 +4,7 @@ import hashlib
 import struct
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -89,3 +90,17 @@ def test_an_absent_or_incomplete_vocabulary_is_refused(tmp_path):
         load_vocabulary(str(tmp_path))
     with pytest.raises(ValueError, match="single byte"):
         Vocabulary({b"a": 0})
+
+
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_in_the_same_classes_as_in_the_library(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    vocabulary = Vocabulary(SINGLE_BYTES, pattern)
+    matched = bytes(library_encoding(vocabulary).encode_ordinary(everything)).decode()
+    assert not set(next(vocabulary.split(pa.array([everything])))) ^ set(matched)
+
+
+def test_texts_with_newer_letters_and_digits_get_the_library_ids(spark, vocabulary):
+    texts = ["the\ua7ce's end", "\U000323b0't 12\U00011de0're", "plain's"]
+    encoded = encode_texts(documents_of(spark, texts), vocabulary).toArrow().sort_by("doc_id")
+    assert encoded["ids"].to_pylist() == list(map(library_encoding(vocabulary).encode_ordinary, texts))
