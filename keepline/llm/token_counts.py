@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.llm.batches import lists_of
+from keepline.llm.batches import lists_of, use_small_batches
 from keepline.operators.ordering import running_totals
+from keepline.sources.files import qualified
 from keepline.sources.workspace import stage_table
 
 BLOCK_TOKENS = 2**22
@@ -27,25 +29,32 @@ def count_document_tokens(
 ) -> DataFrame:
     """One row per document: ``file``, ``document`` and ``token_offset`` (both from 0), ``n_tokens`` and ``terminated``.
 
-    The files under ``path`` hold nothing but integers of the NumPy type ``token_type``. They are read in blocks, so
-    that one huge file is shared by many tasks, through PyArrow's file systems (local, HDFS, S3, GCS, Azure). Each
-    block reports the stretches between its separators. A prefix sum over the blocks numbers the stretches, and those
-    that touch a block's edge are added up by that number, however many blocks a document spans.
+    The files under ``path`` hold nothing but integers of the NumPy type ``token_type``. They are scanned in blocks,
+    each of which reports the stretches between its separators. A prefix sum over the blocks numbers the stretches, and
+    those that touch a block's edge are added up by that number, however many blocks a document spans.
+
+    Where PyArrow can open the store, the blocks of one huge file are shared by many tasks. In any other store, such as
+    ``viewfs`` or ``s3a``, Spark reads each file in one task, and stops at a file of more than 2 GB.
 
     ``n_tokens`` leaves out the separator, so two in a row enclose a document of 0 tokens. Tokens after a file's last
     separator are a document that is not ``terminated``. An empty file has none, and bytes at the end of a file that
     make no whole token are ignored. Equal documents and equal files are all counted.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=name_pattern, recursiveFileLookup=True)
-    tokens = F.expr(f"length div {np.dtype(token_type).itemsize}").alias("tokens")
-    sizes = reader.load(path).select(F.col("_metadata.file_path").alias("file"), tokens).where("tokens > 0")
+    width = np.dtype(token_type).itemsize
+    stored = reader.load(path).selectExpr("_metadata.file_path as file", f"length div {width} as tokens", "content")
     starts = F.explode(F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(block_tokens)))
     size = F.least(F.col("tokens") - F.col("start"), F.lit(block_tokens)).alias("size")
-    blocks = sizes.withColumn("start", starts).select("file", "start", size)
+    blocks = stored.where("tokens > 0").withColumn("start", starts).select("file", "start", size, "content")
+    if _opens_in_arrow(qualified(spark, path)):
+        tasks = max(blocks.count() // BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
+        blocks = blocks.drop("content").repartition(tasks)
+    else:
+        use_small_batches(spark)
+        blocks = blocks.withColumn("content", F.expr(f"substring(content, start * {width} + 1, size * {width})"))
 
-    tasks = max(blocks.count() // BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
     scan = partial(_find_separators, separator=separator, token_type=token_type)
-    found = blocks.repartition(tasks).mapInArrow(scan, "file string, start long, size long, separators array<int>")
+    found = blocks.mapInArrow(scan, "file string, start long, size long, separators array<int>")
     scanned = stage_table(found.withColumn("ended", F.size("separators")))
     numbered = running_totals(scanned, ["file"], ["start"], ["ended"])
 
@@ -65,12 +74,26 @@ def count_document_tokens(
     return inner.union(stitched).where("terminated or n_tokens > 0")
 
 
+def _opens_in_arrow(uri: str) -> bool:
+    store = urlsplit(uri)
+    try:
+        FileSystem.from_uri(f"{store.scheme}://{store.netloc}/")
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _read_range(uri: str, offset: int, length: int) -> bytes:
+    file_system, path = FileSystem.from_uri(uri)
+    with file_system.open_input_file(path) as file:
+        return file.read_at(length, offset)
+
+
 def _find_separators(batches: Iterator[pa.RecordBatch], separator: int, token_type: str) -> Iterator[pa.RecordBatch]:
     width = np.dtype(token_type).itemsize
     for batch in batches:
         for number, block in enumerate(batch.to_pylist()):
-            file_system, path = FileSystem.from_uri(block["file"])
-            with file_system.open_input_file(path) as file:
-                tokens = np.frombuffer(file.read_at(block["size"] * width, block["start"] * width), dtype=token_type)
-            found = np.flatnonzero(tokens == separator).astype(np.int32)
-            yield batch.slice(number, 1).append_column("separators", lists_of(found, np.array([len(found)])))
+            content = block.get("content") or _read_range(block["file"], block["start"] * width, block["size"] * width)
+            found = np.flatnonzero(np.frombuffer(content, dtype=token_type) == separator).astype(np.int32)
+            place = batch.select(["file", "start", "size"]).slice(number, 1)
+            yield place.append_column("separators", lists_of(found, np.array([len(found)])))

@@ -45,3 +45,10 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, many_partitions,
 def test_a_folder_without_tokens_has_no_documents(spark, tmp_path):
     (tmp_path / "empty.bin").touch()
     assert count_document_tokens(spark, str(tmp_path), END).isEmpty()
+
+
+def test_files_in_a_store_that_only_spark_can_open(spark, tmp_path):
+    np.array([5, 6, 7, 8, 0, 0, 9, 0, 4], dtype="<u2").tofile(tmp_path / "part one.bin")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.corpus.link./tokens", tmp_path.as_uri())
+    counts = count_document_tokens(spark, "viewfs://corpus/tokens", separator=0, block_tokens=3).drop("file")
+    assert sorted(counts.collect()) == [(0, 0, 4, True), (1, 5, 0, True), (2, 6, 1, True), (3, 8, 1, False)]
