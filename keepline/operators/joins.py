@@ -55,6 +55,20 @@ def join_lookup(
     return _joined(rows, F.broadcast(lookup), keys, how, null_safe, condition)
 
 
+def rows_listed(rows: DataFrame, keys: DataFrame, listed: bool = True) -> DataFrame:
+    """The rows that are ``listed`` in ``keys``, by all its columns, or those that are not. Null is never listed.
+
+    Unlike a salt from the row's values, this also spreads the copies of one row: they are dealt by the partition that
+    they come from, which a retried task reads again. As in ``join_lookup``, ``keys`` is read twice.
+    """
+    return join_lookup(rows, keys, keys.columns, F.spark_partition_id(), "semi" if listed else "anti")
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of ``keys`` that several rows have. Only these columns are shuffled."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*keys)
+
+
 def _check(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> None:
     """Other joins would return the copies of a lookup row, and equal keys of different types hash differently."""
     ensure(how in ("inner", "left", "semi", "anti"), f"A lookup cannot be joined as {how}")

@@ -8,7 +8,8 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, FloatType, Inte
 
 from keepline.functions.ratios import clamp, rounded_percent
 from keepline.functions.sql_text import quote_name, sql_as_text
-from keepline.operators.frames import broadcast_if_small, literal_frame, melt, union_labelled
+from keepline.operators.frames import literal_frame, melt, union_labelled
+from keepline.operators.joins import rows_listed
 from keepline.sources.workspace import checkpoint
 
 # 2^14 registers per sketch give a standard error of about 0.8%.
@@ -138,8 +139,8 @@ def count_duplicate_rows(frame: DataFrame) -> int:
 
 def _confirmed_duplicates(frame: DataFrame, fingerprints: DataFrame) -> int:
     """Only the rows whose fingerprint has several ``_copies`` are shuffled and compared whole."""
-    repeated = broadcast_if_small(fingerprints.where(F.col("_copies") > 1).select("_fingerprint"))
-    suspects = frame.join(repeated, row_fingerprint(frame) == F.col("_fingerprint"), "left_semi")
+    repeated = checkpoint(fingerprints.where(F.col("_copies") > 1).select("_fingerprint"))
+    suspects = rows_listed(frame.withColumn("_fingerprint", row_fingerprint(frame)), repeated)
     copies = suspects.groupBy(*map(quote_name, frame.columns)).agg(F.count("*").alias("_copies"))
     return copies.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0
 

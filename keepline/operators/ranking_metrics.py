@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.ratios import ceil_divide, clamp, floor_divide, ratio_or_zero
 from keepline.operators.classification import class_counts, confusion_counts, with_threshold_metrics
-from keepline.operators.frames import broadcast_if_small
+from keepline.operators.joins import join_lookup, rows_listed
 from keepline.operators.ordering import running_totals
 from keepline.sources.workspace import checkpoint
 
@@ -95,7 +95,7 @@ def _settle_contested_seats(summary: DataFrame, scored: DataFrame, by: Sequence[
         return settled
 
     contenders = (
-        scored.join(broadcast_if_small(contests), [*by, "score"])
+        join_lookup(scored, checkpoint(contests), [*by, "score"], spread_by="subscriber_id")
         .groupBy(*by, "subscriber_id", "label", "contested_seats")
         .agg(F.count("*").alias("copies"))
     )
@@ -205,5 +205,5 @@ def estimate_curve_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     accepted, doubtful = estimates.where("certain").drop("certain"), estimates.where("not certain").select(*by)
     if doubtful.isEmpty():
         return accepted
-    exact = score_curve(scored.join(broadcast_if_small(doubtful), list(by), "left_semi"), by)
+    exact = score_curve(rows_listed(scored, checkpoint(doubtful)), by)
     return accepted.unionByName(exact.groupBy(*by).agg(*figures))

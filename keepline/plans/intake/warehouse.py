@@ -10,14 +10,15 @@ from keepline.functions.parsing import is_unreadable, parse_as
 from keepline.functions.sql_text import quote_name, sql_as_text, sql_tidy
 from keepline.functions.text import tidy
 from keepline.operators.cleaning import with_numeric_flags
-from keepline.operators.frames import broadcast_if_small, columns_of, literal_frame
+from keepline.operators.frames import columns_of, literal_frame
+from keepline.operators.joins import repeated_keys, rows_listed
 from keepline.operators.tickets import unmatched_ticket_rows
 from keepline.sources import files
 from keepline.sources.csv_files import read_csv, write_csv
 from keepline.sources.outputs import Outputs
 from keepline.sources.schemas import BUSINESS_TABLES, SERVICE_REQUESTS, SUBSCRIBERS, TableSpec
 from keepline.sources.tables import read_table, read_tables, require_columns
-from keepline.sources.workspace import Scratch
+from keepline.sources.workspace import Scratch, checkpoint
 
 _MANIFEST = """
     table_name string, row_count bigint, column_count int, empty_fields bigint, flags_set bigint, folder string
@@ -134,6 +135,6 @@ def _load_table(spec: TableSpec, folder: str, outputs: Outputs) -> tuple[int, in
 
 def _one_row_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
     """The least row of a key, so that every load of the same files agrees. Only repeated keys are shuffled."""
-    repeated = broadcast_if_small(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
-    least = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.min(F.struct(*rows.columns)).alias("row"))
-    return least.select("row.*").unionByName(rows.join(repeated, key, "left_anti"))
+    repeated = checkpoint(repeated_keys(rows, key))
+    least = rows_listed(rows, repeated).groupBy(key).agg(F.min(F.struct(*rows.columns)).alias("row"))
+    return least.select("row.*").unionByName(rows_listed(rows, repeated, listed=False))

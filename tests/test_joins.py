@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keepline.errors import KeeplineError
 from keepline.operators import joins
 from keepline.operators.frames import literal_frame
-from keepline.operators.joins import join_lookup
+from keepline.operators.joins import join_lookup, repeated_keys, rows_listed
 from tests.support import plan_of
 
 ROWS = [(number % 150, (None, "hot", "hot", f"k{number % 40}")[number % 4]) for number in range(400)]
@@ -36,6 +36,15 @@ def test_a_key_with_most_rows_is_shared_by_the_tasks(spark, large_lookups):
     assert per_task.total() == 16_000 and len(per_task) == 8 and max(per_task.values()) < 4000
 
 
+def test_the_copies_of_one_row_are_shared_by_the_tasks(spark, large_lookups):
+    rows = spark.range(0, 16_000, numPartitions=40).selectExpr("if(id % 4 = 0, nullif(id, 8), -1) as key")
+    repeated = repeated_keys(rows, ["key"])
+    per_task = Counter(task for task, _ in rows_listed(rows, repeated).select(F.spark_partition_id(), "key").collect())
+    assert per_task.total() == 12_000 and max(per_task.values()) < 6000
+    others = Counter(key for (key,) in rows_listed(rows, repeated, listed=False).collect())
+    assert others == Counter([0, 4, None, *range(12, 16_000, 4)])
+
+
 def test_empty_sides(spark, large_lookups):
     rows = spark.range(5).withColumn("key", F.col("id"))
     assert join_lookup(rows.limit(0), rows.select("key"), ["key"], "id").count() == 0
