@@ -3,7 +3,10 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import SparkSession
 
 from keepline import streaming
 from keepline.errors import KeeplineError
@@ -12,7 +15,7 @@ from keepline.plans.assistant.query_service import QueryService, Status
 from keepline.session import build_session
 
 # The job parameters that can be set from the command line; each job is offered those that it has.
-_OPTIONS = {
+OPTIONS = {
     "source_dir": {"required": True, "help": "folder of the source tables"},
     "output_dir": {"help": "folder to write to; a new one under spark.checkpoint.dir by default"},
     "model_dir": {"help": "model folder of a training job, to use instead of the saved model"},
@@ -31,42 +34,64 @@ def all_jobs() -> dict[str, Callable]:
     return {name: getattr(area, name) for area in areas for name in area.__all__}
 
 
-def _parser() -> argparse.ArgumentParser:
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that ``arguments`` name and return the exit status."""
     parser = argparse.ArgumentParser("keepline", description="Subscriber retention analytics on Apache Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        for option, parameter in inspect.signature(job).parameters.items():
-            if option in _OPTIONS:
-                command.add_argument(f"--{option.replace('_', '-')}", default=parameter.default, **_OPTIONS[option])
-        command.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
-
-    ask = commands.add_parser("ask", help="Answer one question through the guarded query service, and log it.")
+    add_command = add_jobs(parser, all_jobs())
+    ask = add_command("ask", help="Answer one question through the guarded query service, and log it.")
     for option in ("source_dir", "output_dir", "model_dir"):
-        ask.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+        ask.add_argument(_flag(option), **OPTIONS[option])
     ask.add_argument("--question", required=True)
     ask.add_argument("--statement", help="not needed for a question about the churn model")
-    return parser
+    ask.set_defaults(action=_ask)
+    return run_command(parser, arguments)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that ``arguments`` name and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    command, result_dir = options.pop("command"), options.pop("result", None)
-    spark = build_session(f"keepline {command}")
+def add_jobs(
+    parser: argparse.ArgumentParser, jobs: Mapping[str, Callable], options: Mapping[str, dict] = OPTIONS
+) -> Callable[..., argparse.ArgumentParser]:
+    """Give ``parser`` a command for each of ``jobs``. Returns the function that adds further commands."""
+    add_command = parser.add_subparsers(dest="command", required=True, metavar="JOB").add_parser
+    for name, job in jobs.items():
+        set_job(add_command(name, help=inspect.getdoc(job).splitlines()[0].replace("%", "%%")), job, options)
+    return add_command
+
+
+def set_job(parser: argparse.ArgumentParser, job: Callable, options: Mapping[str, dict] = OPTIONS) -> None:
+    """Make ``parser`` run ``job``, and offer those of ``options`` that the job has a parameter for."""
+    parser.description = inspect.getdoc(job)
+    for option, parameter in inspect.signature(job).parameters.items():
+        if option in options:
+            parser.add_argument(_flag(option), default=parameter.default, **options[option])
+    parser.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
+    parser.set_defaults(action=partial(_run_job, job))
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> int:
+    """Do what ``arguments`` ask of ``parser`` and return the exit status. Expected problems get no traceback."""
+    options = vars(parser.parse_args(arguments))
+    command, action = options.pop("command", parser.prog), options.pop("action")
     try:
-        if command == "ask":
-            request = options.pop("question"), options.pop("statement")
-            served = QueryService(spark, **options).run(*request)
-            print(served.answer)
-            return 0 if served.status is Status.SUCCESS else 1
-        result = all_jobs()[command](spark, **options)
+        return action(build_session(f"keepline {command}"), **options)
     except KeeplineError as problem:
         print(f"{command}: {problem}", file=sys.stderr)
         return 1
-    if result_dir:
-        result.write.parquet(result_dir)
+
+
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"
+
+
+def _run_job(job: Callable, spark: SparkSession, result: str | None, **options: object) -> int:
+    rows = job(spark, **options)
+    if result:
+        rows.write.parquet(result)
     else:
-        result.show(truncate=40)
+        rows.show(truncate=40)
     return 0
+
+
+def _ask(spark: SparkSession, question: str, statement: str | None, **folders: str | None) -> int:
+    served = QueryService(spark, **folders).run(question, statement)
+    print(served.answer)
+    return 0 if served.status is Status.SUCCESS else 1
