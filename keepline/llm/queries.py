@@ -1,7 +1,7 @@
 """The corpus operators applied, with their production settings, to the tables of a source folder.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``embeddings`` (vec_id,
-embedding) and ``pages`` (page_id, url).
+embedding), ``pages`` (page_id, url) and ``files`` (repository, path, text).
 """
 
 import os
@@ -15,6 +15,7 @@ from keepline.llm.byte_pairs import Vocabulary
 from keepline.llm.columns import in_fold, words_of
 from keepline.llm.jaccard import jaccard_groups
 from keepline.llm.language import LanguageModel
+from keepline.llm.licences import scan_licences
 from keepline.llm.mixing import cyclic_weights, mix_sources, word_variety
 from keepline.llm.neighbours import nearest_neighbours
 from keepline.llm.repetition import repetition_report
@@ -46,6 +47,11 @@ SITE_RULES = (
 _PATTERN_PRIORITY, _SITE_PRIORITY = 0, 1
 
 
+def file_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence that every file states, or inherits from the nearest folder with a licence file."""
+    return scan_licences(read_table(spark, source_dir, "files", ["repository", "path", "text"]))
+
+
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of every embedding whose id is divisible by 20."""
     embeddings = read_table(spark, source_dir, "embeddings", ["vec_id", "embedding"])
