@@ -5,8 +5,14 @@ return the columns that they were given, whatever these are called. An empty tab
 and no text is ever cut. Ties are settled as each operator states.
 """
 
+import argparse
+import sys
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from keepline.cli import OPTIONS, run_command, set_job
 from keepline.llm.columns import rows_where
 from keepline.llm.jaccard import drop_near_duplicates
 from keepline.llm.language import LanguageModel
@@ -14,7 +20,8 @@ from keepline.llm.mixing import mixed_documents
 from keepline.llm.queries import mix_by_words, tokenise
 from keepline.llm.repetition import repetition_report
 from keepline.sources.outputs import Outputs
-from keepline.sources.tables import read_table
+from keepline.sources.progress import Progress
+from keepline.sources.tables import TABLE_SUFFIX, read_table, table_path
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -61,9 +68,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the table ``documents`` through all stages. Each result is written under its stage's name and read again."""
+    """Take the table ``documents`` through all stages. Each result is written under its stage's name and read again.
+
+    Called again with the same ``output_dir``, it keeps the stages that have finished and goes on from the first that
+    has not. It refuses to do so with other documents, or if they have changed.
+    """
     outputs = Outputs.of(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents", ["doc_id", "text", "lang", "source"])
+    progress = Progress(outputs, table_path(sf_dir, "documents"))
+
+    def write(name: str, stage: Callable[..., DataFrame], given: DataFrame) -> None:
+        outputs.table(name, stage(spark, given, sf_dir))
+
     for name, stage in STAGES:
-        docs = outputs.table(name, stage(spark, docs, sf_dir))
+        progress.finish(name + TABLE_SUFFIX, partial(write, name, stage, docs))
+        docs = read_table(spark, outputs.folder, name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the pipeline from the command line and return the exit status."""
+    parser = argparse.ArgumentParser("corpus_pipeline")
+    set_job(parser, run, {**OPTIONS, "sf_dir": OPTIONS["source_dir"]})
+    return run_command(parser, arguments)
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from keepline.errors import UsageError
 from keepline.llm import queries
 from tests.llm.corpus import ODD_TEXTS, TABLES, library_encoding, split_words
 
@@ -51,6 +52,31 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus, vocabulary,
         assert row["decoded_sha256"] == hashlib.sha256(texts[row["doc_id"]].encode()).hexdigest()
 
 
+def test_a_stopped_run_goes_on_from_its_first_unfinished_stage(spark, corpus, output, monkeypatch):
+    started = []
+
+    def keep_even(spark, docs, sf_dir):
+        started.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def keep_few(spark, docs, sf_dir):
+        started.append("few")
+        if started.count("few") == 1:
+            raise InterruptedError
+        return docs.where("doc_id < 5")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("few", keep_few)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, corpus.folder, str(output))
+    assert corpus_pipeline.main(["--sf-dir", corpus.folder, "--output-dir", str(output)]) == 0
+    result = corpus_pipeline.run(spark, corpus.folder, str(output))
+    assert started == ["even", "few", "few"] and sorted(row["doc_id"] for row in result.collect()) == [0, 2, 4]
+
+    corpus.add_texts(["one more"])
+    with pytest.raises(UsageError, match="another source version"):
+        corpus_pipeline.run(spark, corpus.folder, str(output))
+
+
 @pytest.mark.parametrize(
     "query",
     [
