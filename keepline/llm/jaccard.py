@@ -4,7 +4,8 @@
 2. Documents of the same size and the same shared shingles are *twins*: they link alike, so one stands for all. Exact
    copies are twins, and so are the pages of one template that differ in a serial number.
 3. Each set chooses its prefix and the matches to ask of it. Sets that share prefix tokens meet in *tiles* of bounded
-   size. The close members of a large group are shown to link all at once, and need no tile among themselves.
+   size. The close members of a large group are shown to link all at once, and need no tile among themselves. If only
+   components are wanted, neither do any that link with the group's most typical member.
 4. A task filters and verifies the pairs of one tile. It reports link counts and a spanning forest, never the pairs.
 """
 
@@ -36,6 +37,7 @@ def jaccard_groups(
     shingle_words: int = SHINGLE_WORDS,
     similarity: float = SIMILARITY,
     cell_sets: int = CELL_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: the integer ``key``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -44,6 +46,9 @@ def jaccard_groups(
     partners. No candidate is capped or sampled. Shingles are compared by hash, so two texts of n words each miscount
     one with a probability of about n² / 2⁵⁷.
 
+    Without ``count_links`` there is no ``n_links``. The components are the same, but the near copies of a much-copied
+    text are compared with that text instead of with each other.
+
     Words stand between ASCII white space, and A to Z count as lower case. A text of fewer than ``shingle_words`` words
     is one shingle; a null or blank text has none and links with nothing. A key counts once, with its greatest text.
     A row with a null key links with nothing and has a null component. Texts of any length are compared whole, an empty
@@ -60,7 +65,7 @@ def jaccard_groups(
         sizes, shared = shared_shingles(one_row_per_id(texts.where(F.isnotnull("id")), "text"), shingle_words, scratch)
         linkable = scratch.table(_linkable(shared, threshold))
         sets = scratch.table(_with_prefixes(_one_of_twins(linkable)))
-        found = scratch.table(search_links(sets, threshold, cell_sets, scratch))
+        found = scratch.table(search_links(sets, threshold, cell_sets, count_links, scratch))
         roots = connected_components(found.select("id", "root"), scratch)
         outcomes = scratch.table(_outcomes(sets, found, roots, threshold))
 
@@ -71,7 +76,7 @@ def jaccard_groups(
             F.coalesce("component", "id").alias("component_id"),
             F.coalesce("links", F.lit(0)).alias("n_links"),
         )
-        return stage_table(groups)
+        return stage_table(groups if count_links else groups.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -86,10 +91,10 @@ def drop_near_duplicates(
     Of several rows with that key, one with the greatest text stays. Rows that link with nothing all stay, among them
     those with a null key or without words. The other columns may have any names.
     """
-    groups = jaccard_groups(documents, key, text, shingle_words, similarity).toDF("id", "size", "component", "links")
+    groups = jaccard_groups(documents, key, text, shingle_words, similarity, count_links=False)
     rows = documents.select(F.col(key).cast("long"), whole_text(text), F.struct("*")).toDF("id", "text", "row")
     repeated = rows.where(F.isnotnull("id")).groupBy("id").count().where("count > 1").select("id")
-    surplus = groups.where("id > component").select("id")
+    surplus = groups.toDF("id", "size", "component").where("id > component").select("id")
 
     single = rows.join(broadcast_if_small(surplus.union(repeated)), "id", "left_anti")
     contested = rows.join(broadcast_if_small(repeated.join(surplus, "id", "left_anti")), "id", "left_semi")

@@ -20,8 +20,13 @@ CELL_SETS = 1024
 SET_TOKENS = 1024
 
 
-def search_links(sets: DataFrame, threshold: Fraction, cell_sets: int, scratch: Scratch) -> DataFrame:
-    """Rows of a set's ``id``, a ``root`` that it is connected to, and a number of members that it has ``linked`` to."""
+def search_links(
+    sets: DataFrame, threshold: Fraction, cell_sets: int, count_links: bool, scratch: Scratch
+) -> DataFrame:
+    """Rows of a set's ``id``, a ``root`` that it is connected to, and a number of members that it has ``linked`` to.
+
+    Without ``count_links`` the roots give the same components, but the numbers only tell whether a set has any link.
+    """
     prefix = F.explode(F.slice("tokens", 1, "prefix"))
     entries = sets.select("id", "members", "shared", "matches", prefix.alias("token"))
     lists = entries.groupBy("token").agg(F.min("id").alias("anchor"), F.count("*").alias("holders"))
@@ -31,7 +36,8 @@ def search_links(sets: DataFrame, threshold: Fraction, cell_sets: int, scratch:
     room = F.greatest("shared", F.lit(SET_TOKENS)).alias("room")
     parts = F.ceil(F.sum("room") / (cell_sets * SET_TOKENS)).alias("parts")
     anchored = scratch.table(postings.groupBy("id", "members", room).agg(F.min("anchor").alias("anchor")))
-    cells = scratch.table(_cells(_with_cliques(anchored, sets, parts, threshold, scratch), parts, scratch))
+    placed = _with_settled(anchored, sets, parts, threshold, count_links, scratch)
+    cells = scratch.table(_cells(placed, parts, scratch))
     seats = cells.select("id", "cell").join(scratch.table(_tiles(postings, cells, parts, scratch)), "cell")
 
     def search(tile: pa.Table) -> pa.Table:
@@ -39,42 +45,61 @@ def search_links(sets: DataFrame, threshold: Fraction, cell_sets: int, scratch:
 
     seated = sets.drop("twins").join(seats.select("id", "host", "party", F.expr("cell != host as second")), "id")
     found = seated.groupBy("host", "party").applyInArrow(search, "id long, root long, linked long")
-    return found.union(cells.where("clique").select("id", "cell.zone.id", "others"))
+    return found.union(cells.where("settled").select("id", "cell.zone.id", "others"))
 
 
-def _with_cliques(
-    anchored: DataFrame, sets: DataFrame, parts: Column, threshold: Fraction, scratch: Scratch
+def _with_settled(
+    anchored: DataFrame, sets: DataFrame, parts: Column, threshold: Fraction, count_links: bool, scratch: Scratch
 ) -> DataFrame:
-    """Where an anchor's sets overflow a cell, mark as its ``clique`` those that provably all link with each other.
+    """Where an anchor's sets overflow a cell, mark as ``settled`` those that need not be compared with each other.
 
     The *core* is the tokens that most of the sets hold. Two sets overlap in the core less what either lacks of it, or
-    more. If that bound would link each of them with a set like itself, it links the two. A clique's pairs are
-    therefore counted without being looked at, and a huge group of close copies costs time in proportion to its size.
+    more. If that bound would link each of them with a set like itself, it links the two. Such pairs are therefore
+    counted without being looked at, and a huge group of close copies costs time in proportion to its size.
+
+    If links are not counted, being connected is enough, and the more distant copies are settled as well.
     """
     sizes = anchored.groupBy("anchor").agg(parts, F.count("*").alias("crowd"))
     crowded = scratch.table(sizes.where("parts > 1"))
     if crowded.isEmpty():
-        return anchored.withColumn("clique", F.lit(False))
+        return anchored.withColumn("settled", F.lit(False))
     in_crowds = salted_join(anchored, crowded, ["anchor"], spread_by="id")
     crowds = scratch.table(in_crowds.join(sets.select("id", "size", "tokens"), "id"))
     holders = crowds.select("anchor", "crowd", F.explode("tokens").alias("token")).groupBy("anchor", "crowd", "token")
     cores = holders.count().where("2 * count > crowd").groupBy("anchor").agg(F.collect_list("token").alias("core"))
 
-    overlap = F.expr("2L * size(array_intersect(tokens, core)) - size(core)")
-    close = threshold.denominator * overlap >= threshold.numerator * (2 * F.col("size") - overlap)
-    cliques = salted_join(crowds, scratch.table(cores), ["anchor"], spread_by="id").select("id", close.alias("clique"))
-    return scratch.table(anchored.join(cliques, "id", "left").fillna(False, "clique"))
+    bound = F.expr("2L * size(array_intersect(tokens, core)) - size(core)")
+    bounded = salted_join(crowds, scratch.table(cores), ["anchor"], spread_by="id").withColumn("bound", bound)
+    if count_links:
+        marks = bounded.select("id", _links(F.col("bound"), 2 * F.col("size"), threshold).alias("settled"))
+    else:
+        hubs = bounded.groupBy("anchor").agg(F.expr("max_by(id, struct(bound / size, id)) as id"))
+        marks = _around_hubs(crowds, hubs, threshold, scratch)
+    return scratch.table(anchored.join(marks, "id", "left").fillna(False, "settled"))
+
+
+def _around_hubs(crowds: DataFrame, hubs: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """Settle each anchor's hub, the set closest to its core, and all sets that are verified to link with it."""
+    contents = crowds.join(hubs, "id", "left_semi").select("anchor", F.struct("id", "size", "tokens").alias("hub"))
+    beside_hub = salted_join(crowds, scratch.table(contents), ["anchor"], spread_by="id")
+    overlap = F.size(F.array_intersect("tokens", "hub.tokens")).cast("long")
+    settled = F.expr("id = hub.id") | _links(overlap, F.expr("size + hub.size"), threshold)
+    return beside_hub.select("id", settled.alias("settled"))
+
+
+def _links(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
+    return (threshold.denominator + threshold.numerator) * overlap >= threshold.numerator * both_sizes
 
 
 def _cells(placed: DataFrame, parts: Column, scratch: Scratch) -> DataFrame:
-    """An anchor's clique and its other sets are a zone each. Zones sort by the room of their cells."""
+    """An anchor's settled sets and its other sets are a zone each. Zones sort by the room of their cells."""
     zone = F.struct(F.ceil(F.sum("room") / parts).alias("room"), F.min("id").alias("id"))
     totals = zone.alias("zone"), parts, F.sum("members").alias("everyone")
-    zones = scratch.table(placed.groupBy("anchor", "clique").agg(*totals))
+    zones = scratch.table(placed.groupBy("anchor", "settled").agg(*totals))
     cell = F.struct("zone", F.pmod(F.xxhash64("id"), "parts").alias("part")).alias("cell")
     others = F.expr("everyone - members as others")
-    zoned = salted_join(placed, zones, ["anchor", "clique"], spread_by="id")
-    return zoned.select("id", cell, "clique", "parts", others)
+    zoned = salted_join(placed, zones, ["anchor", "settled"], spread_by="id")
+    return zoned.select("id", cell, "settled", "parts", others)
 
 
 def _tiles(postings: DataFrame, cells: DataFrame, parts: Column, scratch: Scratch) -> DataFrame:
@@ -84,14 +109,14 @@ def _tiles(postings: DataFrame, cells: DataFrame, parts: Column, scratch: Scratc
     party = F.pmod(F.xxhash64("guest"), "parts")
     hosted = salted_join(visits, hosts, ["host"], spread_by="guest")
     across = hosted.select("host", party, F.explode(F.array("host", "guest"))).distinct()
-    within = cells.where("not clique").groupBy("cell").count().where("count > 1")
+    within = cells.where("not settled").groupBy("cell").count().where("count > 1")
     return across.union(within.select("cell", F.lit(-1), "cell")).toDF("host", "party", "cell")
 
 
 def _visits(postings: DataFrame, cells: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of cells that may hold a link. Going by zones first keeps the cells of a clique from being paired."""
+    """The pairs of cells that may hold a link. Going by zones first keeps settled cells from being paired."""
     located = postings.select("id", "token", "matches").join(cells, "id")
-    by_cell = located.groupBy("token", "cell", F.expr("parts > 1 and not clique as inward"))
+    by_cell = located.groupBy("token", "cell", F.expr("parts > 1 and not settled as inward"))
     held = scratch.table(by_cell.agg(F.min("matches").alias("matches")))
     zones = scratch.table(held.select("token", "cell.zone").distinct())
     hosts = held.selectExpr("token", "cell.zone", "cell as host", "matches as host_matches")

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import functions as F
 
 from keepline.errors import UsageError
@@ -74,14 +75,20 @@ def test_no_link_is_lost_when_every_lookup_is_salted(spark, large_lookups):
     assert sorted(map(tuple, groups.collect())) == all_pairs(texts, 2, Fraction("0.55"))
 
 
-def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch, any_lookups):
-    seated, join_tile = spark.sparkContext.accumulator(0), tiles.join_tile
+@pytest.fixture
+def seated(spark, monkeypatch) -> Accumulator:
+    """Counts the sets in all tiles."""
+    count, join_tile = spark.sparkContext.accumulator(0), tiles.join_tile
 
     def counted(tile, threshold):
-        seated.add(len(tile))
+        count.add(len(tile))
         return join_tile(tile, threshold)
 
     monkeypatch.setattr(tiles, "join_tile", counted)
+    return count
+
+
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, seated, any_lookups):
     words = fresh_words(200, "hot")
     texts = [" ".join([*words[:at], f"edit{at}", *words[at + 1 :]]) for at in range(200)] + [" ".join(words[:165])]
     found = jaccard_groups(documents_of(spark, texts), cell_sets=10)
@@ -90,6 +97,29 @@ def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spa
     assert 200 < seated.value <= 220
 
 
+@pytest.mark.parametrize(("width", "similarity", "cell_sets"), [(5, "0.8", 4), (2, "0.55", 16)])
+def test_components_stay_the_same_if_links_are_not_counted(spark, width, similarity, cell_sets):
+    texts = edited_texts(width)
+    found = jaccard_groups(documents_of(spark, texts), "doc_id", "text", width, float(similarity), cell_sets, False)
+    assert sorted(found.collect()) == [row[:3] for row in all_pairs(texts, width, Fraction(similarity))]
+
+
+def test_distant_copies_are_connected_through_their_original(spark, seated):
+    draw, original = random.Random(3), fresh_words(200, "original")
+    copies = [list(original) for _ in range(200)]
+    for number, words in enumerate(copies):
+        for at in draw.sample(range(200), 4):
+            words[at] = f"edit{number}"
+    texts = list(map(" ".join, [*copies, original, copies[0][:170], original[:100]]))
+    expected = all_pairs(texts, 5, Fraction(4, 5))
+    assert np.median([links for *_, links in expected]) < 20 and [row[2] for row in expected] == [0] * 202 + [202]
+
+    found = jaccard_groups(documents_of(spark, texts), cell_sets=10, count_links=False)
+    assert sorted(found.collect()) == [row[:3] for row in expected]
+    # Twenty cells would seat every set twenty times.
+    assert seated.value < 3 * len(texts)
+
+
 def test_the_join_agrees_with_sql_on_odd_long_and_borderline_texts(spark, corpus):
     words, long = fresh_words(14, "edge"), fresh_words(30_000, "long")
     borderline = [words, words[:12], words[3:], long, long[:24_001], long[6001:], ["É"], ["é"], ["A", "b"], ["a\tB"]]
@@ -97,7 +127,7 @@ def test_the_join_agrees_with_sql_on_odd_long_and_borderline_texts(spark, corpus
     assert_same_table(jaccard_join(spark, corpus.folder), corpus.stated_result("jaccard_components"))
 
 
-def test_one_row_of_each_group_stays_whatever_its_columns(spark):
+def test_one_row_of_each_group_stays_whatever_its_columns(spark, any_lookups):
     rows = [(5, "a b"), (2, "A B"), (2, "A B"), (7, "x"), (7, "y"), (8, "y"), (None, "a b"), (3, None), (4, None)]
     clashing = dict.fromkeys(["id", "row", "size", "component_id", "count"], F.lit("clash"))
     documents = literal_frame(spark, rows, "doc_id long, text string").withColumns(clashing)
