@@ -6,7 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.operators.frames import broadcast_if_small
+from keepline.operators.joins import repeated_keys, rows_listed
+from keepline.sources.workspace import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -34,12 +35,11 @@ def one_row_per_id(rows: DataFrame, value: str) -> DataFrame:
 
     Repeated ids are found from the ids alone, so that the values of the other rows stay where they are.
     """
-    repeated = rows.groupBy("id").count().where("count > 1").select("id")
+    repeated = checkpoint(repeated_keys(rows, ["id"]))
     if repeated.isEmpty():
         return rows
-    repeated = broadcast_if_small(repeated)
-    chosen = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.max(value).alias(value))
-    return rows.join(repeated, "id", "left_anti").unionByName(chosen)
+    chosen = rows_listed(rows, repeated).groupBy("id").agg(F.max(value).alias(value))
+    return rows_listed(rows, repeated, listed=False).unionByName(chosen)
 
 
 def rows_where(rows: DataFrame, finding: Column, passes: Callable[[Column], Column]) -> DataFrame:

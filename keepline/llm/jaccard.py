@@ -22,9 +22,8 @@ from keepline.llm.components import connected_components
 from keepline.llm.prefix_filter import cheapest_matches
 from keepline.llm.shingles import shared_shingles, shingle_sets
 from keepline.llm.tiles import CELL_SETS, search_links
-from keepline.operators.frames import broadcast_if_small
-from keepline.operators.joins import salted_join
-from keepline.sources.workspace import Scratch, stage_table
+from keepline.operators.joins import repeated_keys, rows_listed, salted_join
+from keepline.sources.workspace import Scratch, checkpoint, stage_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -70,7 +69,8 @@ def jaccard_groups(
         outcomes = scratch.table(_outcomes(sets, found, roots, threshold))
 
         linked = salted_join(linkable.select("id", "twins"), outcomes, ["twins"], spread_by="id").drop("twins")
-        groups = sizes.unionByName(keyless).join(linked, "id", "left").select(
+        everyone = sizes.join(linked, "id", "left").unionByName(keyless, allowMissingColumns=True)
+        groups = everyone.select(
             F.col("id").alias(key),
             F.col("size").alias("n_shingles"),
             F.coalesce("component", "id").alias("component_id"),
@@ -93,11 +93,13 @@ def drop_near_duplicates(
     """
     groups = jaccard_groups(documents, key, text, shingle_words, similarity, count_links=False)
     rows = documents.select(F.col(key).cast("long"), whole_text(text), F.struct("*")).toDF("id", "text", "row")
-    repeated = rows.where(F.isnotnull("id")).groupBy("id").count().where("count > 1").select("id")
+    repeated = checkpoint(repeated_keys(rows, ["id"]))
     surplus = groups.toDF("id", "size", "component").where("id > component").select("id")
 
-    single = rows.join(broadcast_if_small(surplus.union(repeated)), "id", "left_anti")
-    contested = rows.join(broadcast_if_small(repeated.join(surplus, "id", "left_anti")), "id", "left_semi")
+    single = rows_listed(rows, surplus.union(repeated), listed=False)
+    if repeated.isEmpty():
+        return single.select("row.*")
+    contested = rows_listed(rows, checkpoint(repeated.join(surplus, "id", "left_anti")))
     chosen = contested.groupBy("id").agg(F.max_by("row", "text").alias("row"))
     return single.select("row").union(chosen.select("row")).select("row.*")
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from keepline.llm.batches import Words, lists_of, offsets_of, over_texts, places_within, run_starts, structs_of
 from keepline.llm.columns import whole_text
 from keepline.llm.crf import Chains, WordCrf
-from keepline.operators.frames import broadcast_if_small
+from keepline.operators.joins import join_lookup
 from keepline.settings import SEED
+from keepline.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
 PREDICTION_TYPE = "struct<lang: string, score: double, spans: array<struct<start: bigint, end: bigint, lang: string>>>"
@@ -117,13 +118,13 @@ def _read(texts: pa.Array) -> tuple[Chains, np.ndarray, np.ndarray]:
 
 def _excerpts(documents: DataFrame, text: str, language: str, max_rows: int, excerpt_chars: int) -> DataFrame:
     labelled = documents.select(whole_text(text).alias("text"), F.col(language).alias("language")).dropna()
-    sizes = broadcast_if_small(labelled.groupBy("language").count())
+    sizes = checkpoint(labelled.groupBy("language").count())
 
     # A uniform draw times the language's rows estimates the row's turn within its language.
     turn = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52 * F.col("count")
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
     return (
-        labelled.join(sizes, "language")
+        join_lookup(labelled, sizes, ["language"], spread_by=F.spark_partition_id())
         .withColumn("turn", turn)
         .where(F.col("turn") <= max_rows)
         .select("turn", "language", F.substring("text", start, excerpt_chars).alias("excerpt"))
