@@ -7,7 +7,7 @@ that the test does not rule out.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,21 +25,25 @@ from keepline.sources.workspace import Scratch, stage_table
 
 RESULT_DDL = "query_id long, rank int, vec_id long, score double"
 
+# Blocks of queries are no larger than it takes to give each core so many tiles, unless they would get this small.
+TILES_PER_CORE = 4
+SMALL_BLOCK_ROWS = 1_024
+
 
 @dataclass(frozen=True)
 class SearchSettings:
     """Each true neighbour is found with a probability of at least ``confidence``; at 1 the search is exact.
 
     The top of the tree is fitted on ``sample_rows`` candidates at most, which also bounds the number of cells. A task
-    searches about ``shard_rows`` candidates for about ``block_rows`` queries; larger cells, such as that of a
-    much-copied vector, are split.
+    searches about ``shard_rows`` candidates for up to about ``block_rows`` queries; larger cells, such as that of a
+    much-copied vector, are split. The size of the blocks has no effect on the result.
     """
 
     projections: int = 12
     confidence: float = 0.97
     sample_rows: int = 65_536
     shard_rows: int = 16_384
-    block_rows: int = 1_024
+    block_rows: int = 16_384
     seed: int = SEED
 
 
@@ -121,11 +125,8 @@ class _Index:
 
     def search(self, probes: DataFrame, k: int) -> DataFrame:
         """Let every block of a cell's ``probes`` meet every shard of its candidates."""
-        space, settings = self._space, self._settings
-        sizes = [
-            (cell, math.ceil(self._sizes[cell] / settings.shard_rows), math.ceil(asking / settings.block_rows))
-            for cell, asking in probes.groupBy("cell").count().collect()
-        ]
+        space, asking = self._space, dict(probes.groupBy("cell").count().collect())
+        sizes = tile_grid(self._sizes, asking, self._settings, probes.sparkSession.sparkContext.defaultParallelism)
         grid = F.broadcast(literal_frame(probes.sparkSession, sizes, "cell long, shards long, blocks long"))
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -142,6 +143,19 @@ class _Index:
         return shards.cogroup(blocks).applyInArrow(search_tile, "query_id long, vec_id long, score double")
 
 
+def tile_grid(
+    candidates: Mapping[int, int], queries: Mapping[int, int], settings: SearchSettings, cores: int
+) -> list[tuple[int, int, int]]:
+    """Each cell that has ``queries``, with the number of its shards and blocks.
+
+    A shard is shuffled once for every block, so blocks are made as large as still keeps all ``cores`` busy.
+    """
+    shards = {cell: math.ceil(candidates[cell] / settings.shard_rows) for cell in queries}
+    searches = sum(shards[cell] * asking for cell, asking in queries.items())
+    block_rows = min(max(searches / (TILES_PER_CORE * cores), SMALL_BLOCK_ROWS), settings.block_rows)
+    return [(cell, shards[cell], math.ceil(asking / block_rows)) for cell, asking in queries.items()]
+
+
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     named = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     return one_row_per_id(named.dropna().where((_norm("vector") > 0) & (_norm("vector") < math.inf)), "vector")

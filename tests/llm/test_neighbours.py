@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepline.llm.kd_tree import PointIndex
-from keepline.llm.neighbours import SearchSettings, nearest_neighbours
+from keepline.llm.neighbours import SearchSettings, nearest_neighbours, tile_grid
 from keepline.llm.projections import chi_square_quantile
 from keepline.llm.queries import embedding_neighbours
 from keepline.operators.frames import literal_frame
@@ -63,6 +63,19 @@ def test_the_stopping_test_trades_recall_for_work(spark):
     assert recall(search(spark, vectors, 10, shard_rows=200, confidence=0.01), expected) < 0.9
 
 
+def test_blocks_grow_with_the_work_up_to_their_limit():
+    def grid(queries: int) -> list[tuple]:
+        return tile_grid({0: 2 * 16_384, 1: 5}, {0: queries}, SearchSettings(), cores=8)
+
+    assert [grid(2**11), grid(2**16), grid(2**20)] == [[(0, 2, 2)], [(0, 2, 16)], [(0, 2, 64)]]
+
+
+def test_the_size_of_the_blocks_does_not_change_the_result(spark):
+    vectors = np.random.default_rng(3).standard_normal((800, 16))
+    small, large = (search(spark, vectors, 5, confidence=0.5, shard_rows=200, block_rows=rows) for rows in (7, 1000))
+    assert small == large
+
+
 def test_recall_on_the_embeddings_is_above_nine_tenths(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     table = spark.read.parquet(f"{folder}/embeddings.parquet").orderBy("vec_id")
