@@ -10,7 +10,6 @@ from itertools import batched, repeat
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.functions.sql_text import sql_double
@@ -20,7 +19,7 @@ from keepline.settings import SEED
 def split_thresholds(train: DataFrame) -> list[np.ndarray]:
     """The values at which each slot of ``features`` may be split, ascending: up to 31 quantiles by ``weight``."""
     spark = train.sparkSession
-    columns = GBTClassifier(weightCol="weight")._to_java()
+    columns = spark._jvm.org.apache.spark.ml.classification.GBTClassifier().setWeightCol("weight")
     rows = _scala(spark, "ml.util.DatasetUtils").extractInstances(columns, train._jdf, spark._jvm.scala.Option.empty())
     strategy = _scala(spark, "mllib.tree.configuration.Strategy").defaultStrategy("Regression")
     sizes = _scala(spark, "ml.tree.impl.DecisionTreeMetadata").buildMetadata(rows, strategy)
