@@ -14,6 +14,7 @@ from keepline.operators.classification import class_counts
 from keepline.operators.ordering import number_few_rows
 from keepline.operators.profiling import missingness
 from keepline.operators.sampling import SPLIT_PERCENT, TEST, TRAIN, in_dataset, sample_keys, stratified_split
+from keepline.session import wide_rows
 from keepline.settings import SEED
 from keepline.sources.outputs import Outputs
 from keepline.sources.tables import read_table
@@ -41,7 +42,8 @@ class Split:
         if split_dir:
             return cls.load(spark, split_dir, target)
         split = cls.draw(read_table(spark, source_dir, "subscribers"), target)
-        return cls(target, split.features, stage_table(split.examples))
+        with wide_rows(spark):
+            return cls(target, split.features, stage_table(split.examples))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, target: Target) -> Self:
