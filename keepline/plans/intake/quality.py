@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keepline.concurrency import run_for_each, run_together
 from keepline.functions.text import tidy
 from keepline.models.targets import LEAKAGE_COLUMNS
-from keepline.operators.frames import union_all, union_labelled
-from keepline.operators.profiling import missingness, table_profile
+from keepline.operators.frames import literal_frame, union_all, union_labelled
+from keepline.operators.profiling import count_duplicate_rows, missingness, table_profile
 from keepline.operators.rates import churn_measures
 from keepline.operators.rules import Rule, Severity, evaluate_rules
 from keepline.operators.tickets import unmatched_ticket_rows, without_subscriber
@@ -87,12 +87,14 @@ def _checks(
 
 def _repeat_checks(spec: TableSpec, frame: DataFrame) -> DataFrame:
     rules = [Rule("duplicate_rows", Severity.HIGH, F.sum("duplicate_rows"), "rows repeat another exactly")]
-    if spec in (SUBSCRIBERS, NETWORK_SITES):
-        (key,) = spec.key
-        rules += [
-            Rule("missing_key", Severity.CRITICAL, F.sum("missing_keys"), f"rows have no {key}"),
-            Rule("duplicate_key", Severity.CRITICAL, F.sum("duplicate_keys"), f"rows repeat a {key}"),
-        ]
+    if spec not in (SUBSCRIBERS, NETWORK_SITES):
+        repeats = literal_frame(frame.sparkSession, [(count_duplicate_rows(frame),)], "duplicate_rows bigint")
+        return evaluate_rules(repeats, rules)
+    (key,) = spec.key
+    rules += [
+        Rule("missing_key", Severity.CRITICAL, F.sum("missing_keys"), f"rows have no {key}"),
+        Rule("duplicate_key", Severity.CRITICAL, F.sum("duplicate_keys"), f"rows repeat a {key}"),
+    ]
     return evaluate_rules(table_profile(frame, spec.key), rules)
 
 

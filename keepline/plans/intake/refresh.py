@@ -8,6 +8,7 @@ from keepline.plans.intake.cleaning import clean_source_tables
 from keepline.plans.intake.quality import validate_source_tables
 from keepline.plans.intake.warehouse import export_load_files, load_warehouse_tables
 from keepline.plans.intake.warehouse_checks import verify_warehouse_churn
+from keepline.session import wide_rows
 from keepline.sources.outputs import Outputs
 from keepline.sources.schemas import BUSINESS_TABLE_NAMES
 from keepline.sources.tables import read_tables
@@ -41,12 +42,13 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, output_dir: str | No
         load_warehouse_tables(spark, cleaned, warehouse, load_files)
         return figures("warehouse", warehouse)
 
-    loaded, raw, _ = run_together(
-        spark,
-        reload,
-        lambda: figures("source", source_dir),
-        lambda: validate_source_tables(spark, source_dir, outputs.path("validation")),
-    )
+    with wide_rows(spark):
+        loaded, raw, _ = run_together(
+            spark,
+            reload,
+            lambda: figures("source", source_dir),
+            lambda: validate_source_tables(spark, source_dir, outputs.path("validation")),
+        )
     counts = ["source_subscribers", "source_churners", "warehouse_subscribers", "warehouse_churners"]
     agrees = F.expr("source_subscribers = warehouse_subscribers and source_churners = warehouse_churners")
     return outputs.report("comparison", raw.join(loaded, _BAND, "full").fillna(0, counts).withColumn("agrees", agrees))
