@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import gc
 import pickle
 import sys
@@ -64,6 +65,13 @@ class CachedBlocks:
     def rdd(self) -> RDD:
         return self._cached[-1]
 
+    def fork(self, step: Callable[[Block], Block]) -> Self:
+        """``step`` of each block in a cache of its own, which has to end before this one advances."""
+        forked = copy.copy(self)
+        forked._cached = [self.rdd.map(step).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+        forked._checkpointed, forked._steps = [], 0
+        return forked
+
     def advance(self, step: Callable[[Block], Block]) -> None:
         """Replace each block by ``step`` of it. A job must have read ``rdd`` since the last call."""
         self._release(keep=1)

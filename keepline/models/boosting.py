@@ -8,9 +8,10 @@ and of equally good splits the first is taken.
 
 import math
 import operator
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark import RDD
@@ -69,19 +70,30 @@ def grow_trees(train: DataFrame, class_weights: tuple[float, float], settings: T
     one_wave = min(math.ceil((positives + negatives) / ROWS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
     tasks = max(one_wave, math.ceil((positives + negatives) / MAX_ROWS_PER_TASK))
 
-    with CachedBlocks(rows, partial(histograms.binned, grower.layout, thresholds, list(draws)), tasks) as blocks:
-        stored, pending = 0, []
-        for number in range(settings.trees):
-            if len(pending) == MAX_PENDING_TREES:
-                used_words = number // DRAWS_PER_WORD - stored // DRAWS_PER_WORD if draws else 0
-                blocks.advance(partial(histograms.with_trees, pending, used_words))
-                stored, pending = number, []
-            count = partial(histograms.node_totals, grower.layout, pending if number else None, class_weights, grid)
-            root = ((histograms.draw_test(number, stored), True),) if draws else ()
+    def grow(blocks: CachedBlocks, numbers: Sequence[int]) -> Generator[Tree, None, list[BinnedTree]]:
+        grown, stored = [], 0
+        for number in numbers:
+            if len(grown) - stored == MAX_PENDING_TREES:
+                blocks.advance(partial(histograms.with_trees, grown[stored:], 0))
+                stored = len(grown)
+            pending = grown[stored:] if number else None
+            count = partial(histograms.node_totals, grower.layout, pending, class_weights, grid)
+            root = ((histograms.draw_test(number), True),) if draws else ()
             shrinkage = settings.learning_rate if number else 1.0
             tree, binned = grower.grow(partial(_summed, blocks.rdd, count), root, drawn_slots(number), shrinkage)
-            pending.append(binned)
+            grown.append(binned)
             yield tree
+        return grown
+
+    with CachedBlocks(rows, partial(histograms.binned, grower.layout, thresholds, list(draws)), tasks) as whole:
+        if not draws:
+            yield from grow(whole, range(settings.trees))
+            return
+        # Moving blocks to the workers costs more than counting them, so the draws of later trees stay behind.
+        for numbers in batched(range(settings.trees), DRAWS_PER_WORD):
+            with whole.fork(partial(histograms.with_next_draws, grower.layout)) as narrow:
+                grown = yield from grow(narrow, numbers)
+            whole.advance(partial(histograms.with_trees, grown, 1))
 
 
 def _summed(blocks: RDD, count: Callable[..., np.ndarray], paths: Sequence[Path]) -> np.ndarray:

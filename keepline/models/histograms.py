@@ -57,9 +57,15 @@ def binned(layout: Layout, thresholds: Sequence[np.ndarray], draws: Sequence[str
     return words
 
 
-def draw_test(tree: int, first_tree: int) -> Test:
-    """Whether a row is drawn for ``tree``, in a block that has dropped the words used up before ``first_tree``."""
-    return first_tree // DRAWS_PER_WORD - tree // DRAWS_PER_WORD - 1, 1 << tree % DRAWS_PER_WORD, 0
+def draw_test(tree: int) -> Test:
+    """Whether a row is drawn for ``tree``, in a block whose last word holds that tree's draws."""
+    return -1, 1 << tree % DRAWS_PER_WORD, 0
+
+
+def with_next_draws(layout: Layout, block: Block) -> Block:
+    """The block with its bins and only the last word of its draws."""
+    words, negatives, margins = block
+    return words[[*range(len(layout)), -1]], negatives, margins
 
 
 def with_trees(trees: Sequence[BinnedTree], used_words: int, block: Block) -> Block:
