@@ -12,7 +12,7 @@ from keepline.operators.frames import literal_frame, union_labelled
 from keepline.operators.ranking_metrics import RANKING_METRICS, measure
 from keepline.operators.sampling import TRAIN, VALIDATION, in_dataset
 from keepline.plans.modelling.datasets import Split
-from keepline.plans.modelling.experiment import named_predictions, run_experiment, score_examples
+from keepline.plans.modelling.experiment import named_predictions, prepare_each, run_experiment, score_examples
 from keepline.settings import DEFAULT_THRESHOLD
 from keepline.sources.outputs import Outputs
 from keepline.sources.tables import read_table
@@ -69,10 +69,11 @@ def compare_offer_models(
     split = Split.for_training(spark, source_dir, target, split_dir)
     outputs = Outputs.of(spark, output_dir, "offer-comparison")
     contenders = {"logistic": logistic, "boosting": boosting}
+    data = prepare_each(split, contenders.values())
 
     def predict(name: str) -> DataFrame:
         recipe = contenders[name]
-        model = TrainingData.prepare(split.examples, split.features, recipe.preparation).fit(recipe)
+        model = data[recipe.preparation].fit(recipe)
         scored = score_examples(model, split.examples.where(in_dataset(VALIDATION)))
         written = outputs.table(f"{name}_validation_predictions", named_predictions(scored, target))
         return written.withColumnsRenamed({target.actual: "label", target.probability: "score"})
