@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keepline.errors import ensure
 from keepline.operators.frames import BROADCAST_LIMIT_BYTES, literal_frame, measured_bytes
+from keepline.sources.workspace import checkpoint
 
 # Keys are counted by hash slot, and a slot with more than one piece's share of the rows is cut into pieces. The lookup
 # grows by the ratio of these two numbers at most, if its rows are spread evenly over the slots.
@@ -69,6 +70,15 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*keys)
 
 
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """``rows.distinct()`` for wide rows whose ``key`` rarely repeats. Rows with a key of their own stay in place."""
+    repeated = checkpoint(repeated_keys(rows, [key]))
+    if measured_bytes(repeated) > BROADCAST_LIMIT_BYTES:
+        return rows.distinct()
+    single, suspects = (_joined(rows, F.broadcast(repeated), [key], how, True, None) for how in ("anti", "semi"))
+    return single.unionByName(suspects.distinct())
+
+
 def _check(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> None:
     """Other joins would return the copies of a lookup row, and equal keys of different types hash differently."""
     ensure(how in ("inner", "left", "semi", "anti"), f"A lookup cannot be joined as {how}")

@@ -11,6 +11,7 @@ from keepline.errors import ensure
 from keepline.models.encoding import CategoryFill, FeatureEncoding
 from keepline.models.targets import CHURN, OFFER_RESPONSE, Features, Target
 from keepline.operators.classification import class_counts
+from keepline.operators.joins import distinct_rows
 from keepline.operators.ordering import number_few_rows
 from keepline.operators.profiling import missingness
 from keepline.operators.sampling import SPLIT_PERCENT, TEST, TRAIN, in_dataset, sample_keys, stratified_split
@@ -33,8 +34,8 @@ class Split:
 
     @classmethod
     def draw(cls, subscribers: DataFrame, target: Target) -> Self:
-        examples = stratified_split(target.labelled(subscribers), "subscriber_id", "label", SEED).distinct()
-        return cls(target, target.features(subscribers), examples)
+        examples = stratified_split(target.labelled(subscribers), "subscriber_id", "label", SEED)
+        return cls(target, target.features(subscribers), distinct_rows(examples, "subscriber_id"))
 
     @classmethod
     def for_training(cls, spark: SparkSession, source_dir: str, target: Target, split_dir: str | None = None) -> Self:
